@@ -1,7 +1,7 @@
 """Strict readers for JSON objects held as text.
 
 Spark's JSON functions forgive too much for a loader: they accept single quotes, ignore whatever
-follows the first value, and respell numbers (``1.50`` becomes ``1.5``). Here a text either is
+follows the first value, and respell values (``1.50`` becomes ``1.5``). Here a text either is
 exactly one complete JSON object or it is *broken* and has no fields. A name that is repeated
 within an object has its last value.
 """
@@ -23,21 +23,25 @@ _TEXT_MAP = MapType(StringType(), StringType())
 
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
-# A number whose spelling would not survive being read as a double and printed again.
-_FRAGILE_NUMBER = r"""(?x) [-.eE] (?:
-      (?<=-) 0                               # negative zero
-    | (?<=\d[eE]) [-+]?\d+                   # an exponent
-    | (?<=\d{8}\.) \d+                       # a fraction from ten million up
-    | (?<=\.) (?: \d*0 | 000\d+ | \d{9,} )   # a padded, tiny or long fraction
-) \s* [,}\]]"""
+# A character beyond 16 bits, such as an emoji. Within a nested value the parser would escape it.
+_WIDE = r"[\x{10000}-\x{10FFFF}]"
+
+# What the parser would respell. One leading character class keeps the search fast.
+_FRAGILE = rf"""(?x) [-.eE{_WIDE}] (?: (?<![-.eE]) | (?:
+      (?<=-) 0                                 # negative zero
+    | (?<=\d[eE]) [-+]?\d+                     # an exponent
+    | (?<=\d{{8}}\.) \d+                       # a fraction from ten million up
+    | (?<=\.) (?: \d*0 | 000\d+ | \d{{9,}} )   # a padded, tiny or long fraction
+) \s* [,}}\]] )"""
 
 # Everything up to the next number that is no plain integer, and that number.
 _NEXT_FRACTION = rf"""(?x)
     \G ( (?: "{STRING_CONTENT}" | [^"\d-]++ | (?:-[1-9]|\d)\d*+(?![.eE]) )*+ )
     ( -?(?:0|[1-9]\d*) (?:\.\d+)? (?:[eE][-+]?\d+)? ) (?= \s* [,}}\]] )"""
 
-# Two Unicode noncharacters: they tag a number while it travels through the parser as a string.
+# Pairs of Unicode noncharacters, which mark fragile text while it travels through the parser.
 _NUMBER_TAG = "\ufdd0\ufdd1"
+_WIDE_TAG = "\ufdd0\ufdd2"
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -55,7 +59,7 @@ def json_fields(text: Column, names: Sequence[str]) -> Column:
 
     A string gives its content, a number or boolean its literal, an object or list its JSON text.
     """
-    return _parse_object(with_literal_numbers(text), text_schema(names))
+    return _parse_object(as_written(text), text_schema(names))
 
 
 def json_field(text: Column, name: str) -> Column:
@@ -83,18 +87,21 @@ def json_struct(text: Column, schema: StructType | str) -> Column:
     return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
 
 
-def with_literal_numbers(text: Column) -> Column:
-    """An object whose fields, read as text, spell their numbers as ``text`` does.
+def as_written(text: Column) -> Column:
+    """An object whose fields, read as text, spell their numbers and emoji as ``text`` does.
 
-    Nearly every text is returned as it is. The few with a fragile number are rewritten so that
-    all top-level values are strings, which the parser leaves alone.
+    Nearly every text is returned as it is. The few that the parser would respell are rewritten so
+    that all top-level values are strings, which it leaves alone.
     """
     tagged = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_TAG}$2"')
-    literal = F.transform_values(
+    tagged = F.regexp_replace(tagged, _WIDE, f"{_WIDE_TAG}$0")
+    strings = F.transform_values(
         _parse_object(tagged, _TEXT_MAP),
         lambda _, value: F.regexp_replace(value, f'"?{_NUMBER_TAG}([^"]*)"?', "$1"),
     )
-    return F.when(text.rlike(_FRAGILE_NUMBER), F.to_json(literal)).otherwise(text)
+    # With one backslash less, the escapes of a wide character are decoded by the next parse.
+    rewritten = F.regexp_replace(F.to_json(strings), rf"{_WIDE_TAG}(?:\\(\\u....)\\)?", "$1")
+    return F.when(text.rlike(_FRAGILE), rewritten).otherwise(text)
 
 
 def _parse_object(text: Column, data_type: DataType) -> Column:

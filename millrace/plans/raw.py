@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.events import EVENT_FIELDS, LISTING_PAGE, RAW_COLUMNS, RAW_PARTITIONS, Pair
-from millrace.functions.json_text import is_json_object, json_map, text_schema, with_literal_numbers
+from millrace.functions.json_text import as_written, is_json_object, json_map, text_schema
 from millrace.operators.append import append, regroup
 from millrace.operators.joins import stack
 from millrace.operators.rules import Rule
@@ -114,7 +114,7 @@ def load_with_rescue(
     ``quarantine_table``.
     """
     line = F.col("line")
-    unknown = F.map_filter(json_map(with_literal_numbers(line)), lambda name, _: ~name.isin(*fields))
+    unknown = F.map_filter(json_map(as_written(line)), lambda name, _: ~name.isin(*fields))
     rescued = F.when(F.size(unknown_names(line, fields)) > 0, unknown).alias(RESCUED)
     columns = (text_columns(line, fields, reserved=(SOURCE_FILE, RESCUED)), SOURCE_FILE, rescued)
 
