@@ -4,7 +4,8 @@ Bronze holds the raw events that have a uuid, silver their clean form. Unlike th
 route, this one keeps repeated events. Every refresh processes only new input, at every stage.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,26 +31,27 @@ from millrace.session import concurrently
 from millrace.sources.catalog import TableSpec, column_definitions, create_table
 from millrace.sources.tables import dataset_path, read_dataset, stream_table
 from millrace.sources.workspace import Workspace
-from millrace.streaming.run_log import Update, logged_update, open_run_log
-from millrace.streaming.runner import UNTIL_DRAINED, AfterWrite, append_stream
+from millrace.streaming.run_log import Update, open_run_log
+from millrace.streaming.runner import UNTIL_DRAINED, append_stream
 
 BRONZE = "bronze"
 SILVER = "silver"
+RUN_LOG = "run_log"
 SPLIT_PAIRS = (LISTING_PAGE, HOME_PAGE)
 
 
 class Medallion:
     """The route's tables in ``database``, with their progress and run log under ``storage``.
 
-    ``refresh`` runs the whole chain as one logged update. The stages can also be run singly; they
-    log their counts if they are given an update.
+    ``refresh`` runs the whole chain as one logged update. A stage that is run singly is logged
+    as an update of its own.
     """
 
     def __init__(self, spark: SparkSession, database: str, storage: str) -> None:
         self._spark = spark
         self._database = database
         self._storage = storage
-        self.log = open_run_log(spark, self.table("run_log"), storage)
+        self._update: Update | None = None
         self._bronze = TableSpec(
             self.table(BRONZE),
             RAW_PARTITIONS,
@@ -74,42 +76,55 @@ class Medallion:
 
     def refresh(self, source: str, pairs: Sequence[Pair] = SPLIT_PAIRS) -> None:
         """Bring every table up to date with the export folder ``source``, upstream first."""
-        flows = {BRONZE: [], SILVER: [BRONZE], **{split_name(pair): [SILVER] for pair in pairs}}
-        with logged_update(self.log, self._database, flows) as update:
-            self.refresh_bronze(source, update)
-            self.refresh_silver(update=update)
-            self.refresh_pair_tables(pairs, update)
-
-    def refresh_bronze(self, source: str, update: Update | None = None) -> None:
+        with self.update(BRONZE, SILVER, *map(split_name, pairs)):
+            self.refresh_bronze(source)
+            self.refresh_silver()
+            self.refresh_pair_tables(pairs)
+
+    @contextmanager
+    def update(self, *datasets: str) -> Iterator[Update]:
+        """Log the stages that run inside the block, which fill ``datasets``, as one update."""
+        if self._update:
+            yield self._update
+            return
+        inputs = {BRONZE: [], SILVER: [BRONZE]}
+        flows = {dataset: inputs.get(dataset, [SILVER]) for dataset in datasets}
+        log = open_run_log(self._spark, self.table(RUN_LOG), self._storage)
+        try:
+            with Update(log, self._database, flows) as self._update:
+                yield self._update
+        finally:
+            self._update = None
+
+    def refresh_bronze(self, source: str) -> None:
         """Load the new files of the folder ``source``, dropping the events without a uuid."""
-        load_raw_events(
-            self._spark,
-            source,
-            self._bronze,
-            self._progress(BRONZE),
-            every=UNTIL_DRAINED,
-            files_per_batch=None,
-            rules=[valid_uuid()],
-            after_write=_recorder(update, BRONZE),
-        )
+        rules = [valid_uuid()]
+        with self.update(BRONZE) as update, update.flow(BRONZE, rules) as record:
+            load_raw_events(
+                self._spark,
+                source,
+                self._bronze,
+                self._progress(BRONZE),
+                every=UNTIL_DRAINED,
+                files_per_batch=None,
+                rules=rules,
+                after_write=record,
+            )
 
-    def import_bronze(self, raw: DataFrame, update: Update | None = None) -> None:
+    def import_bronze(self, raw: DataFrame) -> None:
         """Fill bronze from the stream of an existing raw table, whose files may have expired."""
-        append_stream(
-            raw,
-            create_table(self._spark, self._bronze, raw.schema),
-            self._progress(f"{BRONZE}_import"),
-            prepare=lambda rows: regroup(rows, RAW_PARTITIONS),
-            rules=[valid_uuid()],
-            after_write=_recorder(update, BRONZE),
-        )
+        rules = [valid_uuid()]
+        with self.update(BRONZE) as update, update.flow(BRONZE, rules) as record:
+            append_stream(
+                raw,
+                create_table(self._spark, self._bronze, raw.schema),
+                self._progress(f"{BRONZE}_import"),
+                prepare=lambda rows: regroup(rows, RAW_PARTITIONS),
+                rules=rules,
+                after_write=record,
+            )
 
-    def refresh_silver(
-        self,
-        bronze: DataFrame | None = None,
-        update: Update | None = None,
-        rules: Sequence[Rule] = (),
-    ) -> None:
+    def refresh_silver(self, bronze: DataFrame | None = None, rules: Sequence[Rule] = ()) -> None:
         """Append the clean form of the new bronze rows to silver.
 
         The bronze table is partitioned like silver, so its rows pass through without a shuffle.
@@ -119,17 +134,18 @@ class Medallion:
         def prepare(rows: DataFrame) -> DataFrame:
             return clean_events(rows if bronze is None else regroup(rows, RAW_PARTITIONS))
 
-        append_stream(
-            stream_table(self._spark, self._bronze.name) if bronze is None else bronze,
-            create_table(self._spark, self._silver, CLEAN_SCHEMA),
-            self._progress(SILVER),
-            prepare=prepare,
-            rules=rules,
-            after_write=_recorder(update, SILVER),
-        )
+        with self.update(SILVER) as update, update.flow(SILVER, rules) as record:
+            append_stream(
+                stream_table(self._spark, self._bronze.name) if bronze is None else bronze,
+                create_table(self._spark, self._silver, CLEAN_SCHEMA),
+                self._progress(SILVER),
+                prepare=prepare,
+                rules=rules,
+                after_write=record,
+            )
 
     def refresh_pair_tables(
-        self, pairs: Sequence[Pair] = SPLIT_PAIRS, update: Update | None = None
+        self, pairs: Sequence[Pair] = SPLIT_PAIRS, rules: Sequence[Rule] = ()
     ) -> None:
         """Copy the new silver rows of each pair to its table; only their partitions are read."""
 
@@ -137,14 +153,17 @@ class Medallion:
             dataset = split_name(pair)
             comment = f"Clean {pair.event_type} events of app {pair.app}"
             spec = TableSpec(self.table(dataset), comment=comment, properties={"quality": SILVER})
-            append_stream(
-                stream_table(self._spark, self._silver.name).where(pair.matches("id_app")),
-                create_table(self._spark, spec, CLEAN_SCHEMA),
-                self._progress(dataset),
-                after_write=_recorder(update, dataset),
-            )
-
-        concurrently(self._spark, refresh, dict.fromkeys(pairs))
+            with update.flow(dataset, rules) as record:
+                append_stream(
+                    stream_table(self._spark, self._silver.name).where(pair.matches("id_app")),
+                    create_table(self._spark, spec, CLEAN_SCHEMA),
+                    self._progress(dataset),
+                    rules=rules,
+                    after_write=record,
+                )
+
+        with self.update(*map(split_name, pairs)) as update:
+            concurrently(self._spark, refresh, dict.fromkeys(pairs))
 
     def pair_rows(self, pairs: Sequence[Pair] = SPLIT_PAIRS) -> DataFrame:
         """The rows of the pairs' tables together, each with its ``table_name``."""
@@ -204,14 +223,10 @@ def silver_tables_per_event_type(spark: SparkSession, data_dir: str) -> DataFram
 def expectation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the data folder's raw events through bronze and silver; total the rules from the log."""
     route = _trial_route(spark)
-    with logged_update(route.log, "import", {BRONZE: [], SILVER: [BRONZE]}) as update:
-        route.import_bronze(stream_table(spark, dataset_path(data_dir, "raw_events")), update)
-        route.refresh_silver(update=update, rules=[valid_page_title()])
-    return rule_and_flow_totals(route.log.read())
-
-
-def _recorder(update: Update | None, flow: str) -> AfterWrite | None:
-    return update.flow_recorder(flow) if update else None
+    with route.update(BRONZE, SILVER):
+        route.import_bronze(stream_table(spark, dataset_path(data_dir, "raw_events")))
+        route.refresh_silver(rules=[valid_page_title()])
+    return rule_and_flow_totals(spark.table(route.table(RUN_LOG)))
 
 
 def _trial_route(spark: SparkSession) -> Medallion:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.operators.append import append, regroup
-from millrace.operators.rules import Counts
+from millrace.operators.rules import Counts, Rule
 from millrace.sources.catalog import Table, TableSpec, create_table
 from millrace.sources.tables import local_rows
 from millrace.streaming.runner import AfterWrite, Batch
@@ -25,6 +25,8 @@ RUN_LOG_SCHEMA = (
     " details string"
 )
 
+_LARGEST_COUNT = 2**31 - 1
+
 
 def run_log_path(storage: str) -> str:
     """Where a job's storage location keeps its run log."""
@@ -38,57 +40,63 @@ def open_run_log(spark: SparkSession, table: str, storage: str) -> Table:
 
 
 class Update:
-    """One run of a job, as it appears in the run log."""
+    """One run of a job, as it appears in the run log. Use it as a context manager.
+
+    ``flows`` maps each dataset that the run fills to the datasets that it reads. Entering logs who
+    started the run and these definitions; leaving logs how each flow, and the run, ended.
+    """
 
-    def __init__(self, log: Table, job: str) -> None:
+    def __init__(self, log: Table, job: str, flows: Mapping[str, Sequence[str]]) -> None:
         self.id = str(uuid4())
         self._log = log
         self._job = job
+        self._flows = flows
+        self._flow_endings: list[tuple] = []
 
-    def begin(self, flows: Mapping[str, Sequence[str]]) -> None:
-        """Log who started the update, and the inputs of each of its ``flows``."""
+    def __enter__(self) -> "Update":
         user = {"action": "START", "user_name": self._log.spark.sparkContext.sparkUser()}
         entries = [
             self._entry("user_action", "Update requested.", user),
             self._entry("create_update", "Update created.", {}),
         ]
-        for flow, inputs in flows.items():
+        for flow, inputs in self._flows.items():
             definition = {"output_dataset": flow, "input_datasets": list(inputs)}
             entries.append(self._entry("flow_definition", "Flow defined.", definition, flow))
-        entries.append(self._entry("update_progress", "Update is running.", {"state": "RUNNING"}))
+        entries.append(self._entry("update_progress", "Running.", {"state": "RUNNING"}))
         append(self._rows(entries), self._log, load=self.id)
+        return self
 
-    def end(self, failure: BaseException | None = None) -> None:
-        """Log the outcome. An interruption, such as Ctrl-C, counts as a cancellation."""
-        if failure is None:
-            state, level, message = "COMPLETED", "INFO", "Update completed."
-        elif isinstance(failure, Exception):
-            state, level, message = "FAILED", "ERROR", f"{type(failure).__name__}: {failure}"
-        else:
-            state, level, message = "CANCELED", "INFO", "Update canceled."
-        entry = self._entry("update_progress", message, {"state": state}, level=level)
-        append(self._rows([entry]), self._log, load=self.id)
+    def __exit__(self, kind: type | None, failure: BaseException | None, trace: object) -> None:
+        state, level, message = _ending(failure)
+        ending = self._entry("update_progress", message, {"state": state}, level=level)
+        append(self._rows([*self._flow_endings, ending]), self._log, load=self.id)
 
-    def flow_recorder(self, flow: str) -> AfterWrite:
-        """A hook that logs the counts of each batch of ``flow``; once, even if it is repeated."""
+    @contextmanager
+    def flow(self, name: str, rules: Sequence[Rule] = ()) -> Iterator[AfterWrite]:
+        """Run one flow. Yields the hook that logs each batch's counts, once even if it repeats."""
 
         def record(batch: Batch, counts: Counts) -> None:
-            expectations = [
-                {
-                    "name": rule,
-                    "dataset": flow,
-                    "passed_records": counts.input_rows - failed,
-                    "failed_records": failed,
-                }
-                for rule, failed in counts.failed.items()
-            ]
-            quality = {"dropped_records": counts.dropped_rows, "expectations": expectations}
-            metrics = {"num_output_rows": counts.output_rows}
-            details = {"status": "RUNNING", "metrics": metrics, "data_quality": quality}
-            entry = self._entry("flow_progress", "Batch written.", details, flow, batch.id, "METRICS")
+            details = {
+                "status": "RUNNING",
+                "metrics": {"num_output_rows": counts.output_rows},
+                "data_quality": _data_quality(name, counts),
+            }
+            entry = self._entry("flow_progress", "Wrote a batch.", details, name, batch.id, "METRICS")
             batch.append(self._rows([entry]), self._log)
 
-        return record
+        def end(failure: BaseException | None) -> None:
+            # The rules are listed with no records, so that they show even if no batch ran.
+            nothing = Counts(0, 0, {rule.name: 0 for rule in rules})
+            status, level, message = _ending(failure)
+            details = {"status": status, "data_quality": _data_quality(name, nothing)}
+            self._flow_endings.append(self._entry("flow_progress", message, details, name, None, level))
+
+        try:
+            yield record
+        except BaseException as failure:
+            end(failure)
+            raise
+        end(None)
 
     def _entry(
         self,
@@ -109,17 +117,29 @@ class Update:
         return regroup(rows) if len(entries) > 1 else rows
 
 
-@contextmanager
-def logged_update(log: Table, job: str, flows: Mapping[str, Sequence[str]]) -> Iterator[Update]:
-    """Log the start and the outcome of the block as one update of ``job``.
-
-    ``flows`` maps each dataset that the block fills to the datasets that it reads.
-    """
-    update = Update(log, job)
-    update.begin(flows)
-    try:
-        yield update
-    except BaseException as failure:
-        update.end(failure)
-        raise
-    update.end()
+def _ending(failure: BaseException | None) -> tuple[str, str, str]:
+    """The state, level and message for an end. An interruption, such as Ctrl-C, cancels."""
+    if failure is None:
+        return "COMPLETED", "INFO", "Completed."
+    if isinstance(failure, Exception):
+        return "FAILED", "ERROR", f"{type(failure).__name__}: {failure}"
+    return "CANCELED", "INFO", "Canceled."
+
+
+def _data_quality(dataset: str, counts: Counts) -> dict:
+    """A batch's rule outcomes. Counts beyond the log's 32 bits are spread over several outcomes."""
+    outcomes = [
+        {
+            "name": rule,
+            "dataset": dataset,
+            "passed_records": _within_32_bits(counts.input_rows - failed - logged),
+            "failed_records": _within_32_bits(failed - logged),
+        }
+        for rule, failed in counts.failed.items()
+        for logged in range(0, counts.input_rows + 1, _LARGEST_COUNT)
+    ]
+    return {"dropped_records": counts.dropped_rows, "expectations": outcomes}
+
+
+def _within_32_bits(count: int) -> int:
+    return min(max(count, 0), _LARGEST_COUNT)
