@@ -4,23 +4,53 @@ import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.events import RAW_COLUMNS
 from millrace.sources.tables import local_rows
 from millrace.streaming.run_log import RUN_LOG_SCHEMA
+from millrace.streaming.runner import Batch
 
 RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 NOON = datetime(2024, 1, 10, 12)
 
 
+class Crash(Exception):
+    """Stands for the death of a job."""
+
+
+def crash(*_: object) -> None:
+    raise Crash
+
+
+@contextmanager
+def crash_after_writing(writes: int = 1) -> Iterator[None]:
+    """Expect the block's stream to die after that many writes, before it saves its progress."""
+    done = count(1)
+
+    def then_crash(write: Callable) -> Callable:
+        def written(*arguments: object) -> object:
+            result = write(*arguments)
+            return result if next(done) < writes else crash()
+
+        return written
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Batch, "append", then_crash(Batch.append))
+        patch.setattr(Batch, "append_routed", then_crash(Batch.append_routed))
+        yield
+
+
 def sample_data(scale: str) -> str:
     """One of the sample data folders, such as ``sf0.01``."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
