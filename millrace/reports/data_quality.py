@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.binding import unpack
 from millrace.functions.casts import whole_number
-from millrace.operators.joins import attach
+from millrace.operators.joins import add_up, attach
 from millrace.reports.log_entries import entries_of, of_latest_update
 from millrace.sources.tables import read_dataset
 
@@ -45,11 +45,7 @@ def rule_totals(log: DataFrame) -> DataFrame:
 
 def rule_and_flow_totals(log: DataFrame) -> DataFrame:
     """``rule_totals``, with the rows that each dataset's flow dropped and wrote."""
-    flows = (
-        flow_counts(log)
-        .groupBy("dataset")
-        .agg(*(F.sum(name).alias(name) for name in ("dropped_records", "output_rows")))
-    )
+    flows = add_up(["dataset"], flow_counts(log).select("dataset", "dropped_records", "output_rows"))
     return attach(rule_totals(log), flows, ["dataset"])
 
 
