@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 from millrace.functions.binding import unpack
 from millrace.functions.campaign import entrance_uri, utm_columns
 from millrace.functions.casts import flag, utc_time, whole_number
-from millrace.functions.json_text import is_json_object, json_field
-from millrace.sources.exports import SOURCE_FILE
+from millrace.functions.json_text import json_field
+from millrace.sources.exports import SOURCE_FILE, only_objects, with_fields
 from millrace.sources.tables import read_dataset
 from millrace.sources.text_schema import text_columns
 
@@ -140,19 +141,7 @@ def clean_events(raw: DataFrame, source_ids: bool = False) -> DataFrame:
     ``'$insert_id'``, as existing clean tables do. With ``source_ids`` they hold the values of the
     raw columns of those names.
     """
-    source_id = F.col if source_ids else F.lit
-    derived = {
-        **{name: source_id(field) for name, field in SOURCE_IDS.items()},
-        **utm_columns(F.col("entrance_uri")),
-        "ep_house_id": house_id(),
-        "is_paying": flag(F.col("paying")),
-        **{name: utc_time(F.col(field)) for name, field in TIMES.items()},
-        **{name: F.col(field) for name, field in RENAMED_IDS.items()},
-    }
-    kept = [*EVENT_FIELDS, *SOURCE_IDS.values()] if source_ids else EVENT_FIELDS
-    return raw.select(*kept, entrance_uri(F.col("user_properties")).alias("entrance_uri")).select(
-        *(derived[name].alias(name) if name in derived else name for name in CLEAN_COLUMNS)
-    )
+    return raw.select("*", _entrance_uri()).select(*_clean_columns(source_ids))
 
 
 def clean_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +151,26 @@ def clean_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifying clean columns of the data folder's exports, with the real source ids."""
-    line = F.col("line")
-    objects = read_dataset(spark, data_dir, "export_lines").where(is_json_object(line))
-    raw = objects.select(text_columns(line, [*EVENT_FIELDS, *SOURCE_IDS.values()]))
+    records = with_fields(read_dataset(spark, data_dir, "export_lines"))
+    raw = only_objects(records).select(*text_columns([*EVENT_FIELDS, *SOURCE_IDS.values()]))
     return clean_events(raw, source_ids=True).select("uuid", "id_app", "event_type", *SOURCE_IDS)
+
+
+@cache
+def _entrance_uri() -> Column:
+    return entrance_uri(F.col("user_properties")).alias("_entrance_uri")
+
+
+@cache
+def _clean_columns(source_ids: bool) -> tuple[Column | str, ...]:
+    """The expressions of the clean columns; built once, since every batch needs them."""
+    source_id = F.col if source_ids else F.lit
+    derived = {
+        **{name: source_id(field) for name, field in SOURCE_IDS.items()},
+        **utm_columns(F.col("_entrance_uri")),
+        "ep_house_id": house_id(),
+        "is_paying": flag(F.col("paying")),
+        **{name: utc_time(F.col(field)) for name, field in TIMES.items()},
+        **{name: F.col(field) for name, field in RENAMED_IDS.items()},
+    }
+    return tuple(derived[name].alias(name) if name in derived else name for name in CLEAN_COLUMNS)

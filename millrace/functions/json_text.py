@@ -23,16 +23,18 @@ _TEXT_MAP = MapType(StringType(), StringType())
 
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
-# A character beyond 16 bits, such as an emoji. Within a nested value the parser would escape it.
+# A character beyond 16 bits, such as an emoji, and the byte that starts one in UTF-8. Within a
+# nested value the parser would escape it.
 _WIDE = r"[\x{10000}-\x{10FFFF}]"
+_WIDE_LEAD_BYTE = b"\xf0"
 
-# What the parser would respell. One leading character class keeps the search fast.
-_FRAGILE = rf"""(?x) [-.eE{_WIDE}] (?: (?<![-.eE]) | (?:
-      (?<=-) 0                                 # negative zero
-    | (?<=\d[eE]) [-+]?\d+                     # an exponent
-    | (?<=\d{{8}}\.) \d+                       # a fraction from ten million up
-    | (?<=\.) (?: \d*0 | 000\d+ | \d{{9,}} )   # a padded, tiny or long fraction
-) \s* [,}}\]] )"""
+# A number that the parser would respell. Two plain character classes first keep the search fast.
+_FRAGILE_NUMBER = r"""(?x) [:,\[\ \t\r\n] [-0123456789] \d*+ (?:
+      (?<=-0)                            # negative zero
+    | (?:\.\d++)? [eE][-+]?\d+           # an exponent
+    | (?<=\d{8}) \.\d+                   # a fraction from ten million up
+    | \. (?: \d+0 | 000\d+ | \d{9,} )    # a padded, tiny or long fraction
+) \s* [,}\]]"""
 
 # Everything up to the next number that is no plain integer, and that number.
 _NEXT_FRACTION = rf"""(?x)
@@ -82,9 +84,10 @@ def json_map(text: Column) -> Column:
     return let(_parse_object(text, _TEXT_MAP), without_repeats)
 
 
-def json_struct(text: Column, schema: StructType | str) -> Column:
+def json_struct(text: Column, schema: str) -> Column:
     """The object as a nested struct; a field of another kind than ``schema`` says is null."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    partly_fitting = F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    return F.coalesce(_parse_object(text, StructType.fromDDL(schema)), partly_fitting)
 
 
 def as_written(text: Column) -> Column:
@@ -101,7 +104,8 @@ def as_written(text: Column) -> Column:
     )
     # With one backslash less, the escapes of a wide character are decoded by the next parse.
     rewritten = F.regexp_replace(F.to_json(strings), rf"{_WIDE_TAG}(?:\\(\\u....)\\)?", "$1")
-    return F.when(text.rlike(_FRAGILE), rewritten).otherwise(text)
+    has_wide = F.contains(text.cast("binary"), F.lit(_WIDE_LEAD_BYTE))
+    return F.when(has_wide | text.rlike(_FRAGILE_NUMBER), rewritten).otherwise(text)
 
 
 def _parse_object(text: Column, data_type: DataType) -> Column:

@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.rules import Audit, Counts, Rule
-from millrace.session import concurrently
+from millrace.session import WIDE_ROW_SETTINGS, concurrently, default_settings
 from millrace.sources.catalog import Table
 from millrace.sources.storage import ScratchFolder, StoragePath
 
 ROUTE = "route"
 
+# The least and the most shuffled bytes that ``regroup`` aims to hand to one writing task.
+_SMALLEST_TASK_BYTES = 8 * 2**20
+_LARGEST_TASK_BYTES = 256 * 2**20
+
 
 def regroup(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Shuffle ``rows`` so that a write gives few, large files per partition.
@@ -77,7 +81,8 @@ def _deliver(
 
     staging = ScratchFolder(spark, f"{host.location}/_staging")
     try:
-        audit.rows.write.partitionBy(*partition_by).parquet(str(staging))
+        with default_settings(audit.rows.sparkSession, _write_settings(audit.rows)):
+            audit.rows.write.partitionBy(*partition_by).parquet(str(staging))
         counts = audit.result()
     except Exception:
         staging.remove()
@@ -93,6 +98,14 @@ def _deliver(
     return counts
 
 
+def _write_settings(rows: DataFrame) -> dict[str, str]:
+    """Size the tasks by the input: large files for a large load, all cores for a small one."""
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    per_core = source.stats().sizeInBytes() // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(per_core, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
+    return {**WIDE_ROW_SETTINGS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
+
+
 def _publish(
     spark: SparkSession, staging: StoragePath, targets: Mapping[str, Table], load: str
 ) -> None:

@@ -27,7 +27,7 @@ from millrace.operators.insert_only import missing_rows
 from millrace.operators.rules import Counts
 from millrace.session import concurrently
 from millrace.sources.catalog import Table, TableSpec, create_table
-from millrace.sources.exports import stream_lines
+from millrace.sources.exports import stream_records
 from millrace.sources.tables import dataset_path, local_rows, read_table, stream_table
 from millrace.sources.text_schema import text_columns
 from millrace.sources.workspace import Workspace
@@ -143,15 +143,12 @@ def merge_exports(
 
     Broken lines and events without a uuid are left out.
     """
-    events = (
-        stream_lines(table.spark, source, files_per_batch)
-        .select(text_columns(F.col("line"), EVENT_FIELDS))
-        .dropna(subset=["uuid"])
-        .replace("", None, RAW_PARTITIONS)
-    )
+    records = stream_records(table.spark, source, files_per_batch)
+    events = records.select(*text_columns(EVENT_FIELDS)).replace("", None, RAW_PARTITIONS)
 
     def insert(batch: Batch) -> None:
-        new = missing_rows(batch.rows, batch.read(table), ["uuid"], row_count=batch.rows.count())
+        identified = batch.rows.dropna(subset=["uuid"])
+        new = missing_rows(identified, batch.read(table), ["uuid"], row_count=identified.count())
         batch.append(clean_events(new), table)
 
     return run_stream(events, insert, name=table.name, progress=progress, every=every, cache=True)

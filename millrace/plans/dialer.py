@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.casts import without_loss
 from millrace.functions.json_text import json_field
-from millrace.operators.joins import stack
+from millrace.operators.joins import add_up, stack
 from millrace.session import concurrently
 from millrace.sources.catalog import (
     Table,
@@ -24,6 +24,7 @@ from millrace.sources.catalog import (
 )
 from millrace.sources.exports import SOURCE_FILE, stream_lines
 from millrace.sources.storage import SavedVersions, StoragePath
+from millrace.sources.tables import local_rows
 from millrace.sources.typed_schema import (
     SOURCE_LINE,
     SavedTypes,
@@ -139,18 +140,16 @@ def folder_summary(
     spark: SparkSession, database: str, folders: Sequence[str] = DIALER_FOLDERS
 ) -> DataFrame:
     """The rows, source files and exported fields of each folder's table."""
-
-    def summary(folder: str) -> DataFrame:
-        table = spark.table(f"{database}.{folder}")
-        exported = set(table.columns) - {SOURCE_FILE, SOURCE_LINE}
-        return table.agg(
-            F.lit(folder).alias("folder"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(SOURCE_FILE).alias("file_count"),
-            F.lit(len(exported)).cast("bigint").alias("field_count"),
-        )
-
-    return stack(*map(summary, folders))
+    tables = {folder: spark.table(f"{database}.{folder}") for folder in folders}
+    added = {SOURCE_FILE, SOURCE_LINE}
+    widths = [(folder, len(set(table.columns) - added)) for folder, table in tables.items()]
+    rows = (table.select(F.lit(name).alias("folder"), SOURCE_FILE) for name, table in tables.items())
+    sizes = (
+        stack(*rows)
+        .groupBy("folder")
+        .agg(F.count("*").alias("row_count"), F.count_distinct(SOURCE_FILE).alias("file_count"))
+    )
+    return add_up(["folder"], sizes, local_rows(spark, widths, "folder string, field_count bigint"))
 
 
 def with_types(table: DataFrame, types: Mapping[str, str]) -> DataFrame:

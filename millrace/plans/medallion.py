@@ -41,7 +41,7 @@ SPLIT_PAIRS = (LISTING_PAGE, HOME_PAGE)
 
 
 class Medallion:
-    """The route's tables in ``database``, with their progress and run log under ``storage``.
+    """The route's tables in ``database``; their files, progress and run log lie under ``storage``.
 
     ``refresh`` runs the whole chain as one logged update. A stage that is run singly is logged
     as an update of its own.
@@ -52,18 +52,10 @@ class Medallion:
         self._database = database
         self._storage = storage
         self._update: Update | None = None
-        self._bronze = TableSpec(
-            self.table(BRONZE),
-            RAW_PARTITIONS,
-            "Visitor events as exported, without those that lack a uuid",
-            {"quality": BRONZE},
-        )
-        self._silver = TableSpec(
-            self.table(SILVER),
-            CLEAN_PARTITIONS,
-            "Visitor events in clean, typed columns",
-            {"quality": SILVER},
-        )
+        comment = "Visitor events as exported, without those that lack a uuid"
+        self._bronze = self._spec(BRONZE, comment, quality=BRONZE, partition_by=RAW_PARTITIONS)
+        comment = "Visitor events in clean, typed columns"
+        self._silver = self._spec(SILVER, comment, quality=SILVER, partition_by=CLEAN_PARTITIONS)
 
     def table(self, dataset: str) -> str:
         """The table that holds ``dataset``."""
@@ -152,7 +144,7 @@ class Medallion:
         def refresh(pair: Pair) -> None:
             dataset = split_name(pair)
             comment = f"Clean {pair.event_type} events of app {pair.app}"
-            spec = TableSpec(self.table(dataset), comment=comment, properties={"quality": SILVER})
+            spec = self._spec(dataset, comment, quality=SILVER)
             with update.flow(dataset, rules) as record:
                 append_stream(
                     stream_table(self._spark, self._silver.name).where(pair.matches("id_app")),
@@ -186,6 +178,12 @@ class Medallion:
             )
         )
 
+    def _spec(
+        self, dataset: str, comment: str, quality: str, partition_by: tuple[str, ...] = ()
+    ) -> TableSpec:
+        location = f"{self._storage}/tables/{dataset}"
+        return TableSpec(self.table(dataset), partition_by, comment, {"quality": quality}, location)
+
     def _labelled(self, dataset: str, *columns: Column | str) -> DataFrame:
         rows = self._spark.table(self.table(dataset))
         return rows.select(F.lit(dataset).alias("table_name"), *columns)

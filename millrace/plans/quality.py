@@ -77,14 +77,17 @@ def publish_passing_loads(rows: DataFrame, table: str, rule: Rule, by: Sequence[
     """Treat each group of ``rows`` as a load, and append to ``table`` those without a violation.
 
     All loads are judged in one pass and published in another. Returns one row per load, with the
-    ``rule``, its counts, and a ``status`` of ``completed`` or ``failed``.
+    ``rule``, its counts, and a ``status`` of ``completed`` or ``failed``. These rows are also added
+    to ``<table>_verdicts``.
     """
+    spark = rows.sparkSession
     status = F.when(F.col("failed_records") == 0, "completed").otherwise("failed")
     verdicts = materialize(tally(rows, rule, by).withColumn("status", status))
     passing = broadcast_if_few(verdicts.where("status = 'completed'").select(*by))
     spec = TableSpec(table, comment=f"Loads in which every row met the rule {rule.name}")
-    target = create_table(rows.sparkSession, spec, rows.schema)
-    append(attach(rows, passing, by, "semi"), target, load=rule.name)
+    append(attach(rows, passing, by, "semi"), create_table(spark, spec, rows.schema), load=rule.name)
+    spec = TableSpec(f"{table}_verdicts", comment=f"Which loads of {table} passed which rule")
+    append(verdicts, create_table(spark, spec, verdicts.schema), load=rule.name)
     return verdicts
 
 

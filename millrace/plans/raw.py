@@ -12,20 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.events import EVENT_FIELDS, LISTING_PAGE, RAW_COLUMNS, RAW_PARTITIONS, Pair
-from millrace.functions.json_text import as_written, is_json_object, json_map, text_schema
+from millrace.functions.binding import let
+from millrace.functions.json_text import text_schema
 from millrace.operators.append import append, regroup
 from millrace.operators.joins import stack
 from millrace.operators.rules import Rule
 from millrace.sources.catalog import Table, TableSpec, create_table, open_table
-from millrace.sources.exports import SOURCE_FILE, stream_lines
+from millrace.sources.exports import SOURCE_FILE, stream_lines, stream_records, with_fields
 from millrace.sources.tables import read_dataset, read_table
-from millrace.sources.text_schema import (
-    SavedFields,
-    column_names,
-    find_new_fields,
-    text_columns,
-    unknown_names,
-)
+from millrace.sources.text_schema import SavedFields, column_names, find_new_fields, text_columns
 from millrace.sources.workspace import Workspace
 from millrace.streaming.runner import HOURLY, AfterWrite, Batch, append_stream, run_stream
 
@@ -69,13 +64,13 @@ def load_raw_events(
     def load(batch: Batch) -> None:
         fields.add(find_new_fields(batch.rows, fields.names))
         raw.add_columns(schema())
-        rows = batch.rows.select(text_columns(F.col("line"), fields.names), SOURCE_FILE)
+        rows = batch.rows.select(*text_columns(fields.names), SOURCE_FILE)
         counts = batch.append(regroup(rows, raw.partition_by), raw, rules)
         if after_write:
             after_write(batch, counts)
 
-    lines = stream_lines(spark, source, files_per_batch)
-    return run_stream(lines, load, name=raw.name, progress=progress, every=every, cache=True)
+    records = stream_records(spark, source, files_per_batch)
+    return run_stream(records, load, name=raw.name, progress=progress, every=every, cache=True)
 
 
 def load_with_table_schema(
@@ -90,8 +85,8 @@ def load_with_table_schema(
     """Append new files to the existing raw ``table``, ignoring the fields that it lacks."""
     raw = open_table(spark, table)
     fields = [name for name in raw.read().columns if name != SOURCE_FILE]
-    lines = stream_lines(spark, source, files_per_batch)
-    events = lines.select(text_columns(F.col("line"), fields), SOURCE_FILE)
+    records = stream_records(spark, source, files_per_batch)
+    events = records.select(*text_columns(fields), SOURCE_FILE)
     return append_stream(
         events, raw, progress, every=every, prepare=lambda rows: regroup(rows, raw.partition_by)
     )
@@ -113,27 +108,27 @@ def load_with_rescue(
     Other fields stay with their row, in the map ``rescued_fields``. Broken lines go unchanged to
     ``quarantine_table``.
     """
-    line = F.col("line")
-    unknown = F.map_filter(json_map(as_written(line)), lambda name, _: ~name.isin(*fields))
-    rescued = F.when(F.size(unknown_names(line, fields)) > 0, unknown).alias(RESCUED)
-    columns = (text_columns(line, fields, reserved=(SOURCE_FILE, RESCUED)), SOURCE_FILE, rescued)
+    unknown = F.map_filter("fields", lambda name, _: ~name.isin(*fields))
+    columns = text_columns(fields, reserved=(SOURCE_FILE, RESCUED))
 
-    def objects(lines: DataFrame) -> DataFrame:
-        return lines.where("is_object").select(*columns)
+    def objects(records: DataFrame) -> DataFrame:
+        rescued = let(unknown, lambda found: F.when(F.size(found) > 0, found)).alias(RESCUED)
+        return records.where("fields IS NOT NULL").select(*columns, SOURCE_FILE, rescued)
 
-    def broken(lines: DataFrame) -> DataFrame:
-        return lines.where("NOT is_object").select(SOURCE_FILE, line)
+    def broken(records: DataFrame) -> DataFrame:
+        return records.where("fields IS NULL").select(SOURCE_FILE, "line")
 
-    lines = stream_lines(spark, source, files_per_batch).withColumn("is_object", is_json_object(line))
-    raw = create_table(spark, raw_table_spec(table), objects(lines).schema)
+    records = with_fields(stream_lines(spark, source, files_per_batch))
+    records = records.withColumn("line", F.when(F.isnull("fields"), F.col("line")))
+    raw = create_table(spark, raw_table_spec(table), objects(records).schema)
     spec = TableSpec(quarantine_table, comment="Export lines that are no complete JSON object")
-    quarantine = create_table(spark, spec, broken(lines).schema)
+    quarantine = create_table(spark, spec, broken(records).schema)
 
     def load(batch: Batch) -> None:
         batch.append(regroup(objects(batch.rows), raw.partition_by), raw)
         batch.append(regroup(broken(batch.rows)), quarantine)
 
-    return run_stream(lines, load, name=raw.name, progress=progress, every=every, cache=True)
+    return run_stream(records, load, name=raw.name, progress=progress, every=every, cache=True)
 
 
 def lines_needing_attention(raw: DataFrame, quarantine: DataFrame) -> DataFrame:

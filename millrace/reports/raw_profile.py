@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from millrace.events import RAW_PARTITIONS, TIMES
 from millrace.functions.casts import flag, utc_time
-from millrace.functions.json_text import json_map
 from millrace.functions.names import quoted
 from millrace.functions.sketches import distinct_sketch
 from millrace.operators.joins import attach, stack
 from millrace.sources.exports import SOURCE_FILE
-from millrace.sources.tables import read_dataset
+from millrace.sources.tables import local_rows, read_dataset
+from millrace.sources.text_schema import field_counts
 
 PROPERTY_COLUMNS = ("event_properties", "user_properties")
 
@@ -34,7 +34,7 @@ def cast_failures(raw: DataFrame) -> DataFrame:
             (F.count(name) - converted).alias("failed_count"),
         )
 
-    return _one_row_each(raw, [outcome(name) for name in casts])
+    return raw.agg(F.array(*map(outcome, casts)).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def repeated_events(raw: DataFrame) -> DataFrame:
@@ -68,31 +68,27 @@ def property_usage(raw: DataFrame) -> DataFrame:
     """The top-level keys of each event type's JSON properties, and how often they are filled."""
 
     def properties(column: str) -> DataFrame:
-        entries = F.explode(json_map(F.col(column))).alias("property", "value")
-        return raw.select("event_type", F.lit(column).alias("source_column"), entries)
+        labelled = raw.withColumn("source_column", F.lit(column))
+        return field_counts(labelled, column, by=["event_type", "source_column"])
 
-    return (
-        stack(*map(properties, PROPERTY_COLUMNS))
-        .groupBy("event_type", "source_column", "property")
-        .agg(F.count("*").alias("row_count"), F.count("value").alias("filled_count"))
-    )
+    return stack(*map(properties, PROPERTY_COLUMNS)).withColumnRenamed("field", "property")
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Nulls, empty values, greatest length and estimated distinct values of every text column."""
-
-    def profile(name: str) -> Column:
-        column = quoted(name)
-        return F.struct(
-            F.lit(name),
-            F.count_if(F.isnull(column)),
-            F.count_if(F.octet_length(column) == 0),
-            F.max(F.length(column)),
-            F.hll_sketch_estimate(distinct_sketch(column)),
-        )
-
-    return _one_row_each(table, [profile(name) for name in table.columns]).toDF(
-        "column_name", "null_count", "empty_count", "max_length", "approx_distinct"
+    cells = table.select(F.posexplode(F.array(*map(quoted, table.columns))).alias("position", "cell"))
+    profiles = cells.groupBy("position").agg(
+        F.count_if(F.isnull("cell")).alias("null_count"),
+        F.count_if(F.col("cell") == "").alias("empty_count"),
+        F.max(F.length("cell")).alias("max_length"),
+        F.hll_sketch_estimate(distinct_sketch("cell")).alias("approx_distinct"),
+    )
+    names = list(enumerate(table.columns))
+    return (
+        local_rows(table.sparkSession, names, "position int, column_name string")
+        .join(profiles, "position", "left")
+        .drop("position")
+        .fillna(0, ["null_count", "empty_count", "approx_distinct"])
     )
 
 
@@ -119,8 +115,3 @@ def property_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every column of the data folder's raw table."""
     return column_profile(read_dataset(spark, data_dir, "raw_events"))
-
-
-def _one_row_each(table: DataFrame, summaries: list[Column]) -> DataFrame:
-    """Compute the structs of aggregates ``summaries`` in one scan, and return each as a row."""
-    return table.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

@@ -1,12 +1,13 @@
 """How late events arrive, and which feeds have gone quiet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.events import RAW_PARTITIONS
 from millrace.functions.binding import unpack
 from millrace.functions.casts import minute_number, seconds_between, utc_time
-from millrace.operators.ordering import with_previous
+from millrace.operators.joins import attach, broadcast_if_few, stack
+from millrace.session import materialize
 from millrace.sources.tables import read_dataset
 
 # An event that takes longer than this to reach the server misses its hourly load.
@@ -63,26 +64,31 @@ def export_lag_percentiles(raw: DataFrame) -> DataFrame:
 
 
 def freshness(raw: DataFrame) -> DataFrame:
-    """Per app and event type: how far it trails the newest data, and its longest silence."""
-    time = F.col("time")
-    times = raw.select(*RAW_PARTITIONS, utc_time(F.col("processed_time")).alias("time"))
-    newest = times.agg(F.max(time)).scalar()
-    steps = with_previous(
-        times.where(time.isNotNull()).distinct(),
-        "time",
-        by=RAW_PARTITIONS,
-        order=["time"],
-        slices=minute_number(time),
-    )
-    pairs = steps.groupBy(*RAW_PARTITIONS).agg(
-        F.max(time).alias("last_processed"),
-        F.max(seconds_between(F.col("previous"), time)).alias("gap"),
+    """Per app and event type: how far it trails the newest data, and its longest silence.
+
+    Only the first and last time of each minute are shuffled. That settles every pair with a
+    silence longer than its minutes' own spans; just the others' times are read again and sorted.
+    """
+    processed = F.struct(utc_time(F.col("processed_time")).alias("time"))
+    times = (
+        raw.select(*RAW_PARTITIONS, unpack(processed))
+        .where("time IS NOT NULL")
+        .withColumn("minute", minute_number(F.col("time")))
     )
-    return pairs.select(
-        *RAW_PARTITIONS,
-        "last_processed",
-        seconds_between(F.col("last_processed"), newest).cast("double").alias("seconds_behind"),
-        F.col("gap").cast("double").alias("longest_gap_seconds"),
+    pairs = materialize(_gaps_between_minutes(times))
+    unsettled = pairs.where("span > zeroifnull(gap)").select(*RAW_PARTITIONS)
+    within = _gaps_within_minutes(attach(times, broadcast_if_few(unsettled), RAW_PARTITIONS, "semi"))
+    newest, last = pairs.agg(F.max("last")).scalar(), F.col("last_processed")
+    return (
+        stack(pairs, within)
+        .groupBy(*RAW_PARTITIONS)
+        .agg(F.max("last").alias("last_processed"), F.max("gap").alias("gap"))
+        .select(
+            *RAW_PARTITIONS,
+            last,
+            seconds_between(last, newest).cast("double").alias("seconds_behind"),
+            F.col("gap").cast("double").alias("longest_gap_seconds"),
+        )
     )
 
 
@@ -99,3 +105,27 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freshness of each app and event type of the data folder's raw events."""
     return freshness(read_dataset(spark, data_dir, "raw_events"))
+
+
+def _gaps_between_minutes(times: DataFrame) -> DataFrame:
+    """Per pair: its ``last`` time, longest ``gap`` between minutes, and widest ``span`` of one."""
+    first, last = F.col("first"), F.col("last")
+    before = F.lag(last).over(Window.partitionBy(*RAW_PARTITIONS).orderBy("minute"))
+    return (
+        times.groupBy(*RAW_PARTITIONS, "minute")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        .withColumn("gap", seconds_between(before, first))
+        .groupBy(*RAW_PARTITIONS)
+        .agg(
+            F.max(last).alias("last"),
+            F.max("gap").alias("gap"),
+            F.max(seconds_between(first, last)).alias("span"),
+        )
+    )
+
+
+def _gaps_within_minutes(times: DataFrame) -> DataFrame:
+    """The ``gap`` from each distinct time of a pair back to the previous one of its minute."""
+    before = F.lag("time").over(Window.partitionBy(*RAW_PARTITIONS, "minute").orderBy("time"))
+    gap = seconds_between(before, F.col("time")).alias("gap")
+    return times.distinct().select(*RAW_PARTITIONS, gap)

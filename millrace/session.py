@@ -1,9 +1,11 @@
 """Spark session settings, and the shared folder that jobs use for intermediate data."""
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,21 @@ from pyspark.util import inheritable_thread_target
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# Whole-stage code generation handles an event's fifty columns in one method, too long for the JVM
+# to compile well. Spark's per-operator code is several times faster for such rows.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "32"}
+
+_SESSION_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# How many open ``default_settings`` blocks rely on each session's setting.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -20,9 +37,8 @@ def build_session(
     app_name: str = "millrace", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session in UTC with one shuffle partition per core, unless told otherwise."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
-    spark = builder.getOrCreate()
+    chosen = {**_SESSION_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
         spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
     return spark
@@ -30,15 +46,24 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those of ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, inside the block, those of ``settings`` that the session leaves unset.
+
+    Blocks in several threads may overlap: a setting is withdrawn when the last of them ends.
+    """
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or not spark.conf.get(key, None)]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _holders[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:

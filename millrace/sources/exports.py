@@ -1,8 +1,11 @@
 """Folders of exported files that hold one JSON object per line."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.json_text import as_written, json_map
 from millrace.sources.tables import file_stream_reader
 
 SOURCE_FILE = "input_file_name"
@@ -11,14 +14,35 @@ SOURCE_FILE = "input_file_name"
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The non-blank lines of the folder's present and future files: ``line, input_file_name``.
 
-    Lines stay text here, so that one running stream can follow a schema that changes.
     Compressed files are recognised by their extension.
     """
     files = file_stream_reader(spark, files_per_batch).text(
         folder, lineSep="\n", recursiveFileLookup=True
     )
     lines = files.select(F.col("value").alias("line"), _file_name().alias(SOURCE_FILE))
-    return lines.where(F.col("line").rlike(r"(?U)\S"))
+    line = F.col("line")
+    # The first test spares nearly all lines the pattern.
+    return lines.where(line.startswith("{") | line.rlike(r"(?U)\S"))
+
+
+def stream_records(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """``stream_lines``, parsed: ``input_file_name, fields``."""
+    return with_fields(stream_lines(spark, folder, files_per_batch)).drop("line")
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``: the top-level fields of ``line`` as a map of text, null if it is broken.
+
+    A map needs no schema. So a line is parsed only once, for finding new fields and for filling
+    the columns, and a running stream can follow an export that changes.
+    """
+    return lines.withColumn("fields", _fields_of_line())
+
+
+def only_objects(records: DataFrame) -> DataFrame:
+    """The parsed ``records`` whose line is not broken."""
+    # A generator drops the others. A filter would be pushed down, and parse every line again.
+    return records.withColumn("fields", F.explode(F.array_compact(F.array("fields"))))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,5 +68,11 @@ def decode_path(uri: Column) -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
+@cache
+def _fields_of_line() -> Column:
+    return json_map(as_written(F.col("line")))
+
+
+@cache
 def _file_name() -> Column:
     return decode_path(F.col("_metadata.file_name"))

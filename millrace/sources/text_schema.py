@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.binding import unpack
-from millrace.functions.json_text import is_json_object, json_fields, json_map, text_schema
+from millrace.functions.json_text import json_map, text_schema
 from millrace.functions.names import quoted
 from millrace.session import materialize
 from millrace.sources.exports import SOURCE_FILE
@@ -56,11 +55,10 @@ def column_names(fields: Sequence[str], reserved: Sequence[str] = (SOURCE_FILE,)
     return columns
 
 
-def text_columns(
-    line: Column, fields: Sequence[str], reserved: Sequence[str] = (SOURCE_FILE,)
-) -> Column:
-    """One text column for each of ``fields``; a broken line gives null in all of them."""
-    return unpack(json_fields(line, fields)).alias(*column_names(fields, reserved))
+def text_columns(names: Sequence[str], reserved: Sequence[str] = (SOURCE_FILE,)) -> list[Column]:
+    """A column for each of the parsed ``fields`` in ``names``; a broken line gives null in all."""
+    fields = F.col("fields")
+    return [fields[name].alias(column) for name, column in zip(names, column_names(names, reserved))]
 
 
 def select_fields(raw: DataFrame, progress: str, fields: Sequence[str]) -> DataFrame:
@@ -76,21 +74,10 @@ def select_fields(raw: DataFrame, progress: str, fields: Sequence[str]) -> DataF
     )
 
 
-def unknown_names(line: Column, known: Sequence[str]) -> Column:
-    """The line's top-level names outside ``known``. Cheap, but it may take a broken line."""
-    return F.array_except(F.json_object_keys(line), F.lit(list(known)).cast("array<string>"))
-
-
-def find_new_fields(lines: DataFrame, known: Sequence[str]) -> list[str]:
-    """The top-level names of all complete objects in ``lines`` that are not ``known``, sorted."""
-    line = F.col("line")
-    names = F.col("names")
-    new = (
-        lines.select(line, unknown_names(line, known).alias("names"))
-        .select(F.explode(F.when((F.size(names) > 0) & is_json_object(line), names)).alias("field"))
-        .distinct()
-    )
-    return [row.field for row in collect_fields(new)]
+def find_new_fields(records: DataFrame, known: Sequence[str]) -> list[str]:
+    """The names among the parsed ``fields`` of ``records`` that are not ``known``, sorted."""
+    names = records.select(F.explode(F.map_keys("fields")).alias("field")).distinct()
+    return [row.field for row in collect_fields(names) if row.field not in known]
 
 
 def collect_fields(fields: DataFrame) -> list[Row]:
@@ -101,16 +88,37 @@ def collect_fields(fields: DataFrame) -> list[Row]:
     return rows
 
 
+def field_counts(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
+    """Per group and top-level ``field`` of a JSON column: ``row_count`` and ``filled_count``.
+
+    Objects with the same names and the same nulls are counted together before they are taken
+    apart, so a row costs one aggregation step rather than one for each of its fields.
+    """
+    shapes = (
+        rows.select(*by, json_map(F.col(text)).alias("object"))
+        .groupBy(
+            *by,
+            F.map_keys("object").alias("field"),
+            F.transform(F.map_values("object"), lambda value: value.isNotNull()).alias("filled"),
+        )
+        .count()
+    )
+    return (
+        shapes.select(*by, "count", F.inline(F.arrays_zip("field", "filled")))
+        .groupBy(*by, "field")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("filled"), F.col("count")).otherwise(0)).alias("filled_count"),
+        )
+    )
+
+
 def field_profile(lines: DataFrame) -> DataFrame:
     """For each top-level field of ``file_name, line`` rows: how often and where it occurs."""
-    per_file = (
-        lines.select("file_name", F.explode(json_map(F.col("line"))).alias("field", "value"))
-        .groupBy("field", "file_name")
-        .agg(F.count("*").alias("lines"), F.count("value").alias("filled"))
-    )
+    per_file = field_counts(lines, "line", by=["file_name"])
     return per_file.groupBy("field").agg(
-        F.sum("lines").alias("line_count"),
-        F.sum("filled").alias("filled_count"),
+        F.sum("row_count").alias("line_count"),
+        F.sum("filled_count").alias("filled_count"),
         F.count("*").alias("file_count"),
         F.min("file_name").alias("first_file"),
     )

@@ -8,6 +8,7 @@ therefore ends with the same types as inferring from all lines at once.
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import cache
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -23,11 +24,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from millrace.functions.binding import unpack
-from millrace.functions.json_text import STRING_CONTENT, is_json_object, json_fields, json_map
+from millrace.functions.json_text import STRING_CONTENT, is_json_object, json_map
 from millrace.functions.names import quoted
 from millrace.session import materialize
-from millrace.sources.exports import SOURCE_FILE
+from millrace.sources.exports import SOURCE_FILE, with_fields
 from millrace.sources.storage import SavedVersions
 from millrace.sources.tables import read_dataset
 from millrace.sources.text_schema import collect_fields, column_names
@@ -35,6 +35,12 @@ from millrace.sources.workspace import Workspace
 
 SOURCE_LINE = "input_line"
 
+# Everything up to the next well-formed string value or short run of digits, and that value.
+_NEXT_VALUE = rf"""(?x)
+    \G ( (?: [^"1-9]++ | "{STRING_CONTENT}"(?=\s*:) )*+ )
+    (?: (?<quote>") (?: [^"\\\x00-\x1f]++ | \\["\\/bfnrt] | \\u\p{{XDigit}}{{4}} )*+ "
+      | [1-9]\d{{0,17}}+(?!\d) )"""
+
 # Matches every JSON string, and captures its content only if the string is a field name.
 _STRING = rf'"(?:({STRING_CONTENT})"(?=\s*:)|{STRING_CONTENT}")'
 
@@ -60,22 +66,19 @@ class SavedTypes:
 
 
 def field_types(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and top-level field: the ``variant_type`` of all its values, and how many."""
-    # With every string value emptied, an empty text is a string and any other text is JSON.
-    fields = json_map(F.regexp_replace("line", _STRING, '"$1"'))
-    objects = lines.where(is_json_object(F.col("line")))
-    value = F.col("value")
-    sample = F.coalesce(
-        F.try_parse_json(F.when(value == "", '""').otherwise(value)),
-        # A variant cannot hold an object with a repeated name, but its kind still counts.
-        F.parse_json(F.when(value.startswith("{"), "{}").when(value.startswith("["), "[]")),
-    )
+    """Per group and top-level field: the ``variant_type`` of all its values, and how many.
+
+    Each line is first reduced to its outline, in which every text and run of digits reads ``1``.
+    That keeps its names, its kinds and its faults, and leaves few distinct lines to examine.
+    """
+    outline = F.regexp_replace("line", _NEXT_VALUE, "$1${quote}1${quote}")
+    outlines = lines.groupBy(*by, outline.alias("line")).count()
     return (
-        objects.select(*by, F.explode(fields).alias("field", "value"))
+        outlines.select(*by, "count", _field_samples())
         .groupBy(*by, "field")
         .agg(
-            F.schema_of_variant_agg(sample).alias("variant_type"),
-            F.count(value).alias("filled_count"),
+            F.schema_of_variant_agg("sample").alias("variant_type"),
+            F.expr("sum(if(sample IS NULL, 0, count))").alias("filled_count"),
         )
     )
 
@@ -125,20 +128,13 @@ def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
     Fields that have only been null are left out of the rows. The table reads them as null, and
     they can take any type later.
     """
-    filled = [
-        (field, column)
+    texts = F.col("fields")
+    values = (
+        _convert(texts[field.name], field.dataType, column.dataType).alias(column.name)
         for field, column in zip(schema, table_schema(schema))
         if not isinstance(field.dataType, NullType)
-    ]
-    slots = [f"field_{index}" for index in range(len(filled))]
-    if filled:
-        texts = json_fields(F.col("line"), [field.name for field, _ in filled])
-        lines = lines.select(unpack(texts).alias(*slots), "line", SOURCE_FILE)
-    values = (
-        _convert(F.col(slot), field.dataType, column.dataType).alias(column.name)
-        for slot, (field, column) in zip(slots, filled)
     )
-    return lines.select(*values, SOURCE_FILE, F.col("line").alias(SOURCE_LINE))
+    return with_fields(lines).select(*values, SOURCE_FILE, F.col("line").alias(SOURCE_LINE))
 
 
 def save_folder_schemas(lines: DataFrame, progress: str) -> DataFrame:
@@ -177,6 +173,23 @@ def dialer_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_folder_schemas(lines, Workspace.create(spark).progress("dialer"))
 
 
+@cache
+def _field_samples() -> Column:
+    """A generator of ``field, sample``: a variant of the same type as each value of ``line``."""
+
+    def sample(_: Column, value: Column) -> Column:
+        return F.coalesce(
+            F.try_parse_json(F.when(value == "", '""').otherwise(value)),
+            # A variant cannot hold an object with a repeated name, but its kind still counts.
+            F.parse_json(F.when(value.startswith("{"), "{}").when(value.startswith("["), "[]")),
+        )
+
+    line = F.col("line")
+    # With every string value emptied, an empty text is a string and any other text is JSON.
+    fields = F.when(is_json_object(line), json_map(F.regexp_replace(line, _STRING, '"$1"')))
+    return F.explode(F.transform_values(fields, sample)).alias("field", "sample")
+
+
 def _to_schema(fields: Iterable[Row]) -> StructType:
     def column_type(match: re.Match) -> str:
         return _COLUMN_TYPES.get(match[0].partition("(")[0], match[0])

@@ -1,11 +1,12 @@
 """Removing repeated events from a stream, for ever or within a horizon."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,17 +39,17 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A streaming ``dropDuplicates`` sends every row to the task that remembers its key, so a key
     with a third of the rows would hold up the batch. Each reading task therefore first drops the
-    repeats within its own Arrow chunks.
+    repeats within its own Arrow chunks; only the keys leave the JVM for that.
     """
-    keys = list(keys)
 
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            numbered = pa.table(chunk.select(keys)).append_column("_row", [np.arange(len(chunk))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield chunk.take(firsts["_row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first_in_chunk(*columns: pa.Array) -> pa.Array:
+        chunk = pa.table([*columns, np.arange(len(columns[0]))], [*keys, "_row"])
+        firsts = chunk.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return pc.is_in(chunk["_row"], firsts["_row_min"]).combine_chunks()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    keys = list(keys)
+    return stream.where(is_first_in_chunk.asNondeterministic()(*keys)).dropDuplicates(keys)
 
 
 def deduplicate(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.append import append, append_routed
 from millrace.operators.rules import Counts, Rule
-from millrace.session import SHUFFLE_PARTITIONS_SETTING, default_settings
+from millrace.session import SHUFFLE_PARTITIONS_SETTING, WIDE_ROW_SETTINGS, default_settings
 from millrace.sources.catalog import Table
 from millrace.sources.storage import StoragePath
 
@@ -18,6 +18,9 @@ from millrace.sources.storage import StoragePath
 HOURLY = "1 hour"
 UNTIL_DRAINED = None
 
+# A cached batch is read only two or three times, which does not repay compressing it.
+_STREAM_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 # State lives on the executors' disks, and each batch saves only its changes to the progress folder.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -125,14 +128,15 @@ def run_stream(
                 rows.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.queryName(name)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_folder(progress))
         .trigger(**trigger)
         .foreachBatch(on_batch)
-        .start()
     )
+    with default_settings(stream.sparkSession, _STREAM_SETTINGS):
+        query = writer.start()
     if not every:
         try:
             query.awaitTermination()

@@ -128,3 +128,4 @@ def test_only_loads_without_a_violation_are_published(spark, space):
         (None, "valid_count", 2, 0, "completed"), ("", "valid_count", 1, 1, "failed")
     )
     assert rows(spark.table(table)) == rows(raw.where("app IS NULL"))
+    assert rows(spark.table(f"{table}_verdicts")) == rows(verdicts)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from millrace.sources import text_schema
+from millrace.sources.exports import with_fields
 from millrace.sources.tables import local_rows
 from millrace.sources.text_schema import SavedFields, column_names, find_new_fields
 from millrace.sources.typed_schema import (
@@ -25,13 +26,13 @@ def lines(spark, *texts):
 def test_new_fields_come_only_from_the_top_level_of_complete_objects(spark):
     # The last two lines are corrupted on purpose.
     texts = ['{"b":null,"a":{"inner":1}}', '{"A":1}', '{"cut":', '{"trailing":1} x']
-    assert find_new_fields(lines(spark, *texts), known=["a"]) == ["A", "b"]
+    assert find_new_fields(with_fields(lines(spark, *texts)), known=["a"]) == ["A", "b"]
 
 
 def test_an_absurdly_wide_export_is_refused(spark, monkeypatch):
     monkeypatch.setattr(text_schema, "MAX_FIELDS", 2)
     with pytest.raises(ValueError, match="more than 2"):
-        find_new_fields(lines(spark, '{"a":1,"b":2,"c":3}'), known=[])
+        find_new_fields(with_fields(lines(spark, '{"a":1,"b":2,"c":3}')), known=[])
 
 
 def test_clashing_fields_get_columns_of_their_own():
