@@ -11,12 +11,14 @@ from millrace.plans.backfill import backfill_warehouse
 from millrace.plans.clean import table_sizes, upsert_pairs
 from millrace.plans.dialer import DIALER_FOLDERS, folder_summary, load_dialer_folders
 from millrace.plans.end_to_end import load_files_to_clean
-from millrace.plans.medallion import SPLIT_PAIRS, Medallion
+from millrace.plans.medallion import RUN_LOG, SPLIT_PAIRS, Medallion
 from millrace.plans.monitoring import monitor_run_log
 from millrace.plans.raw import load_raw_events
 from millrace.session import build_session
 from millrace.sources.catalog import create_statement, open_table
+from millrace.sources.tables import read_table
 from millrace.streaming.history import batch_history
+from millrace.streaming.run_log import open_run_log
 from millrace.streaming.runner import HOURLY, UNTIL_DRAINED, stop_stream
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
@@ -28,11 +30,11 @@ _PLACES = {
     "source": "folder of JSON export files",
     "root": "folder that holds the export folders",
     "table": "table name",
-    "raw": "name of the raw table",
+    "raw": "name or path of the raw table",
     "target": "name of the table to write",
-    "database": "existing database for the tables",
+    "database": "database for the tables; created if need be",
     "progress": "folder in which the job keeps its progress",
-    "storage": "folder for the route's tables, progress and run log",
+    "storage": "folder in which the job keeps its progress and run log",
 }
 
 
@@ -71,8 +73,10 @@ def medallion(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def dialer(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each of the call centre's export folders into a typed table."""
-    load_dialer_folders(spark, options.root, options.database, options.progress, options.folders)
-    folder_summary(spark, options.database, options.folders).show(SHOWN_ROWS, truncate=False)
+    database, folders = options.database, options.folders
+    log = open_run_log(spark, f"{database}.{RUN_LOG}", options.storage)
+    load_dialer_folders(spark, options.root, database, f"{options.storage}/progress", folders, log)
+    folder_summary(spark, database, folders).show(SHOWN_ROWS, truncate=False)
 
 
 def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,7 +87,7 @@ def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Insert the raw events that a warehouse table lacks."""
-    counts = backfill_warehouse(spark.table(options.raw), open_table(spark, options.target))
+    counts = backfill_warehouse(read_table(spark, options.raw), open_table(spark, options.target))
     print(f"inserted {counts.output_rows} events")
 
 
@@ -141,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(medallion, "source", "database", "storage")
     command.add_argument("--pairs", nargs="+", default=SPLIT_PAIRS, **pairs)
 
-    command = add(dialer, "root", "database", "progress")
+    command = add(dialer, "root", "database", "storage")
     command.add_argument("--folders", nargs="+", default=DIALER_FOLDERS)
 
     command = add(compact_table, "table", "target")
@@ -157,7 +161,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments``, by default those of the process, name."""
     options = build_parser().parse_args(arguments)
-    options.job(build_session(f"millrace {options.job.__name__}"), options)
+    spark = build_session(f"millrace {options.job.__name__}")
+    if "database" in options:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {options.database}")
+    options.job(spark, options)
 
 
 if __name__ == "__main__":

@@ -1,16 +1,25 @@
 """Rewriting a table that many small loads have fragmented."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import add_up, attach, broadcast_if_few
-from millrace.session import materialize
+from millrace.operators.joins import add_up, attach, broadcast_if_few, stack
+from millrace.session import WIDE_ROW_SETTINGS, default_settings, materialize
 from millrace.sources.catalog import Table, open_table, replace_table, stored_spec
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+# This many of the largest partitions get a scan of their own, which needs no shuffle.
+UNSHUFFLED_PARTITIONS = 16
+
+# Spark would run a union of one-file partitions as a single task.
+_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.unionOutputPartitioning": "false"}
+
 
 def partition_files(table: Table) -> DataFrame:
     """The number of data ``files`` in each partition, and their ``bytes``; no column is read."""
@@ -28,28 +37,29 @@ def compact(
     """Copy the table ``source`` to ``target``, in files of about ``target_file_bytes``.
 
     A smaller partition becomes exactly one file; a larger one is spread over as many tasks as it
-    gets files. ``target`` has the same columns, partitioning, comment and properties, and appears
-    only when it is complete. ``source`` is only read, so an interruption loses nothing and streams
-    that follow it are not handed its rows again.
+    gets files. The largest partitions, which hold most of the rows, are merged as they are read.
+    Only the long tail of the others is shuffled.
+
+    ``target`` has the same columns, partitioning, comment and properties, and appears only when it
+    is complete. ``source`` is only read, so an interruption loses nothing and streams that follow
+    it are not handed its rows again.
     """
     if source.lower() == target.lower():
         raise ValueError("compact into another table: loads and streams follow the source's folder")
     table = open_table(spark, source)
     keys = table.partition_by
-    wanted = F.ceil(F.col("bytes") / target_file_bytes).alias("_files")
-    plan = materialize(partition_files(table).select(*keys, wanted))
-    file_count = plan.agg(F.sum("_files")).first()[0] or 1
+    wanted = F.ceil(F.col("bytes") / target_file_bytes)
+    plan = materialize(partition_files(table).withColumn("_files", wanted))
 
-    # A row's place in its file never changes, so a task that is run again routes it the same way.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = table.read().withColumn("_place", place)
+    rows = table.read()
+    largest = plan.orderBy(F.desc("bytes")).take(UNSHUFFLED_PARTITIONS)
+    parts = [rows.where(_is_partition(row, keys)).coalesce(row["_files"]) for row in largest]
+    is_tail = ~reduce(or_, (_is_partition(row, keys) for row in largest), F.lit(False))
     if keys:
-        rows = attach(rows, broadcast_if_few(plan), keys)
-    else:
-        rows = rows.withColumn("_files", F.lit(file_count))
-    task = F.pmod(F.hash(F.struct(*keys)) + F.pmod("_place", "_files"), F.lit(file_count))
-    rows = rows.repartitionById(file_count, task.cast("int")).drop("_place", "_files")
-    return replace_table(rows, replace(stored_spec(spark, source), name=target, location=None))
+        parts.append(_shuffled_into_files(rows.where(is_tail), plan.where(is_tail), keys))
+    spec = replace(stored_spec(spark, source), name=target, location=None)
+    with default_settings(spark, _SETTINGS):
+        return replace_table(stack(*parts) if parts else rows, spec)
 
 
 def compaction_report(before: Table, after: Table, key: str = "uuid") -> DataFrame:
@@ -66,3 +76,20 @@ def compaction_report(before: Table, after: Table, key: str = "uuid") -> DataFra
         partition_files(before).select(*keys, F.col("files").alias("files_before")),
         partition_files(after).select(*keys, F.col("files").alias("files_after")),
     )
+
+
+def _is_partition(partition: Row, keys: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(key).eqNullSafe(partition[key]) for key in keys), F.lit(True))
+
+
+def _shuffled_into_files(rows: DataFrame, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread the scanned ``rows`` of each partition over as many tasks as it gets ``_files``."""
+    file_count = plan.agg(F.sum("_files")).first()[0] or 1
+    # A row's place in its file never changes, so a task that is run again routes it the same way.
+    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    task = F.pmod(F.hash(F.struct(*keys)) + F.pmod("_place", "_files"), F.lit(file_count))
+    return (
+        attach(placed, broadcast_if_few(plan.select(*keys, "_files")), keys)
+        .repartitionById(file_count, task.cast("int"))
+        .drop("_place", "_files")
+    )

@@ -31,6 +31,23 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Every ``node`` at or downstream of one of ``origins``, with the nearest one and its ``hops``.
+
+    Of equally near origins the least wins. Each edge is followed once, whatever their number.
+    """
+    edges = materialize(edges.select(F.col("source").alias("node"), "target"))
+    reached = materialize(origins.distinct().selectExpr("origin AS node", "0 AS hops", "origin"))
+    hops = 0
+    while not (frontier := reached.where(F.col("hops") == hops)).isEmpty():
+        hops += 1
+        onward = attach(edges, frontier, ["node"], "inner").select("target", F.lit(hops), "origin")
+        nearest = F.min(F.struct("hops", "origin")).alias("nearest")
+        reached = reached.union(onward).groupBy("node").agg(nearest)
+        reached = materialize(reached.select("node", "nearest.*"))
+    return reached
+
+
 def depths(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge leads to, the ``depth`` of the longest path that ends there.
 

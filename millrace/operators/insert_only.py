@@ -21,8 +21,8 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()
     is run again therefore picks the same row, which ``dropDuplicates`` does not promise. Each
     task thins out its own rows before the shuffle, so a much repeated key overloads no reducer.
     """
-    ties = F.struct(*(quoted(name) for name in rows.columns if name not in (*keys, *prefer)))
-    order = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, prefer), ties)
+    ranking = (*map(F.asc_nulls_last, prefer), *map(quoted, rows.columns))
+    order = Window.partitionBy(*keys).orderBy(*ranking)
     return rows.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")
 
 
@@ -41,7 +41,7 @@ def missing_rows(
     shuffled. Otherwise both sides are.
     """
     stored_keys = stored.select(*keys).dropna()
-    if row_count is not None and row_count <= MAX_BROADCAST_KEYS:
+    if row_count is not None and row_count <= MAX_BROADCAST_KEYS and not stored.isEmpty():
         incoming = F.broadcast(rows.select(F.xxhash64(*keys).alias("key_hash")))
         stored_keys = stored_keys.join(incoming, F.xxhash64(*keys) == F.col("key_hash"), "semi")
     return one_per_key(rows, keys, prefer).join(stored_keys.distinct(), list(keys), "anti")

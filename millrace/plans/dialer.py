@@ -5,6 +5,7 @@ type without going back to export files that may have expired.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.casts import without_loss
-from millrace.functions.json_text import json_field
+from millrace.functions.json_text import json_field, text_schema
 from millrace.operators.joins import add_up, stack
 from millrace.session import concurrently
 from millrace.sources.catalog import (
@@ -34,7 +35,8 @@ from millrace.sources.typed_schema import (
     table_schema,
     typed_rows,
 )
-from millrace.streaming.runner import Batch, run_stream
+from millrace.streaming.run_log import Update
+from millrace.streaming.runner import AfterWrite, Batch, run_stream
 
 # The export folders that are loaded. InboundRawData is exported too, but not wanted.
 DIALER_FOLDERS = (
@@ -96,17 +98,22 @@ def load_dialer_folders(
     database: str,
     progress: str,
     folders: Sequence[str] = DIALER_FOLDERS,
+    log: Table | None = None,
 ) -> None:
     """Load the new files of ``root/<folder>`` into ``<database>.<folder>``, several at a time.
 
     A folder that does not exist yet gets an empty table. If one load fails, the others finish.
+    Given a run ``log``, the call is recorded there as one update with a flow for each folder.
     """
 
     def load(folder: str) -> None:
         spec = TableSpec(f"{database}.{folder}", comment=f"Call-centre export {folder}")
-        load_typed_folder(spark, f"{root}/{folder}", spec, folder_progress(progress, folder))
+        own_progress = folder_progress(progress, folder)
+        with update.flow(folder) if update else nullcontext() as record:
+            load_typed_folder(spark, f"{root}/{folder}", spec, own_progress, after_write=record)
 
-    concurrently(spark, load, folders)
+    with Update(log, database, dict.fromkeys(folders, ())) if log else nullcontext() as update:
+        concurrently(spark, load, folders)
 
 
 def load_typed_folder(
@@ -114,7 +121,9 @@ def load_typed_folder(
     source: str,
     spec: TableSpec,
     progress: str,
+    *,
     files_per_batch: int | None = None,
+    after_write: AfterWrite | None = None,
 ) -> Table:
     """Load the new files of ``source`` into a table whose types are inferred from all lines.
 
@@ -128,7 +137,9 @@ def load_typed_folder(
         nonlocal table
         types.widen(infer_schema(batch.rows))
         table = _fit_table(spark, spec, types.schema, layouts)
-        batch.append(typed_rows(batch.rows, types.schema), table)
+        counts = batch.append(typed_rows(batch.rows, types.schema), table)
+        if after_write:
+            after_write(batch, counts)
 
     if StoragePath(spark, source).exists():
         lines = stream_lines(spark, source, files_per_batch)
@@ -143,7 +154,7 @@ def folder_summary(
     tables = {folder: spark.table(f"{database}.{folder}") for folder in folders}
     added = {SOURCE_FILE, SOURCE_LINE}
     widths = [(folder, len(set(table.columns) - added)) for folder, table in tables.items()]
-    rows = (table.select(F.lit(name).alias("folder"), SOURCE_FILE) for name, table in tables.items())
+    rows = (tables[folder].select(F.lit(folder).alias("folder"), SOURCE_FILE) for folder in tables)
     sizes = (
         stack(*rows)
         .groupBy("folder")
@@ -199,7 +210,7 @@ def _fit_table(
 
     if stored != schema:
         if stored and not files_stay_readable(stored, schema):
-            lines = spark.read.schema(f"{SOURCE_LINE} string, {SOURCE_FILE} string").parquet(location)
+            lines = spark.read.schema(text_schema([SOURCE_LINE, SOURCE_FILE])).parquet(location)
             location = new_location(spark, spec)
             typed_rows(lines.toDF("line", SOURCE_FILE), schema).write.parquet(location)
         StoragePath(spark, location).make_folder()

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.reports.data_quality import rule_totals
 from millrace.reports.lineage import defined_inputs
-from millrace.reports.log_entries import flatten_origin, of_update, remember_latest_update
+from millrace.reports.log_entries import (
+    flatten_origin,
+    of_update,
+    register_log_view,
+    remember_latest_update,
+)
 from millrace.reports.updates import dataset_overview, flow_volumes, user_audit
 from millrace.session import concurrently
 from millrace.sources.catalog import Table, TableSpec, replace_table
@@ -37,11 +42,12 @@ def snapshot_run_log(spark: SparkSession, path: str, table: str) -> Table:
 def monitor_run_log(spark: SparkSession, storage: str, database: str) -> Monitoring:
     """Replace the monitoring tables in ``database`` from the run log of ``storage``.
 
-    All reports are drawn from one snapshot, so they agree even while jobs keep logging. The id of
-    the latest update is left in the session, as ``remember_latest_update`` describes.
+    All reports are drawn from one snapshot, so they agree even while jobs keep logging. For further
+    SQL, the session is left with the view ``event_log`` and the value ``${latest_update.id}``.
     """
     snapshot = snapshot_run_log(spark, run_log_path(storage), f"{database}.run_log_snapshot")
     log = snapshot.read()
+    register_log_view(log)
     update_id = remember_latest_update(log)
     latest = of_update(log, update_id)
     reports = {
@@ -55,7 +61,8 @@ def monitor_run_log(spark: SparkSession, storage: str, database: str) -> Monitor
     def publish(name: str) -> Table:
         return replace_table(reports[name], TableSpec(f"{database}.{name}"))
 
-    return Monitoring(update_id, snapshot, **dict(zip(reports, concurrently(spark, publish, reports))))
+    published = concurrently(spark, publish, reports)
+    return Monitoring(update_id, snapshot, **dict(zip(reports, published)))
 
 
 def run_log_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def load_under_rule(
 ) -> StreamingQuery:
     """Append ``stream`` to ``table`` under ``rule``.
 
-    Each batch also appends the rule's counts, per group of ``count_by``, to ``<table>_rule_counts``.
+    Each batch also adds the rule's counts, per group of ``count_by``, to ``<table>_rule_counts``.
     """
     spark = stream.sparkSession
     spec = TableSpec(table, comment=f"Rows loaded under the rule {rule.name}")
@@ -85,7 +85,8 @@ def publish_passing_loads(rows: DataFrame, table: str, rule: Rule, by: Sequence[
     verdicts = materialize(tally(rows, rule, by).withColumn("status", status))
     passing = broadcast_if_few(verdicts.where("status = 'completed'").select(*by))
     spec = TableSpec(table, comment=f"Loads in which every row met the rule {rule.name}")
-    append(attach(rows, passing, by, "semi"), create_table(spark, spec, rows.schema), load=rule.name)
+    target = create_table(spark, spec, rows.schema)
+    append(attach(rows, passing, by, "semi"), target, load=rule.name)
     spec = TableSpec(f"{table}_verdicts", comment=f"Which loads of {table} passed which rule")
     append(verdicts, create_table(spark, spec, verdicts.schema), load=rule.name)
     return verdicts

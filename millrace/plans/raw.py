@@ -62,7 +62,8 @@ def load_raw_events(
     raw = create_table(spark, raw_table_spec(table), schema())
 
     def load(batch: Batch) -> None:
-        fields.add(find_new_fields(batch.rows, fields.names))
+        if not batch.has_written(raw):
+            fields.add(find_new_fields(batch.rows, fields.names))
         raw.add_columns(schema())
         rows = batch.rows.select(*text_columns(fields.names), SOURCE_FILE)
         counts = batch.append(regroup(rows, raw.partition_by), raw, rules)

@@ -11,18 +11,27 @@ from pyspark.sql import functions as F
 from millrace.functions.binding import unpack
 from millrace.functions.casts import number, seconds_between, utc_date, utc_time, whole_number
 from millrace.functions.json_text import json_fields
-from millrace.operators.joins import attach
+from millrace.operators.joins import add_up, attach
 from millrace.sources.tables import read_dataset
 
 Reader = Callable[[Column], Column]
 
+# The ids in a call attempt, and the folder whose records each of them refers to.
+CALL_REFERENCES = {
+    "campaign_id": "Campaign",
+    "agent_id": "Users",
+    "direction_id": "Info_CallDirection",
+    "disposition_id": "Disposition",
+    "mailing_id": "MailingInformation",
+}
+
 
 def records(lines: DataFrame, folder: str, **fields: Reader) -> DataFrame:
     """The folder's lines as ``line_id`` and ``fields``, each read from its text by its function."""
     texts = lines.where(F.col("folder") == folder).select(
         "line_id", unpack(json_fields(F.col("line"), list(fields)))
     )
-    return texts.select("line_id", *(read(F.col(name)).alias(name) for name, read in fields.items()))
+    return texts.withColumns({name: read(F.col(name)) for name, read in fields.items()})
 
 
 def current_records(lines: DataFrame, folder: str, key: str, **fields: Reader) -> DataFrame:
@@ -88,10 +97,27 @@ def agent_status_time(lines: DataFrame, lookups: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("spell_count"), F.sum(length).cast("double").alias("total_seconds"))
     )
     named = _with_name(totals, lookups, "Users", "agent_id", "name", "agent_name")
-    named = _with_name(named, lookups, "Info_AgentStatus", "status_id", "description", "status_name")
+    named = _with_name(
+        named, lookups, "Info_AgentStatus", "status_id", "description", "status_name"
+    )
     return named.select("agent_id", "status_id", "agent_name", "status_name", *totals.columns[2:])
 
 
+def dangling_references(lines: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The ids that calls use but no export defines: the sign of a missing or outdated export."""
+    ids = dict.fromkeys(CALL_REFERENCES, whole_number)
+    calls = current_records(lines, "AttemptsRawData", "call_id", **ids)
+    used = calls.unpivot([], list(ids), "field", "id").withColumn("call_count", F.lit(1))
+    defined = (
+        records(lines.unionByName(lookups), folder, **{field: whole_number}).select(
+            F.lit(field).alias("field"), F.col(field).alias("id"), F.lit(1).alias("definitions")
+        )
+        for field, folder in CALL_REFERENCES.items()
+    )
+    counts = add_up(["field", "id"], used, *defined)
+    return counts.where("id IS NOT NULL AND definitions = 0").drop("definitions")
+
+
 def dialer_campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily calls of each campaign in the data folder's call-centre exports."""
     return campaign_calls(*_read_exports(spark, data_dir))
@@ -102,6 +128,11 @@ def dialer_agent_status_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return agent_status_time(*_read_exports(spark, data_dir))
 
 
+def dialer_unknown_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids without a record in the data folder's call-centre exports, and their calls."""
+    return dangling_references(*_read_exports(spark, data_dir))
+
+
 def _with_name(
     rows: DataFrame, lookups: DataFrame, folder: str, key: str, field: str, alias: str
 ) -> DataFrame:

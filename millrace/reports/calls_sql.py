@@ -28,6 +28,18 @@ def _current(table: str, folder: str, key: str, *columns: str) -> str:
     """
 
 
+def _unknown(field: str, folder: str) -> str:
+    return f"""
+    SELECT '{field}' AS field, {field} AS id, count(*) AS call_count
+    FROM ({_current("dialer_lines", "AttemptsRawData", "call_id", _id(field))})
+    ANTI JOIN (
+        SELECT {_id(field)} FROM (FROM dialer_lines UNION ALL FROM dialer_lookup_lines)
+        WHERE folder = '{folder}') USING ({field})
+    WHERE {field} IS NOT NULL
+    GROUP BY ALL
+    """
+
+
 _CALLS = _current(
     "dialer_lines",
     "AttemptsRawData",
@@ -74,3 +86,11 @@ LEFT JOIN ({_STATUSES}) USING (status_id)
 WHERE agent_id IS NOT NULL AND ended >= started
 GROUP BY ALL
 """
+
+DIALER_UNKNOWN_IDS = f"""
+{_unknown("campaign_id", "Campaign")} UNION ALL
+{_unknown("agent_id", "Users")} UNION ALL
+{_unknown("direction_id", "Info_CallDirection")} UNION ALL
+{_unknown("disposition_id", "Disposition")} UNION ALL
+{_unknown("mailing_id", "MailingInformation")}
+"""

@@ -12,7 +12,8 @@ from millrace.sources.tables import read_dataset
 
 def rule_outcomes(log: DataFrame, count_type: str = "int") -> DataFrame:
     """One row for each rule of each progress entry; a count that is no ``count_type`` is null."""
-    schema = f"dataset string, name string, passed_records {count_type}, failed_records {count_type}"
+    counts = f"passed_records {count_type}, failed_records {count_type}"
+    schema = f"dataset string, name string, {counts}"
     return (
         entries_of(log, "flow_progress")
         .select("timestamp", "origin", F.explode("data_quality.expectations").alias("outcome"))
@@ -45,8 +46,8 @@ def rule_totals(log: DataFrame) -> DataFrame:
 
 def rule_and_flow_totals(log: DataFrame) -> DataFrame:
     """``rule_totals``, with the rows that each dataset's flow dropped and wrote."""
-    flows = add_up(["dataset"], flow_counts(log).select("dataset", "dropped_records", "output_rows"))
-    return attach(rule_totals(log), flows, ["dataset"])
+    flows = flow_counts(log).select("dataset", "dropped_records", "output_rows")
+    return attach(rule_totals(log), add_up(["dataset"], flows), ["dataset"])
 
 
 def daily_failure_rates(log: DataFrame) -> DataFrame:

@@ -60,9 +60,9 @@ def input_changes(log: DataFrame) -> DataFrame:
         order=["timestamp", "id"],
         slices=minute_number(F.col("timestamp")),
     )
-    both = F.concat(changes("added", "inputs", "previous"), changes("removed", "previous", "inputs"))
+    gained, lost = changes("added", "inputs", "previous"), changes("removed", "previous", "inputs")
     changed_at = F.col("timestamp").alias("changed_at")
-    return steps.select("id", changed_at, "update_id", "dataset", F.inline(both))
+    return steps.select("id", changed_at, "update_id", "dataset", F.inline(F.concat(gained, lost)))
 
 
 def downstream_datasets(log: DataFrame) -> DataFrame:

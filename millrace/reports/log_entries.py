@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.binding import unpack
-from millrace.functions.json_text import json_struct
+from millrace.functions.json_text import is_json_object, json_struct
 from millrace.sources.tables import read_dataset
 
 LATEST_UPDATE_SETTING = "latest_update.id"
+LOG_VIEW = "event_log"
 
 # What each type of entry holds in its JSON details, under a field named like the type.
 DETAILS = {
@@ -32,6 +33,13 @@ def entries_of(log: DataFrame, event_type: str) -> DataFrame:
     return log.where(F.col("event_type") == event_type).select("*", unpack(details_of(event_type)))
 
 
+def register_log_view(log: DataFrame, name: str = LOG_VIEW) -> None:
+    """Offer the log to ad-hoc SQL, where ``details:user_action.action::string`` reads its JSON."""
+    details = F.col("details")
+    parsed = F.when(is_json_object(details), F.try_parse_json(details))
+    log.withColumn("details", parsed).createOrReplaceTempView(name)
+
+
 def flatten_origin(log: DataFrame) -> DataFrame:
     """``log`` with the fields of ``origin`` in place of that column."""
     return log.select(*("origin.*" if name == "origin" else name for name in log.columns))

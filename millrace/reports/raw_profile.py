@@ -76,7 +76,8 @@ def property_usage(raw: DataFrame) -> DataFrame:
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Nulls, empty values, greatest length and estimated distinct values of every text column."""
-    cells = table.select(F.posexplode(F.array(*map(quoted, table.columns))).alias("position", "cell"))
+    row = F.array(*map(quoted, table.columns))
+    cells = table.select(F.posexplode(row).alias("position", "cell"))
     profiles = cells.groupBy("position").agg(
         F.count_if(F.isnull("cell")).alias("null_count"),
         F.count_if(F.col("cell") == "").alias("empty_count"),

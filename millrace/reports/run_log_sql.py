@@ -173,3 +173,17 @@ SELECT dataset, coalesce(len(inputs), 0) AS input_count,
     coalesce(after_loop, false) AS blocked
 FROM datasets LEFT JOIN current USING (dataset) LEFT JOIN reached USING (dataset)
 """
+
+FAILURE_IMPACT = f"""
+WITH RECURSIVE {_WALKS},
+statuses AS (
+    SELECT origin.flow_name, {FLOW_STATUS} AS status
+    FROM run_log WHERE event_type = 'flow_progress' AND status IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY origin.flow_name ORDER BY timestamp DESC, id DESC) = 1),
+failed AS (SELECT flow_name FROM statuses WHERE status = 'FAILED' AND flow_name IS NOT NULL),
+reached AS (
+    SELECT flow_name AS dataset, flow_name AS failed_flow, 0 AS hops FROM failed
+    UNION ALL
+    SELECT downstream, upstream, hops FROM walks WHERE upstream IN (FROM failed))
+FROM reached QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY hops, failed_flow) = 1
+"""

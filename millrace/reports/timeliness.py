@@ -1,6 +1,8 @@
-"""How late events arrive, and which feeds have gone quiet."""
+"""How late events and their repeats arrive, and which feeds have gone quiet."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.events import RAW_PARTITIONS
@@ -18,6 +20,9 @@ PERCENTILES = (50, 95, 99)
 # An estimated percentile is off by at most one row in this many.
 PERCENTILE_ACCURACY = 10_000
 
+# Candidates for how long a de-duplicating stream should remember a uuid.
+HORIZON_HOURS = (1, 6, 24, 72, 168, 720)
+
 
 def lags(raw: DataFrame, until: str) -> DataFrame:
     """``platform, happened, lag``: the seconds from each event to its time column ``until``.
@@ -63,21 +68,45 @@ def export_lag_percentiles(raw: DataFrame) -> DataFrame:
     )
 
 
+def repeats_by_horizon(raw: DataFrame, horizon_hours: Sequence[int] = HORIZON_HOURS) -> DataFrame:
+    """For each horizon: the repeats that come sooner after their uuid's first copy, and the rest.
+
+    It shows what a stream that forgets old uuids would still catch, and what it might let through.
+    """
+    copies = (
+        _processing_times(raw.where("uuid IS NOT NULL"), "uuid").groupBy("uuid", "time").count()
+    )
+    repeated = (
+        copies.groupBy("uuid")
+        .agg(F.min("time").alias("first"), F.sum("count").alias("total"))
+        .where("total > 1")
+    )
+    delay = seconds_between(F.col("first"), F.col("time"))
+    repeats = F.col("count") - (delay == 0).cast("int")
+
+    def outcome(hours: int) -> Column:
+        caught = F.zeroifnull(F.sum(F.when(delay < hours * 3600, repeats)))
+        return F.struct(
+            F.lit(hours).alias("horizon_hours"),
+            caught.alias("repeats_within"),
+            (F.zeroifnull(F.sum(repeats)) - caught).alias("repeats_beyond"),
+        )
+
+    outcomes = F.array(*map(outcome, horizon_hours)).alias("outcomes")
+    return attach(copies, repeated, ["uuid"], "inner").agg(outcomes).select(F.inline("outcomes"))
+
+
 def freshness(raw: DataFrame) -> DataFrame:
     """Per app and event type: how far it trails the newest data, and its longest silence.
 
     Only the first and last time of each minute are shuffled. That settles every pair with a
     silence longer than its minutes' own spans; just the others' times are read again and sorted.
     """
-    processed = F.struct(utc_time(F.col("processed_time")).alias("time"))
-    times = (
-        raw.select(*RAW_PARTITIONS, unpack(processed))
-        .where("time IS NOT NULL")
-        .withColumn("minute", minute_number(F.col("time")))
-    )
+    minute = minute_number(F.col("time"))
+    times = _processing_times(raw, *RAW_PARTITIONS).withColumn("minute", minute)
     pairs = materialize(_gaps_between_minutes(times))
-    unsettled = pairs.where("span > zeroifnull(gap)").select(*RAW_PARTITIONS)
-    within = _gaps_within_minutes(attach(times, broadcast_if_few(unsettled), RAW_PARTITIONS, "semi"))
+    unsettled = broadcast_if_few(pairs.where("span > zeroifnull(gap)").select(*RAW_PARTITIONS))
+    within = _gaps_within_minutes(attach(times, unsettled, RAW_PARTITIONS, "semi"))
     newest, last = pairs.agg(F.max("last")).scalar(), F.col("last_processed")
     return (
         stack(pairs, within)
@@ -102,11 +131,22 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lag_percentiles(read_dataset(spark, data_dir, "raw_events"))
 
 
+def repeat_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeats in the data folder's raw events each de-duplication horizon would catch."""
+    return repeats_by_horizon(read_dataset(spark, data_dir, "raw_events"))
+
+
 def partition_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freshness of each app and event type of the data folder's raw events."""
     return freshness(read_dataset(spark, data_dir, "raw_events"))
 
 
+def _processing_times(raw: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the ``time`` of each event whose ``processed_time`` is readable."""
+    processed = F.struct(utc_time(F.col("processed_time")).alias("time"))
+    return raw.select(*columns, unpack(processed)).where("time IS NOT NULL")
+
+
 def _gaps_between_minutes(times: DataFrame) -> DataFrame:
     """Per pair: its ``last`` time, longest ``gap`` between minutes, and widest ``span`` of one."""
     first, last = F.col("first"), F.col("last")

@@ -29,3 +29,18 @@ SELECT app, event_type, max(processed) AS last_processed,
 FROM steps
 GROUP BY ALL
 """
+
+REPEAT_DELAYS = f"""
+WITH copies AS (
+    SELECT uuid, {utc_time("processed_time")} AS processed
+    FROM raw_events WHERE uuid IS NOT NULL AND processed IS NOT NULL),
+repeats AS (
+    SELECT processed, min(processed) OVER (PARTITION BY uuid) AS earliest
+    FROM copies QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY processed) > 1)
+SELECT horizon_hours,
+    (SELECT count(*) FROM repeats WHERE processed < earliest + to_hours(horizon_hours))
+        AS repeats_within,
+    (SELECT count(*) FROM repeats WHERE processed >= earliest + to_hours(horizon_hours))
+        AS repeats_beyond
+FROM (SELECT unnest([1, 6, 24, 72, 168, 720]) AS horizon_hours)
+"""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.casts import number, whole_number
+from millrace.operators.graph import nearest_origins
 from millrace.operators.joins import stack
 from millrace.reports.data_quality import flow_counts, rule_outcomes
-from millrace.reports.lineage import definitions
+from millrace.reports.lineage import current_inputs, definitions
 from millrace.reports.log_entries import details_of, entries_of
 from millrace.sources.tables import read_dataset
 
@@ -58,7 +59,10 @@ def update_overview(log: DataFrame) -> DataFrame:
 def dataset_overview(log: DataFrame) -> DataFrame:
     """One row per update and dataset that it defines: inputs, volumes and rule outcomes."""
     defined = definitions(log).select(
-        "update_id", "dataset", F.lit(True).alias("defined"), F.explode_outer("inputs").alias("input")
+        "update_id",
+        "dataset",
+        F.lit(True).alias("defined"),
+        F.explode_outer("inputs").alias("input"),
     )
     outcomes = rule_outcomes(log, count_type="string").select(
         "origin.update_id",
@@ -80,6 +84,40 @@ def dataset_overview(log: DataFrame) -> DataFrame:
     )
 
 
+def flow_status(log: DataFrame) -> DataFrame:
+    """Each flow's latest status, by the time of the entry, and its totals over all updates."""
+    progress = entries_of(log.where("origin.flow_name IS NOT NULL"), "flow_progress")
+    status, written = F.col("status"), whole_number(F.col("metrics.num_output_rows"))
+    report = F.struct("timestamp", "id", status, "origin.update_id")
+    return (
+        progress.groupBy("origin.flow_name")
+        .agg(
+            F.max(F.when(status.isNotNull(), report)).alias("newest"),
+            F.max("timestamp").alias("last_seen"),
+            F.count_if(status == "FAILED").alias("failure_count"),
+            F.zeroifnull(F.sum(written)).alias("output_rows"),
+        )
+        .select(
+            "flow_name",
+            "newest.status",
+            "newest.update_id",
+            "last_seen",
+            "failure_count",
+            "output_rows",
+        )
+    )
+
+
+def affected_datasets(log: DataFrame) -> DataFrame:
+    """The datasets that are stale because their flow, or one upstream, last reported a failure.
+
+    Each comes with the nearest ``failed_flow``, which is the one to repair first.
+    """
+    failed = flow_status(log).where("status = 'FAILED'").select(F.col("flow_name").alias("origin"))
+    reached = nearest_origins(current_inputs(log).dropna(), failed)
+    return reached.selectExpr("node AS dataset", "origin AS failed_flow", "hops")
+
+
 def user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of user actions in the data folder's run log."""
     return user_audit(read_dataset(spark, data_dir, "run_log"))
@@ -93,3 +131,8 @@ def flow_metrics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of every update in the data folder's run log."""
     return update_overview(read_dataset(spark, data_dir, "run_log"))
+
+
+def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datasets that failed flows hold up, according to the data folder's run log."""
+    return affected_datasets(read_dataset(spark, data_dir, "run_log"))

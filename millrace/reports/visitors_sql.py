@@ -2,7 +2,8 @@
 
 VISITOR_IDENTITY_GROUPS = """
 WITH RECURSIVE links AS (
-    SELECT DISTINCT device_id, nullif(user_id, '') AS user_id FROM raw_events WHERE device_id <> ''),
+    SELECT DISTINCT device_id, nullif(user_id, '') AS user_id
+    FROM raw_events WHERE device_id <> ''),
 reachable AS (
     SELECT device_id, device_id AS other FROM links
     UNION

@@ -129,7 +129,7 @@ def default_location(spark: SparkSession, name: str) -> str:
     """The folder named after the table within its database's folder."""
     database, _, table = name.rpartition(".")
     root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{root}/{table.lower()}"
+    return f"{unquote(root)}/{table.lower()}"
 
 
 def new_location(spark: SparkSession, spec: TableSpec) -> str:

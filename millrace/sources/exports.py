@@ -25,7 +25,9 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return lines.where(line.startswith("{") | line.rlike(r"(?U)\S"))
 
 
-def stream_records(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_records(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """``stream_lines``, parsed: ``input_file_name, fields``."""
     return with_fields(stream_lines(spark, folder, files_per_batch)).drop("line")
 

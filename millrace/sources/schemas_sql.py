@@ -14,7 +14,8 @@ GROUP BY field
 """
 
 DIALER_INFER_TYPES = f"""
-WITH lines AS (SELECT *, 1 AS part FROM dialer_lines UNION ALL SELECT *, 2 FROM dialer_lookup_lines),
+WITH lines AS (
+    SELECT *, 1 AS part FROM dialer_lines UNION ALL SELECT *, 2 FROM dialer_lookup_lines),
 fields AS (
     SELECT part, line_id, folder, entry.key AS field,
         nullif(replace(arg_max(entry.type, entry.id), 'UBIGINT', 'BIGINT'), 'NULL') AS kind

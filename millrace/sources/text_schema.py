@@ -57,8 +57,8 @@ def column_names(fields: Sequence[str], reserved: Sequence[str] = (SOURCE_FILE,)
 
 def text_columns(names: Sequence[str], reserved: Sequence[str] = (SOURCE_FILE,)) -> list[Column]:
     """A column for each of the parsed ``fields`` in ``names``; a broken line gives null in all."""
-    fields = F.col("fields")
-    return [fields[name].alias(column) for name, column in zip(names, column_names(names, reserved))]
+    fields, columns = F.col("fields"), column_names(names, reserved)
+    return [fields[name].alias(column) for name, column in zip(names, columns)]
 
 
 def select_fields(raw: DataFrame, progress: str, fields: Sequence[str]) -> DataFrame:

@@ -67,7 +67,7 @@ def deduplicate(
 
 
 def with_processing_time(events: DataFrame) -> DataFrame:
-    """The events that have a uuid and a readable ``processed_time``, with that time and its date."""
+    """The events with a uuid and a readable ``processed_time``, with that time and its date."""
     return (
         events.withColumn("ts_processed", utc_time(F.col("processed_time")))
         .dropna(subset=["uuid", "ts_processed"])

@@ -81,7 +81,8 @@ class Update:
                 "metrics": {"num_output_rows": counts.output_rows},
                 "data_quality": _data_quality(name, counts),
             }
-            entry = self._entry("flow_progress", "Wrote a batch.", details, name, batch.id, "METRICS")
+            message = f"Wrote {counts.output_rows} rows."
+            entry = self._entry("flow_progress", message, details, name, batch.id, "METRICS")
             batch.append(self._rows([entry]), self._log)
 
         def end(failure: BaseException | None) -> None:
@@ -89,7 +90,8 @@ class Update:
             nothing = Counts(0, 0, {rule.name: 0 for rule in rules})
             status, level, message = _ending(failure)
             details = {"status": status, "data_quality": _data_quality(name, nothing)}
-            self._flow_endings.append(self._entry("flow_progress", message, details, name, None, level))
+            entry = self._entry("flow_progress", message, details, name, level=level)
+            self._flow_endings.append(entry)
 
         try:
             yield record

@@ -18,8 +18,13 @@ from millrace.sources.storage import StoragePath
 HOURLY = "1 hour"
 UNTIL_DRAINED = None
 
-# A cached batch is read only two or three times, which does not repay compressing it.
-_STREAM_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_STREAM_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    # A cached batch is read only two or three times, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Parsing rows costs far more than opening files, so tasks are balanced by their bytes.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 # State lives on the executors' disks, and each batch saves only its changes to the progress folder.
 _STATE_SETTINGS = {
@@ -137,9 +142,9 @@ def run_stream(
     )
     with default_settings(stream.sparkSession, _STREAM_SETTINGS):
         query = writer.start()
-    if not every:
         try:
-            query.awaitTermination()
+            if every is UNTIL_DRAINED:
+                query.awaitTermination()
         except StreamingQueryException:
             if failures:
                 raise failures[-1] from None

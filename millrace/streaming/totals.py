@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.casts import start_of_hour, utc_time, whole_number
-from millrace.reports.log_entries import entries_of
+from millrace.functions.casts import start_of_hour, utc_time
+from millrace.reports.updates import flow_status
 from millrace.sources.catalog import TableSpec, create_table
 from millrace.sources.tables import dataset_path, stream_table
 from millrace.sources.workspace import Workspace
@@ -42,8 +42,9 @@ def keep_current(
         CREATE VIEW IF NOT EXISTS {name} AS
         SELECT {", ".join(totals.columns)}
         FROM (
-            SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY revised_at DESC) age
-            FROM {revisions.name})
+            SELECT *, row_number() OVER newest_first AS age
+            FROM {revisions.name}
+            WINDOW newest_first AS (PARTITION BY {", ".join(keys)} ORDER BY revised_at DESC))
         WHERE age = 1
         """
     )
@@ -75,30 +76,6 @@ def hourly_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def flow_status(log: DataFrame) -> DataFrame:
-    """Each flow's latest status, by the time of the entry, and its totals over all updates."""
-    progress = entries_of(log.where("origin.flow_name IS NOT NULL"), "flow_progress")
-    status = F.col("status")
-    report = F.struct("timestamp", "id", status, "origin.update_id")
-    return (
-        progress.groupBy("origin.flow_name")
-        .agg(
-            F.max(F.when(status.isNotNull(), report)).alias("newest"),
-            F.max("timestamp").alias("last_seen"),
-            F.count_if(status == "FAILED").alias("failure_count"),
-            F.zeroifnull(F.sum(whole_number(F.col("metrics.num_output_rows")))).alias("output_rows"),
-        )
-        .select(
-            "flow_name",
-            "newest.status",
-            "newest.update_id",
-            "last_seen",
-            "failure_count",
-            "output_rows",
-        )
-    )
-
-
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the data folder's raw events into live hourly counts, and list them."""
     space = Workspace.create(spark)

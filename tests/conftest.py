@@ -10,9 +10,12 @@ from tests.support import sample_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """One session for all tests, in a zone with daylight saving: no result may depend on it."""
+    """One session for all tests, in a zone with daylight saving: no result may depend on it.
+
+    A failed task gets a second attempt, as it would on a cluster.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -143,7 +143,8 @@ def _landed_files() -> list[dict]:
 
 
 def _warehouse_event(pick) -> dict:
-    day = pick([(2024, 1, 10), (2024, 1, 11), (2024, 2, 30), (0, 1, 1), (10000, 1, 1), (None, 1, 1)])
+    impossible = [(2024, 2, 30), (0, 1, 1), (10000, 1, 1), (None, 1, 1)]
+    day = pick([(2024, 1, 10), (2024, 1, 11), *impossible])
     return {
         "uuid": pick([*UUIDS[:30], "warehouse only"]),
         "id_app": pick(APPS),
@@ -235,7 +236,10 @@ def _dialer_lines(pick) -> list[dict]:
             ("AttemptsRawData", "2.json"): later,
             ("AgentStateRawData", "1.json"): [*(state() for _ in range(120)), *BROKEN_LINES],
             ("PbxBillingData", "1.json"): [leg() for _ in range(40)],
-            ("LoginRawData", "1.json"): [{"a": 1, "A": [], "b": {}, "input_file_name": 1}, {"a": []}],
+            ("LoginRawData", "1.json"): [
+                {"a": 1, "A": [], "b": {}, "input_file_name": 1},
+                {"a": []},
+            ],
             ("MailingInformation", "1.json"): BROKEN_LINES,
             ("not listed", "1.json"): [{"wait": 1.5}],
         }
@@ -245,7 +249,10 @@ def _dialer_lines(pick) -> list[dict]:
 def _lookup_lines() -> list[dict]:
     return _lines(
         {
-            ("Users", "1.json"): [{"agent_id": 1, "name": "Old", "weekly_hours": 40}, *BROKEN_LINES],
+            ("Users", "1.json"): [
+                {"agent_id": 1, "name": "Old", "weekly_hours": 40},
+                *BROKEN_LINES,
+            ],
             ("Users", "2.json"): [{"agent_id": 1, "name": "New", "login": 7}, {"name": "No id"}],
             ("Campaign", "1.json"): [{"campaign_id": 2, "name": "Two"}, {"campaign_id": "2"}],
             ("Campaign", "2.json"): [{"campaign_id": 3, "name": "Three"}, {"name": "No id"}],

@@ -1,6 +1,7 @@
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,19 @@ def test_an_append_that_dies_half_way_is_finished_by_the_next_attempt(
     assert rows(table.read()) == rows(content)
 
 
+def test_tasks_that_fail_half_way_neither_write_nor_count_a_row_twice(spark, table):
+    def fail_once(chunks):
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor went away")
+
+    content = spark.range(0, 100, numPartitions=4).selectExpr("int(id) AS n", "'a' AS part")
+    unreliable = content.mapInArrow(fail_once, SCHEMA)
+    counts = append(unreliable, table, load="l", rules=[Rule("big", "n >= 10", OnViolation.DROP)])
+    assert counts == Counts(100, 90, {"big": 10})
+    assert rows(table.read()) == rows(content.where("n >= 10"))
+
+
 def test_rules_count_every_row_and_treat_null_as_failing(table, content):
     rules = [Rule("positive", "n > 0", OnViolation.DROP), Rule("lower", F.col("part") == "a")]
     counts = append(content, table, load="l", rules=rules)

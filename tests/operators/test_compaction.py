@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators import compaction
 from millrace.operators.append import append
 from millrace.operators.compaction import compact, compaction_report, partition_files
 from millrace.sources import catalog
@@ -22,7 +23,9 @@ def fragmented(spark, space, partition_by=("part",)):
     return table
 
 
-def test_partitions_get_as_many_files_as_their_size_needs(spark, space):
+@pytest.mark.parametrize("unshuffled", [0, 1, 3])
+def test_partitions_get_as_many_files_as_their_size_needs(spark, space, monkeypatch, unshuffled):
+    monkeypatch.setattr(compaction, "UNSHUFFLED_PARTITIONS", unshuffled)
     before = fragmented(spark, space)
     largest = partition_files(before).agg(F.max("bytes")).first()[0]
     after = compact(spark, before.name, space.table("c"), target_file_bytes=largest // 3 + 1)

@@ -50,6 +50,16 @@ def test_shortest_paths(edges, frame):
     assert sorted(graph.shortest_paths(frame).collect()) == sorted(expected)
 
 
+def test_nearest_origins(spark, edges, frame):
+    origins = {source for source, _ in edges[-12::4]}
+    ways = [(0, origin, origin) for origin in origins]
+    for origin in origins:
+        ways += [(hops, origin, node) for node, hops in distances(edges, origin).items()]
+    expected = {node: (hops, origin) for hops, origin, node in sorted(ways, reverse=True)}
+    found = graph.nearest_origins(frame, local_rows(spark, [(n,) for n in origins], "origin int"))
+    assert sorted(found.collect()) == sorted((node, *way) for node, way in expected.items())
+
+
 def test_depths(edges, frame):
     on_loop = {source for source, _ in edges if source in distances(edges, source)}
     endless = {node for start in on_loop for node in distances(edges, start)}

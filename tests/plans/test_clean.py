@@ -21,7 +21,7 @@ from tests.support import (
 
 @pytest.fixture
 def upsert(spark, space, tmp_path):
-    """Merge the raw table in ``tmp_path`` into the home page's table; gives its uuids and cities."""
+    """Merge the raw table in ``tmp_path`` into the home page's; gives its uuids and cities."""
 
     def run(progress="clean"):
         clean.upsert_pair(spark, str(tmp_path), HOME_PAGE, space.database, space.progress(progress))
@@ -35,7 +35,8 @@ def test_each_uuid_is_inserted_once_and_never_changes(tmp_path, upsert):
     add_raw_file(tmp_path, *[event("a", city="first"), event(None, city="first")] * 2, other_pair)
     assert upsert() == bag(("a", "first"), (None, "first"))
 
-    add_raw_file(tmp_path, *(event(uuid, city="again", app="0170698") for uuid in "aAb"), event(None))
+    again = (event(uuid, city="again", app="0170698") for uuid in "aAb")
+    add_raw_file(tmp_path, *again, event(None))
     expected = bag(("a", "first"), (None, "first"), ("A", "again"), ("b", "again"))
     assert upsert() == expected
     assert upsert() == expected
@@ -119,7 +120,10 @@ def test_a_backfill_keeps_stored_rows_and_adds_each_missing_uuid_once(spark, dat
 
 
 def test_a_backfill_files_events_under_their_utc_day_and_can_be_repeated(spark, space):
-    schema = "uuid string, id_app string, event_type string, id_user string, year int, month int, day int"
+    schema = (
+        "uuid string, id_app string, event_type string, id_user string,"
+        " year int, month int, day int"
+    )
     stored = local_rows(spark, [("a", None, None, None, 2020, 1, 1)], schema)
     table = replace_table(stored, TableSpec(space.table("warehouse"), ("year", "month", "day")))
     late = event("b", event_time="2023-12-31T23:00:00-03:00")

@@ -25,9 +25,9 @@ def test_each_listed_folder_gets_a_commented_table(spark, space, tmp_path):
     land(tmp_path / "Users", "a.json", {"id": 1, "never": None}, "", "cut")
     land(tmp_path / "Users", "b.json", {"id": 1})
     land(tmp_path / "Unlisted", "a.json", {"id": 1})
-    folders = ["Users", "Absent"]
+    folders, progress = ["Users", "Absent"], space.progress("dialer")
     for _ in range(2):
-        dialer.load_dialer_folders(spark, str(tmp_path), space.database, space.progress("d"), folders)
+        dialer.load_dialer_folders(spark, str(tmp_path), space.database, progress, folders)
     summary = dialer.folder_summary(spark, space.database, folders)
     assert rows(summary) == bag(("Users", 3, 2, 2), ("Absent", 0, 0, 0))
     assert "Users" in stored_spec(spark, space.table("Users")).comment

@@ -8,9 +8,8 @@ from millrace.plans import quality
 from millrace.plans.medallion import RUN_LOG, Medallion, split_name, table_definitions
 from millrace.plans.monitoring import monitor_run_log
 from millrace.reports.lineage import refresh_stages
-from millrace.reports.updates import update_overview
+from millrace.reports.updates import flow_status, update_overview
 from millrace.sources.tables import stream_table
-from millrace.streaming.totals import flow_status
 from tests.support import (
     add_raw_file,
     bag,
@@ -47,6 +46,11 @@ def test_refreshes_process_only_new_input_and_monitoring_reads_their_log(
     log = spark.table(route.table(RUN_LOG))
     assert rows(found.run_log_snapshot.read()) == rows(log)
     assert spark.sql("SELECT '${latest_update.id}'").first()[0] == found.latest_update_id
+    written = spark.sql(
+        "SELECT sum(details:flow_progress.metrics.num_output_rows::bigint) FROM event_log"
+        " WHERE origin.update_id = '${latest_update.id}'"
+    )
+    assert rows(written) == bag((5,))
     assert rows(found.latest_datasets.read().drop("update_id")) == bag(
         ("bronze", 0, 2, 2, 2, 2),
         ("silver", 1, 2, 0, 0, 0),
@@ -79,7 +83,8 @@ def test_a_failing_rule_stops_its_flow_and_is_logged_by_name(spark, tmp_path, ro
         route.refresh_pair_tables([HOME_PAGE], [quality.valid_click_count()])
     assert spark.table(route.table(split_name(HOME_PAGE))).isEmpty()
     errors = spark.table(route.table(RUN_LOG)).where("level = 'ERROR'")
-    assert rows(errors, "message") == {("RuleViolation: 1 of 2 rows break the rule valid_count",): 2}
+    message = "RuleViolation: 1 of 2 rows break the rule valid_count"
+    assert rows(errors, "message") == {(message,): 2}
 
     route.refresh_pair_tables([HOME_PAGE])
     assert route.pair_rows([HOME_PAGE]).count() == 2

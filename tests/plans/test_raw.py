@@ -122,7 +122,8 @@ def test_a_load_with_a_fixed_schema_loses_nothing(spark, space, tmp_path, stored
     kept = dict(spark.table(tables[0]).select("uuid", "rescued_fields").collect())
     assert kept == {"a": None, "b": {"z": "1.50", "UUID": None, "plan": '{"v":1}'}}
     assert rows(raw.lines_needing_attention(*map(spark.table, tables))) == bag(
-        ("a.json", "rescued", "b", "UUID,plan,z", None), ("a.json", "quarantined", None, None, " cut ")
+        ("a.json", "rescued", "b", "UUID,plan,z", None),
+        ("a.json", "quarantined", None, None, " cut "),
     )
 
 

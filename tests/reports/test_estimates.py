@@ -42,7 +42,8 @@ def test_active_devices(spark, data_dir):
     )
 
     def devices(app, day, span):
-        return len({one for back in range(span) for one in days.get((app, day - timedelta(back)), ())})
+        dates = (day - timedelta(back) for back in range(span))
+        return len({device for date in dates for device in days.get((app, date), ())})
 
     found = volume.approx_active_devices(spark, data_dir).collect()
     assert {row[:2]: row[2:] for row in found} == {

@@ -9,6 +9,7 @@ from millrace.operators.append import append
 from millrace.sources.catalog import (
     TableSpec,
     column_definitions,
+    create_database,
     create_statement,
     create_table,
     replace_table,
@@ -79,4 +80,12 @@ def test_lines_come_from_nested_compressed_oddly_named_and_old_files(spark, spac
     land(tmp_path, "restored.json", "old")
     os.utime(tmp_path / "restored.json", (86400, 86400))
     assert drain() == [("old", "restored.json")]
-    assert ("a b+%41#é.json", 13) in rows(list_files(spark, str(tmp_path)), "file_name", "size_bytes")
+    listed = list_files(spark, str(tmp_path))
+    assert ("a b+%41#é.json", 13) in rows(listed, "file_name", "size_bytes")
+
+
+def test_a_table_lies_in_its_databases_folder_however_that_is_spelt(spark, space, tmp_path):
+    database, folder = f"{space.database}_odd", tmp_path / "a b%41"
+    create_database(spark, database, str(folder))
+    create_table(spark, TableSpec(f"{database}.T"), spark.range(1).schema)
+    assert (folder / "t").is_dir()

@@ -1,3 +1,6 @@
+import json
+import random
+import re
 from functools import reduce
 from itertools import permutations
 
@@ -10,6 +13,7 @@ from millrace.sources.tables import local_rows
 from millrace.sources.text_schema import SavedFields, column_names, find_new_fields
 from millrace.sources.typed_schema import (
     SavedTypes,
+    field_types,
     files_stay_readable,
     folder_progress,
     infer_schema,
@@ -17,6 +21,16 @@ from millrace.sources.typed_schema import (
     wider_type,
 )
 
+KINDS = {
+    type(None): "VOID",
+    bool: "BOOLEAN",
+    int: "BIGINT",
+    float: "DOUBLE",
+    str: "STRING",
+    list: "ARRAY",
+    dict: "OBJECT",
+}
+
 
 def lines(spark, *texts):
     records = [("Users", "a.json", text) for text in texts]
@@ -99,3 +113,28 @@ def test_widening_in_any_order_equals_inferring_at_once(spark):
 )
 def test_only_a_changed_type_needs_a_rewrite(spark, old, new, readable):
     assert files_stay_readable(StructType.fromDDL(old), StructType.fromDDL(new)) == readable
+
+
+def test_types_agree_with_python_on_randomly_damaged_lines(spark):
+    def kinds(text):
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            return {}
+        return {name: KINDS[type(value)] for name, value in parsed.items()}
+
+    # The lines are corrupted on purpose.
+    chance = random.Random(2)
+    whole = '{"s1":"7\\":\\u00e9","n":{"k":[10,null]},"a":-120.5e1,"t":true,"z":0,"w":300}'
+    texts = []
+    for _ in range(1500):
+        at = chance.randrange(1, len(whole) + 1)
+        extra = chance.choice(["", *'{}[]",:\\09.e-\t'])
+        texts.append(whole[:at] + extra + whole[at + chance.choice([0, 0, 1, 1, 2, 9]) :])
+
+    numbered = local_rows(spark, list(enumerate(texts)), "number int, line string")
+    found = [{} for _ in texts]
+    for row in field_types(numbered, by=["number"]).collect():
+        kind = re.match(r"\w+", row.variant_type)[0]
+        found[row.number][row.field] = kind.replace("DECIMAL", "DOUBLE")
+    assert found == list(map(kinds, texts))

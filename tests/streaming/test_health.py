@@ -43,7 +43,8 @@ def test_a_stream_that_hangs_is_stalled_and_one_that_breaks_has_failed(spark, sp
     strict = StreamMonitor(spark, space.table("health"), stall_after=timedelta(0))
     for monitor in (patient, strict):
         monitor.watch(query, source, progress)
-    assert rows(patient.sample(), "state", "backlog_files", "backlog_bytes") == bag(("working", 1, 3))
+    behind = patient.sample()
+    assert rows(behind, "state", "backlog_files", "backlog_bytes") == bag(("working", 1, 3))
     assert strict.sample().first().state == "stalled"
 
     released.set()
@@ -54,7 +55,8 @@ def test_a_stream_that_hangs_is_stalled_and_one_that_breaks_has_failed(spark, sp
 
 
 def test_the_uuids_in_a_streams_state_are_counted(spark, space, tmp_path):
-    source, progress = add_raw_file(tmp_path, event("a"), event("a"), event("b")), space.progress("p")
+    source = add_raw_file(tmp_path, event("a"), event("a"), event("b"))
+    progress = space.progress("unique")
     query = deduplicate(stream_table(spark, source), space.table("unique"), progress)
     monitor = StreamMonitor(spark, space.table("health"))
     monitor.watch(query, source, progress)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from millrace.events import RAW_COLUMNS
+from millrace.reports.updates import flow_status
 from millrace.sources.tables import read_dataset, stream_table
 from millrace.streaming import dedup, totals
 from tests.support import (
@@ -69,7 +70,8 @@ def test_bounded_memory_forgets_old_uuids_but_loses_no_event(
     run(soon=[0, 0], late=[0], from_the_future=[99_999])
     run(soon=[23.9])
     run(late=[100], long_overdue=[-500])
-    assert rows(dedup.copies_in_and_out(spark.read.parquet(str(tmp_path)), spark.table(table))) == bag(
+    copies = dedup.copies_in_and_out(spark.read.parquet(str(tmp_path)), spark.table(table))
+    assert rows(copies) == bag(
         ("soon", 3, 1), ("late", 2, late_copies), ("from_the_future", 1, 1), ("long_overdue", 1, 1)
     )
 
@@ -98,7 +100,7 @@ def test_a_late_entry_adds_to_a_flows_totals_but_keeps_its_newer_status(spark, s
 
     def run(*entries):
         log = stream_table(spark, add_parquet_file(tmp_path, log_frame(spark, *entries).toArrow()))
-        totals.keep_current(totals.flow_status(log), ["flow_name"], name, space.progress("flows"))
+        totals.keep_current(flow_status(log), ["flow_name"], name, space.progress("flows"))
         return rows(spark.table(name))
 
     name, last_seen = space.table("flows"), NOON + timedelta(minutes=9)

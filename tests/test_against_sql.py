@@ -33,6 +33,7 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     calls.dialer_campaign_daily: calls_sql.DIALER_CAMPAIGN_DAILY,
     calls.dialer_agent_status_time: calls_sql.DIALER_AGENT_STATUS_TIME,
+    calls.dialer_unknown_ids: calls_sql.DIALER_UNKNOWN_IDS,
     clean.upsert_replay: loads_sql.UPSERT_REPLAY,
     completeness.files_landed_vs_ingested: completeness_sql.FILES_LANDED_VS_INGESTED,
     completeness.files_out_of_step: completeness_sql.FILES_OUT_OF_STEP,
@@ -67,6 +68,7 @@ STATEMENTS = {
     text_schema.discover_text_schema: schemas_sql.DISCOVER_TEXT_SCHEMA,
     timeliness.arrival_lag_by_day: timeliness_sql.ARRIVAL_LAG_BY_DAY,
     timeliness.partition_freshness: timeliness_sql.PARTITION_FRESHNESS,
+    timeliness.repeat_delays: timeliness_sql.REPEAT_DELAYS,
     totals.stream_hourly_counts: totals_sql.STREAM_HOURLY_COUNTS,
     totals.stream_flow_status: totals_sql.STREAM_FLOW_STATUS,
     traffic.utm_fields: traffic_sql.UTM_FIELDS,
@@ -78,6 +80,7 @@ STATEMENTS = {
     updates.user_actions: run_log_sql.USER_ACTIONS,
     updates.flow_metrics_by_day: run_log_sql.FLOW_METRICS_BY_DAY,
     updates.update_summary: run_log_sql.UPDATE_SUMMARY,
+    updates.failure_impact: run_log_sql.FAILURE_IMPACT,
     visitors.visitor_identity_groups: visitors_sql.VISITOR_IDENTITY_GROUPS,
     volume.warehouse_volume: volume_sql.WAREHOUSE_VOLUME,
     volume.distinct_events_per_app: volume_sql.DISTINCT_EVENTS_PER_APP,

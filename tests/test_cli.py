@@ -46,10 +46,13 @@ def test_both_routes_run_from_files(spark, space, tmp_path, run):
     assert "170698_home_page_viewed_silver" in run("monitor", space.folder, space.database)
 
 
-def test_listed_dialer_folders_are_loaded(spark, space, tmp_path, run):
+def test_listed_dialer_folders_are_loaded_and_logged(spark, space, tmp_path, run):
     land(tmp_path / "Users", "a.json", {"agent_id": 7})
-    run("dialer", str(tmp_path), space.database, space.progress("dialer"), "--folders", "Users")
+    run("dialer", str(tmp_path), space.database, space.folder, "--folders", "Users")
     assert rows(spark.table(space.table("Users")), "agent_id") == bag((7,))
+    run("monitor", space.folder, space.database)
+    latest = spark.table(space.table("latest_datasets"))
+    assert rows(latest, "dataset", "output_rows") == bag(("Users", 1))
 
 
 @pytest.mark.parametrize("pair", ["170698", "sandbox:click"])

@@ -33,7 +33,8 @@ def test_source_ids_are_constants_unless_asked_for(spark):
     ids = {"$schema": F.lit("13"), "$insert_id": F.lit("in-1")}
     raw = raw_frame(spark, event("u")).withColumns(ids)
     assert rows(clean_events(raw), "id_schema", "id_inserted") == bag(("$schema", "$insert_id"))
-    assert rows(clean_events(raw, source_ids=True), "id_schema", "id_inserted") == bag(("13", "in-1"))
+    with_source_ids = clean_events(raw, source_ids=True)
+    assert rows(with_source_ids, "id_schema", "id_inserted") == bag(("13", "in-1"))
 
 
 def test_pairs_read_the_app_as_a_number_and_skip_incomplete_ones(spark):
