@@ -17,6 +17,7 @@ from millrace.plans.raw import load_raw_events
 from millrace.session import build_session
 from millrace.sources.catalog import create_statement, open_table
 from millrace.sources.tables import read_table
+from millrace.streaming.compaction import compact_new_files
 from millrace.streaming.history import batch_history
 from millrace.streaming.run_log import open_run_log
 from millrace.streaming.runner import HOURLY, UNTIL_DRAINED, stop_stream
@@ -97,6 +98,11 @@ def compact_table(spark: SparkSession, options: argparse.Namespace) -> None:
     compaction_report(open_table(spark, options.table), after).show(SHOWN_ROWS, truncate=False)
 
 
+def compact_new(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a table's new rows to its compact copy."""
+    compact_new_files(spark, options.table, options.target, options.progress)
+
+
 def history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show what a load has written, newest batch first."""
     batches = batch_history(spark, options.progress).orderBy("batch_id", ascending=False)
@@ -151,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(compact_table, "table", "target")
     command.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES // 2**20)
 
+    add(compact_new, "table", "target", "progress")
     add(monitor, "storage", "database")
     add(backfill, "raw", "target")
     add(history, "progress")

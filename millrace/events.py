@@ -141,7 +141,8 @@ def clean_events(raw: DataFrame, source_ids: bool = False) -> DataFrame:
     ``'$insert_id'``, as existing clean tables do. With ``source_ids`` they hold the values of the
     raw columns of those names.
     """
-    return raw.select("*", _entrance_uri()).select(*_clean_columns(source_ids))
+    kept = [*EVENT_FIELDS, *SOURCE_IDS.values()] if source_ids else EVENT_FIELDS
+    return raw.select(*kept, _entrance_uri()).select(*_clean_columns(source_ids))
 
 
 def clean_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ _NUMBER_TAG = "\ufdd0\ufdd1"
 _WIDE_TAG = "\ufdd0\ufdd2"
 
 
-def text_schema(names: Sequence[str]) -> StructType:
+def all_text(names: Sequence[str]) -> StructType:
     """A schema in which every one of ``names`` is text."""
     return StructType([StructField(name, StringType()) for name in names])
 
@@ -61,7 +61,7 @@ def json_fields(text: Column, names: Sequence[str]) -> Column:
 
     A string gives its content, a number or boolean its literal, an object or list its JSON text.
     """
-    return _parse_object(as_written(text), text_schema(names))
+    return _parse_object(as_written(text), all_text(names))
 
 
 def json_field(text: Column, name: str) -> Column:

@@ -8,6 +8,7 @@ attempt finds the receipt and only finishes the moves, so no row is lost or doub
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ ROUTE = "route"
 _SMALLEST_TASK_BYTES = 8 * 2**20
 _LARGEST_TASK_BYTES = 256 * 2**20
 
+# An object store moves a file by copying it, so many moves are kept under way.
+_MOVING_THREADS = 32
+
 
 def regroup(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Shuffle ``rows`` so that a write gives few, large files per partition.
@@ -114,21 +118,15 @@ def _publish(
 
 def _move_into(table: Table, staged: StoragePath, load: str) -> None:
     location = StoragePath(table.spark, table.location)
-    partitions = [""]
-    for _ in table.partition_by:
-        partitions = [
-            f"{parent}/{name}".lstrip("/")
-            for parent in partitions
-            for name in (staged / parent).names()
-        ]
-
-    def move_partition(partition: str) -> None:
+    partitions = staged.subfolders(depth=len(table.partition_by))
+
+    def prepare(partition: str) -> list[tuple[StoragePath, StoragePath]]:
         source, target = staged / partition, location / partition
         target.make_folder()
-        for name in source.names():
-            (source / name).move_to(target / f"{load}.{name}")
+        return [(source / name, target / f"{load}.{name}") for name in source.names()]
 
-    concurrently(table.spark, move_partition, partitions)
+    moves = chain.from_iterable(concurrently(table.spark, prepare, partitions))
+    concurrently(table.spark, lambda move: StoragePath.move_to(*move), moves, _MOVING_THREADS)
     if table.partition_by and partitions:
         table.add_partitions(partitions)
     table.refresh()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 from functools import reduce
 from operator import and_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class Audit:
     def __init__(self, rows: DataFrame, rules: Sequence[Rule] = ()) -> None:
         if len({rule.name for rule in rules}) < len(rules):
             raise ValueError("every rule needs a name of its own")
-        self._rules = {f"_passes_{index}": rule for index, rule in enumerate(rules)}
+        self._rules = {f"passes_{uuid4().hex}": rule for rule in rules}
         self._observation = Observation()
         drops = [key for key, rule in self._rules.items() if rule.on_violation == OnViolation.DROP]
         kept = reduce(and_, map(F.col, drops), F.lit(True))

@@ -204,11 +204,8 @@ def _insert_batch(batch: Batch, tables: PairTables) -> None:
         return
     pairs = {row[ROUTE]: Pair(row.pair_app, row.event_type) for row in census}
     targets = tables.ensure(list(pairs.values()))
-    has_null_row = [
-        row[ROUTE]
-        for row in census
-        if row.identified < row.rows and not batch.is_first_to(f"null-uuid-{row[ROUTE]}")
-    ]
+    # Only the first batch that brings a pair rows without a uuid may insert one of them.
+    has_null_row = batch.claim([row[ROUTE] for row in census if row.identified < row.rows])
     new = missing_rows(
         batch.rows,
         _read_together(batch.spark, targets),

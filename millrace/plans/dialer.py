@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.casts import without_loss
-from millrace.functions.json_text import json_field, text_schema
+from millrace.functions.json_text import all_text, json_field
 from millrace.operators.joins import add_up, stack
 from millrace.session import concurrently
 from millrace.sources.catalog import (
@@ -210,7 +210,7 @@ def _fit_table(
 
     if stored != schema:
         if stored and not files_stay_readable(stored, schema):
-            lines = spark.read.schema(text_schema([SOURCE_LINE, SOURCE_FILE])).parquet(location)
+            lines = spark.read.schema(all_text([SOURCE_LINE, SOURCE_FILE])).parquet(location)
             location = new_location(spark, spec)
             typed_rows(lines.toDF("line", SOURCE_FILE), schema).write.parquet(location)
         StoragePath(spark, location).make_folder()

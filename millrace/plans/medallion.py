@@ -66,12 +66,14 @@ class Medallion:
         create_table(self._spark, self._bronze, raw_schema)
         create_table(self._spark, self._silver, CLEAN_SCHEMA)
 
-    def refresh(self, source: str, pairs: Sequence[Pair] = SPLIT_PAIRS) -> None:
+    def refresh(
+        self, source: str, pairs: Sequence[Pair] = SPLIT_PAIRS, pair_rules: Sequence[Rule] = ()
+    ) -> None:
         """Bring every table up to date with the export folder ``source``, upstream first."""
         with self.update(BRONZE, SILVER, *map(split_name, pairs)):
             self.refresh_bronze(source)
             self.refresh_silver()
-            self.refresh_pair_tables(pairs)
+            self.refresh_pair_tables(pairs, pair_rules)
 
     @contextmanager
     def update(self, *datasets: str) -> Iterator[Update]:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from millrace.events import EVENT_FIELDS, LISTING_PAGE, RAW_COLUMNS, RAW_PARTITIONS, Pair
 from millrace.functions.binding import let
-from millrace.functions.json_text import text_schema
+from millrace.functions.json_text import all_text
 from millrace.operators.append import append, regroup
 from millrace.operators.joins import stack
 from millrace.operators.rules import Rule
@@ -57,7 +57,7 @@ def load_raw_events(
     fields = SavedFields(spark, progress, expected=EVENT_FIELDS)
 
     def schema() -> StructType:
-        return text_schema([*column_names(fields.names), SOURCE_FILE])
+        return all_text([*column_names(fields.names), SOURCE_FILE])
 
     raw = create_table(spark, raw_table_spec(table), schema())
 

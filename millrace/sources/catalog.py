@@ -47,9 +47,9 @@ class Table:
     def add_columns(self, schema: StructType) -> None:
         """Add the columns of ``schema`` that the table lacks; stored rows read them as null."""
         present = {name.lower() for name in self.read().columns}
-        missing = StructType([column for column in schema if column.name.lower() not in present])
-        if missing.fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
+        if missing := [column for column in schema if column.name.lower() not in present]:
+            columns = StructType(missing).toNullable().toDDL()
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
 
     def add_partitions(self, folders: Sequence[str]) -> None:
         """Register partition folders such as ``app=1/event_type=click``."""

@@ -1,6 +1,7 @@
 """Paths on any file system that the Spark session can reach."""
 
 import json
+import posixpath
 from typing import Any
 from uuid import uuid4
 
@@ -35,6 +36,13 @@ class StoragePath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def subfolders(self, depth: int) -> list[str]:
+        """The relative paths that lie ``depth`` levels down; for depth 0, the empty path."""
+        paths = [""]
+        for _ in range(depth):
+            paths = [posixpath.join(path, name) for path in paths for name in (self / path).names()]
+        return paths
+
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create {self}")

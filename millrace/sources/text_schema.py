@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.json_text import json_map, text_schema
+from millrace.functions.json_text import all_text, json_map
 from millrace.functions.names import quoted
 from millrace.session import materialize
 from millrace.sources.exports import SOURCE_FILE
@@ -32,7 +32,7 @@ class SavedFields:
         """Put new names behind the known ones, and save the schema if it changed."""
         self.names = list(dict.fromkeys([*self.names, *names]))
         if self.names != self._saved:
-            self._versions.save(text_schema(self.names).jsonValue())
+            self._versions.save(all_text(self.names).jsonValue())
             self._saved = self.names
 
 

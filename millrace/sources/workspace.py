@@ -22,7 +22,7 @@ class Workspace:
     @classmethod
     def create(cls, spark: SparkSession) -> "Workspace":
         name = f"millrace_{uuid4().hex[:12]}"
-        workspace = cls(name, f"{shared_folder(spark).rstrip('/')}/{name}")
+        workspace = cls(name, f"{shared_folder(spark)}/{name}")
         create_database(spark, name, workspace.path("tables"))
         return workspace
 

@@ -12,7 +12,7 @@ from millrace.operators.append import append, append_routed
 from millrace.operators.rules import Counts, Rule
 from millrace.session import SHUFFLE_PARTITIONS_SETTING, WIDE_ROW_SETTINGS, default_settings
 from millrace.sources.catalog import Table
-from millrace.sources.storage import StoragePath
+from millrace.sources.storage import SavedVersions, StoragePath
 
 # Values for ``every``, the time between two looks for new input. Any interval text will do.
 HOURLY = "1 hour"
@@ -65,13 +65,14 @@ class Batch:
         """Whether an earlier attempt at this batch got as far as writing its rows for ``table``."""
         return StoragePath(self.spark, self._receipt(table.name)).exists()
 
-    def is_first_to(self, claim: str) -> bool:
-        """Whether no earlier batch of the stream made ``claim``; a repeat gets the same answer."""
-        marker = StoragePath(self.spark, f"{self.progress}/claims/{claim}.json")
-        if marker.exists():
-            return marker.read_json() == self.id
-        marker.write_json(self.id)
-        return True
+    def claim(self, names: Sequence[str]) -> list[str]:
+        """Claim ``names`` for this batch, and return those that an earlier batch has taken."""
+        saved = SavedVersions(self.spark, f"{self.progress}/claims")
+        earlier = saved.latest() or {}
+        claims = dict.fromkeys(names, self.id) | earlier
+        if claims != earlier:
+            saved.save(claims)
+        return [name for name in names if claims[name] != self.id]
 
     @property
     def _load(self) -> str:

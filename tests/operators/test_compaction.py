@@ -8,6 +8,7 @@ from millrace.operators.append import append
 from millrace.operators.compaction import compact, compaction_report, partition_files
 from millrace.sources import catalog
 from millrace.sources.catalog import TableSpec, create_table, stored_spec
+from millrace.streaming.compaction import compact_new_files
 from tests.support import bag, rows
 
 
@@ -56,3 +57,19 @@ def test_an_interrupted_compaction_changes_nothing(spark, space, monkeypatch):
         compact(spark, before.name, space.table("c"))
     assert before.read().count() == 6000
     assert not spark.catalog.tableExists(space.table("c"))
+
+
+def test_a_compact_copy_takes_only_new_rows_and_follows_new_columns(spark, space):
+    def run():
+        compact_new_files(spark, source.name, space.table("c"), space.progress("c"))
+        return catalog.open_table(spark, space.table("c"))
+
+    source = fragmented(spark, space)
+    run()
+    later = spark.sql("SELECT 'new' AS uuid, 'tiny' AS part, 'x' AS extra")
+    source.add_columns(later.schema)
+    append(later, source, load="later")
+
+    copy = run()
+    assert rows(copy.read()) == rows(source.read())
+    assert rows(partition_files(copy), "part", "files") == bag(("large", 1), ("tiny", 2), (None, 1))

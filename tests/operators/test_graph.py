@@ -77,3 +77,9 @@ def test_connected_components(edges, frame):
     least = {node: min(distances(both_ways, node)) for node, _ in both_ways}
     expected = [(node, component) for node, component in least.items() if component < node]
     assert sorted(graph.connected_components(frame).collect()) == sorted(expected)
+
+
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(50_000).selectExpr("xxhash64(id) AS source", "xxhash64(id + 1) AS target")
+    sizes = graph.connected_components(chain).groupBy("component").count()
+    assert [row["count"] for row in sizes.collect()] == [50_000]

@@ -31,6 +31,9 @@ def test_the_raw_table_is_loaded_and_its_jobs_follow(spark, space, tmp_path, run
     run("compact-table", raw, space.table("compacted"))
     assert rows(spark.table(space.table("compacted"))) == rows(spark.table(raw))
 
+    run("compact-new", raw, space.table("copy"), space.progress("copy"))
+    assert rows(spark.table(space.table("copy"))) == rows(spark.table(raw))
+
     no_events = read_dataset(spark, sample_data("sf0.001"), "warehouse_events").where("false")
     warehouse = replace_table(no_events, TableSpec(space.table("warehouse")))
     assert run("backfill", raw, warehouse.name) == "inserted 2 events\n"
