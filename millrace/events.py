@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
-from millrace.functions.binding import unpack
+from millrace.functions.binding import as_columns
 from millrace.functions.campaign import entrance_uri, utm_columns
 from millrace.functions.casts import flag, utc_time, whole_number
 from millrace.functions.json_text import json_field
@@ -128,7 +128,7 @@ def house_id() -> Column:
 def with_event_time(raw: DataFrame) -> DataFrame:
     """The raw events whose ``event_time`` is readable, with ``ts_event`` and ``event_date``."""
     return (
-        raw.select("*", unpack(F.struct(utc_time(F.col("event_time")).alias("ts_event"))))
+        raw.select("*", as_columns(F.struct(utc_time(F.col("event_time")).alias("ts_event"))))
         .where("ts_event IS NOT NULL")
         .withColumn("event_date", F.col("ts_event").cast("date"))
     )

@@ -11,7 +11,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def unpack(record: Column) -> Column:
+def as_columns(record: Column) -> Column:
     """The fields of a struct as columns, all null for a null struct.
 
     Unlike ``record.*`` this is a generator, so later filters reuse its values instead of being

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.names import quoted
@@ -14,6 +14,19 @@ from millrace.sources.catalog import Table
 MAX_BROADCAST_KEYS = 4_000_000
 
 
+def packed(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Each of ``rows`` as one struct, beside the ``keys`` by which it is to be merged.
+
+    A wide row is then cached, sorted and shuffled in one piece instead of field by field.
+    """
+    return rows.select(*keys, F.struct("*").alias("packed"))
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """``packed`` rows in their own columns again."""
+    return rows.select("packed.*")
+
+
 def one_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
     """One whole row for each key; null is a key like any other.
 

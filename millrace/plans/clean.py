@@ -23,7 +23,7 @@ from millrace.events import (
 )
 from millrace.functions.casts import whole_number
 from millrace.operators.append import ROUTE, append, regroup
-from millrace.operators.insert_only import missing_rows
+from millrace.operators.insert_only import missing_rows, packed, unpacked
 from millrace.operators.rules import Counts
 from millrace.session import concurrently
 from millrace.sources.catalog import Table, TableSpec, create_table
@@ -127,8 +127,9 @@ def open_clean_table(spark: SparkSession, table: str) -> Table:
 
 def merge_raw_events(raw: DataFrame, table: Table) -> Counts:
     """Insert one clean row for each non-null uuid of ``raw`` that ``table`` lacks."""
-    new = missing_rows(raw.select(*EVENT_FIELDS).dropna(subset=["uuid"]), table.read(), ["uuid"])
-    return append(clean_events(new), table, load=IMPORT)
+    events = raw.select(*EVENT_FIELDS).dropna(subset=["uuid"])
+    new = missing_rows(packed(events, "uuid"), table.read(), ["uuid"])
+    return append(clean_events(unpacked(new)), table, load=IMPORT)
 
 
 def merge_exports(
@@ -149,9 +150,10 @@ def merge_exports(
     def insert(batch: Batch) -> None:
         identified = batch.rows.dropna(subset=["uuid"])
         new = missing_rows(identified, batch.read(table), ["uuid"], row_count=identified.count())
-        batch.append(clean_events(new), table)
+        batch.append(clean_events(unpacked(new)), table)
 
-    return run_stream(events, insert, name=table.name, progress=progress, every=every, cache=True)
+    stream = packed(events, "uuid")
+    return run_stream(stream, insert, name=table.name, progress=progress, every=every, cache=True)
 
 
 def clean_upsert_home_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +184,9 @@ def upsert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_upserts(
     events: DataFrame, tables: PairTables, name: str, progress: str, every: str | None
 ) -> StreamingQuery:
+    app = whole_number(F.col("app")).alias("pair_app")
     return run_stream(
-        events.select(*EVENT_FIELDS, whole_number(F.col("app")).alias("pair_app")),
+        packed(events.select(*EVENT_FIELDS), "uuid", app, "event_type"),
         lambda batch: _insert_batch(batch, tables),
         name=name,
         progress=progress,
@@ -214,7 +217,8 @@ def _insert_batch(batch: Batch, tables: PairTables) -> None:
     )
     if len(targets) > 1:
         new = regroup(new, ["pair_app", "event_type"])
-    rows = clean_events(new).withColumn(ROUTE, _route(whole_number(F.col("id_app"))))
+    route = _route(whole_number(F.col("id_app")))
+    rows = clean_events(unpacked(new)).withColumn(ROUTE, route)
     rows = rows.where(F.col("uuid").isNotNull() | ~F.col(ROUTE).isin(has_null_row))
     batch.append_routed(rows, {route: targets[pair] for route, pair in pairs.items()}, batch.stream)
 

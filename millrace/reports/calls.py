@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import unpack
+from millrace.functions.binding import as_columns
 from millrace.functions.casts import number, seconds_between, utc_date, utc_time, whole_number
 from millrace.functions.json_text import json_fields
 from millrace.operators.joins import add_up, attach
@@ -29,7 +29,7 @@ CALL_REFERENCES = {
 def records(lines: DataFrame, folder: str, **fields: Reader) -> DataFrame:
     """The folder's lines as ``line_id`` and ``fields``, each read from its text by its function."""
     texts = lines.where(F.col("folder") == folder).select(
-        "line_id", unpack(json_fields(F.col("line"), list(fields)))
+        "line_id", as_columns(json_fields(F.col("line"), list(fields)))
     )
     return texts.withColumns({name: read(F.col(name)) for name, read in fields.items()})
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import unpack
+from millrace.functions.binding import as_columns
 from millrace.functions.casts import whole_number
 from millrace.operators.joins import add_up, attach
 from millrace.reports.log_entries import entries_of, of_latest_update
@@ -17,7 +17,7 @@ def rule_outcomes(log: DataFrame, count_type: str = "int") -> DataFrame:
     return (
         entries_of(log, "flow_progress")
         .select("timestamp", "origin", F.explode("data_quality.expectations").alias("outcome"))
-        .select("timestamp", "origin", unpack(F.from_json("outcome", schema)))
+        .select("timestamp", "origin", as_columns(F.from_json("outcome", schema)))
         .withColumnRenamed("name", "expectation")
     )
 

@@ -1,9 +1,11 @@
 """Finding and reading entries of the run log."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import unpack
+from millrace.functions.binding import as_columns
 from millrace.functions.json_text import is_json_object, json_struct
 from millrace.sources.tables import read_dataset
 
@@ -22,6 +24,7 @@ DETAILS = {
 }
 
 
+@cache
 def details_of(event_type: str) -> Column:
     """The parsed details of an entry of that type; null for broken details and other types."""
     parsed = json_struct(F.col("details"), f"{event_type} struct<{DETAILS[event_type]}>")
@@ -30,7 +33,8 @@ def details_of(event_type: str) -> Column:
 
 def entries_of(log: DataFrame, event_type: str) -> DataFrame:
     """The entries of one type, with the fields of their details as further columns."""
-    return log.where(F.col("event_type") == event_type).select("*", unpack(details_of(event_type)))
+    entries = log.where(F.col("event_type") == event_type)
+    return entries.select("*", as_columns(details_of(event_type)))
 
 
 def register_log_view(log: DataFrame, name: str = LOG_VIEW) -> None:

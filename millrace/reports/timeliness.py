@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.events import RAW_PARTITIONS
-from millrace.functions.binding import unpack
+from millrace.functions.binding import as_columns
 from millrace.functions.casts import minute_number, seconds_between, utc_time
 from millrace.operators.joins import attach, broadcast_if_few, stack
 from millrace.session import materialize
@@ -32,7 +32,7 @@ def lags(raw: DataFrame, until: str) -> DataFrame:
     times = F.struct(utc_time(F.col("event_time")), utc_time(F.col(until)))
     lag = seconds_between(F.col("happened"), F.col("arrived")).cast("double")
     return (
-        raw.select("platform", unpack(times).alias("happened", "arrived"))
+        raw.select("platform", as_columns(times).alias("happened", "arrived"))
         .dropna(subset=["happened", "arrived"])
         .select("platform", "happened", lag.alias("lag"))
     )
@@ -144,7 +144,7 @@ def partition_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def _processing_times(raw: DataFrame, *columns: str) -> DataFrame:
     """``columns`` and the ``time`` of each event whose ``processed_time`` is readable."""
     processed = F.struct(utc_time(F.col("processed_time")).alias("time"))
-    return raw.select(*columns, unpack(processed)).where("time IS NOT NULL")
+    return raw.select(*columns, as_columns(processed)).where("time IS NOT NULL")
 
 
 def _gaps_between_minutes(times: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.events import HOME_PAGE, LISTING_PAGE, Pair, clean_events, house_id, with_event_time
-from millrace.functions.binding import unpack
+from millrace.functions.binding import as_columns
 from millrace.functions.campaign import entrance_uri, utm_columns, utm_tag
 from millrace.sources.tables import read_dataset
 
@@ -41,7 +41,7 @@ def top_listings(raw: DataFrame, per_day: int = 10, views: Pair = LISTING_PAGE)
     ranking = Window.partitionBy("event_date").orderBy(F.desc("view_count"), "ep_house_id")
     return (
         with_event_time(raw.where(views.matches()).where("uuid IS NOT NULL"))
-        .select("*", unpack(F.struct(house_id().alias("ep_house_id"))))
+        .select("*", as_columns(F.struct(house_id().alias("ep_house_id"))))
         .where("ep_house_id IS NOT NULL")
         .groupBy("event_date", "ep_house_id")
         .agg(

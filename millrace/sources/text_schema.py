@@ -31,6 +31,7 @@ class SavedFields:
     def add(self, names: Iterable[str]) -> None:
         """Put new names behind the known ones, and save the schema if it changed."""
         self.names = list(dict.fromkeys([*self.names, *names]))
+        _check_width(len(self.names))
         if self.names != self._saved:
             self._versions.save(all_text(self.names).jsonValue())
             self._saved = self.names
@@ -83,8 +84,7 @@ def find_new_fields(records: DataFrame, known: Sequence[str]) -> list[str]:
 def collect_fields(fields: DataFrame) -> list[Row]:
     """Fetch rows that each describe one ``field``, by name, refusing an absurdly wide schema."""
     rows = fields.orderBy("field").limit(MAX_FIELDS + 1).collect()
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"the export has more than {MAX_FIELDS} distinct field names")
+    _check_width(len(rows))
     return rows
 
 
@@ -135,3 +135,8 @@ def discover_text_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level field of the data folder's event exports; the schema is saved as well."""
     lines = read_dataset(spark, data_dir, "export_lines")
     return save_text_schema(lines, Workspace.create(spark).progress("raw"))
+
+
+def _check_width(field_count: int) -> None:
+    if field_count > MAX_FIELDS:
+        raise ValueError(f"the export has more than {MAX_FIELDS} distinct field names")

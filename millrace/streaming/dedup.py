@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.casts import utc_time
 from millrace.operators.append import regroup
-from millrace.operators.insert_only import missing_rows
+from millrace.operators.insert_only import missing_rows, packed, unpacked
 from millrace.operators.joins import add_up
 from millrace.sources.catalog import TableSpec, create_table
 from millrace.sources.exports import SOURCE_FILE
@@ -107,9 +107,10 @@ def deduplicate_within(
             row_count=sum(rows_per_day.values()),
             prefer=["ts_processed"],
         )
-        batch.append(regroup(new, target.partition_by), target)
+        batch.append(regroup(unpacked(new), target.partition_by), target)
 
-    return run_stream(events, insert, name=table, progress=progress, every=every, cache=True)
+    stream = packed(events, "uuid", "ts_processed", "processed_date")
+    return run_stream(stream, insert, name=table, progress=progress, every=every, cache=True)
 
 
 def copies_in_and_out(events: DataFrame, written: DataFrame) -> DataFrame:
