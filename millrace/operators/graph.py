@@ -34,7 +34,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` at or downstream of one of ``origins``, with the nearest one and its ``hops``.
 
-    Of equally near origins the least wins. Each edge is followed once, whatever their number.
+    Of equally near origins the least wins. There is one pass per hop, and each edge is followed
+    only once, however many origins lie upstream of it.
     """
     edges = materialize(edges.select(F.col("source").alias("node"), "target"))
     reached = materialize(origins.distinct().selectExpr("origin AS node", "0 AS hops", "origin"))

@@ -33,8 +33,12 @@ from millrace.sources.text_schema import text_columns
 from millrace.sources.workspace import Workspace
 from millrace.streaming.runner import UNTIL_DRAINED, Batch, run_stream
 
+# The name of the load that fills a clean table from stored raw events.
 IMPORT = "import"
 
+# A row's pair, with the app read as a whole number.
+_PAIR_KEYS = ("pair_app", "event_type")
+
 
 class PairTables:
     """The clean tables of one database, one for each pair, created when first needed."""
@@ -197,30 +201,35 @@ def _run_upserts(
 
 def _insert_batch(batch: Batch, tables: PairTables) -> None:
     """Merge one batch into the tables of all its pairs."""
+    route = _route(F.col("pair_app"))
     census = (
-        batch.rows.groupBy("pair_app", "event_type")
+        batch.rows.groupBy(*_PAIR_KEYS)
         .agg(F.count("*").alias("rows"), F.count("uuid").alias("identified"))
-        .withColumn(ROUTE, _route(F.col("pair_app")))
+        .withColumn(ROUTE, route)
         .collect()
     )
     if not census:
         return
     pairs = {row[ROUTE]: Pair(row.pair_app, row.event_type) for row in census}
     targets = tables.ensure(list(pairs.values()))
+
     # Only the first batch that brings a pair rows without a uuid may insert one of them.
     has_null_row = batch.claim([row[ROUTE] for row in census if row.identified < row.rows])
     new = missing_rows(
-        batch.rows,
+        batch.rows.where(F.isnotnull("uuid") | ~route.isin(has_null_row)),
         _read_together(batch.spark, targets),
-        ["uuid", "pair_app", "event_type"],
+        ["uuid", *_PAIR_KEYS],
         row_count=sum(row.rows for row in census),
     )
-    if len(targets) > 1:
-        new = regroup(new, ["pair_app", "event_type"])
-    route = _route(whole_number(F.col("id_app")))
-    rows = clean_events(unpacked(new)).withColumn(ROUTE, route)
-    rows = rows.where(F.col("uuid").isNotNull() | ~F.col(ROUTE).isin(has_null_row))
-    batch.append_routed(rows, {route: targets[pair] for route, pair in pairs.items()}, batch.stream)
+    if len(targets) == 1:
+        batch.append(clean_events(unpacked(new)), *targets.values())
+        return
+    rows = clean_events(unpacked(regroup(new, _PAIR_KEYS)))
+    batch.append_routed(
+        rows.withColumn(ROUTE, _route(whole_number(F.col("id_app")))),
+        {code: targets[pair] for code, pair in pairs.items()},
+        batch.stream,
+    )
 
 
 def _route(app: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.casts import without_loss
 from millrace.functions.json_text import all_text, json_field
+from millrace.operators.append import regroup
 from millrace.operators.joins import add_up, stack
 from millrace.session import concurrently
 from millrace.sources.catalog import (
@@ -137,7 +138,8 @@ def load_typed_folder(
         nonlocal table
         types.widen(infer_schema(batch.rows))
         table = _fit_table(spark, spec, types.schema, layouts)
-        counts = batch.append(typed_rows(batch.rows, types.schema), table)
+        lines = regroup(batch.rows, [SOURCE_FILE])
+        counts = batch.append(typed_rows(lines, types.schema), table)
         if after_write:
             after_write(batch, counts)
 
