@@ -1,14 +1,14 @@
 """Graph algorithms over ``source, target`` edge tables, as repeated joins.
 
 None has a limit on depth. Each pass is saved to the shared folder, which keeps plans short and
-lets a lost executor's work be redone from the last pass.
+lets a lost executor's work be redone from the last pass. A pass is removed once nothing reads it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import add_up, attach
-from millrace.session import materialize
+from millrace.operators.joins import add_up, attach, stack
+from millrace.session import Scratch, materialize
 
 # A table of walks may be joined with itself only if that gives at most this many rows per edge.
 _WALKS_PER_EDGE = 8
@@ -18,15 +18,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``source, target`` joined by one or more edges, with the fewest ``hops`` it takes.
 
     The reach doubles with each pass: a shortest path of up to 2n hops is one of exactly n hops
-    followed by one of at most n.
+    followed by one of at most n. A pass stores only the pairs that it is the first to join.
     """
+    ends = ["source", "target"]
     reach = 1
-    paths = materialize(edges.select("source", "target").distinct().withColumn("hops", F.lit(1)))
-    while not (farthest := paths.where(F.col("hops") == reach)).isEmpty():
+    paths = newest = materialize(edges.select(*ends).distinct().withColumn("hops", F.lit(1)))
+    while not (farthest := newest.where(F.col("hops") == reach)).isEmpty():
         longer = _follow(farthest.drop("hops"), paths).withColumn("hops", F.col("hops") + reach)
-        paths = materialize(
-            paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        )
+        fewest = paths.unionByName(longer).groupBy(*ends).agg(F.min("hops").alias("hops"))
+        newest = materialize(fewest.where(F.col("hops") > reach))
+        paths = paths.unionByName(newest)
         reach *= 2
     return paths
 
@@ -35,18 +36,19 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` at or downstream of one of ``origins``, with the nearest one and its ``hops``.
 
     Of equally near origins the least wins. There is one pass per hop, and each edge is followed
-    only once, however many origins lie upstream of it.
+    only once, however many origins lie upstream of it. A pass stores only the nodes it reaches.
     """
-    edges = materialize(edges.select(F.col("source").alias("node"), "target"))
-    reached = materialize(origins.distinct().selectExpr("origin AS node", "0 AS hops", "origin"))
-    hops = 0
-    while not (frontier := reached.where(F.col("hops") == hops)).isEmpty():
-        hops += 1
-        onward = attach(edges, frontier, ["node"], "inner").select("target", F.lit(hops), "origin")
-        nearest = F.min(F.struct("hops", "origin")).alias("nearest")
-        reached = reached.union(onward).groupBy("node").agg(nearest)
-        reached = materialize(reached.select("node", "nearest.*"))
-    return reached
+    frontiers = [materialize(origins.distinct().selectExpr("origin AS node", "0 AS hops", "origin"))]
+    with Scratch() as scratch:
+        edges = scratch.save(edges.select(F.col("source").alias("node"), "target"))
+        while not frontiers[-1].isEmpty():
+            onward = (
+                attach(edges, frontiers[-1], ["node"], "inner")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.lit(len(frontiers)).alias("hops"), F.min("origin").alias("origin"))
+            )
+            frontiers.append(materialize(attach(onward, stack(*frontiers), ["node"], "left_anti")))
+    return stack(*frontiers)
 
 
 def depths(edges: DataFrame) -> DataFrame:
@@ -59,23 +61,25 @@ def depths(edges: DataFrame) -> DataFrame:
     double in length while their table stays in proportion to the edges: long chains take few
     passes, and a hub never pairs all of its inputs with all of its readers.
     """
-    walks = materialize(edges.select("source", "target").distinct())
-    budget = _WALKS_PER_EDGE * walks.count()
-    known = walks.select(F.col("target").alias("node")).distinct().withColumn("depth", F.lit(1))
-    ceiling = stride = 1
-    may_double = True
-    while True:
-        reached = attach(walks, known.withColumnRenamed("node", "source"), ["source"], "inner")
-        deeper = reached.select(F.col("target").alias("node"), F.col("depth") + stride)
-        known = materialize(known.union(deeper).groupBy("node").agg(F.max("depth").alias("depth")))
-        ceiling += stride
-        # Finite depths have no gaps, so without a node just below the ceiling none lies above it.
-        if known.where(F.col("depth") == ceiling - 1).isEmpty():
-            return known.withColumn("depth", F.nullif("depth", F.lit(ceiling)))
-        may_double = may_double and _two_step_count(walks) <= budget
-        if may_double:
-            walks = materialize(_follow(walks, walks).distinct())
-            stride *= 2
+    with Scratch() as scratch:
+        walks = scratch.save(edges.select("source", "target").distinct())
+        budget = _WALKS_PER_EDGE * walks.count()
+        known = scratch.save(walks.selectExpr("target AS node", "1 AS depth").distinct())
+        ceiling = stride = 1
+        may_double = True
+        while True:
+            reached = attach(walks, known.withColumnRenamed("node", "source"), ["source"], "inner")
+            deeper = reached.select(F.col("target").alias("node"), F.col("depth") + stride)
+            deepest = known.union(deeper).groupBy("node").agg(F.max("depth").alias("depth"))
+            known = scratch.replace(known, deepest)
+            ceiling += stride
+            # Finite depths have no gaps: without a node just below the ceiling, none lies above it.
+            if known.where(F.col("depth") == ceiling - 1).isEmpty():
+                return scratch.keep(known).withColumn("depth", F.nullif("depth", F.lit(ceiling)))
+            may_double = may_double and _two_step_count(walks) <= budget
+            if may_double:
+                walks = scratch.replace(walks, _follow(walks, walks).distinct())
+                stride *= 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -87,10 +91,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = ("source", "target")
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where("high <> low").distinct())
-    while not _are_stars(links):
-        links = materialize(_link_smaller_neighbours(_link_larger_neighbours(links)))
-    return links.toDF("node", "component")
+    with Scratch() as scratch:
+        links = scratch.save(links.where("high <> low").distinct())
+        while not _are_stars(links):
+            links = scratch.replace(links, _link_smaller_neighbours(_link_larger_neighbours(links)))
+        return scratch.keep(links).toDF("node", "component")
 
 
 def _follow(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
-from typing import TypeVar
-from uuid import uuid4
+from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
+from millrace.sources.storage import ScratchFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -89,10 +90,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are read back from Parquet, so later plans know their true size. ``checkpoint`` would hand
     on an estimate, which repeated joins multiply until planning takes longer than the work.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/millrace-{uuid4().hex}"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch().save(rows)
+
+
+class Scratch:
+    """Materialized tables that are needed only inside a ``with`` block, and removed after it."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a new folder inside the shared one, and read them from there."""
+        spark = rows.sparkSession
+        folder = ScratchFolder(spark, shared_folder(spark))
+        rows.write.parquet(str(folder))
+        saved = spark.read.schema(rows.schema).parquet(str(folder))
+        self._folders[saved] = folder
+        return saved
+
+    def replace(self, saved: DataFrame, rows: DataFrame) -> DataFrame:
+        """Save ``rows``, and then remove ``saved``, from which they may have been computed."""
+        successor = self.save(rows)
+        self.release(saved)
+        return successor
+
+    def release(self, *saved: DataFrame) -> None:
+        """Remove tables that nothing will read again."""
+        for table in saved:
+            self._folders.pop(table).remove()
+
+    def keep(self, saved: DataFrame) -> DataFrame:
+        """Let a table outlive the block, because a result is read from it."""
+        del self._folders[saved]
+        return saved
 
 
 def concurrently(
