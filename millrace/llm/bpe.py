@@ -127,8 +127,7 @@ class ByteBpe:
             merged = self._merge_with_heap(self.byte_ids[fragments.row(row)].tolist())
             ids[starts[row] : starts[row] + len(merged)], lengths[row] = merged, 0
         self._merge_in_lock_step(self.byte_ids[fragments.values], starts, lengths, ids)
-        used = np.flatnonzero(ids != _GONE)
-        return Ragged(ids[used], np.searchsorted(used, fragments.offsets))
+        return Ragged(ids, fragments.offsets).where(ids != _GONE)
 
     def _merge_in_lock_step(
         self, unmerged: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray
@@ -156,9 +155,9 @@ class ByteBpe:
             rows = np.arange(len(best))
             symbol_at, rank_at = rows * (width - 1) + best, rows * (width - 2) + best
             symbols[symbol_at] = self.merged_ids[best_ranks[going]]
-            for shift, has_neighbour in ((-1, best > 0), (0, best < width - 2)):
-                left = symbol_at[has_neighbour] + shift
-                ranks[rank_at[has_neighbour] + shift] = self._ranks(symbols[left], symbols[left + 1])
+            for shift, has_pair in ((-1, best > 0), (0, best < width - 2)):
+                left = symbol_at[has_pair] + shift
+                ranks[rank_at[has_pair] + shift] = self._ranks(symbols[left], symbols[left + 1])
         single = starts[lengths == 1]
         ids[origins], ids[single] = symbols, unmerged[single]
 

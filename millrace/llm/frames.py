@@ -1,5 +1,6 @@
-"""Running array code over a table's texts, and naming working columns safely."""
+"""What the operators share: array code over texts, samples, and safe names for working columns."""
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -29,6 +30,29 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def constant(value: list | dict, schema: str) -> Column:
+    """A bounded table of values as one literal; ``lit`` would make an expression of each item."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, whatever their types."""
+    return F.xxhash64(*(F.col(quoted(name)).cast("string") for name in rows.columns))
+
+
+def bounded_sample(rows: DataFrame, limit: int, *columns: Column) -> DataFrame:
+    """At most ``limit`` different rows, or ``columns`` of them, chosen by their content alone.
+
+    A filter first thins the rows to a few times ``limit``, so that no more than that are shuffled.
+    """
+    share = min(1.0, 3 * limit / max(rows.count(), 1))
+    lot = spare_name(rows, "lot")
+    drawn = rows.withColumn(lot, F.shiftrightunsigned(content_hash(rows), 1))
+    drawn = drawn.where(F.col(lot) <= int(share * 2**63) - 1)
+    drawn = drawn.select(*columns, lot) if columns else drawn
+    return drawn.distinct().orderBy(lot).limit(limit).drop(lot)
+
+
 def in_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -36,7 +60,7 @@ def in_blocks(
     for batch in batches:
         content = batch.columns[-1]
         measure = pc.list_value_length if pa.types.is_nested(content.type) else pc.binary_length
-        sizes = measure(content).to_numpy().astype(np.int64)
+        sizes = measure(content).fill_null(0).to_numpy().astype(np.int64)
         starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // block_bytes, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
@@ -66,7 +90,7 @@ def with_computed(
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, block_bytes):
             *carried, source = block.columns
-            computed = [array.cast(kind) for array, kind in zip(compute(source), types, strict=True)]
+            computed = [array.cast(kind) for array, kind in zip(compute(source), types)]
             yield pa.record_batch([*carried, *computed], names)
 
     inputs = rows.select(*map(quoted, kept.names), content.alias(spare_name(rows, "content")))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.names import quoted
 from millrace.llm.bpe import ByteBpe
-from millrace.llm.frames import in_blocks, spare_name, text_or_empty
+from millrace.llm.frames import content_hash, in_blocks, spare_name, text_or_empty
 from millrace.llm.ragged import Ragged, places
 from millrace.session import materialize
 from millrace.sources.tables import local_rows
@@ -144,8 +144,8 @@ def plan_runs(histogram: Mapping[int, int], capacity: int) -> list[Run]:
 def _ranked_within_length(pieces: DataFrame, rank: str, slices: int) -> DataFrame:
     """Number the pieces of each length from zero, a slice at a time, so no length fills a task."""
     digest, part = spare_name(pieces, "digest"), spare_name(pieces, "slice")
-    content = F.xxhash64(*(F.col(quoted(name)).cast("string") for name in pieces.columns))
-    sliced = pieces.withColumn(digest, content).withColumn(part, F.pmod(digest, F.lit(slices)))
+    sliced = pieces.withColumn(digest, content_hash(pieces))
+    sliced = sliced.withColumn(part, F.pmod(digest, F.lit(slices)))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy(part)) - F.col("count")
     firsts = sliced.groupBy("length", part).count().select("length", part, earlier.alias(rank))
     in_slice = F.row_number().over(Window.partitionBy("length", part).orderBy(digest)) - 1

@@ -54,6 +54,11 @@ class Ragged:
     def take(self, rows: np.ndarray) -> Self:
         return self.of_bytes(self.to_binary().take(rows), self.values.dtype)
 
+    def where(self, keep: np.ndarray) -> Self:
+        """The same rows, each with only those of its values that ``keep`` marks."""
+        kept = np.flatnonzero(keep)
+        return type(self)(self.values[kept], np.searchsorted(kept, self.offsets))
+
     def distinct(self) -> tuple[Self, np.ndarray]:
         """The different rows, and for each row its place among them."""
         encoded = self.to_binary().dictionary_encode()

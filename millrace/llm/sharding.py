@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.names import quoted
-from millrace.llm.frames import spare_name
+from millrace.llm.frames import constant, content_hash, spare_name
 from millrace.llm.ragged import Ragged
 from millrace.session import Scratch
 
@@ -91,9 +90,8 @@ def histogram_sort(
     cuts = [cut for cut, _, _ in _nearest_borders(bins, ranges) if cut < len(bins)]
     rows_below = np.cumsum([0, *(one.rows for one in bins)])[[0, *cuts]]
     first_slots = rows_below - rows_below[np.arange(len(rows_below)) // per_shard * per_shard]
-    first_slot = F.from_json(F.lit(str(first_slots.tolist())), "array<long>")[F.col(part)]
-    content = F.xxhash64(*(F.col(quoted(name)).cast("string") for name in rows.columns))
-    in_range = F.row_number().over(Window.partitionBy(part).orderBy(packed, content)) - 1
+    first_slot = constant(first_slots.tolist(), "array<long>")[F.col(part)]
+    in_range = F.row_number().over(Window.partitionBy(part).orderBy(packed, content_hash(rows))) - 1
     return (
         keyed.withColumn(part, _interval_of(F.col(packed), [bins[cut].low for cut in cuts]))
         .repartitionById(ranges, part)
