@@ -5,7 +5,6 @@ Hamming Space with Multi-Index Hashing" (2012).
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
@@ -15,11 +14,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from millrace.functions.names import quoted
-from millrace.llm.frames import spare_name, text_or_empty, with_computed
+from millrace.llm.frames import constant, spare_name, text_or_empty, with_computed
 from millrace.operators.graph import connected_components
 from millrace.operators.joins import attach, broadcast_if_few, stack
 from millrace.session import Scratch, materialize
-from millrace.sources.tables import local_rows
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -129,7 +127,7 @@ def hamming_links(
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         encoded = texts.cast(pa.large_binary()).to_pylist()
-        return [pa.array(map(partial(fingerprint, shingle_words=shingle_words), encoded), pa.int64())]
+        return [pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())]
 
     return with_computed(docs, text_or_empty(), compute, "fingerprint long", drop=["text"])
 
@@ -157,32 +155,26 @@ def _file_by_segment(
 ) -> tuple[DataFrame, DataFrame]:
     """Entries and probes, each with a ``bucket`` for every segment of its free bits.
 
-    The table of steps depends only on the masks and the distance, not on the number of rows.
+    The steps depend only on the masks and the distance, and are a constant of the plan. They are
+    listed by mask, and then by how many bits a probe has already flipped.
     """
     segments = max(2, max_distance // 2 + 1)
-    steps = local_rows(
-        entries.sparkSession,
-        [
-            (mask, spent, mask & ~segment, flip)
-            for mask in masks
-            for spent in range(max_distance + 1)
-            for segment, flip in _ball_flips(mask, segments, max_distance - spent)
-        ],
-        "free long, spent int, rest long, flip long",
-    )
-    filed = entries.join(F.broadcast(steps.select("free", "rest").distinct()), "free")
-    filed = filed.selectExpr("rest AS free", "target").withColumn("bucket", _bucket("target"))
+    budgets = range(max_distance, -1, -1)
+    listed = {mask: [[*_probe_steps(mask, segments, left)] for left in budgets] for mask in masks}
+    steps = constant(listed, "map<string, array<array<struct<rest: long, flip: long>>>>")
+    steps = steps[F.col("free").cast("string")]
+    filed = entries.select("target", F.explode(F.array_distinct(steps[0]["rest"])).alias("free"))
+    filed = filed.withColumn("bucket", _bucket("target"))
     sent = (
-        probes.withColumn("spent", _distance("source", "probe"))
-        .join(F.broadcast(steps), ["free", "spent"])
+        probes.select("source", "probe", F.inline(F.get(steps, _distance("source", "probe"))))
         .selectExpr("rest AS free", "source", "probe ^ flip AS probe")
         .withColumn("bucket", _bucket("probe"))
     )
     return filed, sent.where(F.col("bucket") < F.col("source"))
 
 
-def _ball_flips(mask: int, segments: int, distance: int) -> Iterator[tuple[int, int]]:
-    """Each segment of the bits in ``mask``, with each set of bits to flip in it.
+def _probe_steps(mask: int, segments: int, distance: int) -> Iterator[dict[str, int]]:
+    """For each segment of ``mask``, each set of bits to ``flip`` in it, with the mask's ``rest``.
 
     The radii, each plus one, add up to more than ``distance``: a value that lies outside all the
     balls is too far away.
@@ -193,7 +185,7 @@ def _ball_flips(mask: int, segments: int, distance: int) -> Iterator[tuple[int,
         radius = (distance - number) // segments
         for size in range(radius + 1):
             for flipped in combinations(own, size):
-                yield sum(own), sum(flipped)
+                yield {"rest": mask & ~sum(own), "flip": sum(flipped)}
 
 
 def _bucket(value: str) -> Column:
