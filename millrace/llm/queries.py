@@ -3,15 +3,45 @@
 Each result is an audit of the operator's output: long texts and token lists are given as digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe, packing, sharding, simhash
+from millrace.llm import bpe, neighbours, packing, pii, sharding, simhash, top_k, toxicity
+from millrace.llm.pii_patterns import KINDS
 from millrace.sources.tables import read_dataset
 
 SHARDS = 24
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
+    rows = read_dataset(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows.where(F.col("vec_id") % 100 == 0), rows, k=10)
+
+
+def top_scoring_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best inner products, among all embeddings, of those whose id is divisible by 20."""
+    rows = read_dataset(spark, data_dir, "embeddings")
+    return top_k.top_inner_products(rows.where(F.col("vec_id") % 20 == 0), rows, k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was ``held_out`` of the training."""
+    docs = read_dataset(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of ``docs`` that has seen two thirds of the folder's labels; the rest can test it."""
+    labels = read_dataset(docs.sparkSession, data_dir, "labels")
+    return toxicity.fit_model(docs, labels.where(~_is_held_out()))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_dataset(spark, data_dir, "documents"))
@@ -45,6 +75,26 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, with counts and a digest of what the patterns alone find."""
+    docs = read_dataset(spark, data_dir, "documents").select("doc_id", "text")
+    matched = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", parts)
+
+    return pii.find_pii(docs, pii.bootstrap_tagger(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``packing_manifest`` of all documents."""
     return packing_manifest(read_dataset(spark, data_dir, "documents"))
@@ -54,3 +104,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = packing.cut_pieces(docs, bpe.ByteBpe.load())
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
