@@ -38,7 +38,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Of equally near origins the least wins. There is one pass per hop, and each edge is followed
     only once, however many origins lie upstream of it. A pass stores only the nodes it reaches.
     """
-    frontiers = [materialize(origins.distinct().selectExpr("origin AS node", "0 AS hops", "origin"))]
+    origins = origins.distinct().selectExpr("origin AS node", "0 AS hops", "origin")
+    frontiers = [materialize(origins)]
     with Scratch() as scratch:
         edges = scratch.save(edges.select(F.col("source").alias("node"), "target"))
         while not frontiers[-1].isEmpty():
