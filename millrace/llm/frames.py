@@ -93,5 +93,6 @@ def with_computed(
             computed = [array.cast(kind) for array, kind in zip(compute(source), types)]
             yield pa.record_batch([*carried, *computed], names)
 
-    inputs = rows.select(*map(quoted, kept.names), content.alias(spare_name(rows, "content")))
+    # ``mapInArrow`` would read a dot in an input's name as a field access.
+    inputs = rows.select(*map(quoted, kept.names), content).toDF(*map(str, range(len(kept) + 1)))
     return inputs.mapInArrow(extend, StructType([*kept, *added]))

@@ -113,7 +113,9 @@ def _near_copies(examples: DataFrame) -> DataFrame:
     """
 
     def shingles(words: Column) -> Column:
-        return F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 3)))
+        return F.transform(
+            words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+        )
 
     hashes = F.sort_array(F.array_distinct(let(F.split("restored", " "), shingles)))
     least = F.slice(hashes, 1, _SKETCH_HASHES)

@@ -115,13 +115,14 @@ def _hashed_grams(host: Column, path: Column, buckets: int) -> Column:
 
     def grams(part: str, characters: Column, length: int) -> Column:
         def bucket(_: Column, at: Column) -> Column:
-            return F.pmod(F.hash(F.lit(part), F.slice(characters, at + 1, length)), F.lit(buckets))
+            gram = (characters[at + step] for step in range(length))
+            return F.pmod(F.hash(F.lit(part), *gram), F.lit(buckets))
 
         count = F.greatest(F.size(characters) - length + 1, F.lit(0))
         return F.transform(F.slice(characters, 1, count), bucket)
 
     def all_grams(part: str, text: Column) -> Column:
-        # Taking substrings instead would walk the text from its start for every n-gram.
+        # Taking substrings or slices would walk the text from its start for every n-gram.
         characters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
         return let(characters, lambda own: F.concat(*(grams(part, own, n) for n in _GRAM_LENGTHS)))
 
