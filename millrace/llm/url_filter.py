@@ -60,10 +60,13 @@ class UrlModel:
 
     def score(self, host: Column, path: Column) -> Column:
         """The chance that the URL should be blocked."""
-        weights = constant(self.weights.round(6).tolist(), "array<double>")
         grams = _hashed_grams(host, path, len(self.weights))
-        logit = F.aggregate(grams, F.lit(self.bias), lambda total, bucket: total + weights[bucket])
-        return 1 / (1 + F.exp(-logit))
+
+        def logit(weights: Column) -> Column:
+            return F.aggregate(grams, F.lit(self.bias), lambda total, gram: total + weights[gram])
+
+        weights = constant(self.weights.round(6).tolist(), "array<double>")
+        return 1 / (1 + F.exp(-let(weights, logit)))
 
 
 def judge_urls(
