@@ -1,5 +1,6 @@
-"""Computing a costly value, such as parsed JSON, only once per row."""
+"""Computing a costly value, such as parsed JSON, only once per row or per plan."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,3 +19,8 @@ def as_columns(record: Column) -> Column:
     pushed below it and computing the struct again.
     """
     return F.inline(F.array(record))
+
+
+def constant(value: list | dict, schema: str) -> Column:
+    """A bounded table of values as one literal; ``lit`` would make an expression of each item."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

@@ -7,20 +7,29 @@ within an object has its last value.
 """
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from millrace.functions.binding import let
+from millrace.functions.names import quoted
+
+# By default the parser takes a very long value, or a very deep one, for broken JSON.
+ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 _STRICT = {
+    **ANY_SIZE,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_parse_error",
 }
 _TEXT_MAP = MapType(StringType(), StringType())
 
+# A name that no text can know.
+_SEAL = f"_{token_hex(8)}"
+
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 # A character beyond 16 bits, such as an emoji, and the byte that starts one in UTF-8. Within a
@@ -90,6 +99,11 @@ def json_struct(text: Column, schema: str) -> Column:
     return F.coalesce(_parse_object(text, StructType.fromDDL(schema)), partly_fitting)
 
 
+def json_boolean(text: Column, name: str) -> Column:
+    """One top-level field if it is ``true`` or ``false``; a quoted one is null."""
+    return json_struct(text, f"{quoted(name)} boolean")[name]
+
+
 def as_written(text: Column) -> Column:
     """An object whose fields, read as text, spell their numbers and emoji as ``text`` does.
 
@@ -109,13 +123,20 @@ def as_written(text: Column) -> Column:
 
 
 def _parse_object(text: Column, data_type: DataType) -> Column:
-    """Parse ``text`` as the first item of a list, which exposes anything that trails it."""
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    schema = StructType().add("items", ArrayType(data_type)).add("_parse_error", StringType())
+    """Parse ``text`` as the first item of a list, which exposes anything that trails it.
+
+    The list is named by the seal and must end with it, so a text cannot close the list itself.
+    """
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    is_struct = isinstance(data_type, StructType)
+    item_type = StructType([*data_type, *all_text([_SEAL])]) if is_struct else data_type
+    schema = StructType().add(_SEAL, ArrayType(item_type)).add("_parse_error", StringType())
 
     def sole_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        alone = (F.size(items) == 2) & F.isnull(F.get(items, 1))
-        return F.when(F.isnull(parsed["_parse_error"]) & alone, F.get(items, 0))
+        items = parsed[_SEAL]
+        alone = (F.size(items) == 2) & F.isnotnull(F.get(items, 1)[_SEAL])
+        item = F.get(items, 0)
+        item = item.dropFields(_SEAL) if is_struct and data_type.names else item
+        return F.when(F.isnull(parsed["_parse_error"]) & alone, item)
 
     return let(F.from_json(envelope, schema, _STRICT), sole_item)

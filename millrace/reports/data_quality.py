@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.binding import as_columns
 from millrace.functions.casts import whole_number
+from millrace.functions.json_text import ANY_SIZE
 from millrace.operators.joins import add_up, attach
 from millrace.reports.log_entries import entries_of, of_latest_update
 from millrace.sources.tables import read_dataset
@@ -17,7 +18,7 @@ def rule_outcomes(log: DataFrame, count_type: str = "int") -> DataFrame:
     return (
         entries_of(log, "flow_progress")
         .select("timestamp", "origin", F.explode("data_quality.expectations").alias("outcome"))
-        .select("timestamp", "origin", as_columns(F.from_json("outcome", schema)))
+        .select("timestamp", "origin", as_columns(F.from_json("outcome", schema, ANY_SIZE)))
         .withColumnRenamed("name", "expectation")
     )
 

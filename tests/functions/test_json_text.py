@@ -21,6 +21,10 @@ BROKEN = [
     '{"a":1},{"a":2}',
     '{"a":1}]}',
     '{"a":1}],"b":[{"a":2}',
+    '{"a":1},null]} junk',
+    '{"a":1},null],"z":[1',
+    '{"a":1},{}]}',
+    '{"a":1}],"items":[{"a":2}',
     '{"a":1,}',
     "{'a':1}",
     '{"a":NaN}',
@@ -62,6 +66,14 @@ def test_nested_values_keep_their_numbers_and_emoji(spark):
     assert evaluate(spark, [f'{{"a":{value}}}' for value in nested], field_a) == nested
 
 
+def test_very_long_and_very_deep_values_break_no_line(spark):
+    values = ['"' + "x" * 21_000_000 + '"', "7" * 5000, "[" * 2000 + "]" * 2000]
+    texts = [f'{{"b":{value},"a":"kept"}}' for value in values]
+    assert evaluate(spark, texts, field_a) == ["kept"] * 3
+    lengths = evaluate(spark, texts, lambda text: F.length(json_map(text)["b"]))
+    assert lengths == [21_000_000, 5000, 4000]
+
+
 def test_strings_give_their_content(spark):
     values = [" padded ", "", "null", 'say "1.50"}', "🏠\n\\"]
     texts = [json.dumps({"a": value, "b": 1e-7}, ensure_ascii=False) for value in values]
