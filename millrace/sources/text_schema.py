@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.binding import constant
 from millrace.functions.json_text import all_text, json_map
 from millrace.functions.names import quoted
 from millrace.session import materialize
@@ -15,9 +16,6 @@ from millrace.sources.storage import SavedVersions
 from millrace.sources.tables import read_dataset
 from millrace.sources.workspace import Workspace
 
-# More names than this means that an export uses data as field names; no table should follow it.
-MAX_FIELDS = 10_000
-
 
 class SavedFields:
     """The field names that a load knows, kept as a Spark schema in its progress folder."""
@@ -31,7 +29,6 @@ class SavedFields:
     def add(self, names: Iterable[str]) -> None:
         """Put new names behind the known ones, and save the schema if it changed."""
         self.names = list(dict.fromkeys([*self.names, *names]))
-        _check_width(len(self.names))
         if self.names != self._saved:
             self._versions.save(all_text(self.names).jsonValue())
             self._saved = self.names
@@ -62,30 +59,33 @@ def text_columns(names: Sequence[str], reserved: Sequence[str] = (SOURCE_FILE,))
     return [fields[name].alias(column) for name, column in zip(names, columns)]
 
 
-def select_fields(raw: DataFrame, progress: str, fields: Sequence[str]) -> DataFrame:
-    """Optional ``fields`` of the raw table loaded with ``progress``, and each row's source file.
+def optional_fields(spark: SparkSession, progress: str, fields: Iterable[str]) -> dict[str, Column]:
+    """The columns that hold ``fields`` in the raw table loaded with ``progress``.
 
     Names match exactly, and a field that no file has had yet is null.
     """
-    known = SavedFields(raw.sparkSession, progress).names
+    known = SavedFields(spark, progress).names
     columns = dict(zip(known, column_names(known)))
-    values = (F.col(quoted(columns[name])) if name in columns else F.lit(None) for name in fields)
-    return raw.select(*(value.cast("string") for value in values), SOURCE_FILE).toDF(
-        *fields, SOURCE_FILE
-    )
+    absent = F.lit(None).cast("string")
+    return {name: F.col(quoted(columns[name])) if name in columns else absent for name in fields}
+
+
+def select_fields(raw: DataFrame, progress: str, fields: Sequence[str]) -> DataFrame:
+    """The ``optional_fields`` of a raw table, and each row's source file."""
+    values = optional_fields(raw.sparkSession, progress, fields)
+    return raw.select(*(value.alias(name) for name, value in values.items()), SOURCE_FILE)
 
 
 def find_new_fields(records: DataFrame, known: Sequence[str]) -> list[str]:
     """The names among the parsed ``fields`` of ``records`` that are not ``known``, sorted."""
-    names = records.select(F.explode(F.map_keys("fields")).alias("field")).distinct()
-    return [row.field for row in collect_fields(names) if row.field not in known]
+    unknown = F.array_except(F.map_keys("fields"), constant(list(known), "array<string>"))
+    names = records.select(F.explode_outer(unknown).alias("field")).dropna().distinct()
+    return [row.field for row in collect_fields(names)]
 
 
 def collect_fields(fields: DataFrame) -> list[Row]:
-    """Fetch rows that each describe one ``field``, by name, refusing an absurdly wide schema."""
-    rows = fields.orderBy("field").limit(MAX_FIELDS + 1).collect()
-    _check_width(len(rows))
-    return rows
+    """Fetch rows that each describe one ``field`` of a schema, in order of name."""
+    return sorted(fields.collect(), key=lambda row: row.field)
 
 
 def field_counts(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
@@ -135,8 +135,3 @@ def discover_text_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level field of the data folder's event exports; the schema is saved as well."""
     lines = read_dataset(spark, data_dir, "export_lines")
     return save_text_schema(lines, Workspace.create(spark).progress("raw"))
-
-
-def _check_width(field_count: int) -> None:
-    if field_count > MAX_FIELDS:
-        raise ValueError(f"the export has more than {MAX_FIELDS} distinct field names")

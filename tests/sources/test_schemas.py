@@ -43,10 +43,12 @@ def test_new_fields_come_only_from_the_top_level_of_complete_objects(spark):
     assert find_new_fields(with_fields(lines(spark, *texts)), known=["a"]) == ["A", "b"]
 
 
-def test_an_absurdly_wide_export_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(text_schema, "MAX_FIELDS", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        find_new_fields(with_fields(lines(spark, '{"a":1,"b":2,"c":3}')), known=[])
+def test_every_field_of_a_very_wide_export_is_found(spark, space):
+    names = [f"f{number:05}" for number in range(10_001)]
+    wide = lines(spark, json.dumps(dict.fromkeys(names, 1)))
+    assert find_new_fields(with_fields(wide), known=names[:1]) == names[1:]
+    assert text_schema.save_text_schema(wide, space.progress("raw")).count() == len(names)
+    assert save_folder_schemas(wide, space.progress("typed")).count() == len(names)
 
 
 def test_clashing_fields_get_columns_of_their_own():
