@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.casts import without_loss
-from millrace.functions.json_text import all_text, json_field
-from millrace.operators.append import regroup
+from millrace.functions.json_text import json_field
 from millrace.operators.joins import add_up, stack
 from millrace.session import concurrently
 from millrace.sources.catalog import (
@@ -33,6 +32,7 @@ from millrace.sources.typed_schema import (
     files_stay_readable,
     folder_progress,
     infer_schema,
+    retyped_rows,
     table_schema,
     typed_rows,
 )
@@ -92,6 +92,8 @@ USER_TYPES = {
     "created_at": "string",
 }
 
+_LEAST_ROUNDED_DOUBLE = 2.0**53
+
 
 def load_dialer_folders(
     spark: SparkSession,
@@ -138,8 +140,7 @@ def load_typed_folder(
         nonlocal table
         types.widen(infer_schema(batch.rows))
         table = _fit_table(spark, spec, types.schema, layouts)
-        lines = regroup(batch.rows, [SOURCE_FILE])
-        counts = batch.append(typed_rows(lines, types.schema), table)
+        counts = batch.append(typed_rows(batch.rows, types.schema), table)
         if after_write:
             after_write(batch, counts)
 
@@ -169,17 +170,20 @@ def with_types(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """A folder's table in fixed columns, whatever its files have made of the inferred types.
 
     ``types`` maps field paths such as ``recording.stored`` to types. A column that has the wanted
-    type is read as it is. Any other is converted from the source line, giving null where that
-    would lose something.
+    type is read as it is. Any other, and a double that may have been rounded, is converted from
+    the source line, giving null where that would lose something.
     """
 
     def field(path: str, data_type: str) -> Column:
-        if _stored_type(table.schema, path) == data_type:
-            return F.col(path)
         text = F.col(SOURCE_LINE)
         for name in path.split("."):
             text = json_field(text, name)
-        return without_loss(text, data_type)
+        converted, stored = without_loss(text, data_type), F.col(path)
+        if _stored_type(table.schema, path) != data_type:
+            return converted
+        if data_type == "double":
+            return F.when(F.abs(stored) >= _LEAST_ROUNDED_DOUBLE, converted).otherwise(stored)
+        return stored
 
     columns = (field(path, kind).alias(path.replace(".", "_")) for path, kind in types.items())
     return table.select(*columns, SOURCE_FILE)
@@ -212,9 +216,9 @@ def _fit_table(
 
     if stored != schema:
         if stored and not files_stay_readable(stored, schema):
-            lines = spark.read.schema(all_text([SOURCE_LINE, SOURCE_FILE])).parquet(location)
+            rows = spark.read.schema(table_schema(stored)).parquet(location)
             location = new_location(spark, spec)
-            typed_rows(lines.toDF("line", SOURCE_FILE), schema).write.parquet(location)
+            retyped_rows(rows, stored, schema).write.parquet(location)
         StoragePath(spark, location).make_folder()
         layouts.save({"schema": schema.jsonValue(), "location": location})
     elif spark.catalog.tableExists(spec.name):

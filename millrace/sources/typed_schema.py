@@ -24,7 +24,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from millrace.functions.json_text import STRING_CONTENT, is_json_object, json_map
+from millrace.functions.json_text import (
+    ANY_SIZE,
+    STRING_CONTENT,
+    as_written,
+    is_json_object,
+    json_map,
+)
 from millrace.functions.names import quoted
 from millrace.session import materialize
 from millrace.sources.exports import SOURCE_FILE, with_fields
@@ -137,6 +143,30 @@ def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
     return with_fields(lines).select(*values, SOURCE_FILE, F.col("line").alias(SOURCE_LINE))
 
 
+def retyped_rows(stored: DataFrame, old: StructType, new: StructType) -> DataFrame:
+    """Rows that ``typed_rows`` made for ``old``, in types that can be read as the wider ``new``.
+
+    Lines are parsed again only if a field needs its original text, and then only for that field.
+    """
+
+    def value(field: StructField, column: StructField) -> Column:
+        was = _stored_type(field.dataType)
+        if _only_gains_fields(was, column.dataType):
+            return F.col(quoted(column.name))
+        if (was, column.dataType) == (LongType(), DoubleType()):
+            return F.col(quoted(column.name)).cast("double")
+        return _convert(F.col("_parsed{}")[field.name], new[field.name].dataType, column.dataType)
+
+    values = (
+        value(field, column).alias(column.name)
+        for field, column in zip(old, table_schema(new))
+        if not isinstance(field.dataType, NullType)
+    )
+    # No column of a table has braces in its name.
+    parsed = stored.withColumn("_parsed{}", json_map(as_written(F.col(SOURCE_LINE))))
+    return parsed.select(*values, SOURCE_FILE, SOURCE_LINE)
+
+
 def save_folder_schemas(lines: DataFrame, progress: str) -> DataFrame:
     """Infer the types of all folders in one pass over ``folder, line`` rows.
 
@@ -203,7 +233,7 @@ def _to_schema(fields: Iterable[Row]) -> StructType:
 
 def _convert(text: Column, inferred: DataType, stored: DataType) -> Column:
     if isinstance(stored, (StructType, ArrayType)):
-        text = F.from_json(text, _stored_type(inferred, rename=False))
+        text = F.from_json(text, _stored_type(inferred, rename=False), ANY_SIZE)
     return text.cast(stored)
 
 

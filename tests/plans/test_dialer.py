@@ -76,3 +76,10 @@ def test_fixed_types_are_converted_from_the_exported_text(load):
     assert rows(dialer.with_types(table, types), "id", "tape_kb", "absent") == bag(
         (large, 12, None), (None, None, None)
     )
+
+
+def test_a_number_that_a_double_would_round_is_null(load):
+    table = load("1.json", {"hours": 2**53 + 1}, {"hours": 2**54}, {"hours": 7.5})
+    assert rows(dialer.with_types(table, {"hours": "double"}), "hours") == bag(
+        (None,), (2.0**54,), (7.5,)
+    )
