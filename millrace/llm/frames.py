@@ -1,6 +1,5 @@
 """What the operators share: array code over texts, samples, and safe names for working columns."""
 
-import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -30,11 +29,6 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def constant(value: list | dict, schema: str) -> Column:
-    """A bounded table of values as one literal; ``lit`` would make an expression of each item."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def content_hash(rows: DataFrame) -> Column:
     """A hash of all columns, whatever their types."""
     return F.xxhash64(*(F.col(quoted(name)).cast("string") for name in rows.columns))

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.binding import constant
 from millrace.llm import tiles
-from millrace.llm.frames import bounded_sample, constant, with_computed
+from millrace.llm.frames import bounded_sample, with_computed
 from millrace.llm.kd_tree import KdTree, PointIndex, squared_lengths
 from millrace.session import Scratch, materialize
 

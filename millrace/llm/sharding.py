@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import constant, content_hash, spare_name
+from millrace.functions.binding import constant
+from millrace.llm.frames import content_hash, spare_name
 from millrace.llm.ragged import Ragged
 from millrace.session import Scratch
 

@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import let
-from millrace.llm.frames import bounded_sample, constant
+from millrace.functions.binding import constant, let
+from millrace.llm.frames import bounded_sample
 from millrace.llm.logistic import fit_logistic
 from millrace.llm.ragged import Ragged
 
