@@ -48,6 +48,9 @@ LOOK_ALIKES = {
     "с": "c",
 }
 
+# Restoring needs many temporary arrays per byte, so it takes smaller blocks than usual.
+BLOCK_BYTES = 3 * 2**19
+
 # The channel: what it costs to assume each kind of disguise.
 _LOOK_ALIKE_COST = 1.5
 _DOUBLING_COST = 6.0
@@ -108,9 +111,11 @@ class CharacterModel:
 
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """Add ``restored``, the plain form of ``text``; it is empty for a null or wordless text."""
-    return with_computed(
-        docs, text_or_empty(), lambda texts: [model.restore(texts)], "restored string"
-    )
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        return [model.restore(texts)]
+
+    return with_computed(docs, text_or_empty(), compute, "restored string", block_bytes=BLOCK_BYTES)
 
 
 @dataclass(frozen=True)
@@ -306,7 +311,7 @@ def _grams(symbols: np.ndarray) -> np.ndarray:
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_STATES * _SYMBOLS)
-    for block in in_blocks(batches):
+    for block in in_blocks(batches, BLOCK_BYTES):
         units, uses = _distinct_units(block.column(0))
         weights = np.repeat(np.bincount(uses.values, minlength=len(units)), units.lengths())
         counts += np.bincount(_grams(_symbols(_literal(units.values))), weights, len(counts))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.binding import let
-from millrace.llm.deobfuscation import CharacterModel, restore_texts
+from millrace.llm.deobfuscation import BLOCK_BYTES, CharacterModel, restore_texts
 from millrace.llm.frames import bounded_sample, in_blocks, spare_name, text_or_empty, with_computed
 from millrace.llm.logistic import fit_logistic, sigmoid
 from millrace.llm.ragged import Ragged, places
@@ -87,9 +87,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     A null or empty text scores like any text without telling words. Every row, repeated or not,
     keeps its other columns; one that is already called ``name`` is replaced.
     """
-    return with_computed(
-        docs, text_or_empty(), lambda texts: [pa.array(model.score(texts))], f"{name} double"
-    )
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(model.score(texts))]
+
+    return with_computed(docs, text_or_empty(), compute, f"{name} double", block_bytes=BLOCK_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -159,7 +161,7 @@ def _telling_features(examples: DataFrame, limit: int) -> pd.DataFrame:
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and how many clean texts of a block have each feature."""
-    for block in in_blocks(batches):
+    for block in in_blocks(batches, BLOCK_BYTES):
         features, uses = _word_features(block["restored"])
         numbers, hashes = pd.factorize(features.values)
         found = _by_text(Ragged(numbers, features.offsets), uses, repeats=1)
