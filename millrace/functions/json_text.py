@@ -4,6 +4,9 @@ Spark's JSON functions forgive too much for a loader: they accept single quotes,
 follows the first value, and respell values (``1.50`` becomes ``1.5``). Here a text either is
 exactly one complete JSON object or it is *broken* and has no fields. A name that is repeated
 within an object has its last value.
+
+Spark's parser has two limits that no option lifts. A text also counts as broken if it has a name
+of over 50,000 characters, or if a value that is asked for is nested over 1,000 levels deep.
 """
 
 from collections.abc import Sequence
