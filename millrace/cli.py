@@ -6,16 +6,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from millrace.events import HOME_PAGE, Pair
-from millrace.operators.compaction import TARGET_FILE_BYTES, compact, compaction_report
+from millrace.operators.compaction import (
+    TARGET_FILE_BYTES,
+    compact,
+    compact_in_place,
+    compaction_report,
+)
 from millrace.plans.backfill import backfill_warehouse
 from millrace.plans.clean import table_sizes, upsert_pairs
 from millrace.plans.dialer import DIALER_FOLDERS, folder_summary, load_dialer_folders
-from millrace.plans.end_to_end import load_files_to_clean
+from millrace.plans.end_to_end import audit_export_folder, compact_route, load_files_to_clean
 from millrace.plans.medallion import RUN_LOG, SPLIT_PAIRS, Medallion
 from millrace.plans.monitoring import monitor_run_log
 from millrace.plans.raw import load_raw_events
 from millrace.session import build_session
 from millrace.sources.catalog import create_statement, open_table
+from millrace.sources.history import write_history
 from millrace.sources.tables import read_table
 from millrace.streaming.compaction import compact_new_files
 from millrace.streaming.history import batch_history
@@ -65,11 +71,28 @@ def files_to_clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run export files through the raw table into one pair's clean table, and check both."""
     places = options.source, options.database, options.progress
     load_files_to_clean(spark, *places, options.pair, options.files_per_batch or None).show()
+    if options.compact:
+        compact_route(spark, options.database, [options.pair], options.file_megabytes * 2**20)
+
+
+def audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the files of an export folder that gave the raw table no rows."""
+    files = audit_export_folder(spark, options.source, options.table)
+    files.where("status <> 'loaded'").orderBy("path").show(SHOWN_ROWS, truncate=False)
 
 
 def medallion(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the bronze table, the silver table and the tables per event type."""
-    Medallion(spark, options.database, options.storage).refresh(options.source, options.pairs)
+    route = Medallion(spark, options.database, options.storage)
+    route.refresh(options.source, options.pairs)
+    if options.compact:
+        route.compact(options.file_megabytes * 2**20)
+
+
+def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill silver or a table per event type, and all that lie downstream, anew."""
+    route = Medallion(spark, options.database, options.storage)
+    route.rebuild(options.datasets, options.pairs, source_ids=options.source_ids)
 
 
 def dialer(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,7 +116,10 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def compact_table(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy a fragmented table into few, large files per partition."""
+    """Rewrite a fragmented table in few, large files per partition: in place, or as a copy."""
+    if not options.target:
+        compact_in_place(open_table(spark, options.table), options.file_megabytes * 2**20)
+        return
     after = compact(spark, options.table, options.target, options.file_megabytes * 2**20)
     compaction_report(open_table(spark, options.table), after).show(SHOWN_ROWS, truncate=False)
 
@@ -109,6 +135,12 @@ def history(spark: SparkSession, options: argparse.Namespace) -> None:
     batches.show(SHOWN_ROWS, truncate=False)
 
 
+def table_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the writes that a table has received from any job, newest first."""
+    writes = write_history(spark, options.table).orderBy("written_at", ascending=False)
+    writes.show(SHOWN_ROWS, truncate=False)
+
+
 def definition(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the statement that would create a table again."""
     print(create_statement(spark, options.table))
@@ -135,6 +167,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     batch_limit = {"type": int, "default": 1, "help": "default 1; 0 limits batches by size instead"}
     pairs = {"type": pair, "metavar": "APP:EVENT_TYPE"}
+    file_size = {"type": int, "default": TARGET_FILE_BYTES // 2**20}
+    then_compact = {"action": "store_true", "help": "compact the route's tables afterwards"}
 
     command = add(load_raw, "source", "table", "progress")
     command.add_argument("--once", action="store_true", help="take what is there, then stop")
@@ -146,21 +180,33 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(files_to_clean, "source", "database", "progress")
     command.add_argument("--pair", default=HOME_PAGE, **pairs)
+    command.add_argument("--compact", **then_compact)
+    command.add_argument("--file-megabytes", **file_size)
     command.add_argument("--files-per-batch", **batch_limit)
 
     command = add(medallion, "source", "database", "storage")
     command.add_argument("--pairs", nargs="+", default=SPLIT_PAIRS, **pairs)
+    command.add_argument("--compact", **then_compact)
+    command.add_argument("--file-megabytes", **file_size)
+
+    command = add(rebuild, "database", "storage")
+    command.add_argument("datasets", nargs="+", help="tables to rebuild, without their database")
+    command.add_argument("--pairs", nargs="+", default=SPLIT_PAIRS, **pairs)
+    command.add_argument("--source-ids", action=argparse.BooleanOptionalAction)
 
     command = add(dialer, "root", "database", "storage")
     command.add_argument("--folders", nargs="+", default=DIALER_FOLDERS)
 
-    command = add(compact_table, "table", "target")
-    command.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES // 2**20)
+    command = add(compact_table, "table")
+    command.add_argument("target", nargs="?", help=_PLACES["target"])
+    command.add_argument("--file-megabytes", **file_size)
 
     add(compact_new, "table", "target", "progress")
     add(monitor, "storage", "database")
     add(backfill, "raw", "target")
+    add(audit, "source", "table")
     add(history, "progress")
+    add(table_history, "table")
     add(definition, "table")
     return parser
 

@@ -5,27 +5,26 @@ moved into place. A *receipt*, saved between the two, makes the append repeatabl
 attempt finds the receipt and only finishes the moves, so no row is lost or doubled.
 """
 
-from collections.abc import Mapping, Sequence
+import posixpath
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.rules import Audit, Counts, Rule
 from millrace.session import WIDE_ROW_SETTINGS, concurrently, default_settings
 from millrace.sources.catalog import Table
+from millrace.sources.files import move_files
+from millrace.sources.history import Load, note_write
+from millrace.sources.layout import with_stand_ins
 from millrace.sources.storage import ScratchFolder, StoragePath
 
 ROUTE = "route"
 
-# The least and the most shuffled bytes that ``regroup`` aims to hand to one writing task.
-_SMALLEST_TASK_BYTES = 8 * 2**20
-_LARGEST_TASK_BYTES = 256 * 2**20
-
-# An object store moves a file by copying it, so many moves are kept under way.
-_MOVING_THREADS = 32
+# The shuffled bytes that one writing task is meant to get, unless a caller knows better.
+TASK_BYTES = 256 * 2**20
 
 
 def regroup(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -40,93 +39,105 @@ def append(
     rows: DataFrame,
     table: Table,
     *,
-    load: str,
+    load: str | Load,
     rules: Sequence[Rule] = (),
     receipt: str | None = None,
+    task_bytes: int = TASK_BYTES,
 ) -> Counts:
     """Add ``rows``, matched by column name, to ``table``; at most once per ``receipt`` path.
 
-    The new files carry the name ``load``; see ``written_by``.
+    The new files carry the name of ``load`` (see ``written_by``), and the table's history gains an
+    entry. Rows that come from a shuffle are written by tasks of about ``task_bytes``.
     """
-    return _deliver(Audit(rows, rules), table.partition_by, {"": table}, load, receipt)
+
+    def write(staging: str) -> dict:
+        audit = Audit(rows, rules)
+        stored = with_stand_ins(audit.rows, table.partition_by)
+        _write(stored, table.partition_by, staging, task_bytes)
+        counts = audit.result()
+        return {"counts": asdict(counts), "rows": {"": counts.output_rows}}
+
+    return _deliver(write, {"": table}, load, receipt)
 
 
 def append_routed(
-    rows: DataFrame, tables: Mapping[str, Table], *, load: str, receipt: str | None = None
+    rows: DataFrame,
+    tables: Mapping[str, Table],
+    *,
+    load: str | Load,
+    receipt: str | None = None,
+    task_bytes: int = TASK_BYTES,
 ) -> Counts:
     """Add each row to the table that its ``route`` column selects, all in a single write.
 
     Routes are letters and digits. The tables are unpartitioned and share a file system.
     """
+
+    def write(staging: str) -> dict:
+        _write(rows, [ROUTE], staging, task_bytes)
+        # Only the files' footers are read for this.
+        sizes = rows.sparkSession.read.schema(rows.schema).parquet(staging).groupBy(ROUTE).count()
+        by_folder = {f"{ROUTE}={route}": count for route, count in sizes.collect()}
+        total = sum(by_folder.values())
+        return {"counts": asdict(Counts(total, total, {})), "rows": by_folder}
+
     targets = {f"{ROUTE}={route}": table for route, table in tables.items()}
-    return _deliver(Audit(rows), (ROUTE,), targets, load, receipt)
+    return _deliver(write, targets, load, receipt)
 
 
 def written_by(load: str) -> Column:
-    """True for the rows of a table scan that the load of that name appended."""
+    """True for the rows of a table scan that the load of that name appended, until compacted."""
     return F.col("_metadata.file_name").startswith(f"{load}.part-")
 
 
+def _write(rows: DataFrame, partition_by: Sequence[str], folder: str, task_bytes: int) -> None:
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(task_bytes // 8),
+    }
+    with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS | sizes):
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+
 def _deliver(
-    audit: Audit,
-    partition_by: Sequence[str],
+    write: Callable[[str], dict],
     targets: Mapping[str, Table],
-    load: str,
+    load: str | Load,
     receipt: str | None,
 ) -> Counts:
     """Stage the rows unless a receipt says that they are, then publish each target's subfolder."""
+    load = Load(load) if isinstance(load, str) else load
     host = next(iter(targets.values()))
     spark = host.spark
+
+    def publish(record: dict) -> Counts:
+        concurrently(spark, lambda name: _publish(targets[name], record, name, load), targets)
+        return Counts(**record["counts"])
+
     saved = StoragePath(spark, receipt) if receipt else None
     if saved and saved.exists():
-        record = saved.read_json()
-        _publish(spark, StoragePath(spark, record["staging"]), targets, load)
-        return Counts(**record["counts"])
+        return publish(saved.read_json())
 
     staging = ScratchFolder(spark, f"{host.location}/_staging")
     try:
-        with default_settings(audit.rows.sparkSession, _write_settings(audit.rows)):
-            audit.rows.write.partitionBy(*partition_by).parquet(str(staging))
-        counts = audit.result()
+        record = write(str(staging))
     except Exception:
         staging.remove()
         raise
+    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+    record |= {"load": load.name, "written_at": now, "staging": str(staging)}
     if saved:
-        now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-        saved.write_json(
-            {"load": load, "written_at": now, "staging": str(staging), "counts": asdict(counts)}
-        )
-    if counts.output_rows:
-        _publish(spark, staging, targets, load)
+        saved.write_json(record)
+    counts = publish(record)
     staging.remove()
     return counts
 
 
-def _write_settings(rows: DataFrame) -> dict[str, str]:
-    """Size the tasks by the input: large files for a large load, all cores for a small one."""
-    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
-    per_core = source.stats().sizeInBytes() // rows.sparkSession.sparkContext.defaultParallelism
-    task_bytes = min(max(per_core, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
-    return {**WIDE_ROW_SETTINGS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
-
-
-def _publish(
-    spark: SparkSession, staging: StoragePath, targets: Mapping[str, Table], load: str
-) -> None:
-    concurrently(spark, lambda name: _move_into(targets[name], staging / name, load), targets)
-
-
-def _move_into(table: Table, staged: StoragePath, load: str) -> None:
-    location = StoragePath(table.spark, table.location)
-    partitions = staged.subfolders(depth=len(table.partition_by))
-
-    def prepare(partition: str) -> list[tuple[StoragePath, StoragePath]]:
-        source, target = staged / partition, location / partition
-        target.make_folder()
-        return [(source / name, target / f"{load}.{name}") for name in source.names()]
-
-    moves = chain.from_iterable(concurrently(table.spark, prepare, partitions))
-    concurrently(table.spark, lambda move: StoragePath.move_to(*move), moves, _MOVING_THREADS)
-    if table.partition_by and partitions:
-        table.add_partitions(partitions)
-    table.refresh()
+def _publish(table: Table, record: dict, subfolder: str, load: Load) -> None:
+    """Move what is left of a staged subfolder into ``table``, and note the write there."""
+    row_count = record["rows"].get(subfolder, 0)
+    if row_count:
+        staged = StoragePath(table.spark, record["staging"]) / subfolder
+        with table.receiving(staged.subfolders(depth=len(table.partition_by))) as folders:
+            move_files(table.spark, staged, folders, prefix=f"{load.name}.")
+    note_write(table.spark, table.location, load, row_count, posixpath.basename(record["staging"]))

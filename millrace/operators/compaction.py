@@ -1,34 +1,39 @@
 """Rewriting a table that many small loads have fragmented."""
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
-from operator import and_, or_
+from itertools import accumulate
+from math import ceil
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import add_up, attach, broadcast_if_few, stack
-from millrace.session import WIDE_ROW_SETTINGS, default_settings, materialize
+from millrace.operators.joins import add_up, broadcast_if_few
+from millrace.session import WIDE_ROW_SETTINGS, concurrently, default_settings
 from millrace.sources.catalog import Table, open_table, replace_table, stored_spec
+from millrace.sources.files import move_files, readable_files
+from millrace.sources.history import Load, Operation, note_write
+from millrace.sources.layout import COMPACTED, with_stand_ins
+from millrace.sources.storage import ScratchFolder, StoragePath
+from millrace.sources.tables import local_rows
 
 TARGET_FILE_BYTES = 256 * 2**20
 
-# This many of the largest partitions get a scan of their own, which needs no shuffle.
-UNSHUFFLED_PARTITIONS = 16
 
-# Spark would run a union of one-file partitions as a single task.
-_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.unionOutputPartitioning": "false"}
+class _Size(NamedTuple):
+    files: int
+    bytes: int
+
+    def wanted_files(self, target_file_bytes: int) -> int:
+        return ceil(self.bytes / target_file_bytes)
 
 
 def partition_files(table: Table) -> DataFrame:
-    """The number of data ``files`` in each partition, and their ``bytes``; no column is read."""
-    files = table.read().select(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
-    return (
-        files.distinct()
-        .groupBy(*table.partition_by)
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-    )
+    """The number of data ``files`` in each partition, and their ``bytes``, from a listing."""
+    return _by_partition(table, _sizes(table), "files bigint", "bytes bigint")
 
 
 def compact(
@@ -37,59 +42,139 @@ def compact(
     """Copy the table ``source`` to ``target``, in files of about ``target_file_bytes``.
 
     A smaller partition becomes exactly one file; a larger one is spread over as many tasks as it
-    gets files. The largest partitions, which hold most of the rows, are merged as they are read.
-    Only the long tail of the others is shuffled.
-
-    ``target`` has the same columns, partitioning, comment and properties, and appears only when it
-    is complete. ``source`` is only read, so an interruption loses nothing and streams that follow
-    it are not handed its rows again.
+    gets files. ``target`` has the same columns, partitioning, comment and properties, and appears
+    only when it is complete. ``source`` is only read, so an interruption loses nothing.
     """
     if source.lower() == target.lower():
-        raise ValueError("compact into another table: loads and streams follow the source's folder")
+        raise ValueError("compact into another table, or use compact_in_place")
     table = open_table(spark, source)
-    keys = table.partition_by
-    wanted = F.ceil(F.col("bytes") / target_file_bytes)
-    plan = materialize(partition_files(table).withColumn("_files", wanted))
-
-    rows = table.read()
-    largest = plan.orderBy(F.desc("bytes")).take(UNSHUFFLED_PARTITIONS)
-    parts = [rows.where(_is_partition(row, keys)).coalesce(row["_files"]) for row in largest]
-    is_tail = ~reduce(or_, (_is_partition(row, keys) for row in largest), F.lit(False))
-    if keys:
-        parts.append(_shuffled_into_files(rows.where(is_tail), plan.where(is_tail), keys))
+    rows = _shuffled_into_files(table, _sizes(table), target_file_bytes)
     spec = replace(stored_spec(spark, source), name=target, location=None)
-    with default_settings(spark, _SETTINGS):
-        return replace_table(stack(*parts) if parts else rows, spec)
+    with default_settings(spark, WIDE_ROW_SETTINGS):
+        return replace_table(rows, spec)
+
+
+def compact_in_place(
+    table: Table,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    thin_out: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Rewrite the partitions that have at least twice as many files as their size needs.
+
+    The table keeps its name and definition. Each partition switches in one step to a new, complete
+    subfolder, so neither a reader nor an interruption can lose or double a row, and streams that
+    follow the table are not affected; see ``sources.layout``. The earlier files are left in place.
+
+    A partition that gains files meanwhile is left for the next time. That check is safe against
+    loads in this process; loads in another one should be paused.
+
+    ``thin_out`` may drop rows that are obsolete, if no load is running.
+    """
+    spark = table.spark
+    fragmented = {
+        partition: size
+        for partition, size in _sizes(table).items()
+        if size.files >= 2 * size.wanted_files(target_file_bytes)
+    }
+    rows_before = table.read().count() if thin_out else 0
+    if fragmented:
+        rows = _shuffled_into_files(table, fragmented, target_file_bytes, thin_out)
+        subfolder = _write_subfolders(rows, table)
+        with table.lock:
+            sizes = _sizes(table)
+            table.switch_to({one: subfolder for one in fragmented if sizes[one] == fragmented[one]})
+    rows_added = table.read().count() - rows_before if thin_out else 0
+    note_write(spark, table.location, Load("compaction", Operation.COMPACT), rows_added)
+
+
+def compact_tables(
+    spark: SparkSession, names: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Compact in place, several at a time, those of the named tables that exist."""
+    tables = [open_table(spark, name) for name in names if spark.catalog.tableExists(name)]
+    concurrently(spark, lambda table: compact_in_place(table, target_file_bytes), tables)
+
+
+def partition_contents(table: Table, key: str = "uuid") -> DataFrame:
+    """Per partition: its rows, distinct keys and ``files``. An unpartitioned table has one row."""
+    keys = table.partition_by
+    counts = (F.count("*").alias("row_count"), F.count_distinct(key).alias(f"{key}_count"))
+    contents = table.read().groupBy(*keys).agg(*counts)
+    return add_up(keys, contents, partition_files(table).drop("bytes"))
 
 
 def compaction_report(before: Table, after: Table, key: str = "uuid") -> DataFrame:
     """Per partition: the rows and distinct keys that were kept, and the files before and after."""
     keys = after.partition_by
-    contents = (
-        after.read()
-        .groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), F.count_distinct(key).alias(f"{key}_count"))
-    )
     return add_up(
         keys,
-        contents,
+        partition_contents(after, key).withColumnRenamed("files", "files_after"),
         partition_files(before).select(*keys, F.col("files").alias("files_before")),
-        partition_files(after).select(*keys, F.col("files").alias("files_after")),
-    )
-
-
-def _is_partition(partition: Row, keys: Sequence[str]) -> Column:
-    return reduce(and_, (F.col(key).eqNullSafe(partition[key]) for key in keys), F.lit(True))
-
-
-def _shuffled_into_files(rows: DataFrame, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread the scanned ``rows`` of each partition over as many tasks as it gets ``_files``."""
-    file_count = plan.agg(F.sum("_files")).first()[0] or 1
+    ).select(*keys, "row_count", f"{key}_count", "files_before", "files_after")
+
+
+def _sizes(table: Table) -> dict[str, _Size]:
+    """The size of each partition that has files, by the partition's folder."""
+    layout, depth = table.settled_layout(), len(table.partition_by)
+    files = readable_files(table.spark, table.location)
+    folders = files.groupBy(F.regexp_replace("path", "/?[^/]*$", ""))
+    sizes = {}
+    for folder, *size in folders.agg(F.count("*"), F.sum("size_bytes")).collect():
+        partition = "/".join(folder.split("/")[:depth])
+        if folder == layout.folder(partition):
+            sizes[partition] = _Size(*size)
+    return sizes
+
+
+def _by_partition(table: Table, facts: Mapping[str, tuple], *columns: str) -> DataFrame:
+    """One row per partition folder in ``facts``: the partition's values, and then its facts."""
+    keys, stored = table.partition_by, table.read().schema
+    rows = [(*table.partition_values(folder).values(), *own) for folder, own in facts.items()]
+    texts = local_rows(table.spark, rows, ", ".join([*(f"{key} string" for key in keys), *columns]))
+    return texts.withColumns({key: F.col(key).cast(stored[key].dataType) for key in keys})
+
+
+def _shuffled_into_files(
+    table: Table,
+    sizes: Mapping[str, _Size],
+    target_file_bytes: int,
+    thin_out: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The rows of the partitions in ``sizes``, with one task for each file that they are to get."""
+    wanted = [size.wanted_files(target_file_bytes) for size in sizes.values()]
+    shares = dict(zip(sizes, zip(wanted, accumulate(wanted, initial=0))))
+    label = _label(table.partition_by)
+    plan = _by_partition(table, shares, "_files int", "_first_file int")
+    plan = plan.select(label.alias("_partition"), "_files", "_first_file")
+
+    table.refresh()
+    rows = table.read().where(label.isin([row["_partition"] for row in plan.collect()]))
     # A row's place in its file never changes, so a task that is run again routes it the same way.
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    task = F.pmod(F.hash(F.struct(*keys)) + F.pmod("_place", "_files"), F.lit(file_count))
+    rows = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    task = F.col("_first_file") + F.pmod("_place", "_files")
     return (
-        attach(placed, broadcast_if_few(plan.select(*keys, "_files")), keys)
-        .repartitionById(file_count, task.cast("int"))
-        .drop("_place", "_files")
+        (thin_out(rows) if thin_out else rows)
+        .join(broadcast_if_few(plan), label == F.col("_partition"))
+        .repartitionById(max(sum(wanted), 1), task.cast("int"))
+        .drop("_place", *plan.columns)
     )
+
+
+def _label(keys: Sequence[str]) -> Column:
+    """A text that tells partitions apart. It names only their columns, so it prunes a scan."""
+    return F.to_json(F.struct(*keys)) if keys else F.lit("")
+
+
+def _write_subfolders(rows: DataFrame, table: Table) -> str:
+    """Put the rows of each partition into a new subfolder of it, whose name is returned."""
+    spark, keys = table.spark, table.partition_by
+    name, root = f"compacted-{uuid4().hex}", StoragePath(spark, table.location)
+    staging = ScratchFolder(spark, f"{table.location}/_staging")
+    try:
+        with default_settings(spark, WIDE_ROW_SETTINGS):
+            with_stand_ins(rows, keys).write.partitionBy(*keys).parquet(str(staging))
+        targets = {one: root / posixpath.join(one, name) for one in staging.subfolders(len(keys))}
+        move_files(spark, staging, targets, prefix=f"{COMPACTED}.")
+    finally:
+        staging.remove()
+    return name

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import quoted
 from millrace.operators.append import append, regroup
+from millrace.operators.joins import sift
 from millrace.operators.rules import Counts
 from millrace.sources.catalog import Table
-
-# Up to this many incoming rows, their 8-byte key hashes are broadcast.
-MAX_BROADCAST_KEYS = 4_000_000
+from millrace.sources.history import Load, Operation
 
 
 def packed(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -49,19 +48,20 @@ def missing_rows(
 ) -> DataFrame:
     """One row for each key of ``rows`` that ``stored`` lacks. A key with a null matches nothing.
 
-    Only the key columns of ``stored`` are read. If ``row_count`` shows that ``rows`` are few, as
-    in an hourly batch, the stored keys are sifted during their scan, and only likely matches are
-    shuffled. Otherwise both sides are.
+    Only the key columns of ``stored`` are read, and they are sifted during their scan: whatever the
+    size of either side, little more than the true matches is shuffled. A known ``row_count`` spares
+    counting ``rows``.
     """
-    stored_keys = stored.select(*keys).dropna()
-    if row_count is not None and row_count <= MAX_BROADCAST_KEYS and not stored.isEmpty():
-        incoming = F.broadcast(rows.select(F.xxhash64(*keys).alias("key_hash")))
-        stored_keys = stored_keys.join(incoming, F.xxhash64(*keys) == F.col("key_hash"), "semi")
-    return one_per_key(rows, keys, prefer).join(stored_keys.distinct(), list(keys), "anti")
+    if stored.isEmpty():
+        return one_per_key(rows, keys, prefer)
+    stored_keys = sift(stored.select(*keys).dropna(), rows, keys, row_count)
+    missing = one_per_key(rows, keys, prefer).join(stored_keys.distinct(), list(keys), "anti")
+    return missing.select(*map(quoted, rows.columns))
 
 
 def insert_missing(rows: DataFrame, table: Table, key: str, *, load: str) -> Counts:
     """Append one row for each non-null ``key`` that ``table`` lacks. A rerun adds nothing."""
     table.refresh()
     new = missing_rows(rows.dropna(subset=[key]), table.read(), [key])
-    return append(regroup(new, table.partition_by) if table.partition_by else new, table, load=load)
+    new = regroup(new, table.partition_by) if table.partition_by else new
+    return append(new, table, load=Load(load, Operation.MERGE))

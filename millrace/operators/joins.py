@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A block of a Bloom filter is eight 64-bit words. With 32 keys in it, about one other key in a
+# thousand passes. The largest filter has 256 MB, and keeps that rate up to 130 million keys.
+MAX_FILTER_BLOCKS = 2**22
+_KEYS_PER_BLOCK = 32
+_WORDS_PER_BLOCK = 8
+
 
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
     """Mark narrow, materialized rows for broadcast if a count shows that they are few.
@@ -17,6 +23,31 @@ def broadcast_if_few(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int | None = None
+) -> DataFrame:
+    """The ``rows`` whose keys are among those of ``wanted``, and a few others; none is shuffled.
+
+    It goes before an exact join. The keys are broadcast as a split-block Bloom filter, whose size
+    is bounded: beyond the bound it only lets more of the other rows through.
+    """
+    wanted_count = wanted.count() if wanted_count is None else wanted_count
+    blocks = min(wanted_count // _KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+    block, bits = F.pmod(F.hash(*keys), F.lit(blocks)), F.xxhash64(*keys)
+    masks = {
+        f"_word_{word}": F.expr(f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))")
+        for word in range(_WORDS_PER_BLOCK)
+    }
+    hashed = wanted.select(block.alias("_block"), bits.alias("_bits"))
+    words = hashed.groupBy("_block").agg(*(F.bit_or(masks[word]).alias(word) for word in masks))
+    all_set = [F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items()]
+    return (
+        rows.withColumn("_bits", bits)
+        .join(F.broadcast(words), [block == F.col("_block"), *all_set], "semi")
+        .drop("_bits")
+    )
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys``, where null matches null, keeping one copy of the key columns.
 

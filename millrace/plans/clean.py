@@ -26,12 +26,14 @@ from millrace.operators.append import ROUTE, append, regroup
 from millrace.operators.insert_only import missing_rows, packed, unpacked
 from millrace.operators.rules import Counts
 from millrace.session import concurrently
-from millrace.sources.catalog import Table, TableSpec, create_table
+from millrace.sources.catalog import Table, TableSpec, create_table, stored_partitions, stored_spec
 from millrace.sources.exports import stream_records
-from millrace.sources.tables import dataset_path, local_rows, read_table, stream_table
+from millrace.sources.history import Load, Operation
+from millrace.sources.storage import SavedVersions
+from millrace.sources.tables import dataset_path, local_rows, stream_table
 from millrace.sources.text_schema import text_columns
 from millrace.sources.workspace import Workspace
-from millrace.streaming.runner import UNTIL_DRAINED, Batch, run_stream
+from millrace.streaming.runner import UNTIL_DRAINED, Batch, run_load, run_stream
 
 # The name of the load that fills a clean table from stored raw events.
 IMPORT = "import"
@@ -41,17 +43,26 @@ _PAIR_KEYS = ("pair_app", "event_type")
 
 
 class PairTables:
-    """The clean tables of one database, one for each pair, created when first needed."""
+    """The clean tables of one database, one for each pair, created when first needed.
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
+    Given ``memory``, the pairs are remembered there from run to run.
+    """
+
+    def __init__(
+        self, spark: SparkSession, database: str, memory: SavedVersions | None = None
+    ) -> None:
         self._spark = spark
+        self._memory = memory
         self.database = database
-        self.by_pair: dict[Pair, Table] = {}
+        known = [Pair(*pair) for pair in memory and memory.latest() or ()]
+        self.by_pair = dict(zip(known, concurrently(spark, self._create, known)))
 
     def ensure(self, pairs: Sequence[Pair]) -> dict[Pair, Table]:
         """The tables of ``pairs``; those that do not exist are created empty."""
         new = [pair for pair in pairs if pair not in self.by_pair]
         self.by_pair.update(zip(new, concurrently(self._spark, self._create, new)))
+        if new and self._memory:
+            self._memory.save(list(self.by_pair))
         return {pair: self.by_pair[pair] for pair in pairs}
 
     def _create(self, pair: Pair) -> Table:
@@ -77,12 +88,13 @@ def upsert_pair(
     """Stream the pair's rows of the table ``raw`` into the pair's clean table in ``database``.
 
     Progress is kept in a subfolder of ``progress`` for each pair. Of all rows without a uuid, one
-    is inserted per progress folder: a null matches no stored row, so a replay adds another.
+    is inserted per ``progress``, even if ``upsert_pairs`` uses that folder too. A null matches no
+    stored row, so a replay with another folder adds another.
     """
     tables = PairTables(spark, database)
     name = tables.ensure([pair])[pair].name
-    events = stream_table(spark, raw).where(pair.matches())
-    return _run_upserts(events, tables, name, pair_progress(progress, pair), every)
+    events = stream_table(spark, raw, where=pair.matches())
+    return _run_upserts(events, tables, name, progress, pair_progress(progress, pair), every)
 
 
 def upsert_pairs(
@@ -91,16 +103,19 @@ def upsert_pairs(
     """Bring the clean tables of ``pairs``, by default of all pairs in ``raw``, up to date.
 
     Listed pairs each have a stream, which reads only their partitions. All pairs share one stream,
-    which reads the raw table once and fills all tables in one write, however many there are.
+    which reads only new rows and fills all tables in one write, however many there are. The pairs
+    without new rows are known from the catalog and from earlier runs, so nothing else is scanned.
     """
-    tables = PairTables(spark, database)
     if pairs is not None:
-        listed = tables.ensure(list(dict.fromkeys(pairs)))
+        listed = PairTables(spark, database).ensure(list(dict.fromkeys(pairs)))
         concurrently(spark, lambda pair: upsert_pair(spark, raw, pair, database, progress), listed)
         return listed
-    tables.ensure(list_pairs(read_table(spark, raw)))
-    events = stream_table(spark, raw).where(in_any_pair())
-    _run_upserts(events, tables, f"{database}.all_pairs", f"{progress}/all_pairs", UNTIL_DRAINED)
+    own_progress = f"{progress}/all_pairs"
+    tables = PairTables(spark, database, SavedVersions(spark, f"{own_progress}/pairs"))
+    if "/" not in raw and stored_spec(spark, raw).partition_by == RAW_PARTITIONS:
+        tables.ensure(list_pairs(stored_partitions(spark, raw)))
+    events = stream_table(spark, raw, where=in_any_pair())
+    _run_upserts(events, tables, f"{database}.all_pairs", progress, own_progress, UNTIL_DRAINED)
     return tables.by_pair
 
 
@@ -133,7 +148,7 @@ def merge_raw_events(raw: DataFrame, table: Table) -> Counts:
     """Insert one clean row for each non-null uuid of ``raw`` that ``table`` lacks."""
     events = raw.select(*EVENT_FIELDS).dropna(subset=["uuid"])
     new = missing_rows(packed(events, "uuid"), table.read(), ["uuid"])
-    return append(clean_events(unpacked(new)), table, load=IMPORT)
+    return append(clean_events(unpacked(new)), table, load=Load(IMPORT, Operation.MERGE))
 
 
 def merge_exports(
@@ -157,7 +172,9 @@ def merge_exports(
         batch.append(clean_events(unpacked(new)), table)
 
     stream = packed(events, "uuid")
-    return run_stream(stream, insert, name=table.name, progress=progress, every=every, cache=True)
+    return run_load(
+        stream, insert, table, progress, every=every, cache=True, operation=Operation.MERGE
+    )
 
 
 def clean_upsert_home_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,20 +203,26 @@ def upsert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_upserts(
-    events: DataFrame, tables: PairTables, name: str, progress: str, every: str | None
+    events: DataFrame,
+    tables: PairTables,
+    name: str,
+    shared_progress: str,
+    own_progress: str,
+    every: str | None,
 ) -> StreamingQuery:
     app = whole_number(F.col("app")).alias("pair_app")
     return run_stream(
         packed(events.select(*EVENT_FIELDS), "uuid", app, "event_type"),
-        lambda batch: _insert_batch(batch, tables),
+        lambda batch: _insert_batch(batch, tables, f"{shared_progress}/null_uuid_claims"),
         name=name,
-        progress=progress,
+        progress=own_progress,
         every=every,
         cache=True,
+        operation=Operation.MERGE,
     )
 
 
-def _insert_batch(batch: Batch, tables: PairTables) -> None:
+def _insert_batch(batch: Batch, tables: PairTables, claims: str) -> None:
     """Merge one batch into the tables of all its pairs."""
     route = _route(F.col("pair_app"))
     census = (
@@ -214,11 +237,11 @@ def _insert_batch(batch: Batch, tables: PairTables) -> None:
     targets = tables.ensure(list(pairs.values()))
 
     # Only the first batch that brings a pair rows without a uuid may insert one of them.
-    has_null_row = batch.claim([row[ROUTE] for row in census if row.identified < row.rows])
+    has_null_row = batch.claim(claims, [row[ROUTE] for row in census if row.identified < row.rows])
     new = missing_rows(
         batch.rows.where(F.isnotnull("uuid") | ~route.isin(has_null_row)),
         _read_together(batch.spark, targets),
-        ["uuid", *_PAIR_KEYS],
+        ["uuid", *_PAIR_KEYS] if len(targets) > 1 else ["uuid"],
         row_count=sum(row.rows for row in census),
     )
     if len(targets) == 1:
@@ -226,7 +249,7 @@ def _insert_batch(batch: Batch, tables: PairTables) -> None:
         return
     rows = clean_events(unpacked(regroup(new, _PAIR_KEYS)))
     batch.append_routed(
-        rows.withColumn(ROUTE, _route(whole_number(F.col("id_app")))),
+        rows.withColumn(ROUTE, _route(_stored_app())),
         {code: targets[pair] for code, pair in pairs.items()},
         batch.stream,
     )
@@ -239,5 +262,10 @@ def _route(app: Column) -> Column:
 
 def _read_together(spark: SparkSession, tables: Mapping[Pair, Table]) -> DataFrame:
     """The rows of all ``tables`` in one scan, with their pair's app as ``pair_app``."""
-    rows = spark.read.schema(CLEAN_SCHEMA).parquet(*(table.location for table in tables.values()))
-    return rows.withColumn("pair_app", whole_number(F.col("id_app")))
+    rows = spark.read.schema(CLEAN_SCHEMA).parquet(*(table.folder() for table in tables.values()))
+    return rows.withColumn("pair_app", _stored_app())
+
+
+def _stored_app() -> Column:
+    """The app of a clean row, which is known to be a whole number."""
+    return F.col("id_app").cast("bigint")

@@ -216,7 +216,8 @@ def _fit_table(
 
     if stored != schema:
         if stored and not files_stay_readable(stored, schema):
-            rows = spark.read.schema(table_schema(stored)).parquet(location)
+            folder = Table(spark, spec.name, location, ()).folder()
+            rows = spark.read.schema(table_schema(stored)).parquet(folder)
             location = new_location(spark, spec)
             retyped_rows(rows, stored, schema).write.parquet(location)
         StoragePath(spark, location).make_folder()

@@ -1,20 +1,21 @@
 """The de-duplicating route in one call, from export files to a clean table: once, or running."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.events import HOME_PAGE, Pair
+from millrace.operators.compaction import TARGET_FILE_BYTES, compact_tables
 from millrace.operators.joins import add_up
 from millrace.plans.clean import clean_table_name, pair_progress, upsert_pair
 from millrace.plans.raw import load_raw_events
-from millrace.reports.completeness import file_counts
-from millrace.reports.raw_profile import partition_sizes
-from millrace.sources.catalog import open_table
-from millrace.sources.exports import list_files
+from millrace.reports.completeness import file_statuses
+from millrace.sources.catalog import open_table, stored_partitions
+from millrace.sources.files import list_files
 from millrace.streaming.health import StreamMonitor
+from millrace.streaming.history import loaded_files
 from millrace.streaming.runner import HOURLY, UNTIL_DRAINED, stop_stream
 
 
@@ -30,7 +31,7 @@ def load_files_to_clean(
 
     Each stage resumes from its own subfolder of ``progress``. Returns one row of checks:
 
-    * ``files_ingested`` should equal ``files_landed``, less the files with only blank lines;
+    * ``files_ingested`` should equal ``files_landed``; ``audit_export_folder`` names the others;
     * ``clean_rows`` should equal ``raw_uuids``, plus one if the pair has events without a uuid;
     * ``raw_rows`` and ``raw_pairs`` size the raw table.
     """
@@ -45,18 +46,34 @@ def load_files_to_clean(
     )
     upsert_pair(spark, raw_table, pair, database, f"{progress}/clean")
 
-    raw = spark.table(raw_table)
+    raw, loaded = spark.table(raw_table), loaded_files(open_table(spark, raw_table), source)
     return add_up(
         (),
-        file_counts(list_files(spark, source), raw).drop("difference"),
-        partition_sizes(raw).agg(
-            F.sum("row_count").alias("raw_rows"), F.count("*").alias("raw_pairs")
-        ),
+        list_files(spark, source).agg(F.count("*").alias("files_landed")),
+        loaded.agg(F.count_distinct("path").alias("files_ingested")),
+        raw.agg(F.count("*").alias("raw_rows")),
+        stored_partitions(spark, raw_table).agg(F.count("*").alias("raw_pairs")),
         raw.where(pair.matches()).agg(F.count_distinct("uuid").alias("raw_uuids")),
         spark.table(clean_table_name(database, pair)).agg(F.count("*").alias("clean_rows")),
     )
 
 
+def audit_export_folder(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Every file below ``source``, hidden and empty ones too, and what ``table`` loaded from it."""
+    return file_statuses(list_files(spark, source), loaded_files(open_table(spark, table), source))
+
+
+def compact_route(
+    spark: SparkSession,
+    database: str,
+    pairs: Sequence[Pair] = (HOME_PAGE,),
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> None:
+    """Compact, in place, the route's raw table, its file history and the pairs' clean tables."""
+    clean = (clean_table_name(database, pair) for pair in pairs)
+    compact_tables(spark, [f"{database}.raw", f"{database}.raw_files", *clean], target_file_bytes)
+
+
 @contextmanager
 def running_route(
     spark: SparkSession,

@@ -6,6 +6,8 @@ route, this one keeps repeated events. Every refresh processes only new input, a
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +20,29 @@ from millrace.events import (
     HOME_PAGE,
     LISTING_PAGE,
     RAW_PARTITIONS,
+    SOURCE_IDS,
     Pair,
     clean_events,
 )
 from millrace.operators.append import regroup
+from millrace.operators.compaction import TARGET_FILE_BYTES, compact_tables
 from millrace.operators.joins import stack
 from millrace.operators.rules import Rule
 from millrace.plans.quality import valid_page_title, valid_uuid
 from millrace.plans.raw import load_raw_events
 from millrace.reports.data_quality import rule_and_flow_totals
 from millrace.session import concurrently
-from millrace.sources.catalog import TableSpec, column_definitions, create_table
+from millrace.sources.catalog import (
+    Table,
+    TableSpec,
+    column_definitions,
+    create_table,
+    redefine_table,
+)
+from millrace.sources.history import Load, Operation, note_write
+from millrace.sources.storage import SavedVersions, StoragePath
 from millrace.sources.tables import dataset_path, read_dataset, stream_table
+from millrace.sources.text_schema import optional_fields
 from millrace.sources.workspace import Workspace
 from millrace.streaming.run_log import Update, open_run_log
 from millrace.streaming.runner import UNTIL_DRAINED, append_stream
@@ -52,6 +65,7 @@ class Medallion:
         self._database = database
         self._storage = storage
         self._update: Update | None = None
+        self._rebuilds = SavedVersions(spark, f"{storage}/system/rebuilds")
         comment = "Visitor events as exported, without those that lack a uuid"
         self._bronze = self._spec(BRONZE, comment, quality=BRONZE, partition_by=RAW_PARTITIONS)
         comment = "Visitor events in clean, typed columns"
@@ -64,7 +78,7 @@ class Medallion:
     def create_tables(self, raw_schema: StructType) -> None:
         """Create bronze and silver without rows; a table that exists is left alone."""
         create_table(self._spark, self._bronze, raw_schema)
-        create_table(self._spark, self._silver, CLEAN_SCHEMA)
+        self._clean_table(self._silver, self._version(SILVER))
 
     def refresh(
         self, source: str, pairs: Sequence[Pair] = SPLIT_PAIRS, pair_rules: Sequence[Rule] = ()
@@ -75,6 +89,45 @@ class Medallion:
             self.refresh_silver()
             self.refresh_pair_tables(pairs, pair_rules)
 
+    def rebuild(
+        self,
+        datasets: Sequence[str],
+        pairs: Sequence[Pair] = SPLIT_PAIRS,
+        *,
+        source_ids: bool | None = None,
+    ) -> None:
+        """Fill ``datasets``, and all that lie downstream, anew from the stored table above them.
+
+        ``source_ids`` changes silver's definition (see ``clean_events``) for this rebuild and all
+        later refreshes. The tables keep their names and start afresh in new folders, with new
+        progress; the earlier folders are left alone. That decision is saved in one step, so after
+        an interruption either this call or a ``refresh`` completes the work.
+        """
+        if unknown := set(datasets) - {SILVER, *map(split_name, pairs)}:
+            raise ValueError(f"no stored table to rebuild {', '.join(sorted(unknown))} from")
+        if source_ids is not None and SILVER not in datasets:
+            raise ValueError("a new definition of silver needs a rebuild of silver")
+        state = self._state()
+        kept = {} if SILVER in datasets else state["versions"]
+        self._rebuilds.save(
+            {
+                "versions": kept | dict.fromkeys(datasets, f"/version-{uuid4().hex}"),
+                "source_ids": state["source_ids"] if source_ids is None else source_ids,
+            }
+        )
+        if SILVER not in datasets:
+            self.refresh_pair_tables([pair for pair in pairs if split_name(pair) in datasets])
+            return
+        with self.update(SILVER, *map(split_name, pairs)):
+            self.refresh_silver()
+            self.refresh_pair_tables(pairs)
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Compact all tables of the route and its run log in place; no progress is affected."""
+        stored = StoragePath(self._spark, f"{self._storage}/tables").names()
+        names = [self.table(dataset) for dataset in (*stored, f"{BRONZE}_files", RUN_LOG)]
+        compact_tables(self._spark, names, target_file_bytes)
+
     @contextmanager
     def update(self, *datasets: str) -> Iterator[Update]:
         """Log the stages that run inside the block, which fill ``datasets``, as one update."""
@@ -124,15 +177,20 @@ class Medallion:
         The bronze table is partitioned like silver, so its rows pass through without a shuffle.
         A stream given as ``bronze`` in its place may have any layout, and is regrouped.
         """
+        version, source_ids = self._version(SILVER), self._state()["source_ids"]
 
         def prepare(rows: DataFrame) -> DataFrame:
-            return clean_events(rows if bronze is None else regroup(rows, RAW_PARTITIONS))
+            if source_ids:
+                progress = self._progress(BRONZE)
+                rows = rows.withColumns(optional_fields(self._spark, progress, SOURCE_IDS.values()))
+            rows = rows if bronze is None else regroup(rows, RAW_PARTITIONS)
+            return clean_events(rows, source_ids)
 
         with self.update(SILVER) as update, update.flow(SILVER, rules) as record:
             append_stream(
                 stream_table(self._spark, self._bronze.name) if bronze is None else bronze,
-                create_table(self._spark, self._silver, CLEAN_SCHEMA),
-                self._progress(SILVER),
+                self._clean_table(self._silver, version),
+                self._progress(SILVER) + version,
                 prepare=prepare,
                 rules=rules,
                 after_write=record,
@@ -147,15 +205,18 @@ class Medallion:
             dataset = split_name(pair)
             comment = f"Clean {pair.event_type} events of app {pair.app}"
             spec = self._spec(dataset, comment, quality=SILVER)
+            version = self._version(dataset)
             with update.flow(dataset, rules) as record:
                 append_stream(
-                    stream_table(self._spark, self._silver.name).where(pair.matches("id_app")),
-                    create_table(self._spark, spec, CLEAN_SCHEMA),
-                    self._progress(dataset),
+                    stream_table(self._spark, silver.name, where=pair.matches("id_app")),
+                    self._clean_table(spec, version),
+                    self._progress(dataset) + version,
+                    prepare=regroup,
                     rules=rules,
                     after_write=record,
                 )
 
+        silver = self._clean_table(self._silver, self._version(SILVER))
         with self.update(*map(split_name, pairs)) as update:
             concurrently(self._spark, refresh, dict.fromkeys(pairs))
 
@@ -186,6 +247,23 @@ class Medallion:
         location = f"{self._storage}/tables/{dataset}"
         return TableSpec(self.table(dataset), partition_by, comment, {"quality": quality}, location)
 
+    def _state(self) -> dict:
+        return self._rebuilds.latest() or {"versions": {}, "source_ids": False}
+
+    def _version(self, dataset: str) -> str:
+        """What the last rebuild of the dataset, or of silver above it, adds to its paths."""
+        versions = self._state()["versions"]
+        return versions.get(dataset, versions.get(SILVER, ""))
+
+    def _clean_table(self, spec: TableSpec, version: str) -> Table:
+        """The table in its present version; one that the catalog has in an older starts afresh."""
+        spec = replace(spec, location=spec.location + version)
+        table = create_table(self._spark, spec, CLEAN_SCHEMA)
+        if table.location.endswith(version):
+            return table
+        note_write(self._spark, spec.location, Load("rebuild", Operation.REPLACE), 0, version[1:])
+        return redefine_table(self._spark, spec, CLEAN_SCHEMA)
+
     def _labelled(self, dataset: str, *columns: Column | str) -> DataFrame:
         rows = self._spark.table(self.table(dataset))
         return rows.select(F.lit(dataset).alias("table_name"), *columns)

@@ -15,6 +15,7 @@ from millrace.reports.log_entries import (
 from millrace.reports.updates import dataset_overview, flow_volumes, user_audit
 from millrace.session import concurrently
 from millrace.sources.catalog import Table, TableSpec, replace_table
+from millrace.sources.layout import Layout
 from millrace.sources.tables import dataset_path
 from millrace.sources.workspace import Workspace
 from millrace.streaming.run_log import run_log_path
@@ -35,7 +36,7 @@ class Monitoring:
 
 def snapshot_run_log(spark: SparkSession, path: str, table: str) -> Table:
     """Copy the run log at ``path`` to ``table``, which replaces any earlier snapshot."""
-    log = spark.read.parquet(path)
+    log = spark.read.parquet(f"{path}/{Layout.of(spark, path).folder()}")
     return replace_table(log, TableSpec(table, comment="Snapshot of the run log"))
 
 

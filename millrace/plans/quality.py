@@ -73,12 +73,17 @@ def rule_account(spark: SparkSession, table: str, by: Sequence[str]) -> DataFram
     )
 
 
-def publish_passing_loads(rows: DataFrame, table: str, rule: Rule, by: Sequence[str]) -> DataFrame:
+def publish_passing_loads(
+    rows: DataFrame, table: str, rule: Rule, by: Sequence[str], progress: str
+) -> DataFrame:
     """Treat each group of ``rows`` as a load, and append to ``table`` those without a violation.
 
     All loads are judged in one pass and published in another. Returns one row per load, with the
     ``rule``, its counts, and a ``status`` of ``completed`` or ``failed``. These rows are also added
     to ``<table>_verdicts``.
+
+    The folder ``progress`` stands for this one delivery of ``rows``: a further call with it only
+    finishes what an earlier one left undone.
     """
     spark = rows.sparkSession
     status = F.when(F.col("failed_records") == 0, "completed").otherwise("failed")
@@ -86,9 +91,11 @@ def publish_passing_loads(rows: DataFrame, table: str, rule: Rule, by: Sequence[
     passing = broadcast_if_few(verdicts.where("status = 'completed'").select(*by))
     spec = TableSpec(table, comment=f"Loads in which every row met the rule {rule.name}")
     target = create_table(spark, spec, rows.schema)
-    append(attach(rows, passing, by, "semi"), target, load=rule.name)
+    published = attach(rows, passing, by, "semi")
+    append(published, target, load=rule.name, receipt=f"{progress}/published.json")
     spec = TableSpec(f"{table}_verdicts", comment=f"Which loads of {table} passed which rule")
-    append(verdicts, create_table(spark, spec, verdicts.schema), load=rule.name)
+    judged = create_table(spark, spec, verdicts.schema)
+    append(verdicts, judged, load=rule.name, receipt=f"{progress}/verdicts.json")
     return verdicts
 
 
@@ -104,9 +111,10 @@ def expect_keep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each app and event type of the raw events only if all its click counts are valid."""
-    table = Workspace.create(spark).table("published")
+    space = Workspace.create(spark)
+    table, progress = space.table("published"), space.progress("published")
     raw = read_dataset(spark, data_dir, "raw_events")
-    verdicts = publish_passing_loads(raw, table, valid_click_count(), RAW_PARTITIONS)
+    verdicts = publish_passing_loads(raw, table, valid_click_count(), RAW_PARTITIONS, progress)
     published = spark.table(table).groupBy(*RAW_PARTITIONS).count()
     return attach(verdicts, published, RAW_PARTITIONS).select(
         *RAW_PARTITIONS,

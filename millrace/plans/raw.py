@@ -1,10 +1,11 @@
 """Loading folders of JSON event exports into the raw table, where every field is text.
 
 Each non-blank line becomes one row, with the name of its file. The three loads differ in where
-the columns come from: discovered in the files, taken from the table, or fixed.
+the columns come from: discovered in the files, taken from the table, or fixed. All of them record
+the files that they take in ``<table>_files``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from millrace.functions.binding import let
 from millrace.functions.json_text import all_text
 from millrace.operators.append import append, regroup
 from millrace.operators.joins import stack
-from millrace.operators.rules import Rule
+from millrace.operators.rules import Counts, Rule
 from millrace.sources.catalog import Table, TableSpec, create_table, open_table
 from millrace.sources.exports import SOURCE_FILE, stream_lines, stream_records, with_fields
 from millrace.sources.tables import read_dataset, read_table
 from millrace.sources.text_schema import SavedFields, column_names, find_new_fields, text_columns
 from millrace.sources.workspace import Workspace
-from millrace.streaming.runner import HOURLY, AfterWrite, Batch, append_stream, run_stream
+from millrace.streaming.history import file_history_recorder
+from millrace.streaming.runner import HOURLY, AfterWrite, Batch, run_load
 
 RESCUED = "rescued_fields"
 
@@ -61,17 +63,15 @@ def load_raw_events(
 
     raw = create_table(spark, raw_table_spec(table), schema())
 
-    def load(batch: Batch) -> None:
+    def load(batch: Batch) -> Counts:
         if not batch.has_written(raw):
             fields.add(find_new_fields(batch.rows, fields.names))
         raw.add_columns(schema())
         rows = batch.rows.select(*text_columns(fields.names), SOURCE_FILE)
-        counts = batch.append(regroup(rows, raw.partition_by), raw, rules)
-        if after_write:
-            after_write(batch, counts)
+        return batch.append(regroup(rows, raw.partition_by), raw, rules)
 
     records = stream_records(spark, source, files_per_batch)
-    return run_stream(records, load, name=raw.name, progress=progress, every=every, cache=True)
+    return _run_file_load(records, load, source, raw, progress, every, after_write)
 
 
 def load_with_table_schema(
@@ -86,11 +86,13 @@ def load_with_table_schema(
     """Append new files to the existing raw ``table``, ignoring the fields that it lacks."""
     raw = open_table(spark, table)
     fields = [name for name in raw.read().columns if name != SOURCE_FILE]
+
+    def load(batch: Batch) -> Counts:
+        rows = batch.rows.select(*text_columns(fields), SOURCE_FILE)
+        return batch.append(regroup(rows, raw.partition_by), raw)
+
     records = stream_records(spark, source, files_per_batch)
-    events = records.select(*text_columns(fields), SOURCE_FILE)
-    return append_stream(
-        events, raw, progress, every=every, prepare=lambda rows: regroup(rows, raw.partition_by)
-    )
+    return _run_file_load(records, load, source, raw, progress, every)
 
 
 def load_with_rescue(
@@ -125,11 +127,11 @@ def load_with_rescue(
     spec = TableSpec(quarantine_table, comment="Export lines that are no complete JSON object")
     quarantine = create_table(spark, spec, broken(records).schema)
 
-    def load(batch: Batch) -> None:
-        batch.append(regroup(objects(batch.rows), raw.partition_by), raw)
+    def load(batch: Batch) -> Counts:
         batch.append(regroup(broken(batch.rows)), quarantine)
+        return batch.append(regroup(objects(batch.rows), raw.partition_by), raw)
 
-    return run_stream(records, load, name=raw.name, progress=progress, every=every, cache=True)
+    return _run_file_load(records, load, source, raw, progress, every)
 
 
 def lines_needing_attention(raw: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -160,3 +162,23 @@ def scan_raw_partition(spark: SparkSession, data_dir: str, pair: Pair = LISTING_
     table = Workspace.create(spark).table("raw")
     store_raw_events(read_dataset(spark, data_dir, "raw_events"), table)
     return read_pair(spark, table, pair).select(*RAW_COLUMNS)
+
+
+def _run_file_load(
+    records: DataFrame,
+    load: Callable[[Batch], Counts],
+    source: str,
+    raw: Table,
+    progress: str,
+    every: str | None,
+    after_write: AfterWrite | None = None,
+) -> StreamingQuery:
+    record_files = file_history_recorder(raw, source)
+
+    def handle(batch: Batch) -> None:
+        counts = load(batch)
+        record_files(batch, counts)
+        if after_write:
+            after_write(batch, counts)
+
+    return run_load(records, handle, raw, progress, every=every, cache=True)

@@ -47,6 +47,17 @@ def unmatched_files(landed: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def file_statuses(listed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each listed file, by ``path``, with its rows and a status: loaded, empty or not_loaded."""
+    rows = loaded.groupBy("path").agg(F.sum("row_count").alias("row_count"))
+    status = (
+        F.when(F.col("row_count") > 0, "loaded")
+        .when(F.col("size_bytes") == 0, "empty")
+        .otherwise("not_loaded")
+    )
+    return listed.join(rows, "path", "left").fillna(0, "row_count").withColumn("status", status)
+
+
 def rows_per_file(raw: DataFrame) -> DataFrame:
     """The rows and distinct uuids that each source file gave."""
     return raw.groupBy(SOURCE_FILE).agg(

@@ -4,17 +4,35 @@ Tables are always external, so the catalog never owns their files: dropping or r
 removes no data, and a session without a metastore can register the same folder again.
 """
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import cached_property
+from threading import RLock
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.sources.files import decode_path
+from millrace.sources.history import Load, Operation, note_write
+from millrace.sources.layout import (
+    NULL_FOLDER,
+    NULL_FOLDER_STAND_IN,
+    STAND_IN_MARK,
+    Layout,
+    describe,
+    exact_column,
+    with_stand_ins,
+)
 from millrace.sources.storage import StoragePath
-from millrace.sources.tables import local_rows
+from millrace.sources.tables import literal_path, local_rows, read_named
+
+_PARTITIONS_PER_STATEMENT = 100
+
+_locks: dict[str, RLock] = {}
 
 
 @dataclass(frozen=True)
@@ -38,7 +56,12 @@ class Table:
     partition_by: tuple[str, ...]
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return read_named(self.spark, self.name, self.location, self.partition_by)
+
+    @property
+    def lock(self) -> RLock:
+        """Held while this process adds files to the table, or changes which folders it reads."""
+        return _locks.setdefault(StoragePath(self.spark, self.location).qualified(), RLock())
 
     def refresh(self) -> None:
         """Make the session see files that were added since it last read the table."""
@@ -46,15 +69,80 @@ class Table:
 
     def add_columns(self, schema: StructType) -> None:
         """Add the columns of ``schema`` that the table lacks; stored rows read them as null."""
-        present = {name.lower() for name in self.read().columns}
+        present = {name.lower() for name in self.spark.table(self.name).columns}
         if missing := [column for column in schema if column.name.lower() not in present]:
             columns = StructType(missing).toNullable().toDDL()
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
 
-    def add_partitions(self, folders: Sequence[str]) -> None:
-        """Register partition folders such as ``app=1/event_type=click``."""
-        specs = " ".join(map(_partition_spec, folders))
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+    def folder(self, partition: str = "") -> str:
+        """Where the files of a partition, or of an unpartitioned table, are now."""
+        layout = Layout.of(self.spark, self.location)
+        return f"{self.location}/{layout.folder(partition)}".rstrip("/")
+
+    def partition_values(self, partition: str) -> dict[str, str | None]:
+        """The exact values, as text, of a partition folder such as ``app=1/event_type=click``."""
+
+        def value(column: str, text: str) -> str | None:
+            if not text.startswith(STAND_IN_MARK):
+                return None if text == NULL_FOLDER else unquote(text)
+            reader = self.spark.read.schema(f"{exact_column(column)} string")
+            return reader.parquet(literal_path(self.folder(partition))).first()[0] or unquote(text)
+
+        levels = (level.split("=", 1) for level in partition.split("/") if level)
+        return {column: value(column, text) for column, text in levels}
+
+    @contextmanager
+    def receiving(self, partitions: Sequence[str]) -> Iterator[dict[str, StoragePath]]:
+        """Yield the folder that takes each partition's new files; afterwards readers see them."""
+        root = StoragePath(self.spark, self.location)
+        with self.lock:
+            layout = _noting_stand_ins(self.spark, self.location, self.settled_layout(), partitions)
+            yield {partition: root / layout.folder(partition) for partition in partitions}
+            self.add_partitions(partitions, layout)
+            self.refresh()
+
+    def add_partitions(self, partitions: Sequence[str], layout: Layout) -> None:
+        """Register those of the partition folders that the catalog lacks."""
+        specs = [f"{self._clause(one)} {self._location(one, layout)}" for one in partitions if one]
+        for start in range(0, len(specs), _PARTITIONS_PER_STATEMENT):
+            added = " ".join(specs[start : start + _PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+
+    def switch_to(self, subfolders: Mapping[str, str]) -> None:
+        """From now on, read each of these partitions from the given subfolder of it."""
+        with self.lock:
+            layout = self.settled_layout()
+            layout = replace(layout, compacted={**layout.compacted, **subfolders}, registered=False)
+            self._register(subfolders, layout.save(self.spark, self.location))
+
+    def settled_layout(self) -> Layout:
+        """The table's layout, once the catalog has caught up with any interrupted switch."""
+        layout = Layout.of(self.spark, self.location)
+        if layout.registered:
+            return layout
+        with self.lock:
+            layout = Layout.of(self.spark, self.location)
+            return self._register(layout.compacted, layout)
+
+    def _register(self, partitions: Iterable[str], layout: Layout) -> Layout:
+        for one in partitions:
+            target = f"{self.name} {self._clause(one)}"
+            self.spark.sql(f"ALTER TABLE {target} SET {self._location(one, layout)}")
+        self.refresh()
+        return replace(layout, registered=True).save(self.spark, self.location)
+
+    def _clause(self, partition: str) -> str:
+        spelled = {None: NULL_FOLDER, NULL_FOLDER: NULL_FOLDER_STAND_IN}
+        values = self.partition_values(partition).items()
+        pairs = (f"{column} = {_literal(spelled.get(value, value))}" for column, value in values)
+        return f"PARTITION ({', '.join(pairs)})" if partition else ""
+
+    def _location(self, partition: str, layout: Layout) -> str:
+        return f"LOCATION {_literal(f'{self._qualified}/{layout.folder(partition)}')}"
+
+    @cached_property
+    def _qualified(self) -> str:
+        return StoragePath(self.spark, self.location).qualified()
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
@@ -69,8 +157,9 @@ def create_table(spark: SparkSession, spec: TableSpec, schema: StructType) -> Ta
     location = spec.location or default_location(spark, spec.name)
     folder = StoragePath(spark, location)
     folder.make_folder()
+    layout = Layout.of(spark, location)
     clauses = [f"CREATE TABLE IF NOT EXISTS {spec.name} ({schema.toNullable().toDDL()})"]
-    clauses.append(f"USING parquet LOCATION {_literal(location)}")
+    clauses.append(f"USING parquet LOCATION {_literal(str(folder / layout.folder()))}")
     if spec.partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(spec.partition_by)})")
     if spec.comment:
@@ -79,9 +168,12 @@ def create_table(spark: SparkSession, spec: TableSpec, schema: StructType) -> Ta
         pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in spec.properties.items())
         clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
     spark.sql(" ".join(clauses))
-    if spec.partition_by and folder.names():
+    table = Table(spark, spec.name, location, spec.partition_by)
+    if layout != Layout():
+        table.add_partitions(folder.subfolders(len(spec.partition_by)), layout)
+    elif spec.partition_by and folder.names():
         spark.catalog.recoverPartitions(spec.name)
-    return Table(spark, spec.name, location, spec.partition_by)
+    return table
 
 
 def open_table(spark: SparkSession, name: str) -> Table:
@@ -92,7 +184,7 @@ def open_table(spark: SparkSession, name: str) -> Table:
 
 def stored_spec(spark: SparkSession, name: str) -> TableSpec:
     """The definition that the catalog holds for the Parquet table ``name``."""
-    stored = _describe(spark, name)
+    stored = describe(spark, name)
     if stored.get("provider", "").lower() != "parquet":
         raise ValueError(f"{name} is not a Parquet table")
     return TableSpec(
@@ -107,7 +199,7 @@ def stored_spec(spark: SparkSession, name: str) -> TableSpec:
 def redefine_table(spark: SparkSession, spec: TableSpec, schema: StructType) -> Table:
     """Drop the catalog's entry for the table, if any, and create it anew. No file is touched."""
     if spark.catalog.tableExists(spec.name):
-        if _describe(spark, spec.name)["type"] != "EXTERNAL":
+        if describe(spark, spec.name)["type"] != "EXTERNAL":
             raise ValueError(f"{spec.name} is not an external table; dropping it would lose data")
         spark.sql(f"DROP TABLE {spec.name}")
     return create_table(spark, spec, schema)
@@ -121,8 +213,26 @@ def replace_table(rows: DataFrame, spec: TableSpec) -> Table:
     """
     spark = rows.sparkSession
     location = new_location(spark, spec)
-    rows.write.partitionBy(*spec.partition_by).parquet(location)
-    return redefine_table(spark, replace(spec, location=location), rows.schema)
+    written = Observation()
+    stored = with_stand_ins(rows, spec.partition_by).observe(written, F.count("*").alias("rows"))
+    stored.write.partitionBy(*spec.partition_by).parquet(location)
+    partitions = StoragePath(spark, location).subfolders(len(spec.partition_by))
+    _noting_stand_ins(spark, location, Layout(), partitions)
+    table = redefine_table(spark, replace(spec, location=location), rows.schema)
+    note_write(spark, location, Load("replacement", Operation.REPLACE), written.get["rows"])
+    return table
+
+
+def stored_partitions(spark: SparkSession, name: str) -> DataFrame:
+    """The values, as text, of each partition of a table, from the catalog; no file is read."""
+
+    def value(level: int, column: str) -> Column:
+        escaped = F.substr(F.split("partition", "/")[level], F.lit(len(column) + 2))
+        exact = F.when(escaped == NULL_FOLDER_STAND_IN, NULL_FOLDER)
+        return exact.when(escaped != NULL_FOLDER, decode_path(escaped)).alias(column)
+
+    columns = enumerate(stored_spec(spark, name).partition_by)
+    return spark.sql(f"SHOW PARTITIONS {name}").select(*(value(*column) for column in columns))
 
 
 def default_location(spark: SparkSession, name: str) -> str:
@@ -160,14 +270,13 @@ def column_definitions(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _describe(spark: SparkSession, name: str) -> dict:
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-
-
-def _partition_spec(folder: str) -> str:
-    levels = (level.split("=", 1) for level in folder.split("/"))
-    values = ", ".join(f"{column} = {_literal(unquote(value))}" for column, value in levels)
-    return f"PARTITION ({values})"
+def _noting_stand_ins(
+    spark: SparkSession, location: str, layout: Layout, partitions: Sequence[str]
+) -> Layout:
+    """The layout of a table that is getting ``partitions``."""
+    if layout.has_stand_ins or not any(f"={STAND_IN_MARK}" in one for one in partitions):
+        return layout
+    return replace(layout, has_stand_ins=True).save(spark, location)
 
 
 def _literal(text: str) -> str:

@@ -6,20 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.json_text import as_written, json_map
+from millrace.sources.files import decode_path
 from millrace.sources.tables import file_stream_reader
 
 SOURCE_FILE = "input_file_name"
+SOURCE_URI = "input_file_uri"
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The non-blank lines of the folder's present and future files: ``line, input_file_name``.
+    """Each non-blank ``line`` of the folder's present and future files, with its file.
 
+    ``input_file_name`` is the file's bare name, and ``input_file_uri`` tells equal names apart.
     Compressed files are recognised by their extension.
     """
     files = file_stream_reader(spark, files_per_batch).text(
         folder, lineSep="\n", recursiveFileLookup=True
     )
-    lines = files.select(F.col("value").alias("line"), _file_name().alias(SOURCE_FILE))
+    lines = files.select("value", _file_name(), "_metadata.file_path")
+    lines = lines.toDF("line", SOURCE_FILE, SOURCE_URI)
     line = F.col("line")
     # The first test spares nearly all lines the pattern.
     return lines.where(line.startswith("{") | line.rlike(r"(?U)\S"))
@@ -28,7 +32,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 def stream_records(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``stream_lines``, parsed: ``input_file_name, fields``."""
+    """``stream_lines`` with the parsed ``fields`` in place of each line."""
     return with_fields(stream_lines(spark, folder, files_per_batch)).drop("line")
 
 
@@ -47,29 +51,6 @@ def only_objects(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", F.explode(F.array_compact(F.array("fields"))))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that a stream over ``folder`` has something to read from; none is opened.
-
-    Columns: ``file_name, size_bytes, modified_at, path``.
-    """
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    modified_at = F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")
-    )
-    return files.select(
-        _file_name().alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        modified_at.alias("modified_at"),
-        "path",
-    )
-
-
-def decode_path(uri: Column) -> Column:
-    """Undo the percent-encoding that Spark applies to paths; a plus sign stays a plus sign."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(uri)
-
-
 @cache
 def _fields_of_line() -> Column:
     return json_map(as_written(F.col("line")))

@@ -2,11 +2,17 @@
 
 import json
 import posixpath
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
+# Hadoop's schemes that Arrow can open too, by Arrow's names for them.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
+
 
 class StoragePath:
     """A file or folder, handled through Hadoop. Meant for bookkeeping, not for table rows."""
@@ -29,6 +35,40 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, not percent-encoded."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def arrow_path(self) -> str:
+        """The path as Arrow spells it: without a scheme, and with the bucket if there is one."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        bucket = "" if uri.getScheme() in ("file", "hdfs") else uri.getAuthority()
+        return bucket + uri.getPath()
+
+    def in_arrow(self) -> tuple[FileSystem, str] | None:
+        """This folder for use in tasks, if Arrow can reach it with its own credentials."""
+        uri = self._fs.getUri()
+        if not (scheme := _ARROW_SCHEMES.get(uri.getScheme())):
+            return None
+        try:
+            storage, _ = FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}/")
+            found = storage.get_file_info(self.arrow_path())
+        except (OSError, ArrowException):
+            return None
+        return (storage, found.path) if found.type == FileType.Directory else None
+
+    def file_count(self) -> int:
+        """The files below the folder, at any depth."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """Each file below the folder: its relative path, its bytes and its time in milliseconds."""
+        start = len(self.qualified()) + 1
+        files = self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next()
+            yield file.getPath().toString()[start:], file.getLen(), file.getModificationTime()
+
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
         if not self.exists():
@@ -36,6 +76,11 @@ class StoragePath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def first_folder(self, pattern: str) -> str | None:
+        """The name of a subfolder that matches the glob ``pattern``, if any does."""
+        found = self._fs.globStatus((self / pattern)._path) or ()
+        return next((entry.getPath().getName() for entry in found if entry.isDirectory()), None)
+
     def subfolders(self, depth: int) -> list[str]:
         """The relative paths that lie ``depth`` levels down; for depth 0, the empty path."""
         paths = [""]
@@ -59,12 +104,15 @@ class StoragePath:
             stream.close()
 
     def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file in one step: a reader finds all of it or nothing."""
         folder = self._text.rpartition("/")[0]
         draft = self._on_same_file_system(f"{folder}/.{uuid4().hex}.tmp")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

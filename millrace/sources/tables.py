@@ -5,14 +5,17 @@ A *source* is a table name or, if it contains a slash, the path of a Parquet fol
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.session import default_settings
+from millrace.sources import layout
 from millrace.sources.storage import StoragePath
 
 # Cuts a long backlog into batches that a cluster can cache, and can repeat after a failure.
@@ -30,6 +33,11 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def literal_path(path: str) -> str:
+    """``path`` as a reader must be told it, so that no part of it is taken for a pattern."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
     return read_table(spark, dataset_path(data_dir, name))
@@ -42,21 +50,63 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
     columns that were added later. A name spares that pass, and lists only the partitions read.
     """
     if "/" not in source:
-        return spark.table(source)
+        stored = layout.describe(spark, source)
+        return read_named(spark, source, stored["location"], stored.get("partition_columns", ()))
+    root, shape = StoragePath(spark, source), layout.Layout.of(spark, source)
     with default_settings(spark, _PARTITIONS_AS_TEXT):
-        return spark.read.parquet(source, mergeSchema=True)
-
-
-def stream_table(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """An append-only table as a stream: first its stored rows, then those that are added."""
+        if shape.compacted:
+            folders = map(shape.folder, root.subfolders(len(_partition_columns(root))))
+            files = (f"{literal_path(str(root / folder))}/*.parquet" for folder in folders)
+            rows = spark.read.option("basePath", source).parquet(*files, mergeSchema=True)
+        else:
+            reader = spark.read.option("pathGlobFilter", layout.APPENDED_FILES)
+            rows = reader.parquet(source, mergeSchema=True)
+    if shape.has_stand_ins:
+        return layout.without_stand_ins(rows)
+    # Without stand-ins the partition columns stay plain, so that filters on them prune.
+    unused = set(map(layout.exact_column, rows.columns)).intersection(rows.columns)
+    return rows.drop(*unused) if unused else rows
+
+
+def read_named(
+    spark: SparkSession, name: str, location: str, partition_by: Sequence[str]
+) -> DataFrame:
+    """A table of the catalog, with the one partition value that the catalog cannot hold."""
+    rows = spark.table(name)
+    if partition_by and layout.Layout.of(spark, location).has_stand_ins:
+        return rows.replace(layout.NULL_FOLDER_STAND_IN, layout.NULL_FOLDER, list(partition_by))
+    return rows
+
+
+def stream_table(
+    spark: SparkSession,
+    source: str,
+    files_per_batch: int | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """An append-only table as a stream: first its stored rows, then those that are added.
+
+    Each row is read from the file that it was appended in, so compaction makes no difference.
+    A filter on partition columns prunes the scan if it is given as ``where``.
+    """
     reader = file_stream_reader(spark, files_per_batch)
+    reader = reader.option("pathGlobFilter", layout.APPENDED_FILES)
     if "/" not in source:
-        return reader.table(source)
-    reader = reader.schema(read_table(spark, source).schema)
-    if StoragePath(spark, source).is_file():
+        stored, schema = layout.describe(spark, source), spark.table(source).schema
+        path, partition_by = stored["location"], stored.get("partition_columns", ())
+    elif (root := StoragePath(spark, source)).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-        source = re.sub(r"[^/]+$", r"{\g<0>}", source)
-    return reader.parquet(source)
+        path, partition_by = re.sub(r"[^/]+$", r"{\g<0>}", source), ()
+        schema = spark.read.parquet(source).schema
+    else:
+        path, partition_by = source, _partition_columns(root)
+        schema = read_table(spark, source).schema
+    reader = reader.schema(layout.with_exact_columns(schema, partition_by))
+    rows = reader.parquet(path, recursiveFileLookup=not partition_by)
+    if where is None:
+        return layout.without_stand_ins(rows)
+    stand_ins = map(layout.is_stand_in, layout.text_partitions(schema, partition_by))
+    return layout.without_stand_ins(rows.where(reduce(or_, stand_ins, where))).where(where)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -72,3 +122,9 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataF
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _partition_columns(folder: StoragePath) -> list[str]:
+    """The columns that the nested ``column=value`` folders below ``folder`` stand for."""
+    name = folder.first_folder("[!_.]*=*")
+    return [name.partition("=")[0], *_partition_columns(folder / name)] if name else []

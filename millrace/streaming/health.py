@@ -1,6 +1,5 @@
 """Watching running streams: throughput, batch times, backlog, memory, stalls and failures."""
 
-import json
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 
@@ -12,10 +11,11 @@ from pyspark.sql.types import StructType
 from millrace.operators.append import append, regroup
 from millrace.session import concurrently
 from millrace.sources.catalog import TableSpec, create_table
-from millrace.sources.exports import decode_path, list_files
+from millrace.sources.files import decode_path, readable_files, relative_to
+from millrace.sources.layout import COMPACTED
 from millrace.sources.storage import StoragePath
 from millrace.sources.tables import local_rows
-from millrace.streaming.runner import checkpoint_folder
+from millrace.streaming.runner import batch_reports, checkpoint_folder
 
 SAMPLE_SCHEMA = (
     "stream string, sampled_at timestamp_ntz, state string, batch_count bigint,"
@@ -27,7 +27,7 @@ SAMPLE_SCHEMA = (
 
 @dataclass
 class _Watched:
-    """A stream, and the totals of the batches that it has finished since it was first watched."""
+    """A stream, and the totals of the batches that it has finished since it was started."""
 
     query: StreamingQuery
     source: str
@@ -42,9 +42,9 @@ class _Watched:
     max_batch_seconds: float | None = None
     state_rows: int | None = None
 
-    def add_new_batches(self) -> None:
+    def add_new_batches(self, spark: SparkSession) -> None:
         """Add the batches that Spark has reported since the last call."""
-        for report in (json.loads(progress.json) for progress in self.query.recentProgress):
+        for report in batch_reports(spark, self.query, self.progress, after=self.last_batch_id):
             if offset := report["sources"][0]["endOffset"]:
                 self.source_offset = offset["logOffset"]
             if "addBatch" not in report["durationMs"] or report["batchId"] <= self.last_batch_id:
@@ -71,7 +71,7 @@ class StreamMonitor:
     * ``stalled``: files have waited, and no batch has finished, for longer than that;
     * ``stopped`` or ``failed``: it has ended, in the second case with an ``error``.
 
-    Spark keeps the reports of a stream's last 100 batches, so sample at least that often.
+    The totals cover every batch since the stream was started, however seldom it is sampled.
     """
 
     def __init__(
@@ -110,7 +110,7 @@ class StreamMonitor:
         return self._table.read()
 
     def _measure(self, stream: _Watched) -> tuple:
-        stream.add_new_batches()
+        stream.add_new_batches(self._spark)
         waiting = unread_files(self._spark, stream.source, stream.progress, stream.source_offset)
         files, size, oldest = waiting.agg(
             F.count("*"), F.zeroifnull(F.sum("size_bytes")), F.min("modified_at")
@@ -147,7 +147,7 @@ class StreamMonitor:
 
 def unread_files(spark: SparkSession, source: str, progress: str, offset: int) -> DataFrame:
     """The files in ``source`` that a stream had not processed when its source was at ``offset``."""
-    files = list_files(spark, source)
+    files = readable_files(spark, source).where(~F.col("file_name").startswith(COMPACTED))
     file_log = f"{checkpoint_folder(progress)}/sources/0"
     if not StoragePath(spark, file_log).exists():
         return files
@@ -156,8 +156,6 @@ def unread_files(spark: SparkSession, source: str, progress: str, offset: int) -
         .option("ignoreMissingFiles", True)
         .json(file_log)
         .where(F.col("batchId") <= offset)
-        .select(decode_path(F.col("path")).alias("taken"))
+        .select(relative_to(spark, source, decode_path(F.col("path"))).alias("path"))
     )
-    scheme = r"^\w+:/+"
-    same_file = F.regexp_replace("path", scheme, "") == F.regexp_replace("taken", scheme, "")
-    return files.join(taken, same_file, "anti")
+    return files.join(taken, "path", "anti")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.rules import Counts
-from millrace.sources.catalog import TableSpec, create_table
-from millrace.sources.exports import SOURCE_FILE
+from millrace.sources.catalog import Table, TableSpec, create_table
+from millrace.sources.exports import SOURCE_FILE, SOURCE_URI
+from millrace.sources.files import decode_path, relative_to
+from millrace.sources.storage import StoragePath
 from millrace.streaming.runner import AfterWrite, Batch, receipts_folder
 
 _RECEIPT = (
@@ -17,7 +19,7 @@ _RECEIPT = (
 )
 _FILE_HISTORY = (
     f"stream string, batch_id bigint, loaded_at timestamp_ntz, batch_rows bigint,"
-    f" {SOURCE_FILE} string, row_count bigint"
+    f" {SOURCE_FILE} string, source_folder string, path string, row_count bigint"
 )
 
 
@@ -38,20 +40,39 @@ def batch_history(spark: SparkSession, progress: str) -> DataFrame:
     )
 
 
-def file_history_recorder(spark: SparkSession, table: str) -> AfterWrite:
-    """A hook for a load of export files that records in ``table`` which batch took which file."""
-    spec = TableSpec(table, comment="Export files, by the batch that loaded them")
-    history = create_table(spark, spec, StructType.fromDDL(_FILE_HISTORY))
+def file_history(raw: Table) -> Table:
+    """The table ``<raw>_files``, in which the loads of ``raw`` record which batch took which file.
+
+    ``path`` is relative to ``source_folder``, and ``row_count`` counts the file's non-blank lines.
+    """
+    comment = f"The export files of {raw.name}, by the batch that loaded them"
+    spec = TableSpec(f"{raw.name}_files", comment=comment, location=f"{raw.location}/_files/rows")
+    return create_table(raw.spark, spec, StructType.fromDDL(_FILE_HISTORY))
+
+
+def loaded_files(raw: Table, source: str) -> DataFrame:
+    """The rows of the ``file_history`` for files that came from the folder ``source``."""
+    folder = StoragePath(raw.spark, source).qualified()
+    return file_history(raw).read().where(F.col("source_folder") == folder)
+
+
+def file_history_recorder(raw: Table, source: str) -> AfterWrite:
+    """A hook that keeps the ``file_history`` for a load from the folder ``source``."""
+    history = file_history(raw)
+    folder = StoragePath(raw.spark, source).qualified()
+    path = relative_to(raw.spark, source, decode_path(F.col(SOURCE_URI)))
 
     def record(batch: Batch, counts: Counts) -> None:
         now = datetime.now(UTC).replace(tzinfo=None)
-        files = batch.rows.groupBy(SOURCE_FILE).agg(
+        files = batch.rows.groupBy(SOURCE_FILE, SOURCE_URI).agg(
             F.count("*").alias("row_count"),
+            F.lit(folder).alias("source_folder"),
+            path.alias("path"),
             F.lit(batch.stream).alias("stream"),
             F.lit(batch.id).cast("bigint").alias("batch_id"),
             F.lit(now.isoformat()).cast("timestamp_ntz").alias("loaded_at"),
             F.lit(counts.output_rows).cast("bigint").alias("batch_rows"),
         )
-        batch.append(files, history)
+        batch.append(files.drop(SOURCE_URI), history)
 
     return record

@@ -1,18 +1,24 @@
 """Running a stream batch by batch, with progress that survives a stop or a crash."""
 
+import json
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from concurrent.futures import Future
+from dataclasses import dataclass, field
+from functools import cached_property
+from operator import attrgetter
+from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.append import append, append_routed
+from millrace.operators.append import TASK_BYTES, append, append_routed
 from millrace.operators.rules import Counts, Rule
 from millrace.session import SHUFFLE_PARTITIONS_SETTING, WIDE_ROW_SETTINGS, default_settings
 from millrace.sources.catalog import Table
-from millrace.sources.storage import SavedVersions, StoragePath
+from millrace.sources.history import Load, Operation, note_write
+from millrace.sources.storage import StoragePath
 
 # Values for ``every``, the time between two looks for new input. Any interval text will do.
 HOURLY = "1 hour"
@@ -24,8 +30,14 @@ _STREAM_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Parsing rows costs far more than opening files, so tasks are balanced by their bytes.
     "spark.sql.files.openCostInBytes": "256k",
+    # An idle stream keeps its last batch's report, until the next batch has saved it.
+    "spark.sql.streaming.noDataProgressEventInterval": "3650d",
 }
 
+# A batch's writing tasks grow with its reading tasks: a small batch still uses all cores.
+_TASK_BYTES_PER_READER = 2**20
+_SMALLEST_TASK_BYTES = 8 * 2**20
+
 # State lives on the executors' disks, and each batch saves only its changes to the progress folder.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,6 +55,9 @@ class Batch:
     id: int
     stream: str
     progress: str
+    # What the batch's writes count as in their tables' histories, and the run that they are in.
+    operation: Operation = Operation.APPEND
+    run: str = field(default_factory=lambda: uuid4().hex)
 
     @property
     def spark(self) -> SparkSession:
@@ -55,28 +70,38 @@ class Batch:
 
     def append(self, rows: DataFrame, table: Table, rules: Sequence[Rule] = ()) -> Counts:
         """Add ``rows`` to ``table`` once, however often the batch is repeated."""
-        return append(rows, table, load=self._load, rules=rules, receipt=self._receipt(table.name))
+        return append(rows, table, rules=rules, **self._once(table.name))
 
     def append_routed(self, rows: DataFrame, tables: Mapping[str, Table], label: str) -> Counts:
         """Add each row to its route's table once. ``label`` names the tables in the history."""
-        return append_routed(rows, tables, load=self._load, receipt=self._receipt(label))
+        return append_routed(rows, tables, **self._once(label))
 
     def has_written(self, table: Table) -> bool:
         """Whether an earlier attempt at this batch got as far as writing its rows for ``table``."""
         return StoragePath(self.spark, self._receipt(table.name)).exists()
 
-    def claim(self, names: Sequence[str]) -> list[str]:
-        """Claim ``names`` for this batch, and return those that an earlier batch has taken."""
-        saved = SavedVersions(self.spark, f"{self.progress}/claims")
-        earlier = saved.latest() or {}
-        claims = dict.fromkeys(names, self.id) | earlier
-        if claims != earlier:
-            saved.save(claims)
-        return [name for name in names if claims[name] != self.id]
+    def claim(self, folder: str, names: Sequence[str]) -> list[str]:
+        """Claim ``names`` for this batch, and return those that another batch has taken.
+
+        Claims are kept in ``folder``, which several streams may share.
+        """
+        claims = {name: StoragePath(self.spark, f"{folder}/{name}.json") for name in names}
+        for claim in claims.values():
+            if not claim.exists():
+                claim.write_json(self.load.name)
+        return [name for name, claim in claims.items() if claim.read_json() != self.load.name]
 
     @property
-    def _load(self) -> str:
-        return f"{self.stream}-{self.id}"
+    def load(self) -> Load:
+        return Load(f"{self.stream}-{self.id}", self.operation, self.run)
+
+    @cached_property
+    def _task_bytes(self) -> int:
+        wanted = self.rows.rdd.getNumPartitions() * _TASK_BYTES_PER_READER
+        return min(max(wanted, _SMALLEST_TASK_BYTES), TASK_BYTES)
+
+    def _once(self, label: str) -> dict:
+        return {"load": self.load, "receipt": self._receipt(label), "task_bytes": self._task_bytes}
 
     def _receipt(self, label: str) -> str:
         return f"{receipts_folder(self.progress)}/table_name={label}/{self.id}.json"
@@ -103,6 +128,24 @@ def receipts_folder(progress: str) -> str:
     return f"{progress}/receipts"
 
 
+def batch_reports(
+    spark: SparkSession, query: StreamingQuery, progress: str, after: int = -1
+) -> list[dict]:
+    """Spark's reports on this run's batches with ids above ``after``, and then its latest report.
+
+    Spark keeps only the last few, so each batch saves the report of the one before it.
+    """
+    if not (latest := query.lastProgress):
+        return []
+    reports = [json.loads(latest.json)]
+    for batch_id in range(latest.batchId - 1, after, -1):
+        saved = _report_path(spark, progress, str(query.runId), batch_id)
+        if not saved.exists():
+            break
+        reports.append(saved.read_json())
+    return reports[::-1]
+
+
 def run_stream(
     stream: DataFrame,
     handle: Callable[[Batch], object],
@@ -112,6 +155,7 @@ def run_stream(
     every: str | None = UNTIL_DRAINED,
     cache: bool = False,
     output_mode: str = "append",
+    operation: Operation = Operation.APPEND,
 ) -> StreamingQuery:
     """Hand each batch of ``stream`` to ``handle``, resuming from the folder ``progress``.
 
@@ -122,10 +166,15 @@ def run_stream(
     if ``handle`` reads a batch more than once.
     """
     failures: list[Exception] = []
+    started: Future[StreamingQuery] = Future()
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         try:
-            handle(Batch(rows.persist() if cache else rows, batch_id, name, progress))
+            run = str(started.result().runId)
+            if report := started.result().lastProgress:
+                _save_report(stream.sparkSession, progress, json.loads(report.json))
+            rows = rows.persist() if cache else rows
+            handle(Batch(rows, batch_id, name, progress, operation, run))
         except Exception as failure:
             failures.append(failure)
             raise
@@ -143,6 +192,7 @@ def run_stream(
     )
     with default_settings(stream.sparkSession, _STREAM_SETTINGS):
         query = writer.start()
+        started.set_result(query)
         try:
             if every is UNTIL_DRAINED:
                 query.awaitTermination()
@@ -153,6 +203,18 @@ def run_stream(
     return query
 
 
+def run_load(
+    stream: DataFrame, handle: Callable[[Batch], object], table: Table, progress: str, **options
+) -> StreamingQuery:
+    """``run_stream`` for a stream that fills ``table``, whose history shows even an idle run."""
+    query = run_stream(stream, handle, name=table.name, progress=progress, **options)
+    report = query.lastProgress
+    if not query.isActive and not (report and "addBatch" in report.durationMs):
+        load = Load(table.name, options.get("operation", Operation.APPEND))
+        note_write(table.spark, table.location, load, 0)
+    return query
+
+
 def append_stream(
     stream: DataFrame,
     table: Table,
@@ -170,7 +232,7 @@ def append_stream(
         if after_write:
             after_write(batch, counts)
 
-    return run_stream(stream, write, name=table.name, progress=progress, every=every)
+    return run_load(stream, write, table, progress, every=every)
 
 
 def append_stateful_stream(
@@ -179,7 +241,7 @@ def append_stateful_stream(
     progress: str,
     *,
     every: str | None = UNTIL_DRAINED,
-    prepare: Prepare = _unchanged,
+    prepare: Callable[[Batch], DataFrame] = attrgetter("rows"),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Append the output of a stream that de-duplicates or aggregates to ``table``.
@@ -192,14 +254,12 @@ def append_stateful_stream(
         if batch.has_written(table):
             # The rows are stored already, but the state moves on only if they are computed.
             batch.rows.write.format("noop").mode("append").save()
-        batch.append(prepare(batch.rows), table)
+        batch.append(prepare(batch), table)
 
     spark = stream.sparkSession
     cores = {SHUFFLE_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, _STATE_SETTINGS | cores):
-        return run_stream(
-            stream, write, name=table.name, progress=progress, every=every, output_mode=output_mode
-        )
+        return run_load(stream, write, table, progress, every=every, output_mode=output_mode)
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -226,3 +286,12 @@ def stop_stream(query: StreamingQuery, patience_seconds: float = 600) -> None:
             break
         time.sleep(0.02)
     query.stop()
+
+
+def _report_path(spark: SparkSession, progress: str, run: str, batch_id: int) -> StoragePath:
+    return StoragePath(spark, f"{progress}/reports/{run}/{batch_id}.json")
+
+
+def _save_report(spark: SparkSession, progress: str, report: dict) -> None:
+    if "addBatch" in report["durationMs"]:
+        _report_path(spark, progress, report["runId"], report["batchId"]).write_json(report)

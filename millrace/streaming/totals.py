@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.casts import start_of_hour, utc_time
 from millrace.reports.updates import flow_status
-from millrace.sources.catalog import TableSpec, create_table
 from millrace.sources.tables import dataset_path, stream_table
 from millrace.sources.workspace import Workspace
 from millrace.streaming.dedup import first_sightings
+from millrace.streaming.revisions import newest_revisions, revised, revisions_table
 from millrace.streaming.runner import UNTIL_DRAINED, append_stateful_stream
 
 HOURLY_KEYS = ("hour_start", "app", "event_type")
@@ -30,26 +30,16 @@ def keep_current(
     A batch appends only the rows that it changed to the table ``<name>_revisions``, and ``name``
     is a view of each key's newest revision. Nothing is rewritten, so readers are never disturbed.
     """
-
-    def stamped(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("revised_at", F.current_timestamp())
-
     spark = totals.sparkSession
-    spec = TableSpec(f"{name}_revisions", comment=f"Every revision of the rows of {name}")
-    revisions = create_table(spark, spec, stamped(totals).schema)
-    spark.sql(
-        f"""
-        CREATE VIEW IF NOT EXISTS {name} AS
-        SELECT {", ".join(totals.columns)}
-        FROM (
-            SELECT *, row_number() OVER newest_first AS age
-            FROM {revisions.name}
-            WINDOW newest_first AS (PARTITION BY {", ".join(keys)} ORDER BY revised_at DESC))
-        WHERE age = 1
-        """
-    )
+    revisions = revisions_table(spark, name, totals.schema)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {newest_revisions(name, keys)}")
     return append_stateful_stream(
-        totals, revisions, progress, every=every, prepare=stamped, output_mode="update"
+        totals,
+        revisions,
+        progress,
+        every=every,
+        prepare=lambda batch: revised(batch.rows, batch),
+        output_mode="update",
     )
 
 

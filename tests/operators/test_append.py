@@ -7,7 +7,9 @@ from pyspark.sql.types import StructType
 
 from millrace.operators.append import append, append_routed, written_by
 from millrace.operators.rules import Counts, OnViolation, Rule, RuleViolation
+from millrace.sources import files
 from millrace.sources.catalog import TableSpec, create_table
+from millrace.sources.history import write_history
 from millrace.sources.storage import StoragePath
 from millrace.sources.tables import local_rows
 from tests.support import bag, rows
@@ -54,6 +56,24 @@ def test_an_append_that_dies_half_way_is_finished_by_the_next_attempt(
         append(content, table, load="l", receipt=space.path("receipt"))
     append(content, table, load="l", receipt=space.path("receipt"))
     assert rows(table.read()) == rows(content)
+    assert rows(write_history(table.spark, table.name), "writer", "rows_added") == bag(("l", 5))
+
+
+def test_many_files_are_moved_by_executors_even_after_a_failed_attempt(
+    space, table, content, monkeypatch
+):
+    def once_only(source, target):
+        if str(source).endswith(".parquet") and next(moves):
+            raise OSError("storage went away")
+        move_to(source, target)
+
+    move_to, moves = StoragePath.move_to, count()
+    monkeypatch.setattr(StoragePath, "move_to", once_only)
+    with pytest.raises(OSError):
+        append(content, table, load="l", receipt=space.path("receipt"))
+    monkeypatch.setattr(files, "FEW_FILES", 1)
+    append(content, table, load="l", receipt=space.path("receipt"))
+    assert rows(table.read().where(written_by("l"))) == rows(content)
 
 
 def test_tasks_that_fail_half_way_neither_write_nor_count_a_row_twice(spark, table):
@@ -90,3 +110,5 @@ def test_routed_rows_reach_their_own_tables(spark, space):
     routed = local_rows(spark, [(1, "a"), (2, "b"), (3, "a")], "n int, route string")
     append_routed(routed, tables, load="l")
     assert [rows(table.read()) for table in tables.values()] == [bag((1,), (3,)), bag((2,)), bag()]
+    noted = [write_history(spark, table.name).first().rows_added for table in tables.values()]
+    assert noted == [2, 1, 0]

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from millrace.operators import compaction
 from millrace.operators.append import append
-from millrace.operators.compaction import compact, compaction_report, partition_files
+from millrace.operators.compaction import (
+    compact,
+    compact_in_place,
+    compaction_report,
+    partition_files,
+)
 from millrace.sources import catalog
 from millrace.sources.catalog import TableSpec, create_table, stored_spec
+from millrace.sources.history import run_history
+from millrace.sources.tables import read_table
 from millrace.streaming.compaction import compact_new_files
-from tests.support import bag, rows
+from tests.support import Crash, bag, crash, rows
 
 
 def fragmented(spark, space, partition_by=("part",)):
@@ -24,9 +31,7 @@ def fragmented(spark, space, partition_by=("part",)):
     return table
 
 
-@pytest.mark.parametrize("unshuffled", [0, 1, 3])
-def test_partitions_get_as_many_files_as_their_size_needs(spark, space, monkeypatch, unshuffled):
-    monkeypatch.setattr(compaction, "UNSHUFFLED_PARTITIONS", unshuffled)
+def test_partitions_get_as_many_files_as_their_size_needs(spark, space):
     before = fragmented(spark, space)
     largest = partition_files(before).agg(F.max("bytes")).first()[0]
     after = compact(spark, before.name, space.table("c"), target_file_bytes=largest // 3 + 1)
@@ -73,3 +78,69 @@ def test_a_compact_copy_takes_only_new_rows_and_follows_new_columns(spark, space
     copy = run()
     assert rows(copy.read()) == rows(source.read())
     assert rows(partition_files(copy), "part", "files") == bag(("large", 1), ("tiny", 2), (None, 1))
+
+
+def test_twenty_equal_partitions_are_compacted_alike(spark, space):
+    content = spark.range(0, 4000, 1, 1).selectExpr("sha1(hex(id)) AS uuid", "id % 20 AS part")
+    before = catalog.replace_table(content, TableSpec(space.table("t"), ("part",)))
+    largest = partition_files(before).agg(F.max("bytes")).first()[0]
+    after = compact(spark, before.name, space.table("c"), target_file_bytes=largest // 2 + 1)
+    assert rows(partition_files(after), "files") == {(2,): 20}
+
+
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_compaction_in_place_disturbs_neither_readers_nor_streams(spark, space, partition_by):
+    def add(uuid):
+        append(spark.sql(f"SELECT '{uuid}' AS uuid, 'tiny' AS part"), table, load="later")
+        expected[uuid, "tiny"] += 1
+
+    def follow():
+        compact_new_files(spark, table.name, space.table("follower"), space.progress("follower"))
+        return rows(spark.table(space.table("follower")))
+
+    table = fragmented(spark, space, partition_by)
+    spec, expected = stored_spec(spark, table.name), follow()
+    add("unread")
+    compact_in_place(table)
+    assert set(rows(partition_files(table), "files")) == {(1,)}
+    compact_files = set(rows(table.read(), "_metadata.file_path"))
+    add("later")
+    compact_in_place(table)
+    untouched = compact_files & set(rows(table.read(), "_metadata.file_path"))
+    assert len(untouched) == len(compact_files) - 1
+    add("last")
+
+    assert stored_spec(spark, table.name) == spec
+    assert rows(table.read()) == rows(read_table(spark, table.location)) == follow() == expected
+    spark.sql(f"DROP TABLE {table.name}")
+    registered_again = create_table(spark, spec, read_table(spark, table.location).schema)
+    assert rows(registered_again.read()) == expected
+    history = run_history(spark, table.name).where("run_number > 3").orderBy("run_number")
+    assert history.select("operation", "table_rows").collect() == [
+        ("append", 6001), ("compact", 6001), ("append", 6002), ("compact", 6002), ("append", 6003)
+    ]
+
+
+@pytest.mark.parametrize("step", ["switch_to", "_register"])
+def test_an_interrupted_compaction_in_place_loses_and_doubles_nothing(
+    spark, space, monkeypatch, step
+):
+    table = fragmented(spark, space)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(catalog.Table, step, crash)
+        compact_in_place(table)
+    append(spark.sql("SELECT 'new' AS uuid, 'tiny' AS part"), table, load="later")
+    assert table.read().count() == read_table(spark, table.location).count() == 6001
+
+
+def test_a_partition_that_is_loaded_during_compaction_keeps_its_new_rows(spark, space, monkeypatch):
+    def write_then_load(*arguments):
+        subfolder = write(*arguments)
+        append(spark.sql("SELECT 'new' AS uuid, 'tiny' AS part"), table, load="later")
+        return subfolder
+
+    table, write = fragmented(spark, space), compaction._write_subfolders
+    monkeypatch.setattr(compaction, "_write_subfolders", write_then_load)
+    compact_in_place(table)
+    assert table.read().count() == 6001
+    assert rows(partition_files(table), "files") == bag((1,), (1,), (7,))

@@ -1,12 +1,13 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrace.operators import joins
-from millrace.operators.insert_only import MAX_BROADCAST_KEYS, missing_rows, one_per_key
-from millrace.operators.joins import add_up, attach, broadcast_if_few
+from millrace.operators.insert_only import missing_rows, one_per_key
+from millrace.operators.joins import add_up, attach, broadcast_if_few, sift
 from millrace.operators.ordering import with_previous
 from millrace.session import default_settings
 from millrace.sources.tables import local_rows
@@ -23,14 +24,23 @@ def test_one_per_key_keeps_the_same_whole_row_in_any_order(spark):
         assert rows(one_per_key(frame, ["key"], ["text"])) == bag(("a", 2, "x"), (None, 3, "x"))
 
 
-@pytest.mark.parametrize("row_count", [6, MAX_BROADCAST_KEYS + 1, None])
-def test_missing_rows_broadcasts_only_a_counted_few(spark, row_count):
+@pytest.mark.parametrize("row_count", [6, 10**10, None])
+def test_stored_keys_are_sifted_before_their_shuffle_at_any_batch_size(spark, row_count):
     incoming = local_rows(spark, [("a",), ("A",), ("A",), ("",), (None,), (None,)], "key string")
     stored = local_rows(spark, [("a",), ("a",), ("z",), (None,)], "key string")
     with default_settings(spark, NO_AUTOMATIC_BROADCAST):
         missing = missing_rows(incoming, stored, ["key"], row_count=row_count)
         assert rows(missing) == bag(("A",), ("",), (None,))
-        assert ("Broadcast" in final_plan(missing)) == (row_count == 6)
+        below_both_shuffles = final_plan(missing).split("Exchange hashpartitioning(key")[-1]
+        assert re.search("BroadcastHashJoin .* LeftSemi", below_both_shuffles)
+
+
+@pytest.mark.parametrize(("most_blocks", "most_others"), [(1000, 300), (40, 20_000)])
+def test_sifting_keeps_every_match_and_few_others(spark, monkeypatch, most_blocks, most_others):
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", most_blocks)
+    kept = sift(spark.range(100_000), spark.range(0, 100_000, 25), ["id"])
+    assert kept.where("id % 25 = 0").count() == 4000
+    assert kept.where("id % 25 > 0").count() < most_others
 
 
 @pytest.mark.parametrize(("size", "broadcast"), [(3, True), (4, False)])

@@ -4,7 +4,7 @@ import pytest
 
 from millrace.events import CLEAN_SCHEMA, HOME_PAGE, LISTING_PAGE, Pair, clean_projection
 from millrace.plans import backfill, clean
-from millrace.plans.end_to_end import load_files_to_clean
+from millrace.plans.end_to_end import audit_export_folder, load_files_to_clean
 from millrace.reports.completeness import compare_clean_routes
 from millrace.sources.catalog import TableSpec, replace_table
 from millrace.sources.tables import local_rows, read_dataset
@@ -74,6 +74,28 @@ def test_all_pairs_includes_those_that_appear_later(spark, space, tmp_path):
     }
 
 
+@pytest.mark.parametrize("calls", [([HOME_PAGE], None), (None, [HOME_PAGE])])
+def test_listed_pairs_and_all_pairs_share_their_row_without_a_uuid(spark, space, tmp_path, calls):
+    raw = add_raw_file(tmp_path, event("a"), event(None))
+    for pairs in calls:
+        tables = clean.upsert_pairs(spark, raw, space.database, space.progress("clean"), pairs)
+    assert rows(tables[HOME_PAGE].read(), "uuid") == bag(("a",), (None,))
+
+
+def test_every_landed_file_is_accounted_for_by_its_path(spark, space, tmp_path):
+    for path in ("a.json", "_b.json", "d1/p q.json", "d2/p q.json"):
+        land((tmp_path / path).parent, (tmp_path / path).name, event(path))
+    source = land(tmp_path, "empty.json")
+    places = source, space.database, space.progress("route")
+    assert load_files_to_clean(spark, *places, files_per_batch=None).first()[:2] == (5, 3)
+    audit = audit_export_folder(spark, source, space.table("raw"))
+    assert rows(audit, "path", "status", "row_count") == bag(
+        *((path, "loaded", 1) for path in ("a.json", "d1/p q.json", "d2/p q.json")),
+        ("_b.json", "not_loaded", 0),
+        ("empty.json", "empty", 0),
+    )
+
+
 def test_exports_are_merged_into_a_filled_table_once(spark, space, tmp_path):
     table = clean.open_clean_table(spark, space.table("clean"))
     clean.merge_raw_events(raw_frame(spark, event("old"), event("old"), event(None)), table)

@@ -1,14 +1,17 @@
 """The validating route, its rules and its monitoring. Corrupted lines here are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from millrace.events import HOME_PAGE
 from millrace.operators.rules import RuleViolation
 from millrace.plans import quality
-from millrace.plans.medallion import RUN_LOG, Medallion, split_name, table_definitions
+from millrace.plans.medallion import RUN_LOG, SILVER, Medallion, split_name, table_definitions
 from millrace.plans.monitoring import monitor_run_log
 from millrace.reports.lineage import refresh_stages
 from millrace.reports.updates import flow_status, update_overview
+from millrace.sources.catalog import stored_spec
 from millrace.sources.tables import stream_table
 from tests.support import (
     add_raw_file,
@@ -66,7 +69,7 @@ def test_refreshes_process_only_new_input_and_monitoring_reads_their_log(
     )
 
 
-@pytest.mark.parametrize("writes", [1, 2], ids=["before_logging", "after_logging"])
+@pytest.mark.parametrize("writes", [1, 3], ids=["before_logging", "after_logging"])
 def test_a_repeated_batch_is_logged_once(spark, tmp_path, route, writes):
     source = land(tmp_path, "a.json", event("a"), event(None))
     with crash_after_writing(writes):
@@ -76,6 +79,25 @@ def test_a_repeated_batch_is_logged_once(spark, tmp_path, route, writes):
     assert rows(status, "status", "failure_count", "output_rows") == bag(("COMPLETED", 1, 1))
 
 
+def test_an_interrupted_rebuild_is_run_again_and_later_refreshes_follow_it(spark, tmp_path, route):
+    route.refresh(land(tmp_path, "a.json", event("a", **{"$schema": 7})), [HOME_PAGE])
+    before = stored_spec(spark, route.table(SILVER))
+    with crash_after_writing():
+        route.rebuild([SILVER], [HOME_PAGE], source_ids=True)
+    route.rebuild([SILVER], [HOME_PAGE], source_ids=True)
+    entries = rows(spark.table(route.table(RUN_LOG)))
+    route.compact()
+    assert rows(spark.table(route.table(RUN_LOG))) == entries
+    route.refresh(land(tmp_path, "b.json", event("b", **{"$insert_id": "i"})), [HOME_PAGE])
+
+    for dataset in (SILVER, HOME):
+        found = rows(spark.table(route.table(dataset)), "uuid", "id_schema", "id_inserted")
+        assert found == bag(("a", "7", None), ("b", None, "i"))
+    assert replace(stored_spec(spark, before.name), location=before.location) == before
+    with pytest.raises(ValueError, match="no stored table"):
+        route.rebuild(["bronze"])
+
+
 def test_a_failing_rule_stops_its_flow_and_is_logged_by_name(spark, tmp_path, route):
     clicked = event("a", event_properties='{"click_count":1}')
     route.refresh_silver(stream_table(spark, add_raw_file(tmp_path, clicked, event("b"))))
@@ -122,13 +144,15 @@ def test_rule_counts_do_not_depend_on_batches_or_crashes(spark, space, tmp_path)
     )
 
 
-def test_only_loads_without_a_violation_are_published(spark, space):
+def test_only_loads_without_a_violation_are_published_and_only_once(spark, space):
     def clicks(app, count):
         return event("u", app=app, event_properties=f'{{"click_count":{count}}}')
 
     raw = raw_frame(spark, clicks(None, 1), clicks(None, '"0.5"'), clicks("", 2), clicks("", 0))
     table = space.table("published")
-    verdicts = quality.publish_passing_loads(raw, table, quality.valid_click_count(), ["app"])
+    rule, progress = quality.valid_click_count(), space.progress("published")
+    for _ in range(2):
+        verdicts = quality.publish_passing_loads(raw, table, rule, ["app"], progress)
     assert rows(verdicts) == bag(
         (None, "valid_count", 2, 0, "completed"), ("", "valid_count", 1, 1, "failed")
     )

@@ -2,10 +2,13 @@
 
 import pytest
 
-from millrace.events import HOME_PAGE, RAW_COLUMNS
-from millrace.plans import raw
-from millrace.sources.catalog import open_table
-from millrace.streaming.history import batch_history, file_history_recorder
+from millrace.events import HOME_PAGE, MAIN_APP, RAW_COLUMNS, Pair
+from millrace.operators.compaction import compact_in_place
+from millrace.plans import clean, raw
+from millrace.sources.catalog import open_table, stored_partitions
+from millrace.sources.history import run_history
+from millrace.sources.tables import read_table
+from millrace.streaming.history import batch_history
 from millrace.streaming.runner import UNTIL_DRAINED, catch_up, stop_stream
 from tests.support import Crash, bag, crash, event, final_plan, land, raw_frame, rows
 
@@ -46,8 +49,11 @@ def test_by_default_each_file_is_a_batch_and_a_rerun_adds_nothing(spark, space,
     load()
     history = batch_history(spark, space.progress("raw"))
     assert rows(history, "stream", "table_name", "batch_id", "output_rows") == bag(
-        (query.name, space.table("raw"), 0, 2), (query.name, space.table("raw"), 1, 2)
+        *((query.name, space.table("raw"), batch_id, 2) for batch_id in (0, 1)),
+        *((query.name, space.table("raw_files"), batch_id, 1) for batch_id in (0, 1)),
     )
+    runs = run_history(spark, space.table("raw"))
+    assert rows(runs, "run_number", "write_count", "table_rows") == bag((1, 2, 4), (2, 1, 4))
 
 
 def test_new_fields_become_columns_even_after_the_catalog_is_lost(
@@ -68,21 +74,15 @@ def test_new_fields_become_columns_even_after_the_catalog_is_lost(
 def test_a_crash_before_saving_progress_doubles_neither_rows_nor_history(
     spark, space, tmp_path, load, stored
 ):
-    record = file_history_recorder(spark, space.table("history"))
-
-    def record_then_crash(batch, counts):
-        record(batch, counts)
-        crash()
-
     land(tmp_path, "a.json", event("a"), event("a"))
     land(tmp_path, "b.json", event("b"))
     with pytest.raises(Crash):
-        load(files_per_batch=2, after_write=record_then_crash)
+        load(files_per_batch=2, after_write=crash)
     land(tmp_path, "c.json", event("c"))
-    load(after_write=record)
+    load()
 
     assert stored("uuid") == {("a",): 2, ("b",): 1, ("c",): 1}
-    history = spark.table(space.table("history"))
+    history = spark.table(space.table("raw_files"))
     assert rows(history, "input_file_name", "row_count", "batch_id", "batch_rows") == bag(
         ("a.json", 2, 0, 3), ("b.json", 1, 0, 3), ("c.json", 1, 1, 1)
     )
@@ -134,3 +134,23 @@ def test_a_pair_reads_the_same_by_name_and_by_path_and_prunes_partitions(spark,
         pair = raw.read_pair(spark, source, HOME_PAGE)
         assert rows(pair, *RAW_COLUMNS) == rows(events.where("uuid <> 'c'"))
         assert "Filter " not in final_plan(pair)
+
+
+def test_event_types_that_cannot_name_a_folder_come_back_whole(spark, space, tmp_path, load):
+    types = ["é/" * 150, "__HIVE_DEFAULT_PARTITION__", "~tilde", "nul\0", "{plain}"]
+    for name in "ab":
+        land(tmp_path, f"{name}.json", *(event(name, event_type=kind) for kind in types))
+    load()
+    table, expected = open_table(spark, space.table("raw")), {(kind,): 2 for kind in types}
+    assert (types[0],) in rows(spark.table(table.name), "event_type")
+    assert set(rows(stored_partitions(spark, table.name), "event_type")) == set(expected)
+    assert rows(read_table(spark, table.location), "event_type") == expected
+
+    compact_in_place(table)
+    spark.sql(f"DROP TABLE {table.name}")
+    load()
+    for source in (table.name, table.location):
+        assert rows(read_table(spark, source), "event_type") == expected
+    places = table.name, space.database, space.progress("clean")
+    (own,) = clean.upsert_pairs(spark, *places, [Pair(MAIN_APP, types[0])]).values()
+    assert rows(own.read(), "uuid", "event_type") == bag(("a", types[0]), ("b", types[0]))

@@ -15,7 +15,9 @@ from millrace.sources.catalog import (
     replace_table,
     stored_spec,
 )
-from millrace.sources.exports import list_files, stream_lines
+from millrace.sources.exports import stream_lines
+from millrace.sources.files import list_files
+from millrace.sources.storage import StoragePath
 from millrace.sources.tables import local_rows, read_table
 from millrace.streaming.runner import run_stream
 from tests.support import bag, land, rows
@@ -70,7 +72,7 @@ def test_lines_come_from_nested_compressed_oddly_named_and_old_files(spark, spac
         seen = []
         lines = stream_lines(spark, str(tmp_path))
         run_stream(lines, lambda batch: seen.extend(batch.rows.collect()), name="l", progress=saved)
-        return sorted(map(tuple, seen))
+        return sorted(row[:2] for row in seen)
 
     saved = space.progress("lines")
     land(tmp_path / "day=1", "a b+%41#é.json", "one\rline", "", " \t")
@@ -89,3 +91,15 @@ def test_a_table_lies_in_its_databases_folder_however_that_is_spelt(spark, space
     create_database(spark, database, str(folder))
     create_table(spark, TableSpec(f"{database}.T"), spark.range(1).schema)
     assert (folder / "t").is_dir()
+
+
+@pytest.mark.parametrize("through_arrow", [True, False])
+def test_a_listing_has_every_file_but_checksums(spark, tmp_path, monkeypatch, through_arrow):
+    if not through_arrow:
+        monkeypatch.setattr(StoragePath, "in_arrow", lambda _: None)
+    land(tmp_path / "_d" / "e f", ".hidden", "x")
+    land(tmp_path, "empty")
+    StoragePath(spark, f"{tmp_path}/with_checksum").write_bytes(b"abc")
+    assert rows(list_files(spark, str(tmp_path)), "path", "size_bytes") == bag(
+        ("_d/e f/.hidden", 2), ("empty", 0), ("with_checksum", 3)
+    )

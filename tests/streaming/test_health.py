@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.plans.end_to_end import running_route
+from millrace.session import default_settings
 from millrace.sources.exports import stream_lines
 from millrace.sources.tables import stream_table
 from millrace.streaming.dedup import deduplicate
@@ -61,3 +62,15 @@ def test_the_uuids_in_a_streams_state_are_counted(spark, space, tmp_path):
     monitor = StreamMonitor(spark, space.table("health"))
     monitor.watch(query, source, progress)
     assert monitor.sample().first().remembered_uuids == 2
+
+
+def test_totals_cover_more_batches_than_spark_keeps_reports_of(spark, space, tmp_path):
+    for number in range(12):
+        source = land(tmp_path, f"{number}.json", "{}", "{}")
+    lines, progress = stream_lines(spark, source, files_per_batch=1), space.progress("p")
+    with default_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "5"}):
+        query = run_stream(lines, lambda batch: batch.rows.collect(), name="n", progress=progress)
+    monitor = StreamMonitor(spark, space.table("health"))
+    monitor.watch(query, source, progress)
+    for _ in range(2):
+        assert rows(monitor.sample(), "batch_count", "input_rows") == bag((12, 24))

@@ -8,6 +8,7 @@ from millrace.events import RAW_COLUMNS
 from millrace.reports.updates import flow_status
 from millrace.sources.tables import read_dataset, stream_table
 from millrace.streaming import dedup, totals
+from millrace.streaming.revisions import fold_revisions
 from tests.support import (
     NOON,
     add_parquet_file,
@@ -92,6 +93,11 @@ def test_late_events_correct_past_hours_without_counting_twice(spark, space, tmp
     add_raw_file(tmp_path, event("b"))
     assert run() == bag((NOON, 5, 2), (next_year, 1, 1))
 
+    fold_revisions(spark, name, totals.HOURLY_KEYS)
+    assert rows(spark.table(f"{name}_revisions"), "row_count", "revision") == bag((5, 2), (1, 0))
+    add_raw_file(tmp_path, event("d"))
+    assert run() == bag((NOON, 6, 3), (next_year, 1, 1))
+
 
 def test_a_late_entry_adds_to_a_flows_totals_but_keeps_its_newer_status(spark, space, tmp_path):
     def progress(entry_id, minute, status, written):

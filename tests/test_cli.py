@@ -23,11 +23,15 @@ def test_the_raw_table_is_loaded_and_its_jobs_follow(spark, space, tmp_path, run
     raw, progress = space.table("raw"), space.progress("raw")
     run("load-raw", source, raw, progress, "--once", "--files-per-batch", "0")
     assert raw in run("history", progress)
+    assert "append" in run("table-history", raw)
+    land(tmp_path, "_skipped.json", event("c"))
+    assert "_skipped.json" in run("audit", source, raw)
     assert "PARTITIONED BY (app, event_type)" in run("definition", raw)
 
     printed = run("upsert", raw, space.database, space.progress("clean"), "--pairs", "170698:x:y")
     assert "|x:y " in printed and "home_page_viewed" not in printed
 
+    run("compact-table", raw)
     run("compact-table", raw, space.table("compacted"))
     assert rows(spark.table(space.table("compacted"))) == rows(spark.table(raw))
 
@@ -44,7 +48,9 @@ def test_both_routes_run_from_files(spark, space, tmp_path, run):
     assert "clean_rows" in run("files-to-clean", source, space.database, space.progress("route"))
     assert spark.table(space.table("170698_home_page_viewed_events")).count() == 1
 
-    run("medallion", source, space.database, space.folder, "--pairs", "170698:home_page_viewed")
+    pairs = "--pairs", "170698:home_page_viewed"
+    run("medallion", source, space.database, space.folder, "--compact", *pairs)
+    run("rebuild", space.database, space.folder, "170698_home_page_viewed_silver", *pairs)
     assert spark.table(space.table("170698_home_page_viewed_silver")).count() == 2
     assert "170698_home_page_viewed_silver" in run("monitor", space.folder, space.database)
 

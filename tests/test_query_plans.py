@@ -68,5 +68,5 @@ def test_a_merge_thins_out_repeats_first_and_shuffles_each_side_once(plan):
 
     merged = plan(merge)
     assert re.search(r"WindowGroupLimit .* Partial", merged)
-    assert merged.count("Exchange hashpartitioning") == 2
-    assert scanned_columns(merged)[1] == {"uuid"}
+    assert merged.count("Exchange hashpartitioning(uuid") == 2
+    assert scanned_columns(merged)[1:] == [{"uuid"}, {"uuid"}]
