@@ -10,28 +10,42 @@ from pyspark.sql import functions as F
 
 from millrace.functions.binding import as_columns
 from millrace.functions.casts import number, seconds_between, utc_date, utc_time, whole_number
-from millrace.functions.json_text import json_fields
+from millrace.functions.json_text import json_boolean, json_fields
 from millrace.operators.joins import add_up, attach
 from millrace.sources.tables import read_dataset
 
 Reader = Callable[[Column], Column]
 
+CALLS = "AttemptsRawData"
+LEGS = "PbxBillingData"
+LEADS = "MailingInformation"
+
 # The ids in a call attempt, and the folder whose records each of them refers to.
 CALL_REFERENCES = {
     "campaign_id": "Campaign",
     "agent_id": "Users",
     "direction_id": "Info_CallDirection",
     "disposition_id": "Disposition",
-    "mailing_id": "MailingInformation",
+    "mailing_id": LEADS,
 }
 
 
+def as_text(text: Column) -> Column:
+    return text
+
+
+def answered(_: Column) -> Column:
+    """A call's ``answered`` flag. Only the line itself tells a boolean from a quoted word."""
+    return json_boolean(F.col("line"), "answered")
+
+
 def records(lines: DataFrame, folder: str, **fields: Reader) -> DataFrame:
     """The folder's lines as ``line_id`` and ``fields``, each read from its text by its function."""
     texts = lines.where(F.col("folder") == folder).select(
-        "line_id", as_columns(json_fields(F.col("line"), list(fields)))
+        "line_id", "line", as_columns(json_fields(F.col("line"), list(fields)))
     )
-    return texts.withColumns({name: read(F.col(name)) for name, read in fields.items()})
+    values = (read(F.col(name)).alias(name) for name, read in fields.items())
+    return texts.select("line_id", *values)
 
 
 def current_records(lines: DataFrame, folder: str, key: str, **fields: Reader) -> DataFrame:
@@ -52,14 +66,14 @@ def campaign_calls(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     """
     calls = current_records(
         lines,
-        "AttemptsRawData",
+        CALLS,
         "call_id",
         campaign_id=whole_number,
         started_at=utc_date,
         answered=lambda text: text == "true",
         talk_seconds=whole_number,
     )
-    legs = current_records(lines, "PbxBillingData", "leg_id", call_id=whole_number, cost=number)
+    legs = current_records(lines, LEGS, "leg_id", call_id=whole_number, cost=number)
     costs = legs.groupBy("call_id").agg(F.sum("cost").alias("cost"))
     days = (
         calls.join(costs, "call_id", "left")
@@ -106,7 +120,7 @@ def agent_status_time(lines: DataFrame, lookups: DataFrame) -> DataFrame:
 def dangling_references(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     """The ids that calls use but no export defines: the sign of a missing or outdated export."""
     ids = dict.fromkeys(CALL_REFERENCES, whole_number)
-    calls = current_records(lines, "AttemptsRawData", "call_id", **ids)
+    calls = current_records(lines, CALLS, "call_id", **ids)
     used = calls.unpivot([], list(ids), "field", "id").withColumn("call_count", F.lit(1))
     defined = (
         records(lines.unionByName(lookups), folder, **{field: whole_number}).select(
@@ -136,7 +150,7 @@ def dialer_unknown_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_name(
     rows: DataFrame, lookups: DataFrame, folder: str, key: str, field: str, alias: str
 ) -> DataFrame:
-    names = current_records(lookups, folder, key, **{field: lambda text: text})
+    names = current_records(lookups, folder, key, **{field: as_text})
     return attach(rows, names.withColumnRenamed(field, alias), [key])
 
 

@@ -1,6 +1,7 @@
 """DuckDB statements of the call-centre reports."""
 
 from millrace.functions.duckdb_sql import (
+    json_object,
     json_text,
     number,
     seconds_between,
@@ -94,3 +95,48 @@ DIALER_UNKNOWN_IDS = f"""
 {_unknown("disposition_id", "Disposition")} UNION ALL
 {_unknown("mailing_id", "MailingInformation")}
 """
+
+_ANSWERED = f"({json_object('line')} -> 'answered')::VARCHAR"
+_WHOLE_CALLS = _current(
+    "dialer_lines",
+    "AttemptsRawData",
+    "call_id",
+    *map(_id, ("mailing_id", "campaign_id", "agent_id", "disposition_id", "talk_seconds")),
+    f"{_text('started_at')} AS started_at",
+    f"CASE {_ANSWERED} WHEN 'true' THEN true WHEN 'false' THEN false END AS answered",
+)
+_LEADS = _current(
+    "dialer_lines", "MailingInformation", "mailing_id", f"{_text('user_id')} AS user_id"
+)
+_DISPOSITIONS = _current(
+    _LOOKUPS, "Disposition", "disposition_id", f"{_text('name')} AS disposition_name"
+)
+
+DIALER_CALLS_CLEAN = f"""
+SELECT call_id, mailing_id, campaign_id, agent_id, disposition_id,
+    {utc_time("started_at")} AS started_at, answered, talk_seconds,
+    campaign_name, agent_name, disposition_name, user_id,
+    coalesce(leg_count, 0) AS leg_count, coalesce(cost, 0) AS cost
+FROM ({_WHOLE_CALLS})
+LEFT JOIN ({_CAMPAIGNS}) USING (campaign_id)
+LEFT JOIN ({_AGENTS}) USING (agent_id)
+LEFT JOIN ({_DISPOSITIONS}) USING (disposition_id)
+LEFT JOIN ({_LEADS}) USING (mailing_id)
+LEFT JOIN (
+    SELECT call_id, count(*) AS leg_count, sum(cost) AS cost FROM ({_LEGS}) GROUP BY call_id
+) USING (call_id)
+"""
+
+DIALER_LEAD_OUTCOMES = f"""
+WITH leads AS (
+    SELECT mailing_id, user_id, count(call_id) AS call_count,
+        min({utc_time("started_at")}) FILTER (answered) AS reached_at
+    FROM ({_LEADS}) LEFT JOIN ({_WHOLE_CALLS}) USING (mailing_id)
+    GROUP BY 1, 2),
+used AS (
+    SELECT user_id AS account, uuid, {utc_time("event_time")} AS used_at
+    FROM raw_events WHERE user_id <> '' AND uuid NOTNULL)
+SELECT leads.*, count(DISTINCT uuid) AS events_after, min(used_at) AS returned_at
+FROM leads LEFT JOIN used ON account = user_id AND used_at > reached_at
+GROUP BY ALL
+"""

@@ -1,10 +1,12 @@
-"""Who the visitors are: which devices belong together, and who is likely to pay."""
+"""Who the visitors are: which devices belong together, who returns, and who is likely to pay."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.events import with_event_time
+from millrace.functions.campaign import entrance_uri, utm_tag
 from millrace.functions.casts import flag
 from millrace.operators.graph import connected_components
 from millrace.operators.joins import add_up, attach
@@ -58,6 +60,34 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     return attach(members.drop("accounts"), sizes, ["group_id"])
 
 
+def weekly_retention(raw: DataFrame) -> DataFrame:
+    """How many visitors are active in each week, by the week and source of their first event.
+
+    Weeks start on Monday. Of first events at the same time, the least source counts. Each visitor
+    is reduced to their first event and their set of weeks before the shuffle.
+    """
+    monday = F.date_sub("event_date", F.weekday("event_date"))
+    source = utm_tag(entrance_uri(F.col("user_properties")), "source")
+    first = F.struct("ts_event", source.alias("first_source"), monday.alias("cohort_week"))
+    cohort = ("cohort_week", "first_source")
+    return (
+        with_event_time(raw.where("uuid IS NOT NULL AND amplitude_id IS NOT NULL"))
+        .groupBy("amplitude_id")
+        .agg(F.min(first).alias("first"), F.collect_set(monday).alias("weeks"))
+        .select("first.*", F.explode("weeks").alias("week"))
+        .groupBy(*cohort, (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_number"))
+        .count()
+        .select(
+            *cohort,
+            "week_number",
+            # Every visitor of a cohort is active in its first week.
+            F.max("count").over(Window.partitionBy(*cohort)).alias("cohort_size"),
+            F.col("count").alias("active_visitors"),
+        )
+        .withColumn("retention_rate", F.col("active_visitors") / F.col("cohort_size"))
+    )
+
+
 def visitor_behaviour(raw: DataFrame) -> DataFrame:
     """One row per visitor: whether they pay, if known, and the ``features`` of their events."""
     steps = (F.count_if(F.col("event_type") == step) for step in JOURNEY)
@@ -98,6 +128,11 @@ def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(read_dataset(spark, data_dir, "raw_events"))
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly retention of the visitors in the data folder's raw events."""
+    return weekly_retention(read_dataset(spark, data_dir, "raw_events"))
+
+
 def paying_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of paying of every visitor in the data folder's raw events."""
     return paying_scores(read_dataset(spark, data_dir, "raw_events"))

@@ -1,4 +1,6 @@
-"""DuckDB statement of the visitors' identity groups."""
+"""DuckDB statements of the visitors' identity groups and retention."""
+
+from millrace.events_sql import CLEAN_PROJECTION
 
 VISITOR_IDENTITY_GROUPS = """
 WITH RECURSIVE links AS (
@@ -18,3 +20,19 @@ sizes AS (
     FROM members JOIN links USING (device_id) GROUP BY group_id)
 SELECT device_id, group_id, device_count, user_count FROM members JOIN sizes USING (group_id)
 """
+
+VISITOR_RETENTION = f"""
+WITH seen AS (
+    SELECT id_amplitude, ts_event, up_utm_source, date_trunc('week', ts_event)::DATE AS monday
+    FROM ({CLEAN_PROJECTION}) WHERE uuid NOTNULL AND ts_event NOTNULL AND id_amplitude NOTNULL),
+firsts AS (
+    SELECT DISTINCT ON (id_amplitude)
+        id_amplitude, monday AS cohort_week, up_utm_source AS first_source
+    FROM seen ORDER BY id_amplitude, ts_event, up_utm_source),
+sized AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort_week, first_source) AS cohort_size FROM firsts)
+SELECT cohort_week, first_source, ((monday - cohort_week) / 7)::INT AS week_number, cohort_size,
+    count(DISTINCT id_amplitude) AS active_visitors, active_visitors / cohort_size AS retention_rate
+FROM seen JOIN sized USING (id_amplitude)
+GROUP BY 1, 2, 3, 4
+"""

@@ -102,6 +102,16 @@ def land(folder: Path, name: str, *lines: dict | str) -> str:
     return str(folder)
 
 
+def dialer_frame(spark: SparkSession, *lines: tuple) -> DataFrame:
+    """Call-centre lines, each as its id, folder, record or text, and optionally file name."""
+
+    def row(line_id: int, folder: str, line: dict | str, file_name: str = "a.json") -> tuple:
+        return line_id, folder, file_name, line if isinstance(line, str) else json.dumps(line)
+
+    schema = "line_id bigint, folder string, file_name string, line string"
+    return local_rows(spark, [row(*line) for line in lines], schema)
+
+
 def entry(
     entry_id: str,
     minute: float,

@@ -3,13 +3,14 @@
 import pytest
 
 from millrace import events, events_sql
-from millrace.plans import clean, loads_sql, medallion, monitoring, quality, raw
+from millrace.plans import clean, dialer_calls, loads_sql, medallion, monitoring, quality, raw
 from millrace.reports import (
     calls,
     calls_sql,
     completeness,
     completeness_sql,
     data_quality,
+    leads,
     lineage,
     log_entries,
     raw_profile,
@@ -43,8 +44,10 @@ STATEMENTS = {
     completeness.compare_clean_routes: completeness_sql.COMPARE_CLEAN_ROUTES,
     data_quality.data_quality_latest_update: run_log_sql.DATA_QUALITY_LATEST_UPDATE,
     data_quality.data_quality_by_day: run_log_sql.DATA_QUALITY_BY_DAY,
+    dialer_calls.dialer_calls_clean: calls_sql.DIALER_CALLS_CLEAN,
     events.clean_projection: events_sql.CLEAN_PROJECTION,
     events.clean_source_ids: events_sql.CLEAN_SOURCE_IDS,
+    leads.dialer_lead_outcomes: calls_sql.DIALER_LEAD_OUTCOMES,
     lineage.lineage_latest_update: run_log_sql.LINEAGE_LATEST_UPDATE,
     lineage.lineage_changes: run_log_sql.LINEAGE_CHANGES,
     lineage.lineage_closure: run_log_sql.LINEAGE_CLOSURE,
@@ -82,6 +85,7 @@ STATEMENTS = {
     updates.update_summary: run_log_sql.UPDATE_SUMMARY,
     updates.failure_impact: run_log_sql.FAILURE_IMPACT,
     visitors.visitor_identity_groups: visitors_sql.VISITOR_IDENTITY_GROUPS,
+    visitors.visitor_retention: visitors_sql.VISITOR_RETENTION,
     volume.warehouse_volume: volume_sql.WAREHOUSE_VOLUME,
     volume.distinct_events_per_app: volume_sql.DISTINCT_EVENTS_PER_APP,
     volume.daily_volume_model: volume_sql.DAILY_VOLUME_MODEL,
