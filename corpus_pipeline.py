@@ -8,7 +8,7 @@ are treated is stated by the operator that each one calls.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import pii, queries, simhash, toxicity
+from millrace.llm import bpe, packing, pii, queries, simhash, toxicity
 from millrace.session import Scratch
 from millrace.sources.tables import read_dataset
 
@@ -30,8 +30,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of at most 2,048 tokens."""
-    return queries.packing_manifest(docs)
+    """Tokenize the texts, and give each piece, with its ids, a place in a training sequence."""
+    return packing.place_pieces(packing.cut_pieces(docs, bpe.ByteBpe.load()))
 
 
 STAGES = [
