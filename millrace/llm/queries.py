@@ -96,12 +96,8 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_manifest`` of all documents."""
-    return packing_manifest(read_dataset(spark, data_dir, "documents"))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    docs = read_dataset(spark, data_dir, "documents")
     pieces = packing.cut_pieces(docs, bpe.ByteBpe.load())
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

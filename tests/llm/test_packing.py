@@ -81,8 +81,8 @@ def test_a_dominant_length_is_placed_alike_in_any_layout(spark):
     assert gapless_fills(one) == best_fit_decreasing([row.length for row in one], 12)
 
 
-def test_no_documents_give_no_pieces(spark):
-    assert queries.packing_manifest(documents(spark, [])).isEmpty()
+def test_no_documents_give_no_pieces(spark, tokenizer):
+    assert packing.place_pieces(packing.cut_pieces(documents(spark, []), tokenizer)).isEmpty()
 
 
 @pytest.mark.parametrize("length", [None, 0, 9])

@@ -1,7 +1,6 @@
 """The corpus pipeline. Its insults and personal data are made up for the tests."""
 
 from random import Random
-from zlib import crc32
 
 import numpy as np
 
@@ -48,7 +47,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, library
     pieces = pack(spark, docs, folder).collect()
     assert sum(row.length for row in pieces) == sum(map(len, ids.values()))
     for row in pieces:
-        assert row.ids_crc32 == crc32(ids[row.doc_id][row.start : row.start + row.length])
+        assert row.ids == ids[row.doc_id][row.start : row.start + row.length].tobytes()
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
