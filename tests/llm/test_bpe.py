@@ -57,7 +57,9 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, tokenizer):
     long = "many words " * 50_000
     docs = documents(spark, [(1, "hi"), (1, "hi"), (None, None), (2, ""), (3, long)])
     decoded = bpe.decode(bpe.encode(with_clashing(docs, "ids", "content"), tokenizer), tokenizer)
-    assert rows(decoded, "doc_id", "text") == bag((1, "hi"), (1, "hi"), (None, ""), (2, ""), (3, long))
+    assert rows(decoded, "doc_id", "text") == bag(
+        (1, "hi"), (1, "hi"), (None, ""), (2, ""), (3, long)
+    )
     assert rows(decoded, "content") == {("content",): 5}
     assert "Exchange" not in final_plan(decoded)
     assert bpe.round_trip(documents(spark, []), tokenizer).isEmpty()

@@ -8,7 +8,7 @@ import pytest
 from millrace.llm import packing, queries
 from millrace.sources.tables import local_rows, read_dataset
 from tests.llm.support import documents, prose, with_clashing
-from tests.support import bag, rows, sample_data
+from tests.support import bag, sample_data
 
 
 def best_fit_decreasing(lengths, capacity):
@@ -58,9 +58,9 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 
 
 def test_odd_documents_are_cut_placed_and_assembled_without_loss(spark, tokenizer, library):
-    chance = Random(2)
+    long = prose(Random(2), 3000)
     exact = [(100 + count, " a" * count) for count in (14, 15, 16, 31)]
-    odd = [(1, "twice"), (1, "twice"), (None, "no id"), (2, None), (3, ""), (4, prose(chance, 3000))]
+    odd = [(1, "twice"), (1, "twice"), (None, "no id"), (2, None), (3, ""), (4, long)]
     docs = with_clashing(documents(spark, odd + exact), "piece", "length", "ids")
     placed = packing.place_pieces(packing.cut_pieces(docs, tokenizer, capacity=16), capacity=16)
 

@@ -1,6 +1,7 @@
 """Personal data. Every name, address and number here is made up for the tests."""
 
 import re
+from functools import partial
 from hashlib import sha256
 from itertools import product
 from random import Random
@@ -16,7 +17,7 @@ from millrace.llm.pii_patterns import KINDS, PATTERNS, pattern_spans
 from millrace.llm.span_tagger import Span, reconcile
 from millrace.sources.tables import local_rows, read_dataset
 from tests.llm.support import documents, prose, with_clashing
-from tests.support import bag, rows, sample_data
+from tests.support import rows, sample_data
 
 
 @pytest.fixture(scope="module")
@@ -90,8 +91,8 @@ def test_decoding_finds_the_best_of_all_paths(network):
     emissions = np.random.default_rng(5).normal(size=(5, 3, 40))
     emissions[:, 0, :10] += 6
     paths = list(product(range(3), repeat=5))
-    for row, found in enumerate(network.best_tags(emissions).T):
-        assert tuple(found) == max(paths, key=lambda p: path_score(network, emissions[:, :, row], p))
+    for own, found in zip(np.moveaxis(emissions, 2, 0), network.best_tags(emissions).T):
+        assert tuple(found) == max(paths, key=partial(path_score, network, own))
 
 
 def test_windows_views_are_united_and_the_strongest_reading_wins():

@@ -34,8 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, library
     final = [*clean, *odd, (305, "a letter to [EMAIL] again")]
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
     *filters, (_, pack) = corpus_pipeline.STAGES
-    stages = zip(filters, (clean + odd + copies + private, clean + odd + private, final), strict=True)
-    for (name, stage), expected in stages:
+    kept = (clean + odd + copies + private, clean + odd + private, final)
+    for (name, stage), expected in zip(filters, kept, strict=True):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         assert docs.schema == source.schema

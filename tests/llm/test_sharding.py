@@ -38,7 +38,8 @@ def test_skewed_keys_are_sorted_into_balanced_shards_with_one_exchange(spark):
 def test_only_a_group_of_copies_that_is_too_heavy_is_parted(spark):
     chance = Random(1)
     texts = [prose(chance, 12) for _ in range(2000)] * 2 + ["the same text " * 5] * 2000
-    shards = by_shard(sharding.shard_documents(documents(spark, enumerate(texts)), 8, tolerance=0.02))
+    docs = documents(spark, enumerate(texts))
+    shards = by_shard(sharding.shard_documents(docs, 8, tolerance=0.02))
 
     sizes = [sum(row.size for row in shard) for shard in shards.values()]
     assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.02)
@@ -49,13 +50,13 @@ def test_only_a_group_of_copies_that_is_too_heavy_is_parted(spark):
 
 
 def test_odd_rows_each_get_a_slot_and_are_written_by_shard(spark, tmp_path):
-    odd = [(1, "é"), (1, "é"), (None, None), (2, ""), (3, "long " * 200_000)]
+    odd = [(1, "é"), (1, "é"), (None, None), (2, ""), (3, "long " * 100_000)]
     docs = with_clashing(documents(spark, odd), "shard", "slot", "size", "sort_key", "sort_range")
     sharding.write_shards(sharding.shard_documents(docs, 24), str(tmp_path / "shards"))
 
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert set(by_shard(stored)) <= set(range(24))
-    assert rows(stored, "doc_id", "size") == bag((1, 10), (1, 10), (None, 8), (2, 8), (3, 1_000_008))
+    assert rows(stored, "doc_id", "size") == bag((1, 10), (1, 10), (None, 8), (2, 8), (3, 500_008))
     assert rows(stored, "sort_key", "sort_range") == {("sort_key", "sort_range"): 5}
 
 

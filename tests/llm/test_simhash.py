@@ -29,8 +29,8 @@ def brute_force_groups(docs, max_distance):
             united = groups[one] | groups[other]
             groups.update(dict.fromkeys(united, united))
     for (doc_id, _), own in zip(docs, prints):
-        ids = (doc[0] for doc, one in zip(docs, prints) if one in groups[own] and doc[0] is not None)
-        yield doc_id, own, min(ids, default=None)
+        ids = {other for (other, _), bits in zip(docs, prints) if bits in groups[own]}
+        yield doc_id, own, min(ids - {None}, default=None)
 
 
 @pytest.mark.parametrize(

@@ -74,8 +74,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths():
 
 
 def test_a_text_is_restored_alike_whatever_surrounds_it(model):
-    chance = Random(3)
-    texts = ["".join(chance.choices("aai 10!.$\n\x00é😀ﬁİ", k=chance.randrange(9))) for _ in range(300)]
+    chance, alphabet = Random(3), "aai 10!.$\n\x00é😀ﬁİ"
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(9))) for _ in range(300)]
     alone = [model.characters.restore(pa.array([text]))[0].as_py() for text in texts]
     assert model.characters.restore(pa.array(texts)).to_pylist() == alone
 
@@ -95,7 +95,8 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
 
     scores = dict(toxicity.score_toxicity(docs, model).select("doc_id", "score").collect())
     assert scores[1] == scores[2] and all(0 <= score <= 1 for score in scores.values())
-    assert rows(toxicity.drop_toxic(docs, model)) == bag(*((*row, "score", "restored") for row in clean))
+    unchanged = ((*row, "score", "restored") for row in clean)
+    assert rows(toxicity.drop_toxic(docs, model)) == bag(*unchanged)
 
 
 def test_without_labels_no_text_is_toxic(spark):

@@ -71,7 +71,8 @@ def test_neighbours_over_many_blocks_reach_their_recall_despite_a_hot_vector(spa
     points[::3] = points[0]
     vectors, asked = dict(enumerate(points.tolist())), range(0, 1500, 10)
     frame = embeddings(spark, vectors.items())
-    found = nearest_neighbours(frame.where("vec_id % 10 = 0"), frame, 5, block_numbers=2400).collect()
+    asking = frame.where("vec_id % 10 = 0")
+    found = nearest_neighbours(asking, frame, 5, block_numbers=2400).collect()
 
     expected = nearest(vectors, asked, 5)
     assert len(found) == len(expected) and recall(found, expected) > 0.95
@@ -93,12 +94,15 @@ def test_top_products_are_exact_with_many_ties_and_blocks(spark, slices):
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     frame = embeddings(spark, vectors.items())
-    found = top_inner_products(frame.where("vec_id < 90"), frame, 6, slices=slices, block_numbers=300)
+    asking = frame.where("vec_id < 90")
+    found = top_inner_products(asking, frame, 6, slices=slices, block_numbers=300)
     assert rows(found) == top_products(vectors, range(90), 6)
 
 
 def test_top_products_among_odd_vectors(spark):
-    usable = {1: [0.5, -0.01], 2: [0.0, 0.0], 3: [-1.0, 0.0], 4: [1e7 + 0.02, 3.0], 5: [1e7 + 0.05, 1.0]}
+    usable = {1: [0.5, -0.01], 2: [0.0, 0.0], 3: [-1.0, 0.0]}
+    # The product of these two is odd and too large for a double.
+    usable |= {4: [1e7 + 0.02, 3.0], 5: [1e7 + 0.05, 1.0]}
     odd = [*UNUSABLE, (6, [1e30, 1.0]), (1, [0.5, -0.01]), (3, [-1.0])]
     frame = with_clashing(embeddings(spark, [*usable.items(), *odd]), "score", "cutoff", "rank")
     for k in (2, 20):
