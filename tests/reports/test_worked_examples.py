@@ -42,7 +42,8 @@ def test_only_ids_of_current_calls_that_no_export_defines_are_unknown(spark):
         (3, CALLS, {"call_id": 2, "agent_id": None, "campaign_id": "06", "mailing_id": 2}),
         (4, LEADS, {"mailing_id": 1}),
     )
-    lookups = dialer_frame(spark, (1, "Users", {"agent_id": 6}), (2, "Campaign", '{"campaign_id":6'))
+    cut_off = '{"campaign_id":6'
+    lookups = dialer_frame(spark, (1, "Users", {"agent_id": 6}), (2, "Campaign", cut_off))
     assert rows(calls.dangling_references(lines, lookups)) == bag(
         ("campaign_id", 6, 2), ("mailing_id", 2, 1)
     )
@@ -66,8 +67,8 @@ def test_leads_of_one_account_each_count_the_events_strictly_after_their_call(sp
         *(call(5, 1, "09:00", False), call(6, 1, "10:00:10"), call(7, 1, "15:00")),
         *(call(8, 2, "11:00"), call(9, 3, "08:00", "true"), call(10, 4, "08:00")),
     )
-    events = [seen("tied", "10:00:10"), seen("a", "10:00:20"), seen("a", "12:00"), seen("b", "10:30")]
-    raw = raw_frame(spark, *events * 2, seen(None, "11:30"), seen("c", "13:00", user=""))
+    events = [seen("tied", "10:00:10"), seen("a", "10:00:20"), seen("a", "12:00")] * 2
+    raw = raw_frame(spark, *events, seen("b", "10:30"), seen(None, "11:30"), seen("c", "13:00", ""))
     assert rows(leads.lead_outcomes(lines, raw)) == bag(
         (1, "u", 3, at("10:00:10"), 2, at("10:00:20")),
         (2, "u", 1, at("11:00"), 1, at("12:00")),
@@ -127,7 +128,7 @@ def test_cohorts_start_on_monday_and_a_tied_first_event_takes_the_least_source(s
 
 def test_events_differ_by_their_values_and_not_by_their_number_of_copies(spark):
     raw = [*map(event, ["copies"] * 3 + ["empty", "extra", "a", None]), event("extra", app="5")]
-    stored = [("copies", None), ("empty", ""), ("extra", None), ("A", None), ("A", None), (None, "")]
+    stored = [("copies", None), ("empty", ""), ("extra", None), *[("A", None)] * 2, (None, "")]
     warehouse = local_rows(
         spark,
         [(uuid, "170698", "home_page_viewed", user) for uuid, user in stored],
