@@ -52,7 +52,9 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
     if "/" not in source:
         stored = layout.describe(spark, source)
         return read_named(spark, source, stored["location"], stored.get("partition_columns", ()))
-    root, shape = StoragePath(spark, source), layout.Layout.of(spark, source)
+    if (root := StoragePath(spark, source)).is_file():
+        return spark.read.parquet(source)
+    shape = layout.Layout.of(spark, source)
     with default_settings(spark, _PARTITIONS_AS_TEXT):
         if shape.compacted:
             folders = map(shape.folder, root.subfolders(len(_partition_columns(root))))
