@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return rows with the columns that they were given. How nulls, repeats and empty tables
-are treated is stated by the operator that each one calls.
+but the last return rows with the columns that they were given, whatever those are called. Every
+stage reads whole texts of any length, takes a null id like any other, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +14,35 @@ from millrace.sources.tables import read_dataset
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a model, trained on the folder's ``labels``, finds toxic."""
+    """Remove the documents that a model, trained on the folder's ``labels``, finds toxic.
+
+    Null and empty texts stay, and repeated rows share one fate.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group."""
+    """Keep the document with the least id of each SimHash group.
+
+    Null and wordless texts form one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every text. ``n_chars`` becomes the length of the new text."""
+    """Mask personal data in every text. ``n_chars`` becomes the length of the new text.
+
+    All rows stay. A null text stays null, and so does its length.
+    """
     redacted = pii.redact_pii(docs, pii.bootstrap_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts, and give each piece, with its ids, a place in a training sequence."""
+    """Tokenize the texts, and give each piece, with its ids, a place in a training sequence.
+
+    A null or empty text is one piece of one token. Every row is packed; other columns are dropped.
+    """
     return packing.place_pieces(packing.cut_pieces(docs, bpe.ByteBpe.load()))
 
 
