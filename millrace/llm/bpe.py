@@ -193,8 +193,9 @@ class ByteBpe:
 def encode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Replace ``text`` by ``ids``, its tokens; nothing is added, cut or padded.
 
-    A null or empty text has no ids. Every row, repeated or not, gives one row and keeps its other
-    columns, except one that is already called ``ids``.
+    A null or empty text has no ids, and a text of any length is encoded whole. Every row, repeated
+    or not, gives one row and keeps its other columns, except one that is already called ``ids``.
+    No rows give no rows.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:

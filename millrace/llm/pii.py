@@ -71,7 +71,7 @@ def find_pii(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     pattern is listed; the tagger's spans are added where they overlap none of those.
 
     A null or empty text has no spans, and a text of any length is read whole. Every row, repeated
-    or not, keeps its other columns, except one that is already called ``spans``.
+    or not, keeps its other columns, except one that is already called ``spans``. No rows give none.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:

@@ -42,7 +42,8 @@ def shard_documents(
 
     Documents are ordered by a hash of their text, which mixes the sources, and then by a hash of
     their id. Equal texts are therefore neighbours, and are parted only where the balance needs it.
-    A null text has no bytes, and a null id is an id like any other.
+    A null text has no bytes, and a null id is an id like any other. A very long text is never cut,
+    so it may leave its shard uneven. No rows give no rows.
     """
     size = F.zeroifnull(F.octet_length("text")).cast("long") + ROW_OVERHEAD_BYTES
     key = (F.xxhash64("text"), F.xxhash64("doc_id"))

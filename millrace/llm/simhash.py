@@ -38,6 +38,7 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits.
     ``component_id`` is the least id that chains of links reach, the document's own included.
+    A text of any length is fingerprinted whole.
 
     A null or wordless text has fingerprint zero and is linked like any other. Repeated rows and
     ids each give a row. A row without an id still links others; its ``component_id`` is null only

@@ -85,7 +85,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     """Add the column ``name``, from 0 to 1, which depends on the whole ``text`` and nothing else.
 
     A null or empty text scores like any text without telling words. Every row, repeated or not,
-    keeps its other columns; one that is already called ``name`` is replaced.
+    keeps its other columns; one that is already called ``name`` is replaced. No rows give no rows.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -95,7 +95,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged."""
+    """The rows that ``score_toxicity`` puts below ``threshold``, with all columns unchanged."""
     score = spare_name(docs, "score")
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
 

@@ -79,7 +79,7 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path, and is scored as such. A URL of
     any length is read whole. Every row, repeated or not, keeps its other columns; the new ones
-    replace any of the same names.
+    replace any of the same names. No rows give no rows.
     """
     host, path = F.col("host"), F.col("path")
     by_length = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
