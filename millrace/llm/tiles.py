@@ -46,12 +46,12 @@ def every_block(blocks: Column | int) -> Column:
 def in_tiles(
     queries: DataFrame,
     rows: DataFrame,
-    query_blocks: int,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: str,
 ) -> DataFrame:
     """Run ``work`` on each block of queries together with each ``block`` of rows that they name.
 
+    Both sides say into how many ``query_blocks`` a block's queries are dealt; its rows go to each.
     ``work`` gets the queries, and the rows in order of id, and gives ``query_id, vec_id, score``.
     """
 
@@ -60,9 +60,9 @@ def in_tiles(
             return pa.table({})
         return work(asking, offered.sort_by("vec_id"))
 
-    tile = ("block", "query_block")
-    queries = queries.withColumn("query_block", block_of("query_id", query_blocks))
-    rows = rows.withColumn("query_block", every_block(query_blocks))
+    tile, count = ("block", "query_block"), F.col("query_blocks")
+    queries = queries.withColumn("query_block", block_of("query_id", count)).drop("query_blocks")
+    rows = rows.withColumn("query_block", every_block(count)).drop("query_blocks")
     tiles = queries.groupBy(*tile).cogroup(rows.groupBy(*tile))
     return tiles.applyInArrow(run, f"query_id long, vec_id long, score {score_type}")
 

@@ -62,14 +62,15 @@ def top_inner_products(
         (row_count, row_width), (query_count, query_width) = map(tiles.shape_of, (rows, queries))
         width = max(row_width, query_width)
         blocks = max(_LEAST_BLOCKS, row_count * width // block_numbers + 1)
-        query_blocks = query_count * width // block_numbers + 1
+        query_blocks = F.lit(query_count * width // block_numbers + 1)
+        rows, queries = (side.withColumn("query_blocks", query_blocks) for side in (rows, queries))
         rows = rows.withColumn("block", tiles.block_of("vec_id", blocks))
-        queries = queries.toDF("query_id", "embedding")
+        queries = queries.withColumnRenamed("vec_id", "query_id")
 
         def best_by(phase: Callable[..., _Picked], asking: DataFrame) -> DataFrame:
             sent = asking.withColumn("block", tiles.every_block(blocks))
             work = partial(_run_phase, phase, k, width, slices)
-            found = tiles.in_tiles(sent, rows, query_blocks, work, "long")
+            found = tiles.in_tiles(sent, rows, work, "long")
             return tiles.ranked(found, F.desc("score"), k)
 
         heads = best_by(partial(_list_heads, k), queries)
