@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import attach, broadcast_if_few
+from millrace.session import materialize
+
 TURNS_PER_ROW = 1024
 
 _SIDES = ("chosen", "rejected")
@@ -41,17 +44,10 @@ def format_preferences(
 
     A null role or text is empty. Rows with a null ``conv_id`` or ``turn`` have no place in any pair
     and are left out. Of several rows for one turn, the least role and text count. Equal sides give
-    empty completions, and a missing side is an empty conversation. Other columns are ignored; no
-    rows give no rows.
+    empty completions, and a missing side is an empty conversation. No text is shortened. Other
+    columns are ignored; no rows give no rows.
     """
-    turns = _side_by_side(chosen, rejected)
-    turns = turns.withColumn("part", F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0)))
-    forks = turns.where("differs").groupBy("conv_id").agg(F.min("turn").alias("fork"))
-    # A first part holds its pair's fork or lies wholly before it, so it needs no join.
-    first = _gathered(turns.where(F.col("turn") < turns_per_row))
-    later = _gathered(turns.where(F.col("turn") >= turns_per_row)).drop("fork")
-    parts = first.unionByName(later.join(forks, "conv_id", "left"))
-
+    parts = _parts(chosen, rejected, turns_per_row)
     shared = F.filter("turns", lambda one: F.ifnull(one.turn < F.col("fork"), F.lit(True)))
     forked = F.filter("turns", lambda one: one.turn >= F.col("fork"))
     texts = {
@@ -69,6 +65,23 @@ def format_preferences(
     return pairs.withColumn("trainable", F.least(*(F.size(f"{side}_mask") for side in _SIDES)) > 0)
 
 
+def _parts(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) -> DataFrame:
+    """Each ``part`` of each pair with its ``turns``, and the ``fork`` that parts its sides."""
+    part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
+    turns = _side_by_side(chosen, rejected).withColumn("part", part)
+    is_later = F.col("turn") >= turns_per_row
+    # A first part holds its pair's fork or lies wholly before it, so it needs nothing else.
+    first = _gathered(turns.where(~is_later))
+    long = materialize(turns.where(is_later).select("conv_id").distinct())
+    if long.isEmpty():
+        return first
+    long = broadcast_if_few(long)
+    whole = _side_by_side(*(side.join(long, "conv_id", "semi") for side in (chosen, rejected)))
+    forks = whole.where("differs").groupBy("conv_id").agg(F.min("turn").alias("fork"))
+    later = _gathered(turns.where(is_later)).drop("fork")
+    return first.unionByName(attach(later, forks, ["conv_id"]))
+
+
 def _side_by_side(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """One row per conversation and turn; a ``rejected`` message is kept if it ``differs``."""
     message = F.struct(*(F.ifnull(name, F.lit("")).alias(name) for name in ("role", "text")))
