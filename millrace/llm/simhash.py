@@ -59,15 +59,15 @@ def drop_near_duplicates(
     The least id stays, and a null id only if the group has no other. Among rows with the same id
     the content decides, so the choice does not depend on their order.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")
-    )
-    prints = docs.select(identity.alias("identity"), "text")
+    # One plain key lets the thinning of repeats and the join share one shuffle of the texts.
+    identity = F.concat_ws("/", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
+    priority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", identity.alias("identity"))
+    prints = docs.select(priority.alias("priority"), "text")
     key, copy = spare_name(docs, "identity"), spare_name(docs, "copy")
     with Scratch() as scratch:
         prints = scratch.save(_fingerprinted(prints, shingle_words))
-        leaders = _leaders(prints, F.col("identity"), max_distance)
-    staying = leaders.select(F.col("leader").alias(key)).distinct()
+        leaders = _leaders(prints, F.col("priority"), max_distance)
+    staying = leaders.select(F.col("leader.identity").alias(key)).distinct()
     others = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
     return (
         docs.withColumn(key, identity)

@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from millrace.llm import queries, simhash
-from millrace.session import Scratch
+from millrace.session import Scratch, default_settings
 from millrace.sources.tables import local_rows, read_dataset
 from tests.llm.support import documents, prose, with_clashing
 from tests.support import bag, final_plan, rows, sample_data
@@ -77,12 +77,14 @@ def test_chains_of_edits_and_odd_rows_are_grouped_as_by_brute_force(spark):
     assert len({group for _, _, group in found}) < len({bits for _, bits, _ in found}) / 2
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays_after_one_shuffle_of_each_side(spark):
     docs = [(2, "same text"), (1, "SAME text"), (None, "same text"), (1, "another"), (1, "another")]
     docs += [(None, "no id"), (None, "No id"), (7, None), (6, "")]
     frame = with_clashing(documents(spark, docs), "identity", "copy", "fingerprint")
     kept = simhash.drop_near_duplicates(frame)
     assert kept.columns == frame.columns
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(kept).count("Exchange hashpartitioning") == 2
     found = rows(kept)
     assert found <= rows(frame)
     assert bag(*((row[0], row[1].lower()) for row in found.elements())) == bag(
