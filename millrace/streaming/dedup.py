@@ -1,7 +1,7 @@
 """Removing repeated events from a stream, for ever or within a horizon."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.functions.casts import utc_time
 from millrace.operators.append import regroup
@@ -52,6 +53,28 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.where(is_first_in_chunk.asNondeterministic()(*keys)).dropDuplicates(keys)
 
 
+def copies_and_first_sightings(keys: DataFrame) -> DataFrame:
+    """Count the rows of the stream ``keys`` and tell the new ones, in one reading of it.
+
+    Each different row comes once with ``is_first`` set, however late it is repeated. It also comes
+    with ``is_first`` unset, in one or more tallies whose ``copies`` add up to its number of rows.
+    Tallies are taken before the shuffle, so a much repeated row overloads no task.
+    """
+    names = keys.columns
+
+    def tally(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            groups = pa.table(chunk).group_by(names, use_threads=False)
+            counts = groups.aggregate([([], "count_all")]).rename_columns([*names, "copies"])
+            yield from counts.to_batches()
+
+    schema = StructType([*keys.schema, StructField("copies", LongType())])
+    # The state needs this shuffle in any case. Stated here, it is shared by both halves.
+    tallies = keys.mapInArrow(tally, schema).repartition(*names)
+    firsts = tallies.dropDuplicates(names).withColumn("is_first", F.lit(True))
+    return tallies.withColumn("is_first", F.lit(False)).unionByName(firsts)
+
+
 def deduplicate(
     events: DataFrame, table: str, progress: str, *, every: str | None = UNTIL_DRAINED
 ) -> StreamingQuery:

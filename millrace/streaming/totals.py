@@ -10,7 +10,7 @@ from millrace.functions.casts import start_of_hour, utc_time
 from millrace.reports.updates import flow_status
 from millrace.sources.tables import dataset_path, stream_table
 from millrace.sources.workspace import Workspace
-from millrace.streaming.dedup import first_sightings
+from millrace.streaming.dedup import copies_and_first_sightings
 from millrace.streaming.revisions import newest_revisions, revised, revisions_table
 from millrace.streaming.runner import UNTIL_DRAINED, append_stateful_stream
 
@@ -54,14 +54,13 @@ def hourly_counts(raw: DataFrame) -> DataFrame:
         .dropna(subset=["time"])
         .select(hour, "app", "event_type", "uuid")
     )
-    firsts = first_sightings(events.dropna(subset=["uuid"]), events.columns)
+    is_first = F.col("is_first")
     return (
-        events.withColumn("is_first", F.lit(False))
-        .unionByName(firsts.withColumn("is_first", F.lit(True)))
+        copies_and_first_sightings(events)
         .groupBy(*HOURLY_KEYS)
         .agg(
-            F.count_if(~F.col("is_first")).alias("row_count"),
-            F.count_if("is_first").alias("event_count"),
+            F.sum(F.when(~is_first, F.col("copies"))).alias("row_count"),
+            F.count(F.when(is_first, F.col("uuid"))).alias("event_count"),
         )
     )
 

@@ -99,6 +99,18 @@ def test_late_events_correct_past_hours_without_counting_twice(spark, space, tmp
     assert run() == bag((NOON, 6, 3), (next_year, 1, 1))
 
 
+def test_hourly_counts_read_each_row_once_and_thin_out_a_hot_uuid(spark, space, tmp_path):
+    events = [*[event("hot")] * 5000, event("rare"), event(None), event(None, app=None)]
+    counts = totals.hourly_counts(stream_table(spark, add_raw_file(tmp_path, *events)))
+    name = space.table("hours")
+    report = totals.keep_current(counts, totals.HOURLY_KEYS, name, space.progress("p")).lastProgress
+
+    assert rows(spark.table(name), "row_count", "event_count") == bag((5002, 2), (1, 0))
+    assert report.numInputRows == len(events)
+    (seen,) = (state for state in report.stateOperators if state.operatorName == "dedupe")
+    assert seen.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_late_entry_adds_to_a_flows_totals_but_keeps_its_newer_status(spark, space, tmp_path):
     def progress(entry_id, minute, status, written):
         details = {"status": status, "metrics": {"num_output_rows": written}}
