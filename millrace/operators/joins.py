@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_HOT_KEYS = 10_000
 
 # A block of a Bloom filter is eight 64-bit words. With 32 keys in it, about one other key in a
 # thousand passes. The largest filter has 256 MB, and keeps that rate up to 130 million keys.
@@ -59,6 +60,22 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_group_summary(
+    rows: DataFrame, summary: DataFrame, key: str, hot_keys: int = MAX_HOT_KEYS
+) -> DataFrame:
+    """Give each row the ``summary`` of its group, however large a share of the rows that has.
+
+    ``summary`` is narrow and materialized, with one row for each ``key`` and the ``count`` of its
+    rows. Fewer than ``hot_keys`` groups can each exceed one ``hot_keys``-th of all rows. Their
+    summaries are broadcast, and only the other groups are shuffled. A null key matches nothing.
+    """
+    (total,) = summary.agg(F.zeroifnull(F.sum("count"))).first()
+    is_hot = F.col("count") > total // hot_keys
+    hot, others = (summary.where(side).drop("count") for side in (is_hot, ~is_hot))
+    remaining = rows.join(F.broadcast(hot), key, "anti")
+    return rows.join(F.broadcast(hot), key).unionByName(remaining.join(others, key))
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of ``parts``, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import joins
 from millrace.operators.insert_only import missing_rows, one_per_key
-from millrace.operators.joins import add_up, attach, broadcast_if_few, sift
+from millrace.operators.joins import add_up, attach, broadcast_if_few, join_group_summary, sift
 from millrace.operators.ordering import with_previous
 from millrace.session import default_settings
 from millrace.sources.tables import local_rows
@@ -83,3 +83,14 @@ def test_with_previous_equals_a_lag_over_whole_groups(spark, slice_width):
     lag = F.lag("value").over(Window.partitionBy("key").orderBy("time"))
     sliced = with_previous(frame, "value", by=["key"], order=["time"], slices=slices)
     assert rows(sliced) == rows(frame.withColumn("previous", lag))
+
+
+@pytest.mark.parametrize("size", [0, 3000])
+def test_the_rows_of_a_hot_group_get_its_summary_in_the_tasks_that_read_them(spark, size):
+    keyed = spark.range(size, numPartitions=5).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    summary = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("count"))
+    with default_settings(spark, NO_AUTOMATIC_BROADCAST):
+        joined = join_group_summary(keyed, summary, "key", hot_keys=10)
+        found = joined.select("id", "first", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(n, n if n % 3 else 0) for n in range(size)]
+    assert len({row.task for row in found if row.first == 0}) == min(size, 5)
