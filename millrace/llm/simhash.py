@@ -17,7 +17,7 @@ from millrace.functions.binding import constant
 from millrace.functions.names import quoted
 from millrace.llm.frames import spare_name, text_or_empty, with_computed
 from millrace.operators.graph import connected_components
-from millrace.operators.joins import attach, broadcast_if_few, stack
+from millrace.operators.joins import broadcast_if_few, join_group_summary, stack
 from millrace.session import Scratch, materialize
 
 SHINGLE_WORDS = 3
@@ -46,7 +46,7 @@ def near_duplicate_groups(
     """
     prints = materialize(_fingerprinted(docs.select("doc_id", "text"), shingle_words))
     leaders = _leaders(prints, F.col("doc_id"), max_distance)
-    return prints.join(leaders, "fingerprint").select(
+    return join_group_summary(prints, leaders, "fingerprint").select(
         "doc_id", "fingerprint", F.col("leader").alias("component_id")
     )
 
@@ -135,12 +135,14 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, name: Column, max_distance: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with its ``leader``: the least ``name`` in its group.
+    """Each distinct ``fingerprint``, its ``count`` of rows, and its group's least ``name``.
 
-    Copies become one node before the search, so their number costs nothing.
+    That name is the ``leader``. Copies become one node before the search, so their number costs
+    nothing.
     """
+    count = F.count("*").alias("count")
     with Scratch() as scratch:
-        nodes = prints.groupBy("fingerprint").agg(F.min(name).alias("name"))
+        nodes = prints.groupBy("fingerprint").agg(F.min(name).alias("name"), count.alias("copies"))
         nodes = scratch.save(nodes.hint("rebalance"))
         links = scratch.save(hamming_links(nodes, max_distance, scratch))
         shares = links.repartition(links.count() // _LINKS_PER_TASK + 1)
@@ -148,8 +150,9 @@ def _leaders(prints: DataFrame, name: Column, max_distance: int) -> DataFrame:
         roots = broadcast_if_few(roots.toDF("fingerprint", "root"))
         rooted = nodes.join(roots, "fingerprint", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-        leaders = rooted.groupBy("root").agg(F.min("name").alias("leader"))
-        return materialize(attach(rooted, leaders, ["root"]).select("fingerprint", "leader"))
+        leaders = scratch.save(rooted.groupBy("root").agg(F.min("name").alias("leader"), count))
+        led = join_group_summary(rooted, leaders, "root")
+        return materialize(led.selectExpr("fingerprint", "copies AS count", "leader"))
 
 
 def _file_by_segment(
