@@ -6,10 +6,11 @@ import pytest
 from millrace.llm import queries
 from millrace.llm.kd_tree import KdTree, PointIndex
 from millrace.llm.neighbours import chi_square_quantile, nearest_neighbours
+from millrace.llm.queries_sql import TOP_SCORING_EMBEDDINGS
 from millrace.llm.top_k import top_inner_products
 from millrace.sources.tables import read_dataset
 from tests.llm.support import embeddings, with_clashing
-from tests.support import bag, rows, sample_data
+from tests.support import assert_matches_sql, bag, rows, sample_data
 
 UNUSABLE = [
     (None, [1.0, 1.0]),
@@ -123,3 +124,9 @@ def test_searches_of_the_sample_agree_with_brute_force(spark):
     assert recall(found, nearest(vectors, [n for n in vectors if n % 100 == 0], 10)) > 0.95
     expected = top_products(vectors, [n for n in vectors if n % 20 == 0], 20)
     assert rows(queries.top_scoring_embeddings(spark, folder)) == expected
+
+
+def test_top_scoring_embeddings_match_their_statement(spark):
+    folder = sample_data("sf0.01")
+    found = queries.top_scoring_embeddings(spark, folder)
+    assert_matches_sql(found, folder, TOP_SCORING_EMBEDDINGS)
