@@ -48,6 +48,9 @@ _FRAGILE_NUMBER = r"""(?x) [:,\[\ \t\r\n] [-0123456789] \d*+ (?:
     | \. (?: \d+0 | 000\d+ | \d{9,} )    # a padded, tiny or long fraction
 ) \s* [,}\]]"""
 
+# How a value that the parser has respelled begins: as a zero, a fraction, infinity or a nested one.
+_PERHAPS_RESPELLED = r'^(?:0$|-?\d+\.|"?-?Infinity|[\[{])'
+
 # Everything up to the next number that is no plain integer, and that number.
 _NEXT_FRACTION = rf"""(?x)
     \G ( (?: "{STRING_CONTENT}" | [^"\d-]++ | (?:-[1-9]|\d)\d*+(?![.eE]) )*+ )
@@ -77,8 +80,17 @@ def json_fields(text: Column, names: Sequence[str]) -> Column:
 
 
 def json_field(text: Column, name: str) -> Column:
-    """One top-level field as text; null if it is missing or null, or the JSON is broken."""
-    return json_fields(text, [name])[name]
+    """One top-level field as text; null if it is missing or null, or the JSON is broken.
+
+    Most values show that they are as written, and then the rest of the text need not be searched.
+    """
+
+    def exactly(value: Column) -> Column:
+        in_doubt = value.isNotNull() & value.rlike(_PERHAPS_RESPELLED) & _is_fragile(text)
+        reread = _parse_object(_with_quoted_values(text), all_text([name]))[name]
+        return F.when(in_doubt, reread).otherwise(value)
+
+    return let(_parse_object(text, all_text([name]))[name], exactly)
 
 
 def json_map(text: Column) -> Column:
@@ -113,6 +125,16 @@ def as_written(text: Column) -> Column:
     Nearly every text is returned as it is. The few that the parser would respell are rewritten so
     that all top-level values are strings, which it leaves alone.
     """
+    return F.when(_is_fragile(text), _with_quoted_values(text)).otherwise(text)
+
+
+def _is_fragile(text: Column) -> Column:
+    """Whether the parser might respell anything in ``text``."""
+    return F.contains(text.cast("binary"), F.lit(_WIDE_LEAD_BYTE)) | text.rlike(_FRAGILE_NUMBER)
+
+
+def _with_quoted_values(text: Column) -> Column:
+    """The object with each top-level value as a string that holds its spelling."""
     tagged = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_TAG}$2"')
     tagged = F.regexp_replace(tagged, _WIDE, f"{_WIDE_TAG}$0")
     strings = F.transform_values(
@@ -120,9 +142,7 @@ def as_written(text: Column) -> Column:
         lambda _, value: F.regexp_replace(value, f'"?{_NUMBER_TAG}([^"]*)"?', "$1"),
     )
     # With one backslash less, the escapes of a wide character are decoded by the next parse.
-    rewritten = F.regexp_replace(F.to_json(strings), rf"{_WIDE_TAG}(?:\\(\\u....)\\)?", "$1")
-    has_wide = F.contains(text.cast("binary"), F.lit(_WIDE_LEAD_BYTE))
-    return F.when(has_wide | text.rlike(_FRAGILE_NUMBER), rewritten).otherwise(text)
+    return F.regexp_replace(F.to_json(strings), rf"{_WIDE_TAG}(?:\\(\\u....)\\)?", "$1")
 
 
 def _parse_object(text: Column, data_type: DataType) -> Column:

@@ -56,7 +56,7 @@ def test_only_one_complete_object_is_an_object(spark):
 
 def test_numbers_and_booleans_keep_their_literal(spark):
     literals = "7 -0 1.0 1.50 1e3 -2E+2 0.0001 12345678.5 0.1234567890123456789 true".split()
-    literals.append("9" * 40)
+    literals += ["9" * 40, "0", "-0.0", "0e0", "1e999", "-1E999", "1e-999"]
     texts = [f'{{"before":"1.50,\\"","a": {literal} }}' for literal in literals]
     assert evaluate(spark, texts, field_a) == literals
 
