@@ -32,6 +32,14 @@ def sift(
     It goes before an exact join. The keys are broadcast as a split-block Bloom filter, whose size
     is bounded: beyond the bound it only lets more of the other rows through.
     """
+    passing, _ = sift_apart(rows, wanted, keys, wanted_count)
+    return passing
+
+
+def sift_apart(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that pass ``sift``, and all the others, of which none has a wanted key."""
     wanted_count = wanted.count() if wanted_count is None else wanted_count
     blocks = min(wanted_count // _KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
     block, bits = F.pmod(F.hash(*keys), F.lit(blocks)), F.xxhash64(*keys)
@@ -42,11 +50,9 @@ def sift(
     hashed = wanted.select(block.alias("_block"), bits.alias("_bits"))
     words = hashed.groupBy("_block").agg(*(F.bit_or(masks[word]).alias(word) for word in masks))
     all_set = [F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items()]
-    return (
-        rows.withColumn("_bits", bits)
-        .join(F.broadcast(words), [block == F.col("_block"), *all_set], "semi")
-        .drop("_bits")
-    )
+    rows, passes = rows.withColumn("_bits", bits), [block == F.col("_block"), *all_set]
+    passing, others = (rows.join(F.broadcast(words), passes, how) for how in ("semi", "anti"))
+    return passing.drop("_bits"), others.drop("_bits")
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

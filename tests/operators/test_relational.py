@@ -11,7 +11,7 @@ from millrace.operators.joins import add_up, attach, broadcast_if_few, join_grou
 from millrace.operators.ordering import with_previous
 from millrace.session import default_settings
 from millrace.sources.tables import local_rows
-from tests.support import bag, final_plan, rows
+from tests.support import bag, final_plan, rows, shuffled_rows
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -51,6 +51,18 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, monkeypatch, size, b
         assert ("Broadcast" in final_plan(joined)) == broadcast
 
 
+@pytest.mark.parametrize(("wanted_rows", "most_blocks"), [(0, 100), (1000, 100), (1000, 1)])
+def test_sifting_apart_loses_no_row_even_if_the_filter_is_empty_or_overfull(
+    spark, monkeypatch, wanted_rows, most_blocks
+):
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", most_blocks)
+    frame, wanted = spark.range(5000).selectExpr("nullif(id, 4999) AS id"), spark.range(wanted_rows)
+    passing, others = joins.sift_apart(frame.withColumn("load", F.rand(1)), wanted, ["id"])
+    assert rows(passing, "id") + rows(others, "id") == rows(frame)
+    assert rows(wanted) <= rows(passing, "id")
+    assert shuffled_rows(passing.union(others), "load") == 0
+
+
 def test_attach_matches_nulls_and_lets_spark_split_a_hot_key(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
     frame = spark.range(0, 30_000, numPartitions=8).select(key, F.sha1(F.hex("id")).alias("text"))

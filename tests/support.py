@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.events import RAW_COLUMNS
+from millrace.session import default_settings
 from millrace.sources.tables import local_rows
 from millrace.streaming.run_log import RUN_LOG_SCHEMA
 from millrace.streaming.runner import Batch
@@ -165,3 +166,17 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan with which ``frame`` was run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame: DataFrame, field: str) -> int:
+    """How many rows that carry ``field``, at any depth, are shuffled in computing ``frame``."""
+    with default_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    total, steps = 0, [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += map(step.children().apply, range(step.children().size()))
+        if step.nodeName() == "Exchange" and f'"name":"{field}"' in step.schema().json():
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+    return total
