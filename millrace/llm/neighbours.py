@@ -19,13 +19,13 @@ from millrace.functions.binding import constant
 from millrace.llm import tiles
 from millrace.llm.frames import bounded_sample, with_computed
 from millrace.llm.kd_tree import KdTree, PointIndex, squared_lengths
-from millrace.operators.joins import broadcast_if_few
 from millrace.session import Scratch, materialize
 
 PROJECTIONS = 12
 CONFIDENCE = 0.98
 SAMPLE_ROWS = 100_000
 
+_FOUND = "query_id long, vec_id long, score double"
 _SAMPLE_ROWS_PER_CELL = 8
 _LEAST_CELLS = 8
 _VERIFIED_AT_ONCE = 512
@@ -95,8 +95,11 @@ def nearest_neighbours(
         def block(split: Column) -> Column:
             return split * cells + F.col("cell")
 
+        def visit(visits: DataFrame) -> DataFrame:
+            work = partial(_search_block, search)
+            return tiles.in_tiles(visits, rows, work, _FOUND, block_rows, scratch)
+
         rows = rows.withColumn("block", block(tiles.block_of("vec_id", splits)))
-        visit = partial(_visit, rows, search, block_rows, scratch)
         at_home = _with_cell(queries.toDF("query_id", "embedding"), search, top)
         at_home = at_home.withColumn("block", block(tiles.block_of("query_id", splits)))
         first = scratch.save(visit(at_home.withColumn("bound", F.lit(np.inf))))
@@ -171,16 +174,6 @@ def _cells_in_reach(search: _Search, top: KdTree) -> Column:
     return cells("embedding", "bound")
 
 
-def _visit(
-    rows: DataFrame, search: _Search, block_rows: int, scratch: Scratch, visits: DataFrame
-) -> DataFrame:
-    """Search each ``block`` for the queries that visit it; one without visits is not shuffled."""
-    needed = F.ceil(F.count("*") / block_rows).alias("query_blocks")
-    loads = broadcast_if_few(scratch.save(visits.groupBy("block").agg(needed)))
-    visits, rows = (side.join(loads, "block") for side in (visits, rows))
-    return tiles.in_tiles(visits, rows, partial(_search_block, search), "double")
-
-
 def _search_block(search: _Search, queries: pa.Table, rows: pa.Table) -> pa.Table:
     """For each query, the nearest rows of one block that are no farther than its ``bound``."""
     ids = rows["vec_id"].to_numpy()

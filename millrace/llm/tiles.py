@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.ragged import Ragged, places
+from millrace.operators.joins import broadcast_if_few
+from millrace.session import Scratch
 
 # A block of rows or of queries holds about this many numbers: 32 MB as doubles.
 BLOCK_NUMBERS = 2**22
@@ -44,15 +46,17 @@ def every_block(blocks: Column | int) -> Column:
 
 
 def in_tiles(
-    queries: DataFrame,
+    visits: DataFrame,
     rows: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    score_type: str,
+    schema: str,
+    block_rows: int,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Run ``work`` on each block of queries together with each ``block`` of rows that they name.
+    """Run ``work`` on each ``block`` of rows together with the queries that visit it.
 
-    Both sides say into how many ``query_blocks`` a block's queries are dealt; its rows go to each.
-    ``work`` gets the queries, and the rows in order of id, and gives ``query_id, vec_id, score``.
+    ``work`` gets about ``block_rows`` queries at a time and the rows in order of id, and gives a
+    table of ``schema``. A block without visits is not shuffled. The result reads from ``scratch``.
     """
 
     def run(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -60,11 +64,13 @@ def in_tiles(
             return pa.table({})
         return work(asking, offered.sort_by("vec_id"))
 
+    needed = F.ceil(F.count("*") / block_rows).alias("query_blocks")
+    loads = broadcast_if_few(scratch.save(visits.groupBy("block").agg(needed)))
+    visits, rows = (side.join(loads, "block") for side in (visits, rows))
     tile, count = ("block", "query_block"), F.col("query_blocks")
-    queries = queries.withColumn("query_block", block_of("query_id", count)).drop("query_blocks")
+    visits = visits.withColumn("query_block", block_of("query_id", count)).drop("query_blocks")
     rows = rows.withColumn("query_block", every_block(count)).drop("query_blocks")
-    tiles = queries.groupBy(*tile).cogroup(rows.groupBy(*tile))
-    return tiles.applyInArrow(run, f"query_id long, vec_id long, score {score_type}")
+    return visits.groupBy(*tile).cogroup(rows.groupBy(*tile)).applyInArrow(run, schema)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

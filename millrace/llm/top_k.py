@@ -5,16 +5,20 @@ The method is that of Cao and Wang, "Efficient Top-K Query Calculation in Distri
 scores, and a row's score is the sum of its entries in all the lists.
 
 1. The heads of the local lists are gathered, with their scores. The k-th best is a safe cutoff.
-2. The cutoff goes back to all lists. A row that reaches it has at least an m-th of it in some list,
-   so the entries above that uniform threshold are sufficient.
+2. The cutoff is broadcast. A row that reaches it has at least an m-th of it in some list, so the
+   entries above that uniform threshold are sufficient.
 3. Rows whose upper bound misses the cutoff are dropped, and the rest get their missing entries.
 
 The lists of a block of rows all lie in one task, so the many entries of phases 2 and 3 are never
-shuffled: only rows that reach the cutoff leave it.
+shuffled: only rows that reach the cutoff leave it. The ends of a block's heads add up to a ceiling
+for all its other rows, and a block whose ceiling misses the cutoff is not asked again. The cutoff
+rises with the table and the ceilings do not, so in a large table few blocks are.
 """
 
 from collections.abc import Callable
 from functools import partial
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import tiles
+from millrace.operators.joins import broadcast_if_few, stack
 from millrace.session import Scratch, materialize
 
 SCALE = 64
@@ -32,9 +37,17 @@ _ENTRIES_AT_ONCE = 2**19
 # Below this squared length every score and bound fits in 64 bits, and exceeds ``_ABSENT``.
 _MAX_SQUARED_LENGTH = 2**60
 _ABSENT = -(2**62)
+_FOUND = "query_id long, vec_id long, score long, ceiling long"
 
-# The entries that a phase picks: the query's place, the row's place and the complete score.
-_Picked = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+class _Picked(NamedTuple):
+    """The entries that a phase picks: the query's place, the row's place and the complete score."""
+
+    query: np.ndarray
+    row: np.ndarray
+    score: np.ndarray
+    # For each query, the most that a row can score without having been picked.
+    ceilings: np.ndarray
 
 
 def top_inner_products(
@@ -59,23 +72,27 @@ def top_inner_products(
     """
     with Scratch() as scratch:
         rows, queries = (scratch.save(_quantized(side, scale)) for side in (rows, queries))
-        (row_count, row_width), (query_count, query_width) = map(tiles.shape_of, (rows, queries))
+        (row_count, row_width), (_, query_width) = map(tiles.shape_of, (rows, queries))
         width = max(row_width, query_width)
-        blocks = max(_LEAST_BLOCKS, row_count * width // block_numbers + 1)
-        query_blocks = F.lit(query_count * width // block_numbers + 1)
-        rows, queries = (side.withColumn("query_blocks", query_blocks) for side in (rows, queries))
-        rows = rows.withColumn("block", tiles.block_of("vec_id", blocks))
-        queries = queries.withColumnRenamed("vec_id", "query_id")
-
-        def best_by(phase: Callable[..., _Picked], asking: DataFrame) -> DataFrame:
-            sent = asking.withColumn("block", tiles.every_block(blocks))
+        block_rows = max(1, block_numbers // width)
+        blocks = max(_LEAST_BLOCKS, ceil(row_count / block_rows))
+        block = tiles.block_of("vec_id", blocks).alias("block")
+        rows, queries = rows.select("*", block), queries.withColumnRenamed("vec_id", "query_id")
+
+        def run(phase: Callable[..., _Picked], visits: DataFrame) -> DataFrame:
             work = partial(_run_phase, phase, k, width, slices)
-            found = tiles.in_tiles(sent, rows, work, "long")
-            return tiles.ranked(found, F.desc("score"), k)
+            return tiles.in_tiles(visits, rows, work, _FOUND, block_rows, scratch)
+
+        everywhere = queries.withColumn("block", tiles.every_block(blocks))
+        heads = scratch.save(run(partial(_list_heads, k), everywhere))
+        leading = scratch.save(tiles.ranked(heads, F.desc("score"), k))
+        cutoffs = leading.where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff")
 
-        heads = best_by(partial(_list_heads, k), queries)
-        cutoffs = heads.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
-        return materialize(best_by(_reaching_cutoff, queries.join(cutoffs, "query_id", "left")))
+        unsettled = heads.join(broadcast_if_few(cutoffs), "query_id").where("ceiling >= cutoff")
+        unsettled = scratch.replace(heads, unsettled.select("query_id", block, "cutoff").distinct())
+        resolved = run(_reaching_cutoff, unsettled.join(queries, "query_id"))
+        found = stack(leading, resolved).select(tiles.FOUND_COLUMNS).distinct()
+        return materialize(tiles.ranked(found, F.desc("score"), k))
 
 
 def _quantized(rows: DataFrame, scale: float) -> DataFrame:
@@ -108,20 +125,24 @@ def _run_phase(
         chunk = slice(start, start + step)
         lists = np.array([left[chunk] @ right for left, right in parts], np.int64)
         lists[:, query_ids[chunk, None] == ids] = _ABSENT
-        query, row, score = phase(lists, queries[chunk])
+        query, row, score, ceilings = phase(lists, queries[chunk])
         order = np.lexsort((row, -score, query))
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        columns = [query_ids[chunk][query[best]], ids[row[best]], score[best]]
-        found.append(pa.table(columns, tiles.FOUND_COLUMNS))
+        query, row, score = query[best], row[best], score[best]
+        columns = [query_ids[chunk][query], ids[row], score, ceilings[query]]
+        found.append(pa.table(columns, [*tiles.FOUND_COLUMNS, "ceiling"]))
     return pa.concat_tables(found)
 
 
 def _list_heads(k: int, lists: np.ndarray, _: pa.Table) -> _Picked:
     """Phase 1: the rows among the first ``k`` of any list, indexed ``[slice, query, row]``."""
-    depth = min(k, lists.shape[2])
-    last_of_head = np.partition(lists, -depth, axis=2)[:, :, -depth, None]
-    query, row = np.nonzero((lists >= np.maximum(last_of_head, _ABSENT + 1)).any(axis=0))
-    return query, row, lists[:, query, row].sum(axis=0)
+    if lists.shape[2] > k:
+        below_head = np.partition(lists, -k, axis=2)[:, :, -k, None] - 1
+        ceilings = below_head.sum(axis=0).ravel()
+    else:
+        below_head, ceilings = _ABSENT, np.full(lists.shape[1], _ABSENT)
+    query, row = np.nonzero((lists > below_head).any(axis=0))
+    return _Picked(query, row, lists[:, query, row].sum(axis=0), ceilings)
 
 
 def _reaching_cutoff(lists: np.ndarray, queries: pa.Table) -> _Picked:
@@ -136,4 +157,4 @@ def _reaching_cutoff(lists: np.ndarray, queries: pa.Table) -> _Picked:
     hopeful = np.flatnonzero(at_most >= cutoffs[query])
     scores = entries[:, hopeful].sum(axis=0)
     reaching = scores >= cutoffs[query[hopeful]]
-    return query[hopeful[reaching]], row[hopeful[reaching]], scores[reaching]
+    return _Picked(query[hopeful[reaching]], row[hopeful[reaching]], scores[reaching], cutoffs - 1)

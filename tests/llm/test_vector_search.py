@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import queries, tiles
 from millrace.llm.kd_tree import KdTree, PointIndex
 from millrace.llm.neighbours import chi_square_quantile, nearest_neighbours
 from millrace.llm.queries_sql import TOP_SCORING_EMBEDDINGS
@@ -100,6 +100,29 @@ def test_top_products_are_exact_with_many_ties_and_blocks(spark, slices):
     assert rows(found) == top_products(vectors, range(90), 6)
 
 
+def test_of_many_blocks_few_are_asked_again_and_the_products_stay_exact(spark, monkeypatch):
+    def counting(visits, *arguments):
+        visit_counts.append(visits.count())
+        return in_tiles(visits, *arguments)
+
+    visit_counts, in_tiles = [], tiles.in_tiles
+    monkeypatch.setattr(tiles, "in_tiles", counting)
+    vectors = dict(enumerate(np.random.default_rng(4).normal(size=(5000, 8)).tolist()))
+    frame = embeddings(spark, vectors.items())
+    found = top_inner_products(frame.where("vec_id < 20"), frame, 3, block_numbers=400)
+    assert rows(found) == top_products(vectors, range(20), 3)
+    first, again = visit_counts
+    assert again < first / 10
+
+
+def test_a_row_that_heads_no_list_is_found_even_if_it_only_ties_with_the_cutoff(spark):
+    vectors = {0: [1.0, 1.0], 1: [1 / 64, 1 / 64]}
+    vectors |= {n: [2 / 64, 0.0] if n % 2 else [0.0, 2 / 64] for n in range(2, 200)}
+    frame = embeddings(spark, vectors.items())
+    found = top_inner_products(frame.where("vec_id = 0"), frame, 2)
+    assert rows(found) == bag((0, 1, 1, 128), (0, 2, 2, 128))
+
+
 def test_top_products_among_odd_vectors(spark):
     usable = {1: [0.5, -0.01], 2: [0.0, 0.0], 3: [-1.0, 0.0]}
     # The product of these two is odd and too large for a double.
