@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from millrace.functions.binding import constant
-from millrace.functions.names import quoted
-from millrace.llm.frames import spare_name, text_or_empty, with_computed
+from millrace.llm.frames import text_or_empty, with_computed
 from millrace.operators.graph import connected_components
-from millrace.operators.joins import broadcast_if_few, join_group_summary, stack
+from millrace.operators.insert_only import packed, unpacked
+from millrace.operators.joins import broadcast_if_few, join_group_summary, sift_apart, stack
 from millrace.session import Scratch, materialize
 
 SHINGLE_WORDS = 3
@@ -58,24 +58,23 @@ def drop_near_duplicates(
 
     The least id stays, and a null id only if the group has no other. Among rows with the same id
     the content decides, so the choice does not depend on their order.
+
+    A Bloom filter of the rows that must go clears nearly all others during their scan. Only the
+    texts that it leaves in doubt are shuffled, for an exact decision.
     """
     # One plain key lets the thinning of repeats and the join share one shuffle of the texts.
     identity = F.concat_ws("/", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
     priority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", identity.alias("identity"))
     prints = docs.select(priority.alias("priority"), "text")
-    key, copy = spare_name(docs, "identity"), spare_name(docs, "copy")
     with Scratch() as scratch:
         prints = scratch.save(_fingerprinted(prints, shingle_words))
         leaders = _leaders(prints, F.col("priority"), max_distance)
-    staying = leaders.select(F.col("leader.identity").alias(key)).distinct()
-    others = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
-    return (
-        docs.withColumn(key, identity)
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others)))
-        .where(F.col(copy) == 1)
-        .join(staying, key, "left_semi")
-        .drop(key, copy)
-    )
+        staying = leaders.select("leader.identity").distinct()
+        going = materialize(prints.select("priority.identity").exceptAll(staying))
+    doubtful, cleared = sift_apart(packed(docs, identity.alias("identity")), going, ["identity"])
+    repeats = Window.partitionBy("identity").orderBy(F.to_json(F.col("packed").dropFields("text")))
+    firsts = doubtful.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    return unpacked(cleared).union(unpacked(firsts.join(staying, "identity", "left_semi")))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

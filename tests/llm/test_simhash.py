@@ -11,7 +11,7 @@ from millrace.llm import queries, simhash
 from millrace.session import Scratch, default_settings
 from millrace.sources.tables import local_rows, read_dataset
 from tests.llm.support import documents, prose, with_clashing
-from tests.support import bag, final_plan, rows, sample_data
+from tests.support import bag, final_plan, rows, sample_data, shuffled_rows
 
 
 def plain_fingerprint(text):
@@ -81,10 +81,11 @@ def test_one_whole_row_of_each_group_stays_after_one_shuffle_of_each_side(spark)
     docs = [(2, "same text"), (1, "SAME text"), (None, "same text"), (1, "another"), (1, "another")]
     docs += [(None, "no id"), (None, "No id"), (7, None), (6, "")]
     frame = with_clashing(documents(spark, docs), "identity", "copy", "fingerprint")
+    frame = with_clashing(frame, "packed", "priority", "_bits", "_block", "a.b")
     kept = simhash.drop_near_duplicates(frame)
     assert kept.columns == frame.columns
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert final_plan(kept).count("Exchange hashpartitioning") == 2
+        assert final_plan(kept).count("Exchange hashpartitioning(identity") == 2
     found = rows(kept)
     assert found <= rows(frame)
     assert bag(*((row[0], row[1].lower()) for row in found.elements())) == bag(
@@ -92,8 +93,19 @@ def test_one_whole_row_of_each_group_stays_after_one_shuffle_of_each_side(spark)
     )
 
 
+def test_texts_without_a_near_duplicate_stay_without_being_shuffled(spark):
+    chance = Random(5)
+    docs = [(doc_id, prose(chance, 30)) for doc_id in range(2000)]
+    copies = [(2000 + doc_id, text) for doc_id, text in docs[:50]]
+    kept = simhash.drop_near_duplicates(documents(spark, docs + copies))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 50 <= shuffled_rows(kept, "text") < 70
+    assert rows(kept) == bag(*docs)
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
 def test_the_groups_of_the_sample_are_those_of_brute_force(spark):
