@@ -64,18 +64,20 @@ class Network(NamedTuple):
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
         """The score of each tag at each place, as ``[time, tag, batch]``."""
-        return self._emit(self._unroll(symbols), *symbols.shape)
+        embedded = [self.embedding.take(row, axis=1, mode="clip") for row in symbols]
+        shape = len(symbols), len(self.transitions), symbols.shape[1]
+        emissions = np.zeros(shape, self.output.dtype)
+        for direction, order in enumerate((1, -1)):
+            self._add_emissions(direction, embedded[::order], emissions[::order])
+        return emissions
 
     def best_tags(self, emissions: np.ndarray) -> np.ndarray:
-        """The Viterbi path of each sequence; only paths that leave the background are traced."""
-        scores, background = np.empty_like(emissions), emissions[0, 0]
-        scores[0] = emissions[0]
-        for earlier, emitted, later in zip(scores, emissions[1:], scores[1:]):
-            later[:] = emitted + (earlier[:, None] + self.transitions[:, :, None]).max(axis=0)
-            background = emitted[0] + (background + self.transitions[0, 0])
-        traced = scores[-1].max(axis=0) > background
-
-        scores = scores.compress(traced, axis=2)
+        """The Viterbi path of each sequence; only those that may leave the background need it."""
+        traced = self._may_leave_background(emissions)
+        scores = emissions.compress(traced, axis=2)
+        for earlier, later in zip(scores, scores[1:]):
+            later += (earlier[:, None] + self.transitions[:, :, None]).max(axis=0)
+
         path = [scores[-1].argmax(axis=0)]
         for earlier in scores[-2::-1]:
             path.append((earlier + self.transitions[:, path[-1]]).argmax(axis=0))
@@ -102,6 +104,48 @@ class Network(NamedTuple):
         )
         return type(self)(*(slope / symbols.shape[1] for slope in slopes))
 
+    def _add_emissions(
+        self, direction: int, embedded: Iterable[np.ndarray], emissions: np.ndarray
+    ) -> None:
+        """One direction of ``_unroll`` and ``_emit``, in a few buffers that stay in the cache.
+
+        Gates, cell and hidden state are held at twice their values, which spares halving them.
+        """
+        recurrent, output = self.recurrent[direction].copy(), self.output[direction] / 2
+        recurrent[:, :_HIDDEN] /= 2
+        heights = recurrent.shape[1], len(recurrent), len(recurrent), _HIDDEN
+        batch = emissions.shape[2]
+        inputs, gates, spare, cell = (np.zeros((rows, batch), output.dtype) for rows in heights)
+        hidden, symbol, inputs[-1] = inputs[:_HIDDEN], inputs[_HIDDEN:-1], 1
+        admit, retain, expose, candidate = np.split(gates, 4)
+        for letters, emitted in zip(embedded, emissions):
+            symbol[:] = letters
+            np.matmul(recurrent, inputs, out=gates)
+            gates /= np.add(np.abs(gates, out=spare), 1, out=spare)
+            gates[:-_HIDDEN] += 1
+            cell *= retain
+            cell *= 0.5
+            cell += np.multiply(admit, candidate, out=admit)
+            np.divide(cell, np.add(np.abs(cell, out=hidden), 2, out=hidden), out=hidden)
+            hidden *= expose
+            emitted += np.matmul(output, hidden, out=spare[: len(output)])
+
+    def _may_leave_background(self, emissions: np.ndarray) -> np.ndarray:
+        """False for a sequence in which no path can beat that of the background alone.
+
+        All other tags count as one, with the best of their scores, so no path is underrated.
+        """
+        moves = self.transitions
+        enter, stay, leave = moves[0, 1:, None], moves[1:, 1:, None].max(axis=0), moves[1:, 0].max()
+        background = outside = emissions[0, 0]
+        inside = emissions[0, 1:].max(axis=0)
+        for emitted in emissions[1:]:
+            arriving = np.maximum(outside + enter, inside + stay)
+            outside = emitted[0] + np.maximum(outside + moves[0, 0], inside + leave)
+            inside = (emitted[1:] + arriving).max(axis=0)
+            background = emitted[0] + (background + moves[0, 0])
+        return np.maximum(outside, inside) > background
+
     def _unroll(self, symbols: np.ndarray) -> Iterator[_Step]:
         embedded = self.embedding.take(symbols, axis=1)
         hidden = cell = np.zeros((2, _HIDDEN, symbols.shape[1]), embedded.dtype)

@@ -95,6 +95,15 @@ def test_decoding_finds_the_best_of_all_paths(network):
         assert tuple(found) == max(paths, key=partial(path_score, network, own))
 
 
+@pytest.mark.parametrize("head_start", [1, 2, 3, 50])
+def test_no_path_is_missed_that_beats_the_background_however_narrowly(network, head_start):
+    emissions = np.random.default_rng(head_start).normal(size=(4, 3, 150))
+    emissions[:, 0] += head_start
+    paths = list(product(range(3), repeat=4))
+    for own, found in zip(np.moveaxis(emissions, 2, 0), network.best_tags(emissions).T):
+        assert tuple(found) == max(paths, key=partial(path_score, network, own))
+
+
 def test_windows_views_are_united_and_the_strongest_reading_wins():
     proposals = [
         (Span("card", 0, 10), 4.0),
