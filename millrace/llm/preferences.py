@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import attach, broadcast_if_few
+from millrace.operators.joins import attach, broadcast_if_few, stack
 from millrace.session import materialize
 
 TURNS_PER_ROW = 1024
@@ -39,8 +39,9 @@ def format_preferences(
     the learned role. ``prompt_turns``, ``chosen_turns`` and ``rejected_turns`` count the turns, and
     a row is ``trainable`` if both of its masks have something to count.
 
-    A pair is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_row``. It then
-    goes on in further parts, whose texts follow one another, so that no row grows without bound.
+    A pair is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_row`` or it has
+    over twice that many rows. It is then cut every ``turns_per_row`` turn numbers into parts, whose
+    texts follow one another, so that no row grows without bound.
 
     A null role or text is empty. Rows with a null ``conv_id`` or ``turn`` have no place in any pair
     and are left out. Of several rows for one turn, the least role and text count. Equal sides give
@@ -66,33 +67,39 @@ def format_preferences(
 
 
 def _parts(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) -> DataFrame:
-    """Each ``part`` of each pair with its ``turns``, and the ``fork`` that parts its sides."""
-    part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
-    turns = _side_by_side(chosen, rejected).withColumn("part", part)
-    is_later = F.col("turn") >= turns_per_row
-    # A first part holds its pair's fork or lies wholly before it, so it needs nothing else.
-    first = _gathered(turns.where(~is_later))
-    long = materialize(turns.where(is_later).select("conv_id").distinct())
+    """Each ``part`` of each pair with its ``turns``, and the ``fork`` that parts its sides.
+
+    A pass over the ids alone finds the long pairs. Each other one is small enough to go to one task
+    as it is, so its texts are shuffled once. A long one is first thinned out turn by turn.
+    """
+    said = _both_sides(chosen, rejected)
+    is_long = (F.max("turn") >= turns_per_row) | (F.count("*") > len(_SIDES) * turns_per_row)
+    long = said.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long").select("conv_id")
+    long = broadcast_if_few(materialize(long))
+    short = _side_by_side(attach(said, long, ["conv_id"], "left_anti").repartition("conv_id"))
+    whole = _gathered(short.withColumn("part", F.lit(0).cast("long")))
     if long.isEmpty():
-        return first
-    long = broadcast_if_few(long)
-    whole = _side_by_side(*(side.join(long, "conv_id", "semi") for side in (chosen, rejected)))
-    forks = whole.where("differs").groupBy("conv_id").agg(F.min("turn").alias("fork"))
-    later = _gathered(turns.where(is_later)).drop("fork")
-    return first.unionByName(attach(later, forks, ["conv_id"]))
+        return whole
+    turns = _side_by_side(attach(said, long, ["conv_id"], "left_semi"))
+    forks = turns.where("differs").groupBy("conv_id").agg(F.min("turn").alias("fork"))
+    parted = _gathered(turns.withColumn("part", F.floor(F.col("turn") / turns_per_row)))
+    return whole.unionByName(attach(parted.drop("fork"), forks, ["conv_id"]))
 
 
-def _side_by_side(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per conversation and turn; a ``rejected`` message is kept if it ``differs``."""
+def _both_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Every row that has a place in a pair, with its message in the column of its side."""
     message = F.struct(*(F.ifnull(name, F.lit("")).alias(name) for name in ("role", "text")))
     one, other = (
         rows.select("conv_id", "turn", message.alias(side))
         for side, rows in zip(_SIDES, (chosen, rejected))
     )
+    return stack(one, other).where("conv_id IS NOT NULL AND turn IS NOT NULL")
+
+
+def _side_by_side(said: DataFrame) -> DataFrame:
+    """One row per conversation and turn; a ``rejected`` message is kept if it ``differs``."""
     return (
-        one.unionByName(other, allowMissingColumns=True)
-        .where("conv_id IS NOT NULL AND turn IS NOT NULL")
-        .groupBy("conv_id", "turn")
+        said.groupBy("conv_id", "turn")
         .agg(*(F.min(side).alias(side) for side in _SIDES))
         .withColumn("differs", ~F.col("chosen").eqNullSafe(F.col("rejected")))
         .withColumn("rejected", F.when(F.col("differs"), F.col("rejected")))

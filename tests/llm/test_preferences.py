@@ -9,7 +9,7 @@ import pytest
 from millrace.llm.preferences import ChatTemplate, format_preferences
 from millrace.sources.tables import local_rows
 from tests.llm.support import with_clashing
-from tests.support import final_plan
+from tests.support import final_plan, shuffled_rows
 
 TEMPLATE = ChatTemplate("<", ">", "|")
 
@@ -84,5 +84,23 @@ def test_odd_conversations_render_as_in_plain_python_however_they_are_parted(spa
         assert (*texts, *learned) == plain_pair(*sides[conv_id])
 
 
+def test_the_texts_of_ordinary_pairs_are_shuffled_once(spark):
+    side = turns(spark, [(conv_id, turn, "user", "a") for conv_id in range(50) for turn in (0, 1)])
+    assert shuffled_rows(format_preferences(side, side), "text") == 200
+
+
+def test_a_much_repeated_turn_is_thinned_out_before_it_is_shuffled(spark):
+    side = turns(spark, [(1, 0, "user", f"copy {number}") for number in range(3000)])
+    pairs = format_preferences(side, side, TEMPLATE)
+    assert [row.prompt for row in pairs.collect()] == ["<user>copy 0|"]
+    assert shuffled_rows(pairs, "text") < 600
+
+
+def test_a_long_run_of_negative_turn_numbers_is_parted_like_any_other(spark):
+    side = turns(spark, [(1, turn, "user", "a") for turn in range(-10, 0)])
+    parts = format_preferences(side, side, turns_per_row=4).select("part", "prompt_turns")
+    assert sorted(parts.collect()) == [(-3, 2), (-2, 4), (-1, 4)]
+
+
 def test_no_turns_give_no_pairs(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).isEmpty()
