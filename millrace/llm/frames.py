@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,17 @@ from millrace.functions.names import quoted
 
 # Texts are worked on in blocks of about this size, which bounds a task's temporary arrays.
 BLOCK_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a block at a time, unless the session names another size.
+
+    Both the JVM and the worker hold a batch, so a larger one only costs memory. The setting stays
+    in the session, since it is read when a result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -3,8 +3,10 @@
 from random import Random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
+from millrace.llm.frames import BATCH_BYTES_SETTING, BLOCK_BYTES, use_small_batches
 from millrace.sources.tables import local_rows
 from tests.llm.support import prose, with_clashing
 from tests.support import bag, rows
@@ -53,3 +55,12 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, library
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], []))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+@pytest.mark.parametrize("chosen", ["1m", None])
+def test_batches_are_kept_small_unless_the_session_names_a_size(spark, chosen):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    if chosen:
+        spark.conf.set(BATCH_BYTES_SETTING, chosen)
+    use_small_batches(spark)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == (chosen or str(BLOCK_BYTES))
