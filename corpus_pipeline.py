@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import bpe, packing, pii, queries, simhash, toxicity
+from millrace.llm.frames import use_small_batches
 from millrace.session import Scratch
 from millrace.sources.tables import read_dataset
 
@@ -18,6 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay, and repeated rows share one fate.
     """
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
@@ -26,6 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and wordless texts form one group, and of repeated rows one stays.
     """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -34,6 +37,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     All rows stay. A null text stays null, and so does its length.
     """
+    use_small_batches(spark)
     redacted = pii.redact_pii(docs, pii.bootstrap_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -43,6 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one piece of one token. Every row is packed; other columns are dropped.
     """
+    use_small_batches(spark)
     return packing.place_pieces(packing.cut_pieces(docs, bpe.ByteBpe.load()))
 
 
