@@ -3,25 +3,33 @@
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
+from heapq import heapreplace
 from itertools import accumulate
 from math import ceil
+from operator import call
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.operators.joins import add_up, broadcast_if_few
 from millrace.session import WIDE_ROW_SETTINGS, concurrently, default_settings
-from millrace.sources.catalog import Table, open_table, replace_table, stored_spec
+from millrace.sources.catalog import Table, adopt_folder, new_location, open_table, stored_spec
 from millrace.sources.files import move_files, readable_files
 from millrace.sources.history import Load, Operation, note_write
-from millrace.sources.layout import COMPACTED, with_stand_ins
+from millrace.sources.layout import COMPACTED, with_exact_columns, with_stand_ins
 from millrace.sources.storage import ScratchFolder, StoragePath
-from millrace.sources.tables import local_rows
+from millrace.sources.tables import literal_path, local_rows
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+# Shuffled rows take several times the bytes of their files. Partitions up to this share of the
+# target size are shuffled all the same, so that any number of them needs only one job.
+_SMALL_SHARE = 1 / 8
+
 
 class _Size(NamedTuple):
     files: int
@@ -42,16 +50,18 @@ def compact(
     """Copy the table ``source`` to ``target``, in files of about ``target_file_bytes``.
 
     A smaller partition becomes exactly one file; a larger one is spread over as many tasks as it
-    gets files. ``target`` has the same columns, partitioning, comment and properties, and appears
-    only when it is complete. ``source`` is only read, so an interruption loses nothing.
+    gets files, each of which reads about that many bytes. ``target`` has the same columns,
+    partitioning, comment and properties, and appears only when it is complete. ``source`` is only
+    read, so an interruption loses nothing.
     """
     if source.lower() == target.lower():
         raise ValueError("compact into another table, or use compact_in_place")
     table = open_table(spark, source)
-    rows = _shuffled_into_files(table, _sizes(table), target_file_bytes)
     spec = replace(stored_spec(spark, source), name=target, location=None)
-    with default_settings(spark, WIDE_ROW_SETTINGS):
-        return replace_table(rows, spec)
+    location, schema = new_location(spark, spec), table.read().schema
+    _rewrite(table, _sizes(table), target_file_bytes, location)
+    written = spark.read.schema(schema).parquet(literal_path(location), recursiveFileLookup=True)
+    return adopt_folder(spark, replace(spec, location=location), schema, written.count())
 
 
 def compact_in_place(
@@ -113,11 +123,16 @@ def compaction_report(before: Table, after: Table, key: str = "uuid") -> DataFra
     ).select(*keys, "row_count", f"{key}_count", "files_before", "files_after")
 
 
+def _files(table: Table) -> DataFrame:
+    """The table's files, superseded ones included, each with its relative ``folder``."""
+    files = readable_files(table.spark, table.location)
+    return files.withColumn("folder", F.regexp_replace("path", "/?[^/]*$", ""))
+
+
 def _sizes(table: Table) -> dict[str, _Size]:
     """The size of each partition that has files, by the partition's folder."""
     layout, depth = table.settled_layout(), len(table.partition_by)
-    files = readable_files(table.spark, table.location)
-    folders = files.groupBy(F.regexp_replace("path", "/?[^/]*$", ""))
+    folders = _files(table).groupBy("folder")
     sizes = {}
     for folder, *size in folders.agg(F.count("*"), F.sum("size_bytes")).collect():
         partition = "/".join(folder.split("/")[:depth])
@@ -134,6 +149,75 @@ def _by_partition(table: Table, facts: Mapping[str, tuple], *columns: str) -> Da
     return texts.withColumns({key: F.col(key).cast(stored[key].dataType) for key in keys})
 
 
+def _rewrite(
+    table: Table, sizes: Mapping[str, _Size], target_file_bytes: int, location: str
+) -> None:
+    """Write the partitions in ``sizes`` anew, into their folders below ``location``.
+
+    Each new file of a large partition is copied by one task straight from a group of stored files,
+    with neither a shuffle nor a sort. The other partitions share one shuffle.
+    """
+    spark, keys, root = table.spark, table.partition_by, StoragePath(table.spark, location)
+    groups = _file_groups(table, sizes, target_file_bytes)
+    others = {partition: size for partition, size in sizes.items() if partition not in groups}
+    columns = with_exact_columns(table.read().schema, keys)
+    in_files = StructType([column for column in columns if column.name not in keys])
+    staging = ScratchFolder(spark, f"{location}/_staging")
+
+    def copy(partition: str, paths: Sequence[str]) -> None:
+        staged = staging / uuid4().hex
+        rows = spark.read.schema(in_files).parquet(*map(literal_path, paths))
+        rows.coalesce(1).write.parquet(str(staged))
+        move_files(spark, staged, {"": root / partition}, prefix="")
+
+    def shuffle() -> None:
+        staged = staging / uuid4().hex
+        rows = _shuffled_into_files(table, others, target_file_bytes)
+        with_stand_ins(rows, keys).write.partitionBy(*keys).parquet(str(staged))
+        targets = {partition: root / partition for partition in staged.subfolders(len(keys))}
+        move_files(spark, staged, targets, prefix="")
+
+    jobs = [partial(copy, partition, paths) for partition in groups for paths in groups[partition]]
+    if others or not groups:
+        jobs.append(shuffle)
+    try:
+        with default_settings(spark, WIDE_ROW_SETTINGS):
+            concurrently(spark, call, jobs, threads=2 * spark.sparkContext.defaultParallelism)
+    finally:
+        staging.remove()
+
+
+def _file_groups(
+    table: Table, sizes: Mapping[str, _Size], target_file_bytes: int
+) -> dict[str, list[list[str]]]:
+    """For each large partition, the paths of the stored files that make up each of its new ones.
+
+    A partition is left out if its files are so large that they must be split.
+    """
+    layout, small = table.settled_layout(), _SMALL_SHARE * target_file_bytes
+    large = {layout.folder(one): one for one, size in sizes.items() if size.bytes > small}
+    if not large:
+        return {}
+    folders = _files(table).where(F.col("folder").isin(list(large))).groupBy("folder")
+    groups = {}
+    for folder, files in folders.agg(F.collect_list(F.struct("size_bytes", "path"))).collect():
+        partition = large[folder]
+        piles = _even_piles(files, sizes[partition].wanted_files(target_file_bytes))
+        if all(0 < size < 2 * target_file_bytes for size, _ in piles):
+            groups[partition] = [[f"{table.location}/{one}" for one in paths] for _, paths in piles]
+    return groups
+
+
+def _even_piles(files: Sequence[tuple[int, str]], count: int) -> list[tuple[int, list[str]]]:
+    """Deal ``(bytes, path)`` out, the largest first and each to the lightest of ``count`` piles."""
+    piles = [(0, []) for _ in range(count)]
+    for size, path in sorted(files, reverse=True):
+        total, paths = piles[0]
+        paths.append(path)
+        heapreplace(piles, (total + size, paths))
+    return piles
+
+
 def _shuffled_into_files(
     table: Table,
     sizes: Mapping[str, _Size],

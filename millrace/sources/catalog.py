@@ -216,10 +216,15 @@ def replace_table(rows: DataFrame, spec: TableSpec) -> Table:
     written = Observation()
     stored = with_stand_ins(rows, spec.partition_by).observe(written, F.count("*").alias("rows"))
     stored.write.partitionBy(*spec.partition_by).parquet(location)
-    partitions = StoragePath(spark, location).subfolders(len(spec.partition_by))
-    _noting_stand_ins(spark, location, Layout(), partitions)
-    table = redefine_table(spark, replace(spec, location=location), rows.schema)
-    note_write(spark, location, Load("replacement", Operation.REPLACE), written.get["rows"])
+    return adopt_folder(spark, replace(spec, location=location), rows.schema, written.get["rows"])
+
+
+def adopt_folder(spark: SparkSession, spec: TableSpec, schema: StructType, row_count: int) -> Table:
+    """Point the table at ``spec.location``, where its next version has been written in full."""
+    partitions = StoragePath(spark, spec.location).subfolders(len(spec.partition_by))
+    _noting_stand_ins(spark, spec.location, Layout(), partitions)
+    table = redefine_table(spark, spec, schema)
+    note_write(spark, spec.location, Load("replacement", Operation.REPLACE), row_count)
     return table
 
 

@@ -31,6 +31,23 @@ def fragmented(spark, space, partition_by=("part",)):
     return table
 
 
+def loaded_in_files(spark, space, part, row_counts=(300, 100, 200, 200, 100, 300)):
+    """One partition with a file for each of ``row_counts``, and a third of its bytes."""
+    content = spark.range(0, max(row_counts), numPartitions=1).withColumns(
+        {"uuid": F.sha1(F.hex("id")), "load": F.lit(0), "part": F.lit(part).cast("string")}
+    )
+    table = create_table(spark, TableSpec(space.table("t"), ("part",)), content.schema)
+    for load, count in enumerate(row_counts):
+        append(content.where(f"id < {count}").withColumn("load", F.lit(load)), table, load="a [b]")
+    return table, partition_files(table).first().bytes // 3 + 1
+
+
+def loads_per_file(table):
+    """For each file: its rows, and from how many loads they come."""
+    files = table.read().groupBy("_metadata.file_path")
+    return rows(files.agg(F.count("*"), F.count_distinct("load")).drop("file_path"))
+
+
 def test_partitions_get_as_many_files_as_their_size_needs(spark, space):
     before = fragmented(spark, space)
     largest = partition_files(before).agg(F.max("bytes")).first()[0]
@@ -46,6 +63,29 @@ def test_partitions_get_as_many_files_as_their_size_needs(spark, space):
     )
 
 
+@pytest.mark.parametrize("part", ["{a b}%", None])
+def test_a_large_partition_is_copied_file_by_file_instead_of_shuffled(spark, space, part):
+    before, third = loaded_in_files(spark, space, part)
+    after = compact(spark, before.name, space.table("c"), third)
+    assert loads_per_file(after) == {(400, 2): 3}
+    assert rows(after.read()) == rows(before.read())
+    assert rows(run_history(spark, after.name), "operation", "table_rows") == bag(("replace", 1200))
+
+
+def test_copied_files_keep_long_partition_values_and_gain_new_columns(spark, space):
+    before, third = loaded_in_files(spark, space, "é/" * 150, row_counts=(50, 50, 50))
+    before.add_columns(spark.sql("SELECT 'x' AS extra").schema)
+    after = compact(spark, before.name, space.table("c"), third)
+    assert rows(after.read()) == rows(read_table(spark, after.location)) == rows(before.read())
+
+
+def test_an_oversized_file_among_small_ones_is_split(spark, space):
+    before, third = loaded_in_files(spark, space, "a", row_counts=(3000, 1, 1))
+    after = compact(spark, before.name, space.table("c"), third)
+    assert all(800 < row_count < 1200 for row_count, _ in loads_per_file(after))
+    assert rows(after.read()) == rows(before.read())
+
+
 def test_an_unpartitioned_table_is_compacted_too(spark, space):
     before = fragmented(spark, space, partition_by=())
     after = compact(spark, before.name, space.table("c"))
