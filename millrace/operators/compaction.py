@@ -1,6 +1,5 @@
 """Rewriting a table that many small loads have fragmented."""
 
-import posixpath
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -78,7 +77,8 @@ def compact_in_place(
     A partition that gains files meanwhile is left for the next time. That check is safe against
     loads in this process; loads in another one should be paused.
 
-    ``thin_out`` may drop rows that are obsolete, if no load is running.
+    ``thin_out`` may drop rows that are obsolete, if no load is running. It must see all rows
+    together, so with it even large partitions are shuffled.
     """
     spark = table.spark
     fragmented = {
@@ -88,8 +88,7 @@ def compact_in_place(
     }
     rows_before = table.read().count() if thin_out else 0
     if fragmented:
-        rows = _shuffled_into_files(table, fragmented, target_file_bytes, thin_out)
-        subfolder = _write_subfolders(rows, table)
+        subfolder = _write_subfolders(table, fragmented, target_file_bytes, thin_out)
         with table.lock:
             sizes = _sizes(table)
             table.switch_to({one: subfolder for one in fragmented if sizes[one] == fragmented[one]})
@@ -150,15 +149,22 @@ def _by_partition(table: Table, facts: Mapping[str, tuple], *columns: str) -> Da
 
 
 def _rewrite(
-    table: Table, sizes: Mapping[str, _Size], target_file_bytes: int, location: str
+    table: Table,
+    sizes: Mapping[str, _Size],
+    target_file_bytes: int,
+    location: str,
+    *,
+    subfolder: str = "",
+    prefix: str = "",
+    thin_out: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Write the partitions in ``sizes`` anew, into their folders below ``location``.
+    """Write each partition in ``sizes`` anew, into ``subfolder`` of its folder below ``location``.
 
     Each new file of a large partition is copied by one task straight from a group of stored files,
     with neither a shuffle nor a sort. The other partitions share one shuffle.
     """
     spark, keys, root = table.spark, table.partition_by, StoragePath(table.spark, location)
-    groups = _file_groups(table, sizes, target_file_bytes)
+    groups = {} if thin_out else _file_groups(table, sizes, target_file_bytes)
     others = {partition: size for partition, size in sizes.items() if partition not in groups}
     columns = with_exact_columns(table.read().schema, keys)
     in_files = StructType([column for column in columns if column.name not in keys])
@@ -168,14 +174,14 @@ def _rewrite(
         staged = staging / uuid4().hex
         rows = spark.read.schema(in_files).parquet(*map(literal_path, paths))
         rows.coalesce(1).write.parquet(str(staged))
-        move_files(spark, staged, {"": root / partition}, prefix="")
+        move_files(spark, staged, {"": root / partition / subfolder}, prefix)
 
     def shuffle() -> None:
         staged = staging / uuid4().hex
-        rows = _shuffled_into_files(table, others, target_file_bytes)
+        rows = _shuffled_into_files(table, others, target_file_bytes, thin_out)
         with_stand_ins(rows, keys).write.partitionBy(*keys).parquet(str(staged))
-        targets = {partition: root / partition for partition in staged.subfolders(len(keys))}
-        move_files(spark, staged, targets, prefix="")
+        targets = {one: root / one / subfolder for one in staged.subfolders(len(keys))}
+        move_files(spark, staged, targets, prefix)
 
     jobs = [partial(copy, partition, paths) for partition in groups for paths in groups[partition]]
     if others or not groups:
@@ -249,16 +255,14 @@ def _label(keys: Sequence[str]) -> Column:
     return F.to_json(F.struct(*keys)) if keys else F.lit("")
 
 
-def _write_subfolders(rows: DataFrame, table: Table) -> str:
+def _write_subfolders(
+    table: Table,
+    sizes: Mapping[str, _Size],
+    target_file_bytes: int,
+    thin_out: Callable[[DataFrame], DataFrame] | None,
+) -> str:
     """Put the rows of each partition into a new subfolder of it, whose name is returned."""
-    spark, keys = table.spark, table.partition_by
-    name, root = f"compacted-{uuid4().hex}", StoragePath(spark, table.location)
-    staging = ScratchFolder(spark, f"{table.location}/_staging")
-    try:
-        with default_settings(spark, WIDE_ROW_SETTINGS):
-            with_stand_ins(rows, keys).write.partitionBy(*keys).parquet(str(staging))
-        targets = {one: root / posixpath.join(one, name) for one in staging.subfolders(len(keys))}
-        move_files(spark, staging, targets, prefix=f"{COMPACTED}.")
-    finally:
-        staging.remove()
+    name = f"compacted-{uuid4().hex}"
+    naming = {"subfolder": name, "prefix": f"{COMPACTED}."}
+    _rewrite(table, sizes, target_file_bytes, table.location, thin_out=thin_out, **naming)
     return name

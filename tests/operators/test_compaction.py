@@ -161,6 +161,25 @@ def test_compaction_in_place_disturbs_neither_readers_nor_streams(spark, space,
     ]
 
 
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_large_partition_is_compacted_in_place_file_by_file(spark, space, partition_by):
+    def add(loads):
+        for load in loads:
+            append(content.withColumn("load", F.lit(load)), table, load="small")
+
+    content = spark.range(0, 500, 1, 1).selectExpr("sha1(hex(id)) uuid", "0 load", "'a' part")
+    table = create_table(spark, TableSpec(space.table("t"), partition_by), content.schema)
+    add(range(4))
+    compact_in_place(table, partition_files(table).first().bytes // 2 + 1)
+    assert loads_per_file(table) == {(1000, 2): 2}
+
+    add(range(4, 6))
+    expected = rows(table.read())
+    compact_in_place(table, partition_files(table).first().bytes // 2 + 1)
+    assert loads_per_file(table) == {(1500, 3): 2}
+    assert rows(table.read()) == rows(read_table(spark, table.location)) == expected
+
+
 @pytest.mark.parametrize("step", ["switch_to", "_register"])
 def test_an_interrupted_compaction_in_place_loses_and_doubles_nothing(
     spark, space, monkeypatch, step
