@@ -1,17 +1,40 @@
 """Insert-only merges: add the rows whose key a table lacks, and never change a stored row."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.names import quoted
 from millrace.operators.append import append, regroup
 from millrace.operators.joins import sift
 from millrace.operators.rules import Counts
+from millrace.session import SHUFFLE_PARTITIONS_SETTING, default_settings
 from millrace.sources.catalog import Table
 from millrace.sources.history import Load, Operation
 
+# The incoming rows that one task of a merge is meant to get.
+ROWS_PER_TASK = 100_000
+
+# Packed rows are cached at over ten times their size in Parquet, so a stream reads short splits.
+PACKED_SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
+_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def shuffles_sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Inside the block, shuffles have enough partitions for ``row_count`` rows.
+
+    Spark joins small partitions by itself, but cannot split those of a window. With the session's
+    fixed number of them, each task of a merge would grow with its input.
+    """
+    wanted, conf = ceil(row_count / ROWS_PER_TASK), spark.conf
+    present = conf.get(_INITIAL_PARTITIONS_SETTING, None) or conf.get(SHUFFLE_PARTITIONS_SETTING)
+    raised = {_INITIAL_PARTITIONS_SETTING: str(wanted)} if wanted > int(present) else {}
+    return default_settings(spark, raised)
+
 
 def packed(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Each of ``rows`` as one struct, beside the ``keys`` by which it is to be merged.
@@ -50,7 +73,7 @@ def missing_rows(
 
     Only the key columns of ``stored`` are read, and they are sifted during their scan: whatever the
     size of either side, little more than the true matches is shuffled. A known ``row_count`` spares
-    counting ``rows``.
+    counting ``rows``. Compute the result inside ``shuffles_sized_for``.
     """
     if stored.isEmpty():
         return one_per_key(rows, keys, prefer)
@@ -62,6 +85,9 @@ def missing_rows(
 def insert_missing(rows: DataFrame, table: Table, key: str, *, load: str) -> Counts:
     """Append one row for each non-null ``key`` that ``table`` lacks. A rerun adds nothing."""
     table.refresh()
-    new = missing_rows(rows.dropna(subset=[key]), table.read(), [key])
+    keyed = rows.dropna(subset=[key])
+    row_count = keyed.count()
+    new = missing_rows(keyed, table.read(), [key], row_count=row_count)
     new = regroup(new, table.partition_by) if table.partition_by else new
-    return append(new, table, load=Load(load, Operation.MERGE))
+    with shuffles_sized_for(rows.sparkSession, row_count):
+        return append(new, table, load=Load(load, Operation.MERGE))

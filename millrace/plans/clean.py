@@ -23,9 +23,15 @@ from millrace.events import (
 )
 from millrace.functions.casts import whole_number
 from millrace.operators.append import ROUTE, append, regroup
-from millrace.operators.insert_only import missing_rows, packed, unpacked
+from millrace.operators.insert_only import (
+    PACKED_SCAN_SETTINGS,
+    missing_rows,
+    packed,
+    shuffles_sized_for,
+    unpacked,
+)
 from millrace.operators.rules import Counts
-from millrace.session import concurrently
+from millrace.session import concurrently, default_settings
 from millrace.sources.catalog import Table, TableSpec, create_table, stored_partitions, stored_spec
 from millrace.sources.exports import stream_records
 from millrace.sources.history import Load, Operation
@@ -147,8 +153,10 @@ def open_clean_table(spark: SparkSession, table: str) -> Table:
 def merge_raw_events(raw: DataFrame, table: Table) -> Counts:
     """Insert one clean row for each non-null uuid of ``raw`` that ``table`` lacks."""
     events = raw.select(*EVENT_FIELDS).dropna(subset=["uuid"])
-    new = missing_rows(packed(events, "uuid"), table.read(), ["uuid"])
-    return append(clean_events(unpacked(new)), table, load=Load(IMPORT, Operation.MERGE))
+    row_count = events.count()
+    new = missing_rows(packed(events, "uuid"), table.read(), ["uuid"], row_count=row_count)
+    with shuffles_sized_for(raw.sparkSession, row_count):
+        return append(clean_events(unpacked(new)), table, load=Load(IMPORT, Operation.MERGE))
 
 
 def merge_exports(
@@ -168,8 +176,10 @@ def merge_exports(
 
     def insert(batch: Batch) -> None:
         identified = batch.rows.dropna(subset=["uuid"])
-        new = missing_rows(identified, batch.read(table), ["uuid"], row_count=identified.count())
-        batch.append(clean_events(unpacked(new)), table)
+        row_count = identified.count()
+        new = missing_rows(identified, batch.read(table), ["uuid"], row_count=row_count)
+        with shuffles_sized_for(batch.spark, row_count):
+            batch.append(clean_events(unpacked(new)), table)
 
     stream = packed(events, "uuid")
     return run_load(
@@ -211,15 +221,16 @@ def _run_upserts(
     every: str | None,
 ) -> StreamingQuery:
     app = whole_number(F.col("app")).alias("pair_app")
-    return run_stream(
-        packed(events.select(*EVENT_FIELDS), "uuid", app, "event_type"),
-        lambda batch: _insert_batch(batch, tables, f"{shared_progress}/null_uuid_claims"),
-        name=name,
-        progress=own_progress,
-        every=every,
-        cache=True,
-        operation=Operation.MERGE,
-    )
+    with default_settings(events.sparkSession, PACKED_SCAN_SETTINGS):
+        return run_stream(
+            packed(events.select(*EVENT_FIELDS), "uuid", app, "event_type"),
+            lambda batch: _insert_batch(batch, tables, f"{shared_progress}/null_uuid_claims"),
+            name=name,
+            progress=own_progress,
+            every=every,
+            cache=True,
+            operation=Operation.MERGE,
+        )
 
 
 def _insert_batch(batch: Batch, tables: PairTables, claims: str) -> None:
@@ -238,21 +249,23 @@ def _insert_batch(batch: Batch, tables: PairTables, claims: str) -> None:
 
     # Only the first batch that brings a pair rows without a uuid may insert one of them.
     has_null_row = batch.claim(claims, [row[ROUTE] for row in census if row.identified < row.rows])
+    row_count = sum(row.rows for row in census)
     new = missing_rows(
         batch.rows.where(F.isnotnull("uuid") | ~route.isin(has_null_row)),
         _read_together(batch.spark, targets),
         ["uuid", *_PAIR_KEYS] if len(targets) > 1 else ["uuid"],
-        row_count=sum(row.rows for row in census),
-    )
-    if len(targets) == 1:
-        batch.append(clean_events(unpacked(new)), *targets.values())
-        return
-    rows = clean_events(unpacked(regroup(new, _PAIR_KEYS)))
-    batch.append_routed(
-        rows.withColumn(ROUTE, _route(_stored_app())),
-        {code: targets[pair] for code, pair in pairs.items()},
-        batch.stream,
+        row_count=row_count,
     )
+    with shuffles_sized_for(batch.spark, row_count):
+        if len(targets) == 1:
+            batch.append(clean_events(unpacked(new)), *targets.values())
+            return
+        rows = clean_events(unpacked(regroup(new, _PAIR_KEYS)))
+        batch.append_routed(
+            rows.withColumn(ROUTE, _route(_stored_app())),
+            {code: targets[pair] for code, pair in pairs.items()},
+            batch.stream,
+        )
 
 
 def _route(app: Column) -> Column:

@@ -14,8 +14,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.functions.casts import utc_time
 from millrace.operators.append import regroup
-from millrace.operators.insert_only import missing_rows, packed, unpacked
+from millrace.operators.insert_only import (
+    PACKED_SCAN_SETTINGS,
+    missing_rows,
+    packed,
+    shuffles_sized_for,
+    unpacked,
+)
 from millrace.operators.joins import add_up
+from millrace.session import default_settings
 from millrace.sources.catalog import TableSpec, create_table
 from millrace.sources.exports import SOURCE_FILE
 from millrace.sources.tables import dataset_path, stream_table
@@ -123,17 +130,20 @@ def deduplicate_within(
     def insert(batch: Batch) -> None:
         rows_per_day = dict(batch.rows.groupBy(day).count().collect())
         near = {number + shift for number in rows_per_day for shift in range(-reach, reach + 1)}
+        row_count = sum(rows_per_day.values())
         new = missing_rows(
             batch.rows,
             batch.read(target).where(day.isin(sorted(near))),
             ["uuid"],
-            row_count=sum(rows_per_day.values()),
+            row_count=row_count,
             prefer=["ts_processed"],
         )
-        batch.append(regroup(unpacked(new), target.partition_by), target)
+        with shuffles_sized_for(batch.spark, row_count):
+            batch.append(regroup(unpacked(new), target.partition_by), target)
 
     stream = packed(events, "uuid", "ts_processed", "processed_date")
-    return run_stream(stream, insert, name=table, progress=progress, every=every, cache=True)
+    with default_settings(events.sparkSession, PACKED_SCAN_SETTINGS):
+        return run_stream(stream, insert, name=table, progress=progress, every=every, cache=True)
 
 
 def copies_in_and_out(events: DataFrame, written: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from millrace.events import CLEAN_SCHEMA, HOME_PAGE, LISTING_PAGE, Pair, clean_projection
+from millrace.operators import insert_only
 from millrace.plans import backfill, clean
 from millrace.plans.end_to_end import audit_export_folder, load_files_to_clean
 from millrace.reports.completeness import compare_clean_routes
@@ -30,6 +31,18 @@ def upsert(spark, space, tmp_path):
     return run
 
 
+@pytest.fixture
+def many_events(spark, monkeypatch):
+    """Events for 32 tasks, in a session that joins no tasks, so that each writes its own files."""
+    monkeypatch.setattr(insert_only, "ROWS_PER_TASK", 20, raising=False)
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    for size in sizes:
+        spark.conf.set(f"spark.sql.adaptive.{size}", "1")
+    yield [event(str(number), app=str(number % 2)) for number in range(640)]
+    for size in sizes:
+        spark.conf.unset(f"spark.sql.adaptive.{size}")
+
+
 def test_each_uuid_is_inserted_once_and_never_changes(tmp_path, upsert):
     other_pair = event("b", city="elsewhere", event_type="listing_page_viewed")
     add_raw_file(tmp_path, *[event("a", city="first"), event(None, city="first")] * 2, other_pair)
@@ -74,6 +87,21 @@ def test_all_pairs_includes_those_that_appear_later(spark, space, tmp_path):
     }
 
 
+def test_a_large_batch_is_merged_by_as_many_tasks_as_it_needs(spark, space, tmp_path, many_events):
+    raw = add_raw_file(tmp_path, *many_events)
+    tables = clean.upsert_pairs(spark, raw, space.database, space.progress("clean"))
+    assert [len(table.read().inputFiles()) for table in tables.values()] == [32, 32]
+    assert rows(clean.table_sizes(spark, tables), "app", "row_count") == bag((0, 320), (1, 320))
+
+
+def test_a_large_import_gets_more_tasks_and_leaves_the_session_as_it_was(spark, space, many_events):
+    table, settings = clean.open_clean_table(spark, space.table("clean")), spark.conf.getAll
+    clean.merge_raw_events(raw_frame(spark, *many_events), table)
+    assert len(table.read().inputFiles()) == 32
+    assert rows(table.read(), "uuid") == bag(*((one["uuid"],) for one in many_events))
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("calls", [([HOME_PAGE], None), (None, [HOME_PAGE])])
 def test_listed_pairs_and_all_pairs_share_their_row_without_a_uuid(spark, space, tmp_path, calls):
     raw = add_raw_file(tmp_path, event("a"), event(None))
